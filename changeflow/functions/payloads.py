@@ -13,9 +13,14 @@ from changeflow.functions.times import PAYLOAD_TIME, parse_time
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def is_base64(payload: Column) -> Column:
-    """Whether `payload` is padded standard base64 and nothing else."""
-    return (F.octet_length(payload) % 4 == 0) & payload.rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z")
+def is_strict_base64(payload: Column, decoded: Column) -> Column:
+    """Whether `payload`, which Spark has `decoded`, is padded standard base64 and nothing else.
+
+    Spark also takes white space and missing padding. Either shows in the lengths, which are far cheaper to
+    compare than a pattern is to match.
+    """
+    digits = F.octet_length(F.rtrim(payload, F.lit("=")))
+    return (F.octet_length(payload) % 4 == 0) & digits.eqNullSafe(F.ceil(F.length(decoded) * 4 / 3))
 
 
 def to_base64(text: Column) -> Column:
@@ -23,24 +28,6 @@ def to_base64(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
 
 
-def parse_strict_json(text: Column) -> Column:
-    """The variant of exactly one strict JSON value; null for any other text.
-
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of an array that ends in the text's own digest. Only a text that is one whole value lets the
-    parser find that digest in second place.
-    """
-    digest = F.md5(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-
-    def checked(array: Column) -> Column:
-        complete = F.try_variant_get(array, "$[1]", "string") == digest
-        return F.when(complete, F.try_variant_get(array, "$[0]", "variant"))
-
-    # Passing the array through a lambda parses it once, though it is read twice.
-    return F.transform(F.array(parsed), checked)[0]
-
-
 def is_json_object(text: Column) -> Column:
     """Whether valid JSON `text` is an object."""
     return text.rlike(r"\A\s*\{")
@@ -50,10 +37,14 @@ def typed_member(document: Column, name: str, data_type: DataType) -> Column:
     """A top-level member as `data_type`; null if it is missing or has another JSON type. Nothing is coerced."""
     if data_type == TimestampNTZType():
         return parse_time(typed_member(document, name, StringType()), PAYLOAD_TIME)
-    member = F.try_variant_get(document, f"$['{name}']", "variant")
+    path = f"$['{name}']"
+    if data_type == StringType():
+        # Any JSON value can be read as a string, but only a string as binary.
+        return F.try_variant_get(document, path, "binary").cast("string")
+    member = F.try_variant_get(document, path, "variant")
     json_type = F.schema_of_variant(member)
-    if data_type in (LongType(), StringType()):
-        fits = json_type == data_type.simpleString().upper()
+    if data_type == LongType():
+        fits = json_type == "BIGINT"
     elif data_type == DoubleType():
         fits = json_type.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
     else:

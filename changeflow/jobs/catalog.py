@@ -41,12 +41,15 @@ def publish(catalog: DataFrame, root: str, database: str) -> list[str]:
     """Make the crawled folders below `root` external tables of `database` in Spark's own catalog.
 
     New tables are created, new columns added, and deprecated ones commented as such. Spark can't change the type
-    of a Parquet table's column, so the retyped columns are returned instead, as `table.column`.
+    of a Parquet table's column, so the retyped columns are returned instead, as `table.column`. A folder that holds
+    a versioned `Table` is left out, because an external table would also read its superseded files.
     """
     spark, retyped = catalog.sparkSession, []
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     entries = F.sort_array(F.collect_list(F.struct("column_name", "column_type", "deprecated")))
     for folder, table, columns in catalog.groupBy("folder", "table_name").agg(entries).collect():
+        if Table(spark, f"{root}/{folder}").latest:
+            continue
         name = f"{quoted(database)}.{quoted(table)}"
         schema = StructType([StructField(column, DataType.fromDDL(data_type)) for column, data_type, _ in columns])
         if not spark.catalog.tableExists(name):
@@ -55,7 +58,8 @@ def publish(catalog: DataFrame, root: str, database: str) -> list[str]:
         for column, _, deprecated in columns:
             data_type, comment = schema[column].dataType, "deprecated" if deprecated else ""
             if column not in published:
-                spark.sql(f"ALTER TABLE {name} ADD COLUMN {quoted(column)} {data_type.simpleString()} COMMENT '{comment}'")
+                definition = f"{quoted(column)} {data_type.simpleString()} COMMENT '{comment}'"
+                spark.sql(f"ALTER TABLE {name} ADD COLUMN {definition}")
                 continue
             if published[column].metadata.get("comment", "") != comment:
                 spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT '{comment}'")

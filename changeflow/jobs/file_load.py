@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.changes import FILE_ORDER, in_change_file, in_load_file, op_keeps_row
+from changeflow.functions.control import SelectionRule
+from changeflow.jobs.runner import run_tables
 from changeflow.operators.latest import change_file_rows, file_order_winners
 from changeflow.operators.merge import upsert
-from changeflow.sources.bronze import Bronze
-from changeflow.storage.control import ControlRecord, ControlTable
+from changeflow.session import small_frame
+from changeflow.sources.bronze import Bronze, BronzeFolder
+from changeflow.storage.control import ControlRecord, ControlTable, records_for_folders
+from changeflow.storage.files import Folder
 from changeflow.storage.warehouse import Warehouse
 
 
@@ -78,7 +83,7 @@ class FolderLoad:
         step, keys = self._step("last_incremental_file", f"{self.record.folder}/{newest}"), self.record.keys
         if keys:
             winners = file_order_winners(changes, keys).drop(*FILE_ORDER)
-            changed_keys = change_file_rows(changes, keys).select(*keys).distinct()
+            changed_keys = change_file_rows(changes, keys).select(*keys)
             old = self.table.declare(winners.schema).files_holding(changed_keys)
             self.table.replace(old, upsert(old.rows, winners, keys, keep=op_keeps_row()), step)
         else:
@@ -98,3 +103,18 @@ class FolderLoad:
             if getattr(self.record, step["field"]) == step["old"]:
                 self.record = self.control.put(replace(self.record, **{step["field"]: step["new"]}))
             self.table.record({"control_step": None})
+
+
+def load_folders(root: str, warehouse: Warehouse, rule: SelectionRule = SelectionRule()) -> dict[str, LoadReport]:
+    """Load every folder `<root>/bronze/<schema>/<table>` that `rule` selects, independently of the others."""
+    spark, control = warehouse.spark, warehouse.control()
+    found = small_frame(spark, zip(Folder(spark, root).folders("bronze/*/*")), "folder string")
+    defaults = [ControlRecord(*row) for row in sorted(records_for_folders(found, rule).collect())]
+    outputs = [control.get_or_create(default).out_folder or default.out_folder for default in defaults]
+    if shared := {folder for folder in outputs if outputs.count(folder) > 1}:
+        raise ValueError(f"several control records have the same out_folder: {', '.join(sorted(shared))}")
+
+    def load(default: ControlRecord) -> LoadReport:
+        return FolderLoad(BronzeFolder(spark, f"{root}/{default.folder}"), warehouse, control, default).run()
+
+    return run_tables(spark, {default.folder: partial(load, default) for default in defaults})

@@ -83,7 +83,7 @@ def merge_new_files(
 
     def merge_batch(batch: MicroBatch) -> None:
         if not batch.is_in(table):
-            old = table.files_to_rewrite(batch.rows.select(*source.keys).distinct())
+            old = table.files_to_rewrite(batch.rows.select(*source.keys))
             winners = policy.winners(batch.rows, source.keys)
             table.replace(old, merge(old.rows, winners, source.keys, policy.unknown_deletes), batch.progress)
 
@@ -93,7 +93,7 @@ def merge_new_files(
 
 def prepare_guarded_merge(table: Table, versions: DataFrame, keys: Sequence[str] = KEYS) -> Version:
     """Write the files that `versions` change in a guarded table."""
-    old = table.files_to_rewrite(versions.select(*keys).distinct())
+    old = table.files_to_rewrite(versions.select(*keys))
     return table.prepare(old, guarded_merge(old.rows, versions, keys))
 
 

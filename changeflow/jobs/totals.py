@@ -45,7 +45,7 @@ def apply_batch(batch: DailyBatch, totals: Table, shares: Table) -> None:
 
     def corrected_totals() -> Version:
         corrections = _corrections(old_shares.rows, batch.rows)
-        old = totals.files_to_rewrite(corrections.select(*_GROUP).distinct())
+        old = totals.files_to_rewrite(corrections.select(*_GROUP), match_nulls=True)
         return totals.prepare(old, _summed(old.rows.unionByName(corrections)).where("txn_count > 0"))
 
     new_totals, new_shares = in_parallel(

@@ -32,7 +32,7 @@ def closure_examples(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     booked = transactions.where(in_load_file()).groupBy("account_number").agg(F.count_distinct("id").alias("txns"))
     balance = F.col("balance")
-    return lookup(loaded, booked, ["account_number"]).select(
+    return lookup(loaded, booked, ["account_number"], like=accounts.where(in_load_file())).select(
         "id",
         F.when(is_finite(balance) & (balance > 0), F.log1p(balance)).otherwise(0.0).alias("log_balance"),
         F.log1p(F.zeroifnull("txns")).alias("log_txns"),

@@ -15,7 +15,7 @@ from changeflow.functions.rows import one_row_each
 from changeflow.functions.text import all_present
 from changeflow.operators.joins import flag_matches, lookup
 from changeflow.operators.latest import current_rows
-from changeflow.schema import Field, SourceTable
+from changeflow.schema import Field, SourceTable, per_table
 from changeflow.session import union_all
 
 
@@ -97,29 +97,28 @@ def foreign_key_violations(logs: Mapping[SourceTable, DataFrame]) -> DataFrame:
     All foreign keys are checked in one join, on the parent column's name and the value as text.
     """
     sources = {source.name: source for source in logs}
-    children, parents = [], {}
-    for source, changes in logs.items():
-        links = [field for field in source.fields if field.parent]
-        if links:
-            wanted = current_rows(changes, source.keys).select(
-                F.lit(source.name).alias("table_name"), *source.keys, one_row_each(map(_link, links))
-            )
-            children.append(wanted)
-        for table, column in (field.parent for field in links):
-            parents[table, column] = sources[table]
-    known = union_all(_parent_values(logs[source], source, column) for (_, column), source in parents.items())
+    children = [source for source in logs if any(field.parent for field in source.fields)]
+    parents = sorted({field.parent for source in children for field in source.fields if field.parent})
+    wanted = per_table(children, lambda source: _links(current_rows(logs[source], source.keys), source))
+    ever_wanted = per_table(children, lambda source: _links(logs[source], source))
+    known = union_all(_parent_values(logs[sources[table]], sources[table], column) for table, column in parents)
     return (
-        lookup(union_all(children), known, ["missing_value", "parent"])
+        lookup(wanted, known, ["missing_value", "parent"], like=ever_wanted)
         .where("is_current IS NOT TRUE")
         .withColumn("parent_seen", F.col("is_current").isNotNull())
         .drop("parent", "is_current")
     )
 
 
-def _link(field: Field) -> Column:
-    value = F.col(field.name)
-    link = _finding(field, missing_value=value.cast("string"), parent=F.lit(".".join(field.parent)))
-    return F.when(value.isNotNull(), link)
+def _links(rows: DataFrame, source: SourceTable) -> DataFrame:
+    """One row for each foreign key that a row has a value in."""
+
+    def link(field: Field) -> Column:
+        value = F.col(field.name)
+        target = _finding(field, missing_value=value.cast("string"), parent=F.lit(".".join(field.parent)))
+        return F.when(value.isNotNull(), target)
+
+    return rows.select(*source.keys, one_row_each(link(field) for field in source.fields if field.parent))
 
 
 def _parent_values(changes: DataFrame, source: SourceTable, column: str) -> DataFrame:

@@ -148,7 +148,7 @@ def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -
     )
     shared_keys = sides.groupBy(*keys).agg(on_both_sides.alias("_key_stays")).where("_key_stays")
     image = F.expr("IF(_key_stays, IF(_is_new, 'update_after', 'update_before'), IF(_is_new, 'insert', 'delete'))")
-    return lookup(one_sided, shared_keys, keys).select(image.alias("image"), *old.columns)
+    return lookup(one_sided, shared_keys, keys, like=sides).select(image.alias("image"), *old.columns)
 
 
 def batch_repairs(changes: DataFrame, withdrawn: date, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -40,24 +40,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from `high` to a smaller `low` into one link from each node to the least of its component."""
     links = stage(links.distinct())
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = stage(_small_star(_large_star(links), like=links))
     return links
 
 
-def _with_least(links: DataFrame, node: str) -> DataFrame:
+def _with_least(links: DataFrame, node: str, like: DataFrame) -> DataFrame:
     """Add `least`: the smallest neighbour of the link's `node` end, or that node itself if it is smaller."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", node)
-    return lookup(links, least, [node]).withColumn("least", F.coalesce("least", node))
+    return lookup(links, least, [node], like=like).withColumn("least", F.coalesce("least", node))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to the least node around it."""
-    return _with_least(links, "low").selectExpr("high", "least AS low")
+    return _with_least(links, "low", links).selectExpr("high", "least AS low")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, like: DataFrame) -> DataFrame:
     """Link every node, and its smaller neighbours, to the least of them."""
-    return _with_least(links, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    with_least = _with_least(links, "high", like)
+    return with_least.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

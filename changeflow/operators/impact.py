@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.buckets import bucket_of
 from changeflow.functions.changes import KEYS, op_keeps_row
 from changeflow.operators.joins import flag_matches
 from changeflow.operators.latest import change_file_rows, file_order_winners
@@ -32,6 +33,16 @@ def impacted_files(stored: DataFrame, changes: DataFrame, keys: Sequence[str] =
     )
 
 
+def bucket_balance(stored: DataFrame, column: str, buckets: int) -> DataFrame:
+    """The rows in each hash bucket of `column`, and their ratio to an even share. Null has a bucket of its own."""
+    counts = stored.groupBy(bucket_of(F.col(column), buckets).alias("bucket_no")).agg(F.count("*").alias("row_count"))
+    # The window holds one row per bucket.
+    total = F.sum("row_count").over(Window.partitionBy("bucket_column"))
+    return counts.select(F.lit(column).alias("bucket_column"), "*").withColumn(
+        "load_factor", F.col("row_count") * buckets / total
+    )
+
+
 def impacted_partitions(
     stored: DataFrame, changes: DataFrame, partition: Mapping[str, Column], keys: Sequence[str] = KEYS
 ) -> DataFrame:

@@ -7,27 +7,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.text import all_present, quoted
+from changeflow.functions.text import quoted
+from changeflow.operators.skew import find_hot_keys
 
 
-def lookup(
+def join_on(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join `rows`, which may be skewed, to `entries`, which have been reduced to few rows per key.
-
-    Adaptive execution broadcasts `entries` if their measured size allows it, and otherwise splits overfull
-    partitions of `rows`. It can only split when both sides come straight from a shuffle, which isn't so when
-    `entries` were just aggregated on the join key and Spark reuses that partitioning. A null-safe comparison
-    is hashed differently, so it always gets a shuffle of its own.
-    """
+    """A plain join on columns of the same name that keeps the column order of `rows`."""
     names = {name: f"_entry_{name}" for name in on}
-    if not match_nulls:
-        entries = entries.where(all_present(on))
-    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {quoted(other)}" for name, other in names.items()))
+    equals = "<=>" if match_nulls else "="
+    same_key = F.expr(" AND ".join(f"{quoted(name)} {equals} {quoted(other)}" for name, other in names.items()))
     return rows.join(entries.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
-def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A left, inner, semi or anti join of `rows`, which may be skewed, to `entries` with few rows per key.
+
+    The rows of a hot key are salted over several tasks, and only that key's entries are copied to each. The salt
+    is a row's input partition: unlike a hash it also parts identical rows, and unlike a random number it is the
+    same when a lost task runs again. If `rows` are dear to compute, a cheaper frame `like` with about the same
+    keys is sampled in their place.
+    """
+    hot = find_hot_keys(rows if like is None else like, on)
+    if not hot:
+        return join_on(rows, entries, on, how, match_nulls)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return join_on(side, hot.keys, on, match_nulls=True).withColumn("_salt", F.expr(salt)).drop("_pieces")
+
+    spread = salted(rows, "spark_partition_id() % coalesce(_pieces, 1)")
+    copied = salted(entries, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return join_on(spread, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
+
+
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
     """Add the boolean column `flag`: whether the row's values occur in `keys`. Nulls match nothing."""
-    found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns)
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, like=like)
+    return found.withColumn(flag, F.expr(f"{quoted(flag)} IS NOT NULL"))

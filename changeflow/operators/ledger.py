@@ -6,7 +6,7 @@ customer before it is joined, or else is the left side of a `lookup`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.changes import COMMIT_ORDER, in_load_file, is_delete, is_usable
@@ -18,10 +18,11 @@ from changeflow.session import union_all
 from changeflow.storage.scratch import stage
 
 
-def with_owners(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def with_owners(accounts: DataFrame, customers: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add `owner_found` and the owner's `full_name` and `email`. `customers` has one row per id."""
     owners = customers.selectExpr("id AS customer_id", "true AS owner_found", "full_name", "email")
-    return lookup(accounts, owners, ["customer_id"]).withColumn("owner_found", F.expr("owner_found IS NOT NULL"))
+    joined = lookup(accounts, owners, ["customer_id"], like=like)
+    return joined.withColumn("owner_found", F.expr("owner_found IS NOT NULL"))
 
 
 def owners_at_commit(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def reconcile_balances(accounts: DataFrame, transactions: DataFrame) -> DataFram
         .agg(money_total(F.col("money")).alias("ledger_change"))
     )
     return (
-        lookup(moved, ledger, ["account_number"])
+        lookup(moved, ledger, ["account_number"], like=accounts)
         .withColumn("ledger_change", F.zeroifnull("ledger_change").cast(MONEY_TOTAL))
         .withColumn("unexplained", F.expr("balance_change - ledger_change").cast(MONEY_TOTAL))
     )
@@ -119,7 +120,7 @@ def customer_overview(
         "customer_id AS id", "1 AS activity_count", "activity_timestamp AS last_activity"
     )
     figures = (
-        union_all([lookup(holdings, per_number, ["account_number"]), actions])
+        union_all([lookup(holdings, per_number, ["account_number"], like=accounts), actions])
         .groupBy("id")
         .agg(
             F.sum("account_count").alias("account_count"),
@@ -134,7 +135,7 @@ def customer_overview(
     return current_rows(customers).select("id", "full_name").join(figures, "id", "left").fillna(0, zero_without_rows)
 
 
-def _signed():
+def _signed() -> Column:
     return signed_amount(F.col("txn_type"), F.col("amount"))
 
 

@@ -43,7 +43,8 @@ def full_load_freshness(files: DataFrame, control: DataFrame) -> DataFrame:
 def pending_change_files(files: DataFrame, control: DataFrame, batch_files: int) -> DataFrame:
     """The change files past each folder's mark, in batches of `batch_files`, with the mark after each batch."""
     pending = (
-        lookup(files.where(in_change_file()), control, ["folder"])
+        files.where(in_change_file())
+        .join(control, "folder", "left")
         .where(F.col("file_name") > recorded_mark())
         .select("folder", "file_name", "size_bytes")
     )
@@ -150,7 +151,7 @@ def compaction_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     )
     group = Window.partitionBy("folder", "group_no")
     return (
-        lookup(ranked.fillna(0, ["files_before", "bytes_before"]), classes, ["folder"])
+        lookup(ranked.fillna(0, ["files_before", "bytes_before"]), classes, ["folder"], like=sized)
         .withColumn("group_no", group_no)
         .select(
             "folder",

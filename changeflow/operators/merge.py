@@ -1,7 +1,7 @@
 """Apply changes to stored rows.
 
 The stored side may repeat keys or lack them. It is always the left side of a `lookup`, never a window or a
-full outer join, because only then can Spark split a key that dominates it.
+full outer join, because only then can a key that dominates it be split.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str], keep: Col
 
     The result has the columns of both sides, matched by name.
     """
-    untouched = lookup(stored, winners.select(*keys), keys, "left_anti", match_nulls=True)
+    untouched = lookup(stored, winners.select(*keys), keys, "left_anti")
     return union_all([untouched, winners if keep is None else winners.where(keep)])
 
 

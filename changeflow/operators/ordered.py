@@ -8,7 +8,6 @@ sample only affects the balance of the work, never the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -17,18 +16,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import all_present
-from changeflow.operators.joins import lookup
+from changeflow.operators.joins import join_on
+from changeflow.operators.skew import find_hot_keys
 from changeflow.session import union_all
 from changeflow.storage.scratch import stage
 
-# A key is cut into slices if it has more rows than this, and more than one part in MAX_SLICES of all rows.
-# The second condition bounds both broadcasts below: the hot keys, and the summaries of their slices.
-SLICE_ROWS_SETTING = "spark.changeflow.sliceRows"
-SLICE_ROWS = 50_000
-MAX_SLICES = 20_000
-
-_SAMPLES_PER_SLICE = 50
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -101,57 +93,35 @@ class KeyOrder:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._hot_keys, self._slices = _find_hot_keys(like, self.keys)
+        self._hot = find_hot_keys(like, keys)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column for each fold."""
         keys, order = self.keys, self.order
-        if not self._slices:
+        if not self._hot:
             return rows.withColumns({name: fold.over(fold.value, keys, order) for name, fold in folds.items()})
 
-        hot_keys = F.broadcast(self._hot_keys)
-        cold = lookup(rows, hot_keys, keys, "left_anti", match_nulls=True)
-        hot = lookup(rows, hot_keys, keys, "left_semi", match_nulls=True)
+        cold = join_on(rows, self._hot.keys, keys, "left_anti", match_nulls=True)
+        hot = join_on(rows, self._hot.keys, keys, "left_semi", match_nulls=True)
         # Range boundaries are drawn anew on every evaluation, so the slices are fixed by writing them down.
-        hot = stage(hot.repartitionByRange(self._slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+        ranges = hot.repartitionByRange(self._hot.pieces, *keys, *order)
+        hot = stage(ranges.withColumn("_slice", F.spark_partition_id()))
 
         groups = [*keys, "_slice"]
         summaries = hot.groupBy(*groups).agg(*(fold.of_slice(order).alias(name) for name, fold in folds.items()))
-        across = summaries.select(
-            *groups,
-            F.struct(*(fold.over(F.col(name), keys, ["_slice"]).alias(name) for name, fold in folds.items())).alias(
-                "_across"
-            ),
-        )
+        outside = [fold.over(F.col(name), keys, ["_slice"]).alias(name) for name, fold in folds.items()]
+        # Ranges are consecutive, so there are no more summaries than slices and hot keys together.
+        across = F.broadcast(summaries.select(*groups, F.struct(*outside).alias("_across")))
         within = union_all([hot, cold]).withColumns(
             {name: fold.over(fold.value, groups, order) for name, fold in folds.items()}
         )
         return (
-            lookup(within, F.broadcast(across), groups, match_nulls=True)
+            join_on(within, across, groups, match_nulls=True)
             .withColumns({name: fold.combine(F.col(name), F.col("_across")[name]) for name, fold in folds.items()})
             .drop("_slice", "_across")
         )
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
-    """The keys that are too large for one task, and the number of slices for their rows."""
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-    sample = rows.select(F.struct(*keys).alias("key")).sample(fraction, seed=0)
-    # The rollup adds the total, which sorts first: no count is greater, and its key is null.
-    counts = sample.rollup("key").count().where(F.col("count") > slice_rows * fraction)
-    ranked = counts.orderBy(F.desc("count"), "key").limit(MAX_SLICES + 1).selectExpr("key.*", "count AS _sampled")
-    largest = ranked.toArrow()
-    total, *sizes = largest["_sampled"].to_pylist() or [0]
-    limit = max(slice_rows * fraction, total / MAX_SLICES)
-    hot_sizes = [size for size in sizes if size > limit]
-    if not hot_sizes:
-        return None, 0
-    hot_keys = spark.createDataFrame(largest.slice(1, len(hot_sizes)), ranked.schema).drop("_sampled")
-    return hot_keys, math.ceil(sum(hot_sizes) / limit)
-
-
 def as_of_join(
     rows: DataFrame,
     versions: DataFrame,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.payloads import is_base64, is_json_object, parse_strict_json, typed_member
+from changeflow.functions.payloads import is_json_object, is_strict_base64, typed_member
 from changeflow.functions.rows import computed_once
 from changeflow.schema import SourceTable
 
@@ -17,24 +17,40 @@ RECORD_SCHEMA = "record_id string, arrival_timestamp timestamp_ntz, payload stri
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add the payload's `text`, its parsed `document` and a `reject_reason`, which is null for a JSON object.
-
-    JSON may repeat a member's name, and the last one then counts. Spark accepts that only under a session
-    setting, which has to hold whenever the result is computed and is therefore left on.
-    """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add the payload's `text`, its parsed `document` and a `reject_reason`, which is null for a JSON object."""
     payload, text = F.col("payload"), F.col("text")
-    decoded = F.when(is_base64(payload), F.try_validate_utf8(F.unbase64(payload).cast("string")))
+    readable = (
+        records.withColumn("_bytes", F.try_to_binary(payload, F.lit("base64")))
+        .withColumn("_is_base64", is_strict_base64(payload, F.col("_bytes")))
+        .withColumn("text", F.expr("IF(_is_base64, try_validate_utf8(CAST(_bytes AS STRING)), NULL)"))
+    )
     reason = (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
-        .when(text.isNull(), F.when(is_base64(payload), "bad_utf8").otherwise("bad_base64"))
+        .when(F.expr("NOT _is_base64"), "bad_base64")
+        .when(F.expr("text IS NULL"), "bad_utf8")
         .when(F.expr("document IS NULL"), "bad_json")
         .when(~is_json_object(text), "not_object")
     )
+    return _with_document(readable).withColumn("reject_reason", reason).drop("_bytes", "_is_base64")
+
+
+def _with_document(rows: DataFrame) -> DataFrame:
+    """Add `document`: the variant of `text` if that is exactly one strict JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+    first element of an array that ends in the text's own digest. Only a text that is one whole value lets the
+    parser find that digest in second place.
+
+    JSON may repeat a member's name, and the last one then counts. Spark accepts that only under a session
+    setting, which has to hold whenever the result is computed and is therefore left on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    whole = F.expr("IF(try_variant_get(_array, '$[1]', 'string') = _digest, try_variant_get(_array, '$[0]'), NULL)")
     return (
-        records.withColumn("text", computed_once(decoded))
-        .withColumn("document", computed_once(parse_strict_json(text)))
-        .withColumn("reject_reason", reason)
+        rows.withColumn("_digest", F.md5("text"))
+        .withColumn("_array", F.expr("""try_parse_json(concat('[', text, ',"', _digest, '"]'))"""))
+        .withColumn("document", computed_once(whole))
+        .drop("_digest", "_array")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from changeflow.functions.changes import batch_date, capture_lag, in_change_file
-from changeflow.operators.joins import lookup
+from changeflow.operators.joins import join_on
 from changeflow.operators.latest import change_file_rows
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
@@ -74,7 +74,7 @@ def hot_values(rows: DataFrame, columns: Sequence[str], percent: int = 1) -> Dat
     candidates = stacked(frequent, "array<string>").select("column_name", F.explode("value").alias("value"))
     cells = stacked(rows, "string").where("value IS NOT NULL")
     # There are at most 200 / percent candidates per column.
-    named = lookup(cells, F.broadcast(candidates.withColumn("key_value", F.col("value"))), ["value", "column_name"])
+    named = join_on(cells, F.broadcast(candidates.withColumn("key_value", F.col("value"))), ["value", "column_name"])
     return (
         named.groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))

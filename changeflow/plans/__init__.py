@@ -31,6 +31,10 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def stores_output(plan: Callable[..., DataFrame]) -> bool:
+    return "out_dir" in inspect.signature(plan).parameters
+
+
 def has_plain_sql(plan: str) -> bool:
     return (_STATEMENTS / f"{plan}.sql").is_file()
 

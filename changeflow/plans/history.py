@@ -31,12 +31,13 @@ def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def accounts_as_of(spark: SparkSession, data_dir: str, instant: datetime = datetime(2024, 3, 4, 12)) -> DataFrame:
     """Rebuild the accounts and their owners as the database had them at a past instant."""
     lake = Lake(spark, data_dir)
-    accounts = history.rows_as_of(lake.bronze(BANK_ACCOUNTS), instant).select(
+    changes = lake.bronze(BANK_ACCOUNTS)
+    accounts = history.rows_as_of(changes, instant).select(
         *BANK_ACCOUNTS.columns,
         F.col("cdc_timestamp").alias("changed_at"),
         (F.col("dms_timestamp") > time_literal(instant)).alias("arrived_later"),
     )
-    return with_owners(accounts, history.rows_as_of(lake.bronze(CUSTOMERS), instant))
+    return with_owners(accounts, history.rows_as_of(lake.bronze(CUSTOMERS), instant), like=changes)
 
 
 def daily_closing_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.banking import ACTIVITY_LOG, BANK_ACCOUNTS, CAPTURED_TABLES, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
 from changeflow.functions.control import SelectionRule
 from changeflow.functions.times import month_start
-from changeflow.jobs.file_load import FolderLoad
+from changeflow.jobs.file_load import FolderLoad, load_folders
 from changeflow.jobs.runner import run_tables
 from changeflow.jobs.snapshot import capture_snapshot
 from changeflow.operators import impact
@@ -134,6 +134,21 @@ def snapshot_capture(
     return union_all([nothing, *written]).select(*nothing.columns)
 
 
+def bootstrap_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start a new lake: export the tables as full loads, find and load those folders, and count what arrived."""
+    warehouse = Warehouse(spark, out_dir)
+    exported = snapshot_capture(spark, data_dir, warehouse.location).selectExpr("folder", "1 AS exported")
+    loaded = (
+        warehouse.table(ControlRecord.new(folder).out_folder).read().select(F.lit(folder).alias("folder"))
+        for folder in load_folders(warehouse.location, warehouse)
+    )
+    return (
+        union_all([exported, *loaded])
+        .groupBy("folder")
+        .agg(F.expr("count(exported) AS rows_exported"), F.expr("count_if(exported IS NULL) AS rows_loaded"))
+    )
+
+
 def impacted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transaction files that an upsert has to rewrite, with the rows it changes and carries over."""
     lake = Lake(spark, data_dir)

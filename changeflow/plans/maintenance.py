@@ -7,13 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.banking import BANK_ACCOUNTS, CAPTURED_TABLES, TRANSACTIONS
+from changeflow.banking import BANK_ACCOUNTS, CAPTURED_TABLES, MERGED_TABLES, TRANSACTIONS
 from changeflow.jobs.erasure import erase_deleted_customers
 from changeflow.jobs.merge import silver_table
 from changeflow.jobs.repair import remove_duplicates, withdraw_batch
+from changeflow.operators import impact
 from changeflow.operators.change_log import compact_log
 from changeflow.operators.latest import current_rows
+from changeflow.schema import per_table
 from changeflow.sources.lake import Lake, silver_folder
+from changeflow.storage.layout import BUCKETS
 from changeflow.storage.warehouse import Warehouse
 
 
@@ -23,6 +26,12 @@ def bucket_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return table.overwrite(table.read()).read(folder_columns=True)
 
 
+def bucket_balance(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """Show how evenly each silver table's bucket column spreads its rows; one large owner can overfill a bucket."""
+    lake = Lake(spark, data_dir)
+    return per_table(MERGED_TABLES, lambda table: impact.bucket_balance(lake.silver(table), table.bucket_by, buckets))
+
+
 def bronze_log_compaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, retention: timedelta = timedelta(hours=48)
 ) -> DataFrame:

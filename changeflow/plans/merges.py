@@ -13,7 +13,13 @@ from changeflow.jobs import merge as merge_jobs
 from changeflow.jobs.runner import run_tables
 from changeflow.operators.history import net_changes_per_batch
 from changeflow.operators.latest import newest_with_ties
-from changeflow.operators.merge import ambiguous_keys, apply_soft_deletes, apply_sparse_updates, live_rows
+from changeflow.operators.merge import (
+    ambiguous_keys,
+    apply_soft_deletes,
+    apply_sparse_updates,
+    live_rows,
+    merge_effects,
+)
 from changeflow.schema import SourceTable, per_table
 from changeflow.session import small_frame
 from changeflow.sources.lake import Lake
@@ -24,7 +30,9 @@ from changeflow.storage.warehouse import Warehouse
 BANK_POLICY = merge_jobs.MergePolicy(unknown_deletes="insert")
 
 
-def _merge_table(lake: Lake, source: SourceTable, out_dir: str | None, policy=BANK_POLICY) -> DataFrame:
+def _merge_table(
+    lake: Lake, source: SourceTable, out_dir: str | None, policy: merge_jobs.MergePolicy = BANK_POLICY
+) -> DataFrame:
     changes = lake.bronze_stream(source, files_per_batch=None)
     warehouse = Warehouse(lake.spark, out_dir)
     return merge_jobs.merge_new_files(changes, source, warehouse, policy=policy, initial=lake.silver_rows(source))
@@ -45,6 +53,22 @@ def merge_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _merge_table(Lake(spark, data_dir), TRANSACTIONS, out_dir)
 
 
+def merge_ignoring_unknown_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accounts so that one which was opened and closed between two runs leaves no empty row."""
+    return _merge_table(Lake(spark, data_dir), BANK_ACCOUNTS, out_dir, merge_jobs.MergePolicy())
+
+
+def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each table how many ids one merge would insert, update and delete, without writing anything."""
+    lake = Lake(spark, data_dir)
+
+    def effects(source: SourceTable) -> DataFrame:
+        winners = BANK_POLICY.winners(lake.bronze(source), source.keys)
+        return merge_effects(lake.silver(source), winners, source.keys, BANK_POLICY.unknown_deletes)
+
+    return per_table(MERGED_TABLES, effects)
+
+
 def daily_merge_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the three tables independently, one batch per arrival day, and report what each batch did."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)

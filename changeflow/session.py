@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting: the value outside all `session_settings` blocks, and those of the open ones.
+_overridden: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; leave `master` out under spark-submit."""
@@ -33,18 +38,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply `settings` for the length of a block. Blocks of several threads may overlap and end in any order."""
+
+    def apply(name: str, value: str | None) -> None:
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+    with _settings_lock:
+        for name, value in settings.items():
+            _, active = _overridden.setdefault((spark, name), (spark.conf.get(name, None), []))
+            active.append(value)
+            apply(name, value)
     try:
         yield
     finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                original, active = _overridden[spark, name]
+                active.remove(value)
+                apply(name, active[-1] if active else original)
+                if not active:
+                    del _overridden[spark, name]
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that `rows` are computed from. Nothing is read."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
 @contextmanager

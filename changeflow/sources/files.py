@@ -69,11 +69,15 @@ def with_footers(files: DataFrame) -> DataFrame:
     return files.mapInArrow(read_footers, schema)
 
 
-def list_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of everything below `root`, in the form that `operators.listing` works on."""
-    prefix = Folder(spark, root).qualified_location
-    folder = F.expr(f"substring(path, {len(prefix) + 2}, length(path) - length(file_name) - {len(prefix) + 2})")
-    files = with_footers(list_files(spark, root, recursive=True)).withColumn("folder", folder)
+def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
+    """The listing of `root`, or of its folder `zone`, in the form that `operators.listing` works on.
+
+    Folders called `name=value` lie within a table, so they count as part of the file's name.
+    """
+    below_root = F.substr("path", F.lit(len(Folder(spark, root).qualified_location) + 2))
+    split = r"(?s)\A(.*?)(?:\A|/)((?:data/(?=write_id=))?[^/]*=[^/]*/.*|[^/]*)\z"
+    names = {"folder": F.regexp_extract(below_root, split, 1), "file_name": F.regexp_extract(below_root, split, 2)}
+    files = with_footers(list_files(spark, f"{root}/{zone}", recursive=True)).withColumns(names)
     return files.select(*StructType.fromDDL(LISTING_SCHEMA).names)
 
 

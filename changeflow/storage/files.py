@@ -27,6 +27,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path())
 
+    def folders(self, pattern: str) -> list[str]:
+        """The names of the folders that match a glob `pattern`, hidden ones aside."""
+        found = [status for status in self._system.globStatus(self._path(pattern)) or [] if status.isDirectory()]
+        names = [status.getPath().toString().split("/")[-pattern.count("/") - 1 :] for status in found]
+        return ["/".join(parts) for parts in names if not any(part.startswith(("_", ".")) for part in parts)]
+
     def parquet_files(self, name: str, depth: int = 0) -> dict[str, int]:
         """Name and size of the Parquet files that lie `depth` folders below `name`."""
         found = self._system.globStatus(self._path(f"{name}{'/*' * depth}/*.parquet")) or []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
-from changeflow.session import session_settings
+from changeflow.session import input_bytes, session_settings
 
 # The layout of the merged silver tables.
 BUCKETS = 16
@@ -17,6 +17,8 @@ TARGET_FILE_BYTES = 536870912
 
 BUCKET_COLUMN = "bucket_no"
 
+_TASK_BYTES = range(4 * 1024 * 1024, 128 * 1024 * 1024)
+
 
 def folder_label(value: Column) -> Column:
     """A folder name for a partition value.
@@ -75,7 +77,16 @@ class Layout:
             rows = rows.withColumns(folders).hint("rebalance", *folders)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        sizing = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(self.target_file_bytes)}
-        with session_settings(rows.sparkSession, sizing if self.target_file_bytes else {}):
+        with session_settings(rows.sparkSession, self._task_sizes(rows) if folders else {}):
             rows.write.partitionBy(*folders).parquet(location)
         return rows.schema
+
+    def _task_sizes(self, rows: DataFrame) -> dict[str, str]:
+        """How much one writing task gets: the target file size, or else at most an even share per core."""
+        share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+        most = self.target_file_bytes or min(max(share, _TASK_BYTES.start), _TASK_BYTES.stop)
+        return {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(most),
+            # Creating a file takes longer than filling a small one, so small folders aren't left to one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4096",
+        }

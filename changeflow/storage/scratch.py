@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.storage.files import Folder
+from changeflow.storage.layout import Layout
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,8 +43,7 @@ class Scratch:
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` once and return a frame that reads the result."""
         location = f"{self._root.location}/{self._name}/{uuid4().hex}"
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(location)
+        Layout(partition_by=tuple(partition_by)).write(rows, location)
         self._root.remove_own_at_exit(self._name)
         return rows.sparkSession.read.schema(rows.schema).parquet(location)
 

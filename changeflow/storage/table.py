@@ -9,6 +9,7 @@ its record is never seen. A table has one writer at a time; a second one fails a
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
@@ -29,6 +30,8 @@ from changeflow.storage.layout import Layout
 SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
 SMALL_TABLE_BYTES = 32 * 1024 * 1024
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 _WRITE_FOLDER = "write_id"
 
 
@@ -129,23 +132,24 @@ class Table:
             raise FileNotFoundError(f"no table at {self.location}")
         return self.initial
 
-    def files_holding(self, keys: DataFrame) -> Selection:
+    def files_holding(self, keys: DataFrame, match_nulls: bool = False) -> Selection:
         """Exactly the files that hold one of `keys`, found by reading the key columns alone."""
         state = self.latest
         if not state or not state.files:
             return Selection(state, (), self.read())
         stored = self._scan(state, state.files).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hit = lookup(stored, keys, keys.columns, "left_semi", match_nulls=True).select("_file").distinct()
-        files = {unquote(path[path.rindex(f"/{_WRITE_FOLDER}=") + 1 :]) for (path,) in hit.collect()}
+        hit = lookup(stored, keys.distinct(), keys.columns, "left_semi", match_nulls)
+        paths = hit.select("_file").distinct().collect()
+        files = {unquote(path[path.rindex(f"/{_WRITE_FOLDER}=") + 1 :]) for (path,) in paths}
         return Selection(state, files, self._read_files(state, files))
 
-    def files_to_rewrite(self, keys: DataFrame) -> Selection:
+    def files_to_rewrite(self, keys: DataFrame, match_nulls: bool = False) -> Selection:
         """The files that hold one of `keys`, or all files of a small table, which keeps that table compact."""
         state = self.latest
         small = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
         if state and sum(state.files.values()) <= small:
             return Selection(state, state.files, self._read_files(state, state.files))
-        return self.files_holding(keys)
+        return self.files_holding(keys, match_nulls)
 
     def prepare(self, old: Selection, rows: DataFrame) -> Version:
         """Write `rows` to take the place of `old`. Nothing changes for readers until `commit`."""
@@ -205,13 +209,15 @@ class Table:
         """Write the initial rows, unless the table has been written before."""
         return self if self.latest else self.overwrite(self.read())
 
-    def compact(self, below_bytes: int) -> None:
-        """Merge the files smaller than `below_bytes` into files of the layout's size."""
+    def compact(self, below_bytes: int = SMALL_FILE_BYTES, at_least: int = 2) -> None:
+        """Merge the files smaller than `below_bytes`, in every partition that has `at_least` so many of them."""
         state = self.latest
-        small = {name for name, size in state.files.items() if size < below_bytes} if state else set()
-        if len(small) > 1:
-            rows = self._read_files(state, small)
-            self.replace(Selection(state, small, rows), rows if state.layout.depth else rows.hint("rebalance"))
+        small = [name for name, size in state.files.items() if size < below_bytes] if state else []
+        per_partition = Counter(map(_partition_of, small))
+        crowded = {name for name in small if per_partition[_partition_of(name)] >= at_least}
+        if crowded:
+            rows = self._read_files(state, crowded)
+            self.replace(Selection(state, crowded, rows), rows if state.layout.depth else rows.hint("rebalance"))
 
     def superseded_files(self) -> list[str]:
         """The files that only older versions use, for whoever manages the store's retention."""
@@ -240,6 +246,10 @@ def _commit_name(number: int) -> str:
     return f"_commits/{number:010d}.json"
 
 
+def _partition_of(file: str) -> tuple[str, ...]:
+    return tuple(file.split("/")[1:-1])
+
+
 def _can_sit_beside(base: Version, layout: Layout, schema: StructType) -> bool:
     """Whether the files of `base` can be read as one table with new files of this layout and schema."""
     same_folders = replace(base.layout, sort_by=layout.sort_by, target_file_bytes=layout.target_file_bytes) == layout

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.banking import ACTIVITY_LOG
 from changeflow.functions.text import all_present
 from changeflow.functions.times import floor_time
-from changeflow.operators.joins import flag_matches, lookup
+from changeflow.operators.joins import flag_matches, join_on, lookup
 from changeflow.operators.latest import first_per_key
 from changeflow.operators.records import parse
 from changeflow.storage.layout import Layout
@@ -45,7 +45,7 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
     rejects = warehouse.table("rejects/activity_log")
 
     def with_first_arrivals(arriving: DataFrame) -> Version:
-        old = events.files_to_rewrite(arriving.select("id").distinct())
+        old = events.files_to_rewrite(arriving.select("id"))
         first = first_per_key(old.rows.unionByName(arriving), ["id"], ["arrival_timestamp", "record_id"])
         return events.prepare(old, first)
 
@@ -57,7 +57,7 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
             }
         )
 
-    run_batches(parsed, warehouse.checkpoint("activity_log"), update, every)
+    run_batches(parsed, warehouse.checkpoint("activity_log"), update, every, cache=True)
     return events.read()
 
 
@@ -87,15 +87,15 @@ def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = N
     def recounted(events: DataFrame) -> Version:
         touched = events.select(*group).distinct()
         earlier = lookup(seen.read(), touched, group, "left_semi", match_nulls=True)
-        old = counts.files_to_rewrite(touched)
-        others = lookup(old.rows, touched, group, "left_anti", match_nulls=True)
+        old = counts.files_to_rewrite(touched, match_nulls=True)
+        others = join_on(old.rows, touched, group, "left_anti", match_nulls=True)
         return counts.prepare(old, others.unionByName(counted(earlier.unionByName(events))))
 
     def update(batch: MicroBatch) -> None:
         events = batch.rows.where(all_present(["id", "activity_timestamp"]))
         batch.write({counts: lambda: recounted(events), seen: lambda: seen.prepare_append(events)})
 
-    run_batches(stream, warehouse.checkpoint("activity_hourly"), update, every)
+    run_batches(stream, warehouse.checkpoint("activity_hourly"), update, every, cache=True)
     return counts.read()
 
 
@@ -114,11 +114,11 @@ def check_owners(records: DataFrame, accounts: DataFrame, warehouse: Warehouse,
         def update(batch: MicroBatch) -> None:
             suspect = lookup(batch.rows.where(all_present(checked)), holdings, holdings.columns, "left_anti").distinct()
             found = (
-                flag_matches(suspect, holdings.select("account_number"), "known")
+                flag_matches(suspect, holdings.select("account_number"), "known", like=batch.rows)
                 .selectExpr(*checked, "IF(known, 'not_owner', 'unknown_account') AS finding")
                 .join(findings.read().select("record_id"), "record_id", "left_anti")
             )
             batch.write({findings: lambda: findings.prepare_append(found)})
 
-        run_batches(stream, warehouse.checkpoint("ownership_findings"), update, every)
+        run_batches(stream, warehouse.checkpoint("ownership_findings"), update, every, cache=True)
     return findings.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from changeflow.session import cached, in_parallel
 from changeflow.storage.table import Table, Version
 
+# Every batch adds files. A stream merges them once a partition has this many small ones.
+COMPACT_AT_FILES = 256
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -36,6 +40,7 @@ class MicroBatch:
         versions = in_parallel(self.rows.sparkSession, *(prepare[table] for table in waiting))
         for table, version in zip(waiting, versions, strict=True):
             table.commit(version, self.progress)
+            table.compact(at_least=COMPACT_AT_FILES)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
@@ -49,14 +54,19 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = No
 
 
 def run_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[MicroBatch], None], every: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[MicroBatch], None],
+    every: str | None = None,
+    cache: bool = False,
 ) -> None:
-    """Call `handle` for each micro-batch that has rows. They are cached, as most handlers use them repeatedly."""
+    """Call `handle` for each micro-batch that has rows. With `cache`, rows that are dear to compute are kept."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            if rows.count():
+        with cached(rows) if cache else nullcontext():
+            # Counting fills the cache in parallel, where looking for a first row would fill one part of it.
+            if rows.count() if cache else not rows.isEmpty():
                 handle(MicroBatch(rows, stream_id, number))
 
     run_stream(stream.writeStream.foreachBatch(on_batch), checkpoint, every)

@@ -10,7 +10,7 @@ from changeflow.functions.times import utc_time
 from changeflow.session import small_frame
 from changeflow.storage.layout import Layout
 from changeflow.storage.table import Table
-from changeflow.streaming.batches import MicroBatch, run_batches
+from changeflow.streaming.batches import COMPACT_AT_FILES, MicroBatch, run_batches
 from changeflow.streaming.delivery import Hook, process_records, unchanged
 
 BRONZE_LAYOUT = Layout(partition_by=("topic", "arrival_date"))
@@ -47,6 +47,7 @@ def ingest_topics(
         if reached:
             committed.update({(topic, partition): offset for topic, partition, offset in reached})
             table.append(process_records(unseen, hook), {"offsets": _as_rows(committed)})
+            table.compact(at_least=COMPACT_AT_FILES)
 
     run_batches(records, checkpoint, land, every)
 

@@ -48,13 +48,14 @@ def maintain_owner_view(
 
     def joined(account_versions: DataFrame) -> DataFrame:
         owners = live_rows(states["customer"].read())
-        return with_owners(account_versions.drop("changed_at", "change_seq"), owners)
+        return with_owners(account_versions.drop("changed_at", "change_seq"), owners, like=states["account"].read())
 
     view = warehouse.table("account_owners").declare(joined(states["account"].read()).drop("is_deleted").schema)
 
     def refreshed_view(changed: dict[str, DataFrame]) -> Version:
-        flagged = flag_matches(states["account"].read(), changed["account"].select("id"), "_changed")
-        flagged = flag_matches(flagged, changed["customer"].selectExpr("id AS customer_id"), "_owner_changed")
+        stored, owners = states["account"].read(), changed["customer"].selectExpr("id AS customer_id")
+        flagged = flag_matches(stored, changed["account"].select("id"), "_changed")
+        flagged = flag_matches(flagged, owners, "_owner_changed", like=stored)
         affected = flagged.where("_changed OR _owner_changed").drop("_changed", "_owner_changed")
         with cached(joined(affected)) as fresh:
             old = view.files_to_rewrite(fresh.select("id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.changes import is_insert
 from changeflow.functions.text import all_present
 from changeflow.functions.times import floor_time
-from changeflow.operators.joins import lookup
+from changeflow.operators.joins import join_on
 from changeflow.storage.layout import Layout
 from changeflow.storage.table import Version
 from changeflow.storage.warehouse import Warehouse
@@ -67,11 +67,11 @@ def maintain_sessions(
     sessions = warehouse.table("activity_sessions").declare(as_spans(seen.read(), gap_seconds).schema)
 
     def extended(events: DataFrame) -> Version:
-        old = sessions.files_to_rewrite(events.select("customer_id").distinct())
+        old = sessions.files_to_rewrite(events.select("customer_id"))
         return sessions.prepare(old, join_spans(old.rows.unionByName(as_spans(events, gap_seconds)), gap_seconds))
 
     def update(batch: MicroBatch) -> None:
-        new = lookup(batch.rows.distinct(), seen.read(), stream.columns, "left_anti", match_nulls=True)
+        new = join_on(batch.rows.distinct(), seen.read(), stream.columns, "left_anti", match_nulls=True)
         batch.write({sessions: lambda: extended(new), seen: lambda: seen.prepare_append(new)})
 
     run_batches(stream, warehouse.checkpoint("activity_sessions"), update, every)

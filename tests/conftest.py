@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from changeflow.operators.ordered import SLICE_ROWS_SETTING
+from changeflow.operators.skew import HOT_ROWS_SETTING
 from changeflow.session import build_session, session_settings
 from changeflow.storage.table import SMALL_TABLE_SETTING
 from changeflow.storage.warehouse import Warehouse
@@ -47,7 +47,7 @@ def empty_lake(tmp_path_factory) -> str:
 def as_if_large(spark):
     """Make small tables take the paths of large ones, in a time zone that has daylight saving."""
     settings = {
-        SLICE_ROWS_SETTING: "15",
+        HOT_ROWS_SETTING: "10",
         SMALL_TABLE_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/New_York",

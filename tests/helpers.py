@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from changeflow.banking import BANK_ACCOUNTS
+from changeflow.functions.changes import OPERATIONS
+from changeflow.session import small_frame
+from changeflow.storage.table import Table
 
 
 def _comparable(value):
@@ -44,6 +58,54 @@ def assert_matches_sql(actual: DataFrame, sql: str, directory: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return small_frame(spark, rows, schema)
+
+
+def write_account_file(folder: Path, name: str, *changes: tuple, written: datetime | None = None, **extra) -> None:
+    """Write a capture file of account changes, each given as (op, id, balance, customer_id, minute of commit)."""
+    words = {letter: word for word, letter in OPERATIONS.items()}
+    rows = [
+        {
+            "Op": op,
+            "id": key,
+            "account_number": f"acct-{key}",
+            "balance": balance,
+            "customer_id": owner,
+            "cdc_timestamp": datetime(2024, 3, 1, 0, minute),
+            "cdc_operation": words.get(op or "I", op),
+            "dms_timestamp": datetime(2024, 3, 2),
+        }
+        for op, key, balance, owner, minute in changes
+    ]
+    schema = to_arrow_schema(BANK_ACCOUNTS.capture_schema).set(0, pa.field("Op", pa.string()))
+    table = pa.Table.from_pylist(rows, schema)
+    for column, value in extra.items():
+        table = table.append_column(column, pa.array([value] * len(rows)))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(table.drop_columns("Op") if name.startswith("LOAD") else table, folder / name)
+    if written:
+        os.utime(folder / name, (written.replace(tzinfo=timezone.utc).timestamp(),) * 2)
+
+
+class Stop(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def stop_before_commit(number: int = 1) -> Iterator[None]:
+    """Let the block's job end just before its `number`th table commit, with that write's files already stored."""
+    commits, commit = count(1), Table.commit
+
+    def failing(table, *arguments):
+        if next(commits) >= number:
+            raise Stop("stopped on purpose")
+        commit(table, *arguments)
+
+    with patch.object(Table, "commit", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that computed `rows`, after all adaptive changes."""
     rows.collect()
