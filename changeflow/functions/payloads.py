@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampNTZType
 
 from changeflow.functions.times import PAYLOAD_TIME, parse_time
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_JSON_STRING = f'"{_STRING_BODY}"'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# No JSON value other than a tagged string starts with this letter, and no number does.
+_STRING_TAG = "s"
 
 
 def is_strict_base64(payload: Column, decoded: Column) -> Column:
@@ -28,28 +34,43 @@ def to_base64(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
 
 
+def is_json(text: Column) -> Column:
+    """Whether `text` is exactly one strict JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
+    first element of an array that ends in the text's own digest. Only a text that is one whole value lets the
+    parser find that digest in second place.
+    """
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return F.coalesce(F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == digest, F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """Whether valid JSON `text` is an object."""
     return text.rlike(r"\A\s*\{")
 
 
-def typed_member(document: Column, name: str, data_type: DataType) -> Column:
-    """A top-level member as `data_type`; null if it is missing or has another JSON type. Nothing is coerced."""
-    if data_type == TimestampNTZType():
-        return parse_time(typed_member(document, name, StringType()), PAYLOAD_TIME)
-    path = f"$['{name}']"
+def json_members(text: Column, names: Iterable[str]) -> Column:
+    """The named top-level members of a valid JSON object, for `typed_member`. If a name repeats, the last counts.
+
+    Spark reads any JSON value as text, so 7 and "7" would look alike. All strings are therefore tagged first.
+    """
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_TAG}$1"')
+    return F.from_json(tagged, StructType([StructField(_STRING_TAG + name, StringType()) for name in names]))
+
+
+def typed_member(members: Column, name: str, data_type: DataType) -> Column:
+    """One of `json_members` as `data_type`; null if it is missing or has another JSON type. Nothing is coerced."""
+    member = members[_STRING_TAG + name]
+    if isinstance(data_type, NumericType):
+        return member.try_cast(data_type)
+    text = F.when(member.startswith(_STRING_TAG), F.substr(member, F.lit(len(_STRING_TAG) + 1)))
     if data_type == StringType():
-        # Any JSON value can be read as a string, but only a string as binary.
-        return F.try_variant_get(document, path, "binary").cast("string")
-    member = F.try_variant_get(document, path, "variant")
-    json_type = F.schema_of_variant(member)
-    if data_type == LongType():
-        fits = json_type == "BIGINT"
-    elif data_type == DoubleType():
-        fits = json_type.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    else:
-        raise ValueError(f"payload member {name} can't be read as {data_type.simpleString()}")
-    return F.when(fits, member.try_cast(data_type))
+        return text
+    if data_type == TimestampNTZType():
+        return parse_time(text, PAYLOAD_TIME)
+    raise ValueError(f"payload member {name} can't be read as {data_type.simpleString()}")
 
 
 def replace_string_member(text: Column, name: str, value: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import quoted
-from changeflow.operators.skew import find_hot_keys
+from changeflow.operators.skew import find_hot_keys, fits_one_task
+from changeflow.sizes import gets_broadcast
 
 
 def join_on(
@@ -31,12 +32,13 @@ def lookup(
 ) -> DataFrame:
     """A left, inner, semi or anti join of `rows`, which may be skewed, to `entries` with few rows per key.
 
-    The rows of a hot key are salted over several tasks, and only that key's entries are copied to each. The salt
-    is a row's input partition: unlike a hash it also parts identical rows, and unlike a random number it is the
-    same when a lost task runs again. If `rows` are dear to compute, a cheaper frame `like` with about the same
-    keys is sampled in their place.
+    Entries within Spark's broadcast threshold need no care. Beyond it, the rows of a hot key are salted over
+    several tasks, and only that key's entries are copied to each. The salt is a row's input partition: unlike a
+    hash it also parts identical rows, and unlike a random number it is the same when a lost task runs again. If
+    `rows` are dear to compute, a cheaper frame `like` with about the same keys is sampled in their place.
     """
-    hot = find_hot_keys(rows if like is None else like, on)
+    sampled = rows if like is None else like
+    hot = None if fits_one_task(sampled) or gets_broadcast(entries) else find_hot_keys(sampled, on)
     if not hot:
         return join_on(rows, entries, on, how, match_nulls)
 

@@ -6,10 +6,13 @@ another.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from changeflow.functions.payloads import is_json_object, is_strict_base64, typed_member
+from changeflow.functions.payloads import is_json, is_json_object, is_strict_base64, json_members, typed_member
 from changeflow.functions.rows import computed_once
 from changeflow.schema import SourceTable
 
@@ -17,7 +20,10 @@ RECORD_SCHEMA = "record_id string, arrival_timestamp timestamp_ntz, payload stri
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add the payload's `text`, its parsed `document` and a `reject_reason`, which is null for a JSON object."""
+    """Add the payload's `text` and a `reject_reason`, which is null for a JSON object.
+
+    The reasons are `empty`, `bad_base64`, `bad_utf8`, `bad_json` and `not_object`; the first that applies is given.
+    """
     payload, text = F.col("payload"), F.col("text")
     readable = (
         records.withColumn("_bytes", F.try_to_binary(payload, F.lit("base64")))
@@ -27,35 +33,21 @@ def decode(records: DataFrame) -> DataFrame:
     reason = (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
         .when(F.expr("NOT _is_base64"), "bad_base64")
-        .when(F.expr("text IS NULL"), "bad_utf8")
-        .when(F.expr("document IS NULL"), "bad_json")
+        .when(text.isNull(), "bad_utf8")
+        .when(~is_json(text), "bad_json")
         .when(~is_json_object(text), "not_object")
     )
-    return _with_document(readable).withColumn("reject_reason", reason).drop("_bytes", "_is_base64")
-
+    return readable.withColumn("reject_reason", computed_once(reason)).drop("_bytes", "_is_base64")
 
-def _with_document(rows: DataFrame) -> DataFrame:
-    """Add `document`: the variant of `text` if that is exactly one strict JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of an array that ends in the text's own digest. Only a text that is one whole value lets the
-    parser find that digest in second place.
-
-    JSON may repeat a member's name, and the last one then counts. Spark accepts that only under a session
-    setting, which has to hold whenever the result is computed and is therefore left on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    whole = F.expr("IF(try_variant_get(_array, '$[1]', 'string') = _digest, try_variant_get(_array, '$[0]'), NULL)")
-    return (
-        rows.withColumn("_digest", F.md5("text"))
-        .withColumn("_array", F.expr("""try_parse_json(concat('[', text, ',"', _digest, '"]'))"""))
-        .withColumn("document", computed_once(whole))
-        .drop("_digest", "_array")
-    )
+def with_members(decoded: DataFrame, columns: Mapping[str, StructField]) -> DataFrame:
+    """Add `columns` to decoded records, each from the member of a name and type; null for rejected records."""
+    objects = F.when(F.col("reject_reason").isNull(), F.col("text"))
+    members = computed_once(json_members(objects, [member.name for member in columns.values()]))
+    typed = {name: typed_member(F.col("_members"), member.name, member.dataType) for name, member in columns.items()}
+    return decoded.withColumn("_members", members).withColumns(typed).drop("_members")
 
 
 def parse(records: DataFrame, source: SourceTable) -> DataFrame:
     """Add `reject_reason` and the columns of `source`, each null unless the payload has it with the right type."""
-    document = F.col("document")
-    members = {field.name: typed_member(document, field.name, field.data_type) for field in source.fields}
-    return decode(records).withColumns(members).drop("text", "document")
+    return with_members(decode(records), {field.name: field for field in source.schema}).drop("text")

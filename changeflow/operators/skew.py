@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.session import input_bytes
+from changeflow.sizes import input_bytes
 
 # A key is hot if it has more rows than this, and more than one part in MAX_PIECES of all rows. By the second
 # condition there are never more than MAX_PIECES hot keys, so they can be broadcast.
@@ -30,15 +30,19 @@ class HotKeys:
     pieces: int
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the whole input of `rows` is too small to hold a hot key."""
+    return input_bytes(rows) <= _hot_rows(rows) * _ROW_BYTES
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Sample the key columns of `rows`, unless their whole input would do for one task. Null is a key too.
 
     The answer only steers how work is divided. No result depends on it.
     """
-    spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    if input_bytes(rows) <= hot_rows * _ROW_BYTES:
+    if fits_one_task(rows):
         return None
+    hot_rows = _hot_rows(rows)
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot_rows)
     sample = rows.select(F.struct(*keys).alias("key")).sample(fraction, seed=0)
     # The rollup adds the total, which sorts first: no count is greater, and its key is null.
@@ -51,4 +55,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not pieces:
         return None
     hot = largest.slice(1, len(pieces)).set_column(0, "_pieces", pa.array(pieces))
-    return HotKeys(F.broadcast(spark.createDataFrame(hot, ranked.schema)), sum(pieces))
+    return HotKeys(F.broadcast(rows.sparkSession.createDataFrame(hot, ranked.schema)), sum(pieces))
+
+
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))

@@ -25,6 +25,14 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For small data on one machine. Without its native library, Hadoop starts a process for every local file that it
+# creates, checksum files included.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 # For each session and setting: the value outside all `session_settings` blocks, and those of the open ones.
 _overridden: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
 _settings_lock = Lock()
@@ -63,12 +71,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     del _overridden[spark, name]
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources that `rows` are computed from. Nothing is read."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of a block. The lineage stays, so a lost executor only costs a recomputation."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import astuple, dataclass, fields
 from datetime import datetime
@@ -15,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from changeflow.functions.control import FIRST_MARK, NEVER_LOADED, UNSET, SelectionRule, column_list
 from changeflow.session import small_frame
 from changeflow.storage.layout import Layout
-from changeflow.storage.table import Table
+from changeflow.storage.table import ConcurrentWrite, Table
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class ControlRecord:
 
     @property
     def layout(self) -> Layout:
-        return Layout(partition_by=column_list(self.partition_key))
+        return Layout(partition_by=column_list(self.partition_key), sort_by=self.keys)
 
     @property
     def load_time(self) -> datetime:
@@ -75,7 +76,7 @@ def records_for_folders(files: DataFrame, rule: SelectionRule) -> DataFrame:
 
 
 class ControlTable:
-    """The stored records. One object may be shared by loads that run side by side."""
+    """The stored records. Loads of different folders may update them side by side, also from several processes."""
 
     def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None):
         self._table = Table(spark, location, initial=initial).declare(CONTROL_SCHEMA)
@@ -86,10 +87,9 @@ class ControlTable:
 
     def register(self, candidates: DataFrame) -> DataFrame:
         """Add the `candidates` whose folder has no record. Returns all records, the added ones with `is_new`."""
-        with self._lock:
-            before = self.records().select("folder", F.lit(False).alias("is_new"))
-            self._table.append(candidates.join(before, "folder", "left_anti"))
-            return self.records().join(before, "folder", "left").fillna(True, "is_new")
+        before = self._update(lambda known: known.unionByName(candidates.join(known, "folder", "left_anti")))
+        old_folders = before.select("folder", F.lit(False).alias("is_new"))
+        return self.records().join(old_folders, "folder", "left").fillna(True, "is_new")
 
     def get_or_create(self, default: ControlRecord) -> ControlRecord:
         """The record of `default.folder`; `default` itself, stored first, if there is none."""
@@ -98,9 +98,16 @@ class ControlTable:
 
     def put(self, record: ControlRecord) -> ControlRecord:
         """Store `record` in place of its folder's."""
-        with self._lock:
-            row = small_frame(self._table.spark, [astuple(record)], CONTROL_SCHEMA)
-            old = self._table.files_to_rewrite(row.select("folder"))
-            # One record per captured table always fits one file.
-            self._table.replace(old, old.rows.where(F.col("folder") != record.folder).unionByName(row).coalesce(1))
+        row = small_frame(self._table.spark, [astuple(record)], CONTROL_SCHEMA)
+        # One record per captured table always fits one file.
+        self._update(lambda known: known.where(F.col("folder") != record.folder).unionByName(row).coalesce(1))
         return record
+
+    def _update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store the changed records, starting over whenever another process was faster. Returns the old ones."""
+        with self._lock:
+            while True:
+                old = self._table.all_files()
+                with suppress(ConcurrentWrite):
+                    self._table.replace(old, change(old.rows))
+                    return old.rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
-from changeflow.session import input_bytes, session_settings
+from changeflow.session import session_settings
+from changeflow.sizes import UNKNOWN_BYTES, input_bytes
 
 # The layout of the merged silver tables.
 BUCKETS = 16
@@ -17,7 +19,11 @@ TARGET_FILE_BYTES = 536870912
 
 BUCKET_COLUMN = "bucket_no"
 
-_TASK_BYTES = range(4 * 1024 * 1024, 128 * 1024 * 1024)
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+_LEAST_TASK_BYTES = 4 * 1024 * 1024
+
+# Finding range boundaries takes an extra pass, which pays off only if later changes have many files to skip.
+_RANGES_ABOVE_FILES = 32
 
 
 def folder_label(value: Column) -> Column:
@@ -34,10 +40,13 @@ def folder_label(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders per partition value and hash bucket, row order within files, and the file size to aim at.
+    """Folders per partition value and hash bucket, the order of the rows in them, and the file size to aim at.
 
     Dates and integers are ordinary partition columns. Any other partition column stays in the data files, so
     that it reads back exactly, and its folders are called `<column>_label=<folder_label>`.
+
+    In a large write each file gets its own range of the `sort_by` columns. Changes mostly concern recent keys
+    and times, so they then leave most files alone.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -50,17 +59,9 @@ class Layout:
     def bucketed(cls, column: str, sort_by: tuple[str, ...] = ()) -> Layout:
         return cls(bucket_by=column, sort_by=sort_by, target_file_bytes=TARGET_FILE_BYTES)
 
-    def _folder_columns(self, schema: StructType) -> dict[str, Column]:
-        types = {field.name.lower(): field.dataType for field in schema}
-        folders = {}
-        for name in self.partition_by:
-            if isinstance(types.get(name.lower()), (DateType, IntegralType)):
-                folders[name] = F.col(name)
-            else:
-                folders[f"{name}_label"] = folder_label(F.col(name))
-        if self.bucket_by:
-            folders[BUCKET_COLUMN] = bucket_of(F.col(self.bucket_by), self.buckets)
-        return folders
+    @classmethod
+    def sorted(cls, *columns: str) -> Layout:
+        return cls(sort_by=columns)
 
     @property
     def depth(self) -> int:
@@ -70,23 +71,48 @@ class Layout:
     def write(self, rows: DataFrame, location: str) -> StructType:
         """Write `rows` to a new `location`; returns their schema with the folder columns added.
 
-        Rebalancing gives each folder few, full files, and splits an overfull folder over many tasks.
+        Both ranges and rebalancing give each folder few, full files, and split an overfull one over many tasks.
         """
-        folders = self._folder_columns(rows.schema)
-        if folders:
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        folders, settings = self._folder_columns(rows.schema), {}
+        size = input_bytes(rows) if folders or self.sort_by else 0
+        files = math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
+        rows = rows.withColumns(folders)
+        if self.sort_by and files > _RANGES_ABOVE_FILES and size < UNKNOWN_BYTES:
+            rows = _in_ranges(rows, [*folders, *self.sort_by], files)
+        elif folders:
+            rows, settings = rows.hint("rebalance", *folders), self._task_sizes(rows, size)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        with session_settings(rows.sparkSession, self._task_sizes(rows) if folders else {}):
+        with session_settings(rows.sparkSession, settings):
             rows.write.partitionBy(*folders).parquet(location)
         return rows.schema
 
-    def _task_sizes(self, rows: DataFrame) -> dict[str, str]:
+    def _folder_columns(self, schema: StructType) -> dict[str, Column]:
+        types = {field.name.lower(): field.dataType for field in schema}
+        folders = {}
+        for name in self.partition_by:
+            if isinstance(types.get(name.lower()), (DateType, IntegralType)):
+                folders[name] = F.col(name)
+            else:
+                folders[f"{name}_label"] = folder_label(F.col(name))
+        if self.bucket_by:
+            is_integer = isinstance(types.get(self.bucket_by.lower()), IntegralType)
+            key = F.col(self.bucket_by) if is_integer else F.xxhash64(self.bucket_by)
+            folders[BUCKET_COLUMN] = bucket_of(key, self.buckets)
+        return folders
+
+    def _task_sizes(self, rows: DataFrame, size: int) -> dict[str, str]:
         """How much one writing task gets: the target file size, or else at most an even share per core."""
-        share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-        most = self.target_file_bytes or min(max(share, _TASK_BYTES.start), _TASK_BYTES.stop)
+        share = size // rows.sparkSession.sparkContext.defaultParallelism
+        most = self.target_file_bytes or min(max(share, _LEAST_TASK_BYTES), DEFAULT_FILE_BYTES)
         return {
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(most),
             # Creating a file takes longer than filling a small one, so small folders aren't left to one task.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4096",
         }
+
+
+def _in_ranges(rows: DataFrame, order: list[str], ranges: int) -> DataFrame:
+    """Consecutive ranges of `order`. Very many equal rows are parted by the input partition they come from."""
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(ranges, *order, "_origin").drop("_origin")

@@ -16,9 +16,9 @@ from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
 from changeflow.functions.text import quoted
 from changeflow.operators.joins import lookup
@@ -132,24 +132,35 @@ class Table:
             raise FileNotFoundError(f"no table at {self.location}")
         return self.initial
 
-    def files_holding(self, keys: DataFrame, match_nulls: bool = False) -> Selection:
-        """Exactly the files that hold one of `keys`, found by reading the key columns alone."""
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows that may have one of `keys`, for a join to narrow down. Other row groups aren't read."""
+        return self.read() if self._is_small() else self.read().where(_may_match(keys))
+
+    def all_files(self) -> Selection:
+        state = self.latest
+        if state:
+            return Selection(state, state.files, self._read_files(state, state.files))
+        return Selection(None, (), self.read())
+
+    def files_holding(self, keys: DataFrame, match_nulls: bool = False, among: Column | None = None) -> Selection:
+        """Exactly the files that hold one of `keys`, found by reading the key columns alone.
+
+        With `among`, only the stored rows that meet this condition count.
+        """
         state = self.latest
         if not state or not state.files:
-            return Selection(state, (), self.read())
-        stored = self._scan(state, state.files).select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        hit = lookup(stored, keys.distinct(), keys.columns, "left_semi", match_nulls)
+            return self.all_files()
+        stored = self._scan(state, state.files).withColumn("_file", F.col("_metadata.file_path"))
+        stored = stored if self._is_small() else stored.where(_may_match(keys))
+        stored = stored if among is None else stored.where(among)
+        hit = lookup(stored.select(*keys.columns, "_file"), keys.distinct(), keys.columns, "left_semi", match_nulls)
         paths = hit.select("_file").distinct().collect()
         files = {unquote(path[path.rindex(f"/{_WRITE_FOLDER}=") + 1 :]) for (path,) in paths}
         return Selection(state, files, self._read_files(state, files))
 
-    def files_to_rewrite(self, keys: DataFrame, match_nulls: bool = False) -> Selection:
-        """The files that hold one of `keys`, or all files of a small table, which keeps that table compact."""
-        state = self.latest
-        small = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-        if state and sum(state.files.values()) <= small:
-            return Selection(state, state.files, self._read_files(state, state.files))
-        return self.files_holding(keys, match_nulls)
+    def files_to_rewrite(self, keys: DataFrame, match_nulls: bool = False, among: Column | None = None) -> Selection:
+        """Like `files_holding`, but all files of a small table, which keeps that table compact."""
+        return self.all_files() if self._is_small() else self.files_holding(keys, match_nulls, among)
 
     def prepare(self, old: Selection, rows: DataFrame) -> Version:
         """Write `rows` to take the place of `old`. Nothing changes for readers until `commit`."""
@@ -232,6 +243,10 @@ class Table:
             self._folder.remove_own(f"data/{name}")
             self._written.remove(name)
 
+    def _is_small(self) -> bool:
+        state, limit = self.latest, int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+        return not state or sum(state.files.values()) <= limit
+
     def _scan(self, state: Version, files: Collection[str]) -> DataFrame:
         data = f"{self.location}/data"
         schema = StructType([*state.schema, StructField(_WRITE_FOLDER, StringType())])
@@ -250,6 +265,18 @@ def _partition_of(file: str) -> tuple[str, ...]:
     return tuple(file.split("/")[1:-1])
 
 
+def _may_match(keys: DataFrame) -> Column:
+    """A condition on the first column of `keys` that all of them meet, and that Parquet's statistics can test."""
+    field = keys.schema[0]
+    key = F.col(quoted(field.name))
+    if isinstance(field.dataType, IntegralType):
+        return key.between(*keys.agg(F.min(key), F.max(key)).first()) | key.isNull()
+    if isinstance(field.dataType, DateType):
+        # The calendar bounds this list.
+        return key.isin([day for (day,) in keys.select(key).dropna().distinct().collect()]) | key.isNull()
+    return F.lit(True)
+
+
 def _can_sit_beside(base: Version, layout: Layout, schema: StructType) -> bool:
     """Whether the files of `base` can be read as one table with new files of this layout and schema."""
     same_folders = replace(base.layout, sort_by=layout.sort_by, target_file_bytes=layout.target_file_bytes) == layout

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
-from changeflow.functions.payloads import replace_string_member, to_base64, typed_member
+from changeflow.functions.payloads import replace_string_member, to_base64
 from changeflow.functions.text import mask_all_but_last
-from changeflow.operators.records import decode
+from changeflow.operators.records import decode, with_members
 from changeflow.streaming.batches import run_stream
 
 # The outcome of a record.
@@ -35,8 +36,8 @@ def mask_member(member: str, column: str, visible: int = 4) -> Hook:
     def hook(records: DataFrame) -> DataFrame:
         is_object, masked = F.col("reject_reason").isNull(), F.col(column)
         rewritten = to_base64(replace_string_member(F.col("text"), member, masked))
-        clear = typed_member(F.col("document"), member, StringType())
-        return records.withColumn(column, mask_all_but_last(clear, visible)).withColumns(
+        clear = with_members(records, {column: StructField(member, StringType())})
+        return clear.withColumn(column, mask_all_but_last(F.col(column), visible)).withColumns(
             {
                 "outcome": F.when(is_object, OK).otherwise(FAILED),
                 "payload": F.when(masked.isNotNull(), rewritten).when(is_object, F.col("payload")),
@@ -53,8 +54,6 @@ def python_hook(transform: Callable[[object], object]) -> Hook:
     """
 
     def apply(text: str | None) -> str | None:
-        import json
-
         try:
             return None if text is None else json.dumps(transform(json.loads(text)), allow_nan=False)
         except Exception:
@@ -72,8 +71,8 @@ def python_hook(transform: Callable[[object], object]) -> Hook:
 
 def process_records(records: DataFrame, hook: Hook = unchanged) -> DataFrame:
     """One row per record, with its `outcome`: Ok if its payload is one strict JSON value and the hook agrees."""
-    outcome = F.when(F.expr("document IS NOT NULL"), OK).otherwise(FAILED)
-    return hook(decode(records).withColumn("outcome", outcome)).drop("text", "document", "reject_reason")
+    outcome = F.when(F.col("reject_reason") != "not_object", FAILED).otherwise(OK)
+    return hook(decode(records).withColumn("outcome", outcome)).drop("text", "reject_reason")
 
 
 def deliver(
