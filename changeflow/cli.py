@@ -17,30 +17,44 @@ from pyspark.sql import SparkSession
 
 from changeflow.banking import MERGED_TABLES
 from changeflow.functions.control import SelectionRule
-from changeflow.jobs.catalog import crawl, publish
+from changeflow.jobs.catalog import crawl, publish, register_bronze
 from changeflow.jobs.file_load import load_folders
-from changeflow.jobs.merge import MergePolicy, merge_new_files
+from changeflow.jobs.merge import MergePolicy, merge_new_files, silver_table
 from changeflow.jobs.runner import run_tables
 from changeflow.jobs.snapshot import capture_snapshot
+from changeflow.operators.audits import constraint_summary
+from changeflow.operators.records import RECORD_SCHEMA
 from changeflow.plans import all_plans, stores_output
 from changeflow.schema import SourceTable
 from changeflow.session import build_session
 from changeflow.sources.broker import stream_topics
 from changeflow.sources.bronze import BronzeFolder
 from changeflow.sources.database import Database
-from changeflow.sources.files import list_lake
-from changeflow.sources.lake import FILES_PER_BATCH, bronze_folder
+from changeflow.sources.files import list_lake, stream_files
+from changeflow.sources.lake import FILES_PER_BATCH
 from changeflow.storage.control import ControlRecord
 from changeflow.storage.iceberg import catalog_settings
+from changeflow.storage.layout import Layout
+from changeflow.storage.table import SMALL_FILE_BYTES
 from changeflow.storage.warehouse import Warehouse
 from changeflow.streaming.broker import BRONZE_LAYOUT, ingest_topics
+from changeflow.streaming.delivery import deliver, mask_member, unchanged
 from changeflow.streaming.merges import merge_stream
 
-_SOURCES = {source.name: source for source in MERGED_TABLES}
+
+def _sources(args: argparse.Namespace) -> list[SourceTable]:
+    """The tables named by `--sources`, or all of them: those in the `--declarations` file, or else the bank's."""
+    known = {source.name: source for source in MERGED_TABLES}
+    if args.declarations:
+        declared = json.loads(args.declarations.read_text(encoding="utf-8"))
+        known = {name: SourceTable.from_declaration(name, table) for name, table in declared.items()}
+    if unknown := [name for name in args.sources or () if name not in known]:
+        raise SystemExit(f"no table {', '.join(unknown)}; declared are {', '.join(known)}")
+    return [known[name] for name in args.sources or known]
 
 
 def _bronze(spark: SparkSession, root: str, source: SourceTable) -> BronzeFolder:
-    return BronzeFolder(spark, f"{root}/{bronze_folder(source)}", source.capture_schema)
+    return BronzeFolder(spark, f"{root}/{source.bronze_folder}", source.capture_schema)
 
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,15 +86,23 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
         changes = _bronze(spark, args.root, source).stream()
         return merge_new_files(changes, source, warehouse, args.catalog, policy).count()
 
-    jobs = {name: partial(merge_table, _SOURCES[name]) for name in args.sources}
+    jobs = {source.name: partial(merge_table, source) for source in _sources(args)}
     print(json.dumps({"rows": run_tables(spark, jobs, retry_delay_seconds=args.retry_delay)}))
 
 
 def _stream_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge one table's change files in bounded batches, guarding against late changes"""
-    warehouse, source = Warehouse(spark, args.warehouse), _SOURCES[args.source]
+    warehouse, (source,) = Warehouse(spark, args.warehouse), _sources(args)
     changes, name = _bronze(spark, args.root, source).stream(args.files_per_batch), f"guarded/{source.name}"
-    merge_stream(changes, warehouse.table(name), warehouse.checkpoint(name), source.keys, args.every)
+    table = warehouse.table(name, Layout(sort_by=source.keys))
+    merge_stream(changes, table, warehouse.checkpoint(name), source.keys, args.every)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """check the stream records that arrive in a folder, and land them in the bronze store"""
+    warehouse, hook = Warehouse(spark, args.warehouse), mask_member(args.mask, "masked") if args.mask else unchanged
+    records = stream_files(spark, args.records, RECORD_SCHEMA, args.files_per_batch, args.format)
+    deliver(records, warehouse.path(f"bronze/{args.stream}"), warehouse.checkpoint(args.stream), hook, args.every)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,6 +112,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_topics(stream_topics(spark, args.servers, args.topics), table, checkpoint, every=args.every)
 
 
+def _register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """make the bronze folders external tables of a database in Spark's catalog"""
+    print(*register_bronze(spark, args.root, args.database, _sources(args)), sep="\n")
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     """update the catalog from the footers of the silver files, and show what changed"""
     catalog = Warehouse(spark, args.warehouse).table("catalog_columns")
@@ -99,6 +126,21 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{column} has changed its type; define the table anew")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """check the silver tables against their declared constraints, and fail if any is broken"""
+    warehouse = Warehouse(spark, args.warehouse)
+    summary = constraint_summary({source: silver_table(warehouse, source).read() for source in _sources(args)})
+    broken = sorted(summary.where("violations > 0").collect())
+    print(json.dumps([constraint.asDict() for constraint in broken]))
+    if broken:
+        raise SystemExit(f"broken constraints: {len(broken)}")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge a table's small files"""
+    Warehouse(spark, args.warehouse).table(args.table).compact(args.below_bytes)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """list the files that only a table's older versions use"""
     print(*Warehouse(spark, args.warehouse).table(args.table).superseded_files(), sep="\n")
@@ -116,10 +158,15 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "where tables, control records and checkpoints are kept"},
         "--schemas": {"default": "%", "help": "LIKE pattern of the schemas to take"},
         "--tables": {"default": "%", "help": "LIKE pattern of the tables to take"},
+        "--declarations": {"type": Path, "help": "JSON file that declares the source tables; by default the bank's"},
+        "--sources": {"nargs": "+", "help": "the declared tables to take; by default all"},
+        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most files in one micro-batch"},
+        "table": {"help": "the table's folder within the warehouse"},
         "--every": {"help": 'keep running, with a batch at this interval, such as "1 minute"'},
         "--show": {"type": int, "default": 20, "help": "how many rows to print"},
     }
     parser = argparse.ArgumentParser("changeflow", description=__doc__)
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action, *options: str) -> argparse.ArgumentParser:
@@ -141,26 +188,35 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_load, "--root", "--warehouse", "--schemas", "--tables")
 
-    merge = command(_merge, "--root", "--warehouse")
-    merge.add_argument("--sources", nargs="+", choices=_SOURCES, default=list(_SOURCES))
+    merge = command(_merge, "--root", "--warehouse", "--declarations", "--sources")
     merge.add_argument("--catalog", help="merge into this Iceberg catalog, kept in the warehouse")
     merge.add_argument("--unknown-deletes", choices=("ignore", "insert"), default="ignore")
     merge.add_argument("--ties", choices=("break", "error"), default="break")
     merge.add_argument("--preview", action="store_true", help="print the first changes to be merged")
     merge.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed table's second try")
 
-    stream_merge = command(_stream_merge, "--root", "--warehouse", "--every")
-    stream_merge.add_argument("source", choices=_SOURCES)
-    stream_merge.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream_merge = command(_stream_merge, "--root", "--warehouse", "--declarations", "--files-per-batch", "--every")
+    stream_merge.add_argument("sources", nargs=1, metavar="source", help="the declared table to merge")
+
+    delivery = command(_deliver, "--warehouse", "--files-per-batch", "--every")
+    delivery.add_argument("stream", help="the stream's name, which becomes its bronze folder")
+    delivery.add_argument("--records", required=True, help="the folder in which files of records arrive")
+    delivery.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    delivery.add_argument("--mask", metavar="MEMBER", help="mask this text member of each payload")
 
     ingest = command(_ingest, "--warehouse", "--every")
     ingest.add_argument("--servers", nargs="+", required=True)
     ingest.add_argument("--topics", nargs="+", required=True)
 
+    register = command(_register, "--root", "--declarations", "--sources")
+    register.add_argument("--database", required=True)
+
     crawl_command = command(_crawl, "--root", "--warehouse", "--show")
-    crawl_command.add_argument("--database", help="also publish plain Parquet folders as tables of this database")
+    crawl_command.add_argument("--database", help="also give the folders names in this database of Spark's catalog")
 
-    command(_superseded, "--warehouse").add_argument("table", help="the table's folder within the warehouse")
+    command(_audit, "--warehouse", "--declarations", "--sources")
+    command(_compact, "table", "--warehouse").add_argument("--below-bytes", type=int, default=SMALL_FILE_BYTES)
+    command(_superseded, "table", "--warehouse")
 
     plans = command(_plan).add_subparsers(dest="name", required=True, metavar="name")
     for name, plan in sorted(all_plans().items()):
@@ -175,4 +231,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     catalog = getattr(args, "catalog", None)
-    args.action(build_session(settings=catalog_settings(catalog, args.warehouse) if catalog else None), args)
+    args.action(build_session(args.master, catalog_settings(catalog, args.warehouse) if catalog else None), args)

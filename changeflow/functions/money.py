@@ -9,6 +9,8 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(15, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 
+_SURELY_FITS_BELOW = 10 ** (MONEY.precision - MONEY.scale) - 1
+
 
 def to_money(amount: Column) -> Column:
     """The shortest decimal form of a double, rounded half away from zero to cents; null if it doesn't fit."""
@@ -21,8 +23,8 @@ def is_finite(amount: Column) -> Column:
 
 
 def is_unfit(amount: Column) -> Column:
-    """Whether there is an amount that the source's money type can't hold."""
-    return amount.isNotNull() & to_money(amount).isNull()
+    """Whether there is an amount that the source's money type can't hold. Only a large one has to be converted."""
+    return amount.isNotNull() & (F.abs(amount) >= _SURELY_FITS_BELOW) & to_money(amount).isNull()
 
 
 def signed_amount(txn_type: Column, amount: Column) -> Column:

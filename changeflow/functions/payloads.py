@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampNTZType
 
-from changeflow.functions.times import PAYLOAD_TIME, parse_time
+from changeflow.functions.times import PAYLOAD_TIME, PAYLOAD_TIME_FORMAT, parse_time
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _JSON_STRING = f'"{_STRING_BODY}"'
@@ -34,6 +34,11 @@ def to_base64(text: Column) -> Column:
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"))
 
 
+def to_payload(row: Column) -> Column:
+    """A struct as base64 of a JSON object, with all its members and with times as payloads spell them."""
+    return to_base64(F.to_json(row, {"ignoreNullFields": "false", "timestampNTZFormat": PAYLOAD_TIME_FORMAT}))
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one strict JSON value.
 

@@ -1,16 +1,24 @@
-"""Expressions that shape rows."""
+"""Helpers that test and shape rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_each(structs: Iterable[Column]) -> Column:
-    """Generator: a row for each of `structs` that isn't null, so that many checks share one scan."""
-    return F.inline(F.array_compact(F.array(*structs)))
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether one of `conditions` holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def one_row_each(rows: DataFrame, keep: Sequence[str], structs: Iterable[Column]) -> DataFrame:
+    """The `keep` columns beside the fields of each of `structs` that isn't null, so that many checks share a scan."""
+    entries = rows.select(*keep, F.explode(F.array(*structs)).alias("_entry"))
+    return entries.where("_entry IS NOT NULL").select(*keep, "_entry.*")
 
 
 def computed_once(value: Column) -> Column:

@@ -16,6 +16,7 @@ from changeflow.functions.text import quoted
 # The accepted spellings of a time: in control records, and in stream payloads.
 CONTROL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 PAYLOAD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?Z\z"
+PAYLOAD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def time_literal(time: datetime) -> Column:

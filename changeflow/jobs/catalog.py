@@ -1,15 +1,16 @@
-"""Keep a catalog of the silver folders' columns, and of the batches' key statistics."""
+"""Keep a catalog of the silver folders' columns, and make the lake's folders tables that SQL can name."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from changeflow.functions.text import lower_ascii, quoted
-from changeflow.functions.times import time_literal
 from changeflow.operators.listing import compare_catalog
-from changeflow.operators.sketches import key_sketches
+from changeflow.schema import SourceTable
 from changeflow.storage.scratch import stage
 from changeflow.storage.table import Table
 
@@ -37,41 +38,50 @@ def crawl(files: DataFrame, catalog: Table) -> DataFrame:
     return comparison
 
 
+def register_bronze(spark: SparkSession, root: str, database: str, sources: Iterable[SourceTable]) -> list[str]:
+    """Make each source's bronze folder below `root` the external table `<source>_changes`. Returns their names.
+
+    The tables have the declared capture columns. One that exists already is refreshed, to show new files.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    tables = {f"{quoted(database)}.{quoted(f'{source.name}_changes')}": source for source in sources}
+    for name, source in tables.items():
+        if not spark.catalog.tableExists(name):
+            location = f"{root}/{source.bronze_folder}"
+            spark.catalog.createTable(name, location, "parquet", source.capture_schema, pathGlobFilter="*.parquet")
+        spark.catalog.refreshTable(name)
+    return list(tables)
+
+
 def publish(catalog: DataFrame, root: str, database: str) -> list[str]:
-    """Make the crawled folders below `root` external tables of `database` in Spark's own catalog.
+    """Give the crawled folders below `root` names in `database` of Spark's own catalog.
 
-    New tables are created, new columns added, and deprecated ones commented as such. Spark can't change the type
-    of a Parquet table's column, so the retyped columns are returned instead, as `table.column`. A folder that holds
-    a versioned `Table` is left out, because an external table would also read its superseded files.
+    A plain Parquet folder becomes an external table. Spark can't change the type of such a table's column, so the
+    retyped columns are returned, as `table.column`. A versioned `Table` becomes a view of its present version.
     """
     spark, retyped = catalog.sparkSession, []
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     entries = F.sort_array(F.collect_list(F.struct("column_name", "column_type", "deprecated")))
-    for folder, table, columns in catalog.groupBy("folder", "table_name").agg(entries).collect():
-        if Table(spark, f"{root}/{folder}").latest:
-            continue
-        name = f"{quoted(database)}.{quoted(table)}"
-        schema = StructType([StructField(column, DataType.fromDDL(data_type)) for column, data_type, _ in columns])
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, f"{root}/{folder}", "parquet", schema)
-        published = {field.name.lower(): field for field in spark.table(name).schema}
-        for column, _, deprecated in columns:
-            data_type, comment = schema[column].dataType, "deprecated" if deprecated else ""
-            if column not in published:
-                definition = f"{quoted(column)} {data_type.simpleString()} COMMENT '{comment}'"
-                spark.sql(f"ALTER TABLE {name} ADD COLUMN {definition}")
-                continue
-            if published[column].metadata.get("comment", "") != comment:
-                spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT '{comment}'")
-            if published[column].dataType != data_type:
-                retyped.append(f"{table}.{column}")
+    for folder, table_name, columns in catalog.groupBy("folder", "table_name").agg(entries).collect():
+        name, table = f"{quoted(database)}.{quoted(table_name)}", Table(spark, f"{root}/{folder}")
+        if table.latest:
+            shown = ", ".join(map(quoted, table.latest.columns))
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM parquet.{quoted(table.as_folder())}")
+        else:
+            retyped += [f"{table_name}.{column}" for column in _publish_folder(spark, name, table.location, columns)]
     return sorted(retyped)
 
 
-def extend_key_sketches(log: DataFrame, sketches: Table) -> DataFrame:
-    """Add sketches for the rows of `log` that arrived after those already sketched. Returns all sketches."""
-    if sketches.latest:
-        for table, mark in sketches.read().groupBy("table_name").agg(F.max("arrived_through")).collect():
-            log = log.where((F.col("table_name") != table) | (F.col("dms_timestamp") > time_literal(mark)))
-    sketches.append(key_sketches(log))
-    return sketches.read()
+def _publish_folder(spark: SparkSession, name: str, location: str, columns: Sequence[Row]) -> list[str]:
+    """Create the table, or add its new columns, and comment the deprecated ones. Returns the retyped columns."""
+    schema = StructType([StructField(column, DataType.fromDDL(data_type)) for column, data_type, _ in columns])
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, location, "parquet", schema)
+    published = {field.name.lower(): field for field in spark.table(name).schema}
+    for column, _, deprecated in columns:
+        data_type, comment = schema[column].dataType.simpleString(), "deprecated" if deprecated else ""
+        if column not in published:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMN {quoted(column)} {data_type} COMMENT '{comment}'")
+        elif published[column].metadata.get("comment", "") != comment:
+            spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT '{comment}'")
+    return [field.name for field in schema if published.get(field.name, field).dataType != field.dataType]

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.changes import KEYS, batch_date
 from changeflow.functions.times import time_literal
-from changeflow.jobs.merge import MergePolicy, prepare_guarded_merge
+from changeflow.jobs.merge import MergePolicy
 from changeflow.operators.latest import last_changes
-from changeflow.operators.merge import as_versions, merge, merge_effects
-from changeflow.session import in_parallel
+from changeflow.operators.merge import as_versions, guarded_merge, merge, merge_effects
+from changeflow.session import in_parallel, small_frame
 from changeflow.storage.scratch import Scratch
 from changeflow.storage.table import Table
 
@@ -56,16 +56,15 @@ def daily_batches(changes: DataFrame, reduce: Callable[[DataFrame], DataFrame])
     day, so a backlog of many days costs one scan and each batch then reads only its own rows.
     """
     spark, dated = changes.sparkSession, changes.withColumn("batch_date", batch_date())
+    reduced = reduce(dated)
+    nothing = small_frame(spark, [], reduced.drop("batch_date").schema)
     with Scratch(spark) as scratch:
-        days, reduced = in_parallel(
+        days, rows = in_parallel(
             spark,
             dated.groupBy("batch_date").agg(F.count("*"), F.max("dms_timestamp")).collect,
-            lambda: scratch.stage(reduce(dated), partition_by=["batch_date"]),
+            lambda: scratch.stage_days(reduced, "batch_date"),
         )
-        yield [
-            DailyBatch(day, rows_read, newest, reduced.where(F.col("batch_date") == day).drop("batch_date"))
-            for day, rows_read, newest in sorted(days)
-        ]
+        yield [DailyBatch(day, rows_read, newest, rows.get(day, nothing)) for day, rows_read, newest in sorted(days)]
 
 
 def merge_daily(
@@ -81,8 +80,7 @@ def merge_daily(
         stored_rows = table.read().count() if batches else 0
         for batch in batches:
             stored_rows = _merge_batch(batch, table, stored_rows, keys, policy)
-    reports = {version.progress.get("arrived_through"): version.progress.get("report") for version in table.history()}
-    return [report for report in reports.values() if report]
+    return table.progress.get("reports", [])
 
 
 def _merge_batch(batch: DailyBatch, table: Table, stored_rows: int, keys: Sequence[str], policy: MergePolicy) -> int:
@@ -96,19 +94,18 @@ def _merge_batch(batch: DailyBatch, table: Table, stored_rows: int, keys: Sequen
     skipped = batch.rows_read - inserted - updated - deleted
     counts = (batch.rows_read, inserted, updated, deleted, skipped, stored_rows + growth)
     report = {"batch_date": batch.day.isoformat(), **dict(zip(REPORT_COUNTS, counts, strict=True))}
-    table.commit(merged, {**batch.progress, "report": report})
+    table.commit(merged, {**batch.progress, "reports": [*table.progress.get("reports", []), report]})
     return report["rows_after"]
 
 
-def versions_per_day(dated: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Each key's last usable change of each batch, as a row of a guarded table."""
-    return as_versions(last_changes(dated, [*keys, "batch_date"]), keys)
-
-
 def guarded_merge_daily(changes: DataFrame, table: Table, keys: Sequence[str] = KEYS) -> None:
     """Merge the batches that `table` hasn't taken yet, so that no late change overwrites a newer one."""
+
+    def versions_per_day(dated: DataFrame) -> DataFrame:
+        return as_versions(last_changes(dated, [*keys, "batch_date"]), keys)
+
     table.declare(as_versions(changes, keys).schema)
-    waiting = arrived_between(changes, arrived_through(table))
-    with daily_batches(waiting, lambda dated: versions_per_day(dated, keys)) as batches:
+    with daily_batches(arrived_between(changes, arrived_through(table)), versions_per_day) as batches:
         for batch in batches:
-            table.commit(prepare_guarded_merge(table, batch.rows, keys), batch.progress)
+            old = table.files_to_rewrite(batch.rows.select(*keys))
+            table.replace(old, guarded_merge(old.rows, batch.rows, keys), batch.progress)

@@ -12,7 +12,7 @@ from changeflow.functions.changes import KEYS
 from changeflow.functions.text import all_present
 from changeflow.operators.audits import judge_changes
 from changeflow.operators.latest import commit_order_winners, newest_with_ties
-from changeflow.operators.merge import UnknownDeletes, as_versions, guarded_merge, merge
+from changeflow.operators.merge import UnknownDeletes, as_versions, guarded_merge, merge, newest_versions
 from changeflow.schema import SourceTable
 from changeflow.session import in_parallel
 from changeflow.storage.iceberg import IcebergTable
@@ -52,7 +52,7 @@ class MergePolicy:
 def silver_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
     """The hash-bucketed copy of `source`, which starts from `initial` or empty."""
     layout = Layout.bucketed(source.bucket_by, sort_by=source.keys)
-    return warehouse.table(f"silver/{source.name}", layout, initial).declare(source.schema)
+    return warehouse.table(source.silver_folder, layout, initial).declare(source.schema)
 
 
 def merge_new_files(
@@ -72,12 +72,7 @@ def merge_new_files(
     checkpoint = warehouse.checkpoint(f"merge_{source.name}")
     changes = changes.select("seq", *source.columns, "cdc_timestamp", "cdc_operation")
     if catalog:
-        target = IcebergTable(f"{catalog}.silver.{source.name}", source)
-        warehouse.spark.sql(target.create_statement())
-        run_batches(
-            changes, checkpoint, lambda batch: target.merge(policy.winners(batch.rows, source.keys), policy.unknown_deletes)
-        )
-        return warehouse.spark.table(target.name)
+        return _merge_into_iceberg(changes, IcebergTable(f"{catalog}.silver.{source.name}", source), checkpoint, policy)
 
     table = silver_table(warehouse, source, initial)
 
@@ -91,10 +86,21 @@ def merge_new_files(
     return table.read()
 
 
+def _merge_into_iceberg(changes: DataFrame, target: IcebergTable, checkpoint: str, policy: MergePolicy) -> DataFrame:
+    def merge_batch(batch: MicroBatch) -> None:
+        target.merge(policy.winners(batch.rows, target.source.keys), policy.unknown_deletes)
+
+    changes.sparkSession.sql(target.create_statement())
+    run_batches(changes, checkpoint, merge_batch)
+    return changes.sparkSession.table(target.name)
+
+
 def prepare_guarded_merge(table: Table, versions: DataFrame, keys: Sequence[str] = KEYS) -> Version:
-    """Write the files that `versions` change in a guarded table."""
-    old = table.files_to_rewrite(versions.select(*keys))
-    return table.prepare(old, guarded_merge(old.rows, versions, keys))
+    """Write the files that `versions`, any number per key, change in a guarded table."""
+    with Scratch(table.spark) as scratch:
+        newest = scratch.sized(newest_versions(versions, keys))
+        old = table.files_to_rewrite(newest.select(*keys))
+        return table.prepare(old, guarded_merge(old.rows, newest, keys))
 
 
 def validated_merge(
@@ -104,13 +110,12 @@ def validated_merge(
 
     Running it again with the same or overlapping changes adds nothing twice.
     """
-    with Scratch(table.spark) as scratch:
-        judged = scratch.stage(judge_changes(changes, source, parents))
-        rejected = judged.where("reject_reason IS NOT NULL")
-        unseen = rejected.join(quarantine.declare(rejected.schema).read().select("seq"), "seq", "left_anti")
-        accepted = as_versions(judged.where("reject_reason IS NULL").drop("reject_reason"), source.keys)
-        in_parallel(
-            table.spark,
-            lambda: quarantine.append(unseen),
-            lambda: table.commit(prepare_guarded_merge(table.declare(accepted.schema), accepted, source.keys)),
-        )
+    judged = judge_changes(changes, source, parents)
+    rejected = judged.where("reject_reason IS NOT NULL")
+    unseen = rejected.join(quarantine.declare(rejected.schema).read().select("seq"), "seq", "left_anti")
+    accepted = as_versions(judged.where("reject_reason IS NULL").drop("reject_reason"), source.keys)
+    in_parallel(
+        table.spark,
+        lambda: quarantine.append(unseen),
+        lambda: table.commit(prepare_guarded_merge(table.declare(accepted.schema), accepted, source.keys)),
+    )

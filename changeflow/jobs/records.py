@@ -1,11 +1,14 @@
-"""Decode landed stream records in batch."""
+"""Batch jobs on landed stream records: decode them, and replace those that were lost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.records import parse
+from changeflow.functions.changes import is_insert
+from changeflow.functions.text import all_present
+from changeflow.operators.latest import first_per_key
+from changeflow.operators.records import encode, parse
 from changeflow.schema import SourceTable
 from changeflow.session import cached, in_parallel
 from changeflow.storage.table import Table
@@ -21,3 +24,14 @@ def store_parsed(records: DataFrame, source: SourceTable, rows: Table, rejects:
             lambda: rows.overwrite(parsed.where(~rejected).drop("payload", "reject_reason")),
             lambda: rejects.overwrite(parsed.where(rejected).select(*records.columns, "reject_reason")),
         )
+
+
+def backfill_records(records: DataFrame, changes: DataFrame, source: SourceTable) -> DataFrame:
+    """A record for each row whose insert is among the captured `changes` but never came through the stream.
+
+    Its id is made from the row's key, so a record that is sent twice is recognised as a repeat.
+    """
+    keys = list(source.keys)
+    inserted = first_per_key(changes.where(is_insert() & all_present(keys)), keys, ["seq"])
+    lost = inserted.join(parse(records, source).select(*keys).distinct(), keys, "left_anti")
+    return encode(lost, source, F.concat_ws("-", F.lit("backfill"), *keys))

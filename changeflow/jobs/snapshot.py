@@ -32,8 +32,8 @@ def capture_snapshot(
         for schema, table in selected.select("schema_name", "table_name").collect()
     }
     store = Folder(tables.sparkSession, root)
-    waiting = {folder: partial(_export, rows, store, folder) for folder, rows in exports.items() if not store.exists(folder)}
-    run_tables(tables.sparkSession, waiting)
+    waiting = [folder for folder in exports if not store.exists(folder)]
+    run_tables(tables.sparkSession, {folder: partial(_export, exports[folder], store, folder) for folder in waiting})
     return list(exports)
 
 

@@ -7,86 +7,78 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.money import money_total, to_money
 from changeflow.functions.times import month_start
-from changeflow.jobs.daily import (
-    DailyBatch,
-    arrived_between,
-    arrived_through,
-    daily_batches,
-    guarded_merge_daily,
-    versions_per_day,
-)
-from changeflow.operators.merge import VERSION_ORDER, as_versions, guarded_merge
-from changeflow.session import in_parallel, union_all
-from changeflow.storage.table import Table, Version
-
-_GROUP = ("account_number", "txn_month")
-
-
-def maintain_totals(transactions: DataFrame, totals: Table, shares: Table) -> None:
-    """Add the batches that `totals` lacks.
-
-    A change doesn't say what it replaces, so `shares` keeps what each transaction last added to the totals. A
-    batch retracts that and adds the new share; earlier batches are never read again.
+from changeflow.jobs.daily import arrived_between, arrived_through, daily_batches
+from changeflow.operators.history import net_changes_per_batch
+from changeflow.operators.latest import last_changes
+from changeflow.session import union_all
+from changeflow.storage.layout import Layout
+from changeflow.storage.table import Table
+from changeflow.storage.warehouse import Warehouse
+
+
+def maintain_totals(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the batches that the table `account_totals` lacks, storing it after each. Returns it.
+
+    A change doesn't say what it replaces, so a state table keeps each transaction's last change. A batch retracts
+    what that change added and adds its own; one that isn't newer, being late or replayed, has no effect. Earlier
+    batches aren't read again.
     """
     changes = _as_shares(transactions)
-    shares.declare(as_versions(changes).schema)
-    totals.declare(_summed(_corrections(shares.read(), shares.read())).schema)
-    # The totals are committed first. If a run stopped in between, the shares catch up before anything else.
-    if arrived_through(shares) != arrived_through(totals):
-        guarded_merge_daily(arrived_between(changes, None, arrived_through(totals)), shares)
-    with daily_batches(arrived_between(changes, arrived_through(totals)), versions_per_day) as batches:
+    totals = warehouse.table("account_totals", Layout(sort_by=("txn_month",)))
+    state = warehouse.table("account_totals_state", Layout(sort_by=("id",)))
+    totals.declare(_corrections(changes).drop("batch_date").schema)
+    state.declare(changes.drop("dms_timestamp").schema)
+
+    def corrections_per_day(dated: DataFrame) -> DataFrame:
+        ids = dated.select("id").distinct()
+        # Stored changes have no arrival time, which puts them before every batch.
+        earlier = state.read_around(ids).join(ids, "id", "left_semi")
+        return _corrections(union_all([earlier, dated.drop("batch_date")])).where("batch_date IS NOT NULL")
+
+    _catch_up(state, totals, changes)
+    with daily_batches(arrived_between(changes, arrived_through(totals)), corrections_per_day) as batches:
         for batch in batches:
-            apply_batch(batch, totals, shares)
+            old = totals.files_to_rewrite(batch.rows.select("txn_month", "account_number"), match_nulls=True)
+            totals.replace(old, _summed(old.rows.unionByName(batch.rows)).where("txn_count > 0"), batch.progress)
+    _catch_up(state, totals, changes)
+    return totals.read()
 
 
-def apply_batch(batch: DailyBatch, totals: Table, shares: Table) -> None:
-    """Apply one batch of versions. A version that isn't newer than the stored one changes nothing."""
-    old_shares = shares.files_to_rewrite(batch.rows.select("id"))
+def _catch_up(state: Table, totals: Table, changes: DataFrame) -> None:
+    """Give `state` the changes that only `totals` has: after a run's batches, and before them if a run stopped."""
+    if arrived_through(state) != arrived_through(totals):
+        counted = arrived_between(changes, arrived_through(state), arrived_through(totals)).drop("dms_timestamp")
+        old = state.files_to_rewrite(counted.select("id"))
+        state.replace(old, last_changes(old.rows.unionByName(counted)), totals.progress)
 
-    def corrected_totals() -> Version:
-        corrections = _corrections(old_shares.rows, batch.rows)
-        old = totals.files_to_rewrite(corrections.select(*_GROUP), match_nulls=True)
-        return totals.prepare(old, _summed(old.rows.unionByName(corrections)).where("txn_count > 0"))
 
-    new_totals, new_shares = in_parallel(
-        totals.spark, corrected_totals, lambda: shares.prepare(old_shares, guarded_merge(old_shares.rows, batch.rows))
+def _as_shares(transactions: DataFrame) -> DataFrame:
+    """The changes with only those values that the totals depend on."""
+    money, txn_type = to_money(F.col("amount")), F.col("txn_type")
+    return transactions.select(
+        "id",
+        "account_number",
+        month_start("txn_date").alias("txn_month"),
+        F.when(txn_type == "deposit", money).alias("deposits"),
+        F.when(txn_type == "withdrawal", money).alias("withdrawals"),
+        "seq",
+        "cdc_timestamp",
+        "cdc_operation",
+        "dms_timestamp",
     )
-    totals.commit(new_totals, batch.progress)
-    shares.commit(new_shares, batch.progress)
 
 
-def _as_shares(transactions: DataFrame) -> DataFrame:
-    money, txn_type = to_money(F.col("amount")), F.col("txn_type")
-    return transactions.withColumns(
-        {
-            "txn_month": month_start("txn_date"),
-            "deposits": F.when(txn_type == "deposit", money),
-            "withdrawals": F.when(txn_type == "withdrawal", money),
-        }
-    ).drop("txn_date", "txn_type", "amount", "description")
-
-
-def _corrections(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """For each arriving version that is newer than the stored one: its share, and minus the stored share."""
-
-    def packed(versions: DataFrame, name: str, sign: int) -> DataFrame:
-        share = f"""struct({', '.join(_GROUP)}, {sign} AS txn_count,
-                           {sign} * deposits AS deposits, {sign} * withdrawals AS withdrawals)"""
-        return versions.selectExpr(
-            "id", f"struct({', '.join(VERSION_ORDER)}) AS {name}_version", f"IF(is_deleted, NULL, {share}) AS {name}"
-        )
-
-    return (
-        packed(arriving, "added", 1)
-        .join(packed(stored, "retracted", -1), "id", "left")
-        .where("retracted_version IS NULL OR added_version > retracted_version")
-        .selectExpr("inline(array(added, retracted))")
-        .where("txn_count IS NOT NULL")
+def _corrections(shares: DataFrame) -> DataFrame:
+    """What each batch adds to each total: the after images of its net changes, minus the before images."""
+    sign = F.when(F.col("image").isin("insert", "update_after"), 1).otherwise(-1)
+    signed = net_changes_per_batch(shares).withColumns(
+        {"txn_count": sign, "deposits": sign * F.col("deposits"), "withdrawals": sign * F.col("withdrawals")}
     )
+    return _summed(signed, "batch_date")
 
 
-def _summed(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*_GROUP).agg(
+def _summed(shares: DataFrame, *per: str) -> DataFrame:
+    return shares.groupBy(*per, "account_number", "txn_month").agg(
         F.sum("txn_count").alias("txn_count"),
         money_total(F.col("deposits")).alias("deposits"),
         money_total(F.col("withdrawals")).alias("withdrawals"),

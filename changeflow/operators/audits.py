@@ -2,41 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.changes import has_known_operation, is_delete, is_usable
 from changeflow.functions.money import is_finite, is_unfit
-from changeflow.functions.rows import one_row_each
+from changeflow.functions.rows import any_of, one_row_each
 from changeflow.functions.text import all_present
 from changeflow.operators.joins import flag_matches, lookup
 from changeflow.operators.latest import current_rows
 from changeflow.schema import Field, SourceTable, per_table
 from changeflow.session import union_all
+from changeflow.storage.scratch import sized
 
 
 def _finding(field: Field, **details: Column) -> Column:
     return F.struct(F.lit(field.name).alias("column_name"), *(value.alias(name) for name, value in details.items()))
 
 
+def _no_finding(**types: str) -> Column:
+    """A null finding, which gives the result its columns even if a table has nothing to check."""
+    fields = ", ".join(f"{name}: {data_type}" for name, data_type in {"column_name": "string", **types}.items())
+    return F.lit(None).cast(f"struct<{fields}>")
+
+
 def _is_too_long(field: Field) -> Column:
     return F.length(field.name) > field.max_length
 
 
 def not_null_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
     """One row for each null in a required column."""
-    findings = [F.when(F.col(field.name).isNull(), _finding(field)) for field in source.fields if field.required]
-    incomplete = rows.where(~all_present(field.name for field in source.fields if field.required))
-    return incomplete.select(*source.keys, one_row_each(findings))
+    missing = {field: F.isnull(field.name) for field in source.fields if field.required}
+    findings = [F.when(is_missing, _finding(field)) for field, is_missing in missing.items()]
+    return one_row_each(rows.where(any_of(missing.values())), source.keys, findings or [_no_finding()])
 
 
 def domain_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
     """One row for each text that is `too_long`, and each amount that is `not_finite` or `out_of_range`."""
-    findings = []
+    offences, findings = [], []
     for field in source.fields:
         value = F.col(field.name)
         if field.max_length:
@@ -46,8 +51,10 @@ def domain_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
             offends, length = is_unfit(value), F.lit(None).cast("int")
         else:
             continue
+        offences.append(offends)
         findings.append(F.when(offends, _finding(field, violation=violation, text_length=length)))
-    return rows.where(F.coalesce(*findings).isNotNull()).select(*source.keys, one_row_each(findings))
+    findings = findings or [_no_finding(violation="string", text_length="int")]
+    return one_row_each(rows.where(any_of(offences)), source.keys, findings)
 
 
 def primary_key_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
@@ -58,7 +65,7 @@ def primary_key_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
     keys = list(source.keys)
     offending = rows.groupBy(*keys).count().where((F.col("count") > 1) | ~all_present(keys)).select(*keys)
     return (
-        lookup(rows, offending, keys, "left_semi", match_nulls=True)
+        lookup(rows, sized(offending), keys, "left_semi", match_nulls=True)
         .groupBy(*keys)
         .agg(
             F.when(all_present(keys), "duplicate_key").otherwise("null_key").alias("violation"),
@@ -77,14 +84,14 @@ def unique_violations(rows: DataFrame, source: SourceTable) -> DataFrame:
         for field in source.fields
         if field.unique
     ]
+    keyed = rows.where(all_present(source.keys)).withColumn("_key", key)
     return (
-        rows.where(all_present(source.keys))
-        .select(key.alias("key"), one_row_each(held))
+        one_row_each(keyed, ["_key"], held or [_no_finding(shared_value="string")])
         .groupBy("column_name", "shared_value")
         .agg(
-            F.count_distinct("key").alias("id_count"),
-            F.min("key").alias("first_id"),
-            F.max("key").alias("last_id"),
+            F.count_distinct("_key").alias("id_count"),
+            F.min("_key").alias("first_id"),
+            F.max("_key").alias("last_id"),
             F.count("*").alias("row_count"),
         )
         .where("id_count > 1")
@@ -118,7 +125,7 @@ def _links(rows: DataFrame, source: SourceTable) -> DataFrame:
         target = _finding(field, missing_value=value.cast("string"), parent=F.lit(".".join(field.parent)))
         return F.when(value.isNotNull(), target)
 
-    return rows.select(*source.keys, one_row_each(link(field) for field in source.fields if field.parent))
+    return one_row_each(rows, source.keys, (link(field) for field in source.fields if field.parent))
 
 
 def _parent_values(changes: DataFrame, source: SourceTable, column: str) -> DataFrame:
@@ -133,27 +140,70 @@ def _parent_values(changes: DataFrame, source: SourceTable, column: str) -> Data
     )
 
 
+def constraint_summary(tables: Mapping[SourceTable, DataFrame]) -> DataFrame:
+    """One row for every constraint of the stored `tables`, with the number of rows that break it.
+
+    All rows that share a key or a unique value count. A foreign key is checked if its parent is among the tables.
+    """
+    stored = {source.name: rows for source, rows in tables.items()}
+
+    def counted(rule: str, column: str, violations: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), violations.alias("violations"))
+
+    def total(rule: str, column: str, groups: DataFrame) -> DataFrame:
+        return groups.agg(counted(rule, column, F.zeroifnull(F.sum("_rows"))).alias("result")).select("result.*")
+
+    def results(source: SourceTable) -> Iterator[DataFrame]:
+        rows, size = tables[source], F.count("*").alias("_rows")
+        if counts := [counted(rule, name, F.count_if(offends)) for rule, name, offends in _row_rules(source)]:
+            yield rows.agg(F.array(*counts).alias("results")).select(F.inline("results"))
+        keys = rows.groupBy(*source.keys).agg(size)
+        yield total("primary_key", ",".join(source.keys), keys.where((F.col("_rows") > 1) | ~all_present(source.keys)))
+        for field in source.fields:
+            values = rows.where(F.isnotnull(field.name)).groupBy(F.col(field.name).alias("value")).agg(size)
+            if field.unique:
+                yield total("unique", field.name, values.where("_rows > 1"))
+            if field.parent and field.parent[0] in stored:
+                known = stored[field.parent[0]].select(F.col(field.parent[1]).alias("value")).distinct()
+                yield total("foreign_key", field.name, values.join(known, "value", "left_anti"))
+
+    return per_table(tables, lambda source: union_all(results(source)))
+
+
+def _row_rules(source: SourceTable) -> Iterator[tuple[str, str, Column]]:
+    """The constraints that one row can break by itself: their kind, their column, and whether a row does."""
+    for field in source.fields:
+        if field.required:
+            yield "not_null", field.name, F.isnull(field.name)
+        if field.money:
+            yield "money", field.name, is_unfit(F.col(field.name))
+        if field.max_length:
+            yield "max_length", field.name, _is_too_long(field)
+
+
 def judge_changes(changes: DataFrame, source: SourceTable, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add `reject_reason`: the first constraint that a change breaks, or null.
 
     `parents` maps a reason to the values that a foreign key may take, in a column named like that key. A delete
-    needs sound metadata only.
+    needs sound metadata only. The changes are joined to the unknown values, which are far fewer than the known.
     """
 
-    def any_field(offends) -> Column:
-        return reduce(or_, offends, F.lit(False))
+    def breaks(kind: str) -> Column:
+        return any_of(offends for rule, _, offends in _row_rules(source) if rule == kind)
 
     reason = (
         F.when(~all_present(source.keys), "no_id")
         .when(F.col("cdc_timestamp").isNull(), "no_timestamp")
         .when(~F.coalesce(has_known_operation(), F.lit(False)), "bad_operation")
         .when(is_delete(), None)
-        .when(any_field(F.col(field.name).isNull() for field in source.fields if field.required), "missing_value")
-        .when(any_field(is_unfit(F.col(field.name)) for field in source.fields if field.money), "bad_amount")
-        .when(any_field(_is_too_long(field) for field in source.fields if field.max_length), "too_long")
+        .when(breaks("not_null"), "missing_value")
+        .when(breaks("money"), "bad_amount")
+        .when(breaks("max_length"), "too_long")
     )
     judged = changes
     for name, known in parents.items():
-        judged = flag_matches(judged, known, f"_passes_{name}")
-        reason = reason.when(all_present(known.columns) & ~F.col(f"_passes_{name}"), name)
+        used = changes.select(*known.columns).where(all_present(known.columns)).distinct()
+        unknown = sized(used.join(known.distinct(), known.columns, "left_anti"))
+        judged = flag_matches(judged, unknown, f"_is_{name}")
+        reason = reason.when(F.col(f"_is_{name}"), name)
     return judged.select(*changes.columns, reason.alias("reject_reason"))

@@ -33,15 +33,15 @@ def lifecycle_anomalies(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataF
     Copies of a change count once.
     """
     usable = changes.where(is_usable(keys))
-    once = usable.groupBy(*keys, "cdc_timestamp", "cdc_operation").agg(F.min("seq").alias("seq"))
+    order = KeyOrder(usable, keys, COMMIT_ORDER)
+    once = order.gather(usable).groupBy(*keys, "cdc_timestamp", "cdc_operation").agg(F.min("seq").alias("seq"))
     anomaly = F.expr(
         """CASE WHEN cdc_operation = 'INSERT' THEN IF(previous_operation <> 'DELETE', 'inserted_twice', NULL)
                 WHEN previous_operation IS NULL THEN 'never_inserted'
                 WHEN previous_operation = 'DELETE' THEN 'after_delete' END"""
     )
     return (
-        KeyOrder(usable, keys, COMMIT_ORDER)
-        .scan(once, previous_operation=previous(F.col("cdc_operation")))
+        order.scan(once, previous_operation=previous(F.col("cdc_operation")))
         .withColumn("anomaly", anomaly)
         .where("anomaly IS NOT NULL")
     )

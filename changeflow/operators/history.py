@@ -19,11 +19,13 @@ from changeflow.functions.changes import (
     value_columns,
 )
 from changeflow.functions.rows import one_row_each
-from changeflow.functions.text import all_present
+from changeflow.functions.text import all_present, quoted
 from changeflow.functions.times import format_time, time_literal
 from changeflow.operators.joins import lookup
 from changeflow.operators.latest import current_rows, current_values, last_per_key
-from changeflow.operators.ordered import KeyOrder, following, position, previous, sum_before
+from changeflow.operators.ordered import KeyOrder, following, position, previous, sum_before, sum_of_key
+from changeflow.session import union_all
+from changeflow.storage.scratch import sized
 
 
 def _row_after(values: Sequence[str]) -> Column:
@@ -42,8 +44,8 @@ def version_history(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame
     Only a key's last change at each commit time counts, so no period is empty. `valid_to` is exclusive.
     """
     usable = changes.where(is_usable(keys))
-    order = KeyOrder(usable, keys, ["valid_from"])
-    states = last_per_key(usable, [*keys, "cdc_timestamp"], ["seq"]).select(
+    order = KeyOrder(usable.withColumnRenamed("cdc_timestamp", "valid_from"), keys, ["valid_from"])
+    states = last_per_key(order.gather(usable), [*keys, "cdc_timestamp"], ["seq"]).select(
         *keys, F.expr("cdc_timestamp AS valid_from"), _row_after(value_columns(changes, keys)).alias("state")
     )
     turns = order.scan(states, earlier=previous(F.struct("state"))).where("NOT state <=> earlier.state")
@@ -81,7 +83,7 @@ def column_changes(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         entry = F.struct(F.lit(name).alias("column_name"), old_text.alias("old_value"), new_text.alias("new_value"))
         return F.when(~old.eqNullSafe(new), entry)
 
-    return updates.select("seq", *keys, "cdc_timestamp", one_row_each(map(difference, values)))
+    return one_row_each(updates, ["seq", *keys, "cdc_timestamp"], map(difference, values))
 
 
 def daily_snapshots(changes: DataFrame, columns: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
@@ -111,13 +113,8 @@ def net_changes_per_batch(changes: DataFrame, keys: Sequence[str] = KEYS) -> Dat
     A key brings at most one row per batch to the window. A change that arrives after a newer one has no effect.
     """
     usable = changes.where(is_usable(keys)).withColumn("batch_date", batch_date())
-    newest = last_per_key(usable, [*keys, "batch_date"], COMMIT_ORDER).select(
-        "batch_date",
-        *keys,
-        F.struct(commit_position().alias("position"), _row_after(value_columns(changes, keys)).alias("state")).alias(
-            "new"
-        ),
-    )
+    change = F.struct(commit_position().alias("position"), _row_after(value_columns(changes, keys)).alias("state"))
+    newest = last_per_key(usable, [*keys, "batch_date"], COMMIT_ORDER).select("batch_date", *keys, change.alias("new"))
     earlier = Window.partitionBy(*keys).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     effective = newest.withColumn("old", F.max("new").over(earlier)).where(
         "(old IS NULL OR new.position > old.position) AND NOT new.state <=> old.state"
@@ -135,27 +132,46 @@ def net_changes_per_batch(changes: DataFrame, keys: Sequence[str] = KEYS) -> Dat
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """The distinct rows that only one of two snapshots has, each with the `image` that turns old into new."""
-    sides = (
-        old.withColumn("_is_new", F.lit(False))
-        .unionByName(new.withColumn("_is_new", F.lit(True)))
-        .where(all_present(keys))
+    sides = union_all([old.withColumn("_old", F.lit(1)), new.withColumn("_new", F.lit(1))]).where(all_present(keys))
+    order = KeyOrder(sides, keys, [name for name in sides.columns if name not in keys])
+    rows = order.gather(sides).groupBy(*old.columns).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    image = F.expr(
+        """CASE WHEN _old_rows IS NULL THEN 'insert' WHEN _new_rows IS NULL THEN 'delete'
+                WHEN _old IS NULL THEN 'update_after' ELSE 'update_before' END"""
     )
-    on_both_sides = F.expr("min(_is_new) <> max(_is_new)")
-    one_sided = (
-        sides.groupBy(*old.columns)
-        .agg(F.max("_is_new").alias("_is_new"), on_both_sides.alias("_unchanged"))
-        .where("NOT _unchanged")
+    return (
+        order.scan(rows, _old_rows=sum_of_key(F.col("_old")), _new_rows=sum_of_key(F.col("_new")))
+        .where("_old IS NULL OR _new IS NULL")
+        .select(image.alias("image"), *old.columns)
+    )
+
+
+def compare_ranges(old: DataFrame, new: DataFrame, key: str, range_size: int) -> DataFrame:
+    """Per range of an integer `key`, the rows in each of two snapshots and whether they are the same rows.
+
+    Each range is reduced to a count and a sum of 64-bit row hashes where it is read, so no row is shuffled. This
+    finds the ranges that are worth a `diff_snapshots`. Null keys form a range of their own.
+    """
+    # Spark's hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20,0)")
+    range_no = F.expr(f"{quoted(key)} DIV {range_size:d} - CAST({quoted(key)} % {range_size:d} < 0 AS INT)")
+    sides = union_all([old.withColumn("_sign", F.lit(-1)), new.withColumn("_sign", F.lit(1))])
+    return sides.groupBy(range_no.alias("range_no")).agg(
+        F.expr("count_if(_sign < 0) AS old_rows"),
+        F.expr("count_if(_sign > 0) AS new_rows"),
+        ((F.sum("_sign") == 0) & (F.sum(F.col("_sign") * row_hash) == 0)).alias("agrees"),
     )
-    shared_keys = sides.groupBy(*keys).agg(on_both_sides.alias("_key_stays")).where("_key_stays")
-    image = F.expr("IF(_key_stays, IF(_is_new, 'update_after', 'update_before'), IF(_is_new, 'insert', 'delete'))")
-    return lookup(one_sided, shared_keys, keys, like=sides).select(image.alias("image"), *old.columns)
 
 
 def batch_repairs(changes: DataFrame, withdrawn: date, keys: Sequence[str] = KEYS) -> DataFrame:
-    """How the current rows change when one daily batch is left out: `remove`, `restore` or `revert` per key."""
-    values = value_columns(changes, keys)
+    """How the current rows change when one daily batch is left out: `remove`, `restore` or `revert` per key.
+
+    Only the histories of that batch's keys are evaluated.
+    """
+    usable, values = changes.where(is_usable(keys)), value_columns(changes, keys)
+    concerned = sized(usable.where(batch_date() == F.lit(withdrawn)).select(*keys).distinct())
     states = (
-        changes.where(is_usable(keys))
+        lookup(usable, concerned, keys, "left_semi")
         .groupBy(*keys)
         .agg(
             current_values(values).alias("stored"),

@@ -54,3 +54,12 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame |
     """Add the boolean column `flag`: whether the row's values occur in `keys`. Nulls match nothing."""
     found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, like=like)
     return found.withColumn(flag, F.expr(f"{quoted(flag)} IS NOT NULL"))
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the `rows` that match none of `keys`, if those are few enough for this to need no shuffle.
+
+    It spares a later join, which must still drop such rows itself, from shuffling a whole table for a small batch.
+    """
+    pays_off = not fits_one_task(rows) and gets_broadcast(keys)
+    return join_on(rows, keys, keys.columns, "left_semi") if pays_off else rows

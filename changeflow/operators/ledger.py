@@ -42,7 +42,7 @@ def owners_at_commit(transactions: DataFrame, accounts: DataFrame, customers: Da
         row_time="committed_at",
         version_order=COMMIT_ORDER,
         columns=["account_id", "balance", "customer_id"],
-        like=usable.select("account_number").union(accounts.select("account_number")),
+        like=usable.selectExpr("seq", "account_number", "cdc_timestamp AS committed_at"),
     )
     # Which owners are hot shows only now, so this result is both sampled and scanned.
     return as_of_join(

@@ -116,7 +116,8 @@ def capture_gaps(files: DataFrame) -> DataFrame:
     )
     return (
         gaps.withColumn("gap_seconds", F.expr("gap_us DIV 1000000"))
-        .where(f"gap_seconds > {_HOUR_SECONDS} AND gap_seconds > (2 * folder_us DIV 1000000) DIV nullif(folder_gaps, 0)")
+        .where(F.col("gap_seconds") > _HOUR_SECONDS)
+        .where("gap_seconds > (2 * folder_us DIV 1000000) DIV nullif(folder_gaps, 0)")
         .select("folder", "gap_start", "gap_end", "gap_seconds")
     )
 
@@ -172,7 +173,7 @@ def manifest_audit(files: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         .groupBy("folder", "file_name")
         .agg(F.count("*").alias("rows_read"))
     )
-    listed = files.where(F.col("folder").isin(*tables)).selectExpr("folder", "file_name", "footer_rows", "true AS listed")
+    listed = files.where(F.col("folder").isin(*tables)).withColumn("listed", F.lit(True))
     return (
         read.join(listed, ["folder", "file_name"], "full")
         .where("rows_read IS NOT NULL OR endswith(file_name, '.parquet')")

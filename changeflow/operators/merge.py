@@ -12,11 +12,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.changes import KEYS, commit_position, is_delete, is_usable, value_columns
+from changeflow.functions.changes import KEYS, commit_position, has_known_operation, is_delete, is_usable, value_columns
 from changeflow.functions.text import all_present, quoted
-from changeflow.operators.joins import lookup
-from changeflow.operators.latest import last_per_key, newest_with_ties
+from changeflow.operators.joins import join_on, lookup, narrow_to
+from changeflow.operators.latest import last_per_key
 from changeflow.session import union_all
+from changeflow.storage.scratch import sized
 
 UnknownDeletes = Literal["ignore", "insert"]
 
@@ -47,17 +48,16 @@ def merge(
     )
     if unknown_deletes == "ignore":
         incoming = incoming.where("NOT _deletes")
-    inserted = incoming.join(stored.select(*keys).distinct(), list(keys), "left_anti").drop("_deletes")
-    return union_all([survivors, inserted])
+    known = narrow_to(stored.select(*keys), winners.select(*keys)).distinct()
+    return union_all([survivors, incoming.join(known, list(keys), "left_anti").drop("_deletes")])
 
 
 def merge_effects(
     stored: DataFrame, winners: DataFrame, keys: Sequence[str] = KEYS, unknown_deletes: UnknownDeletes = "ignore"
 ) -> DataFrame:
     """One row on what `merge` does: keys inserted, updated and deleted, and the change in the row count."""
-    sides = union_all(
-        [stored.select(*keys, F.lit(1).alias("stored")), winners.select(*keys, is_delete().alias("deletes"))]
-    )
+    known = narrow_to(stored.select(*keys, F.lit(1).alias("stored")), winners.select(*keys))
+    sides = union_all([known, winners.select(*keys, is_delete().alias("deletes"))])
     per_key = sides.groupBy(*keys).agg(F.expr("count(stored) AS stored"), F.expr("max(deletes) AS deletes"))
     inserts = "stored = 0 AND " + ("deletes IS NOT NULL" if unknown_deletes == "insert" else "NOT deletes")
     return per_key.selectExpr(
@@ -88,16 +88,23 @@ def as_versions(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
+def newest_versions(versions: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    return last_per_key(versions, keys, VERSION_ORDER)
+
+
 def guarded_merge(stored: DataFrame, versions: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Keep each key's newest version, stored or arriving. Stored rows without a version are older than any.
+    """Keep the newer of each key's stored and arriving version. `versions` has at most one row per key.
 
-    A delete stays as a tombstone, so that no older change can revive its key. The result doesn't depend on the
-    order of the batches, nor on how often one is applied.
+    Stored rows without a version are older than any. A delete stays as a tombstone, so that no older change can
+    revive its key. The result doesn't depend on the order of the batches, nor on how often one is applied.
     """
-    rows = union_all([stored, versions])
-    newest = last_per_key(rows.where("changed_at IS NOT NULL"), keys, VERSION_ORDER)
-    unversioned = stored.where("changed_at IS NULL") if "changed_at" in stored.columns else stored
-    return union_all([newest, lookup(unversioned, versions.select(*keys).distinct(), keys, "left_anti")])
+    version, rival = F.struct(*VERSION_ORDER), F.col("_rival")
+    arriving = versions.select(*keys, version.alias("_rival"))
+    versioned = narrow_to(stored.where("changed_at IS NOT NULL"), versions.select(*keys))
+    present = versioned.select(*keys, version.alias("_rival"))
+    kept = lookup(stored, arriving, keys).where(rival.isNull() | (version >= rival))
+    taken = join_on(versions, present, keys).where(rival.isNull() | (version > rival))
+    return union_all([kept, taken]).drop("_rival")
 
 
 def live_rows(guarded: DataFrame) -> DataFrame:
@@ -143,16 +150,22 @@ def apply_soft_deletes(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFr
 
 
 def ambiguous_keys(changes: DataFrame, stored: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """The keys with several changes at their newest commit time, and what a strict MERGE would do with them."""
-    variants = (
-        newest_with_ties(changes.where(all_present(keys)), keys)
-        .groupBy(*keys, "cdc_timestamp", "cdc_operation", *value_columns(changes, keys))
-        .agg(F.count("*").alias("_copies"))
+    """The keys with several changes at their newest commit time, and what a strict MERGE would do with them.
+
+    The ties are found from keys and times alone; only their rows are compared in full.
+    """
+    dated, moment = changes.where(all_present([*keys, "cdc_timestamp"])), [*keys, "cdc_timestamp"]
+    newest = (
+        dated.groupBy(*moment)
+        .agg(F.count_if(has_known_operation()).alias("candidates"))
+        .groupBy(*keys)
+        .agg(F.max("cdc_timestamp").alias("cdc_timestamp"), F.expr("max_by(candidates, cdc_timestamp) AS candidates"))
     )
+    ties = sized(newest.where("candidates > 1"))
     tied = (
-        variants.groupBy(*keys, "cdc_timestamp")
-        .agg(F.sum("_copies").alias("candidates"), F.count("*").alias("variants"))
-        .where("candidates > 1")
+        lookup(dated.where(has_known_operation()), ties, moment, "inner")
+        .groupBy(*ties.columns)
+        .agg(F.count_distinct(F.struct("cdc_operation", *value_columns(changes, keys))).alias("variants"))
     )
     stored_rows = stored.groupBy(*keys).agg(F.count("*").alias("stored_rows"))
     return tied.join(stored_rows, list(keys), "left").withColumns(

@@ -15,11 +15,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from changeflow.functions.rows import any_of
 from changeflow.functions.text import all_present
 from changeflow.operators.joins import join_on
-from changeflow.operators.skew import find_hot_keys
+from changeflow.operators.skew import find_cuts, find_hot_keys
 from changeflow.session import union_all
-from changeflow.storage.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,12 @@ class Fold:
         folded = F.last(value, ignorenulls=True) if self.kind == "nearest" else getattr(F, self.kind)(value)
         return folded.over(self._frame(groups, order))
 
-    def of_slice(self, order: Sequence[str]) -> Column:
+    def of_slice(self, value: Column, order: Sequence[str]) -> Column:
         """Aggregate: what a whole slice contributes to the rows of other slices."""
         if self.kind != "nearest":
-            return getattr(F, self.kind)(self.value)
+            return getattr(F, self.kind)(value)
         outermost = F.max_by if self.side == "before" else F.min_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return outermost(value, F.when(value.isNotNull(), F.struct(*order)))
 
     def combine(self, within: Column, across: Column) -> Column:
         if self.side == "all":
@@ -87,40 +87,54 @@ def position(rows_before: str) -> Column:
 class KeyOrder:
     """Rows grouped by `keys` and sorted by `order`, which must tell a key's rows apart.
 
-    `like` is sampled once to find the hot keys. It needs only the key columns, so a cheap frame with about the
-    same distribution can stand in for the rows that are scanned later.
+    `like` is sampled to find the hot keys and their cuts. It needs only the key and order columns, so a cheap
+    frame with about the same distribution can stand in for the rows that are scanned later.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
         self._hot = find_hot_keys(like, keys)
+        self._cuts = find_cuts(like, self._hot, order) if self._hot else None
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together, unless one is hot. A grouping within keys then shares a scan's shuffle."""
+        return rows if self._hot else rows.repartition(*self.keys)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column for each fold."""
-        keys, order = self.keys, self.order
+        groups = [*self.keys, "_slice"] if self._hot else self.keys
+        within = {name: fold.over(fold.value, groups, self.order) for name, fold in folds.items()}
         if not self._hot:
-            return rows.withColumns({name: fold.over(fold.value, keys, order) for name, fold in folds.items()})
-
-        cold = join_on(rows, self._hot.keys, keys, "left_anti", match_nulls=True)
-        hot = join_on(rows, self._hot.keys, keys, "left_semi", match_nulls=True)
-        # Range boundaries are drawn anew on every evaluation, so the slices are fixed by writing them down.
-        ranges = hot.repartitionByRange(self._hot.pieces, *keys, *order)
-        hot = stage(ranges.withColumn("_slice", F.spark_partition_id()))
-
-        groups = [*keys, "_slice"]
-        summaries = hot.groupBy(*groups).agg(*(fold.of_slice(order).alias(name) for name, fold in folds.items()))
-        outside = [fold.over(F.col(name), keys, ["_slice"]).alias(name) for name, fold in folds.items()]
-        # Ranges are consecutive, so there are no more summaries than slices and hot keys together.
-        across = F.broadcast(summaries.select(*groups, F.struct(*outside).alias("_across")))
-        within = union_all([hot, cold]).withColumns(
-            {name: fold.over(fold.value, groups, order) for name, fold in folds.items()}
-        )
+            return rows.withColumns(within)
+        sliced = self._with_slices(rows, "left").withColumns(within)
         return (
-            join_on(within, across, groups, match_nulls=True)
+            join_on(sliced, self._across_slices(rows, folds), groups, match_nulls=True)
             .withColumns({name: fold.combine(F.col(name), F.col("_across")[name]) for name, fold in folds.items()})
             .drop("_slice", "_across")
         )
 
+    def _with_slices(self, rows: DataFrame, how: Literal["left", "inner"]) -> DataFrame:
+        """Add `_slice`: how many of its key's cuts a row has reached, by binary search. Other keys have no cuts."""
+        found = join_on(rows, self._cuts, self.keys, how, match_nulls=True)
+        found = found.withColumns({"_place": F.struct(*self.order), "_slice": F.lit(0)})
+        for bit in reversed(range(self._hot.pieces.bit_length())):
+            further = f"_slice + {2**bit}"
+            found = found.withColumn("_slice", F.expr(f"IF(get(_cuts, {further} - 1) <= _place, {further}, _slice)"))
+        return found.drop("_cuts", "_place")
+
+    def _across_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """For each slice of a hot key, `_across`: what the key's other slices contribute to each fold."""
+        groups = [*self.keys, "_slice"]
+        values = rows.select(*self.keys, *self.order, *(fold.value.alias(name) for name, fold in folds.items()))
+        contributing = self._with_slices(values.where(any_of(map(F.isnotnull, folds))), "inner")
+        # A slice that contributes nothing still needs its row.
+        slices = self._cuts.select(*self.keys, F.expr("explode(sequence(0, size(_cuts))) AS _slice"))
+        summaries = [fold.of_slice(F.col(name), self.order).alias(name) for name, fold in folds.items()]
+        summarised = union_all([slices, contributing]).groupBy(*groups).agg(*summaries)
+        outside = [fold.over(F.col(name), self.keys, ["_slice"]).alias(name) for name, fold in folds.items()]
+        # There is one row per piece, and `operators.skew` bounds their number.
+        return F.broadcast(summarised.select(*groups, F.struct(*outside).alias("_across")))
+
 
 def as_of_join(
     rows: DataFrame,
@@ -137,7 +151,7 @@ def as_of_join(
 
     `version_order` starts with the version's time and goes on with tie-breakers. Null keys and times match
     nothing, and rows without a match get nulls. Both sides are sorted into one sequence, so the work grows with
-    their sum, not their product. `like` may stand in for the keys of both sides, as in `KeyOrder`.
+    their sum, not their product. `like` may stand in for the keys and times of `rows`, as in `KeyOrder`.
     """
     time, *ties = version_order
     entries = versions.where(all_present([*on, time])).select(
@@ -147,16 +161,13 @@ def as_of_join(
         F.struct(time, *ties).alias("_tie"),
         F.struct(*columns).alias("_version"),
     )
-    # The hash lets slices divide rows that ask for the same key at the same time.
-    probes = rows.select(
-        *on,
-        F.col(row_time).alias("_time"),
-        F.lit(not forward).alias("_side"),
-        F.xxhash64(*rows.columns).alias("_spread"),
-        F.struct(*rows.columns).alias("_row"),
-    )
-    sequence = union_all([entries, probes])
+
+    def sequence(asking: DataFrame) -> DataFrame:
+        # The hash lets slices divide rows that ask for the same key at the same time.
+        place = {"_time": F.col(row_time), "_side": F.lit(not forward), "_spread": F.xxhash64(*asking.columns)}
+        return union_all([entries, asking.withColumns(place)])
+
     nearest = following if forward else previous
-    order = KeyOrder(sequence if like is None else like, on, ["_time", "_side", "_tie", "_spread"])
-    matched = order.scan(sequence, _match=nearest(F.col("_version"))).where("_row IS NOT NULL")
-    return matched.withColumn("_match", F.expr("IF(_time IS NULL, NULL, _match)")).select("_row.*", "_match.*")
+    order = KeyOrder(sequence(rows if like is None else like), on, ["_time", "_side", "_tie", "_spread"])
+    matched = order.scan(sequence(rows), _match=nearest(F.col("_version"))).where("_version IS NULL")
+    return matched.withColumn("_match", F.expr("IF(_time IS NULL, NULL, _match)")).select(*rows.columns, "_match.*")

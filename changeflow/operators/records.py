@@ -1,4 +1,4 @@
-"""Decode stream records: a `record_id`, an `arrival_timestamp` and a `payload` of base64-encoded JSON.
+"""Encode and decode stream records: a `record_id`, an `arrival_timestamp` and a `payload` of base64-encoded JSON.
 
 Everything here is a projection, so it serves batch and streaming frames alike, and no bad record can fail
 another.
@@ -8,17 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from changeflow.functions.payloads import is_json, is_json_object, is_strict_base64, json_members, typed_member
+from changeflow.functions.payloads import (
+    is_json,
+    is_json_object,
+    is_strict_base64,
+    json_members,
+    to_payload,
+    typed_member,
+)
 from changeflow.functions.rows import computed_once
 from changeflow.schema import SourceTable
 
 RECORD_SCHEMA = "record_id string, arrival_timestamp timestamp_ntz, payload string"
 
 
+def encode(changes: DataFrame, source: SourceTable, record_id: Column) -> DataFrame:
+    """A stream record for each captured change. `parse` gives its source columns back exactly."""
+    payload = to_payload(F.struct(*source.columns))
+    return changes.select(record_id, "dms_timestamp", payload).toDF("record_id", "arrival_timestamp", "payload")
+
+
 def decode(records: DataFrame) -> DataFrame:
     """Add the payload's `text` and a `reject_reason`, which is null for a JSON object.
 

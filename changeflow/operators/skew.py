@@ -1,4 +1,7 @@
-"""Find the keys that have too many rows for one task."""
+"""Find the keys that have too many rows for one task, and the points at which to cut them.
+
+Both come from samples. They only steer how work is divided; no result depends on them.
+"""
 
 from __future__ import annotations
 
@@ -7,56 +10,85 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.sizes import input_bytes
 
-# A key is hot if it has more rows than this, and more than one part in MAX_PIECES of all rows. By the second
-# condition there are never more than MAX_PIECES hot keys, so they can be broadcast.
+# A key is hot if it has more rows than this, and more than an even share of a shuffle's tasks. By the second
+# condition there are never more hot keys than tasks, of which at most MAX_TASKS count, so they can be broadcast.
 HOT_ROWS_SETTING = "spark.changeflow.hotKeyRows"
 HOT_ROWS = 50_000
-MAX_PIECES = 20_000
+MAX_TASKS = 10_000
 
+# Pieces go to tasks by hash. They are smaller than a task's share, so that it matters little if some collide.
+_PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 50
 _ROW_BYTES = 150
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys, marked for broadcast, each with the `_pieces` to cut it into; and the sum of those."""
+    """The hot `keys`, marked for broadcast, each with its number of `_pieces`. `pieces` is the sum of those."""
 
     keys: DataFrame
     pieces: int
+    rows_per_piece: float
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the whole input of `rows` is too small to hold a hot key."""
-    return input_bytes(rows) <= _hot_rows(rows) * _ROW_BYTES
+    return input_bytes(rows) <= _hot_rows(rows.sparkSession) * _ROW_BYTES
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Sample the key columns of `rows`, unless their whole input would do for one task. Null is a key too.
-
-    The answer only steers how work is divided. No result depends on it.
-    """
+    """Sample the key columns of `rows`, unless their whole input would do for one task. Null is a key too."""
     if fits_one_task(rows):
         return None
-    hot_rows = _hot_rows(rows)
+    spark = rows.sparkSession
+    hot_rows, tasks = _hot_rows(spark), _shuffle_tasks(spark)
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot_rows)
-    sample = rows.select(F.struct(*keys).alias("key")).sample(fraction, seed=0)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("key"))
     # The rollup adds the total, which sorts first: no count is greater, and its key is null.
-    counts = sample.rollup("key").count().where(F.col("count") > hot_rows * fraction)
-    ranked = counts.orderBy(F.desc("count"), "key").limit(MAX_PIECES + 1).selectExpr("count AS _pieces", "key.*")
-    largest = ranked.toArrow()
-    total, *sizes = largest["_pieces"].to_pylist() or [0]
-    piece = max(hot_rows * fraction, total / MAX_PIECES)
-    pieces = [math.ceil(size / piece) for size in sizes if size > piece]
+    counts = sample.rollup("key").agg((F.count("*") / fraction).alias("_rows")).where(F.col("_rows") > hot_rows)
+    largest = counts.orderBy(F.desc("_rows"), "key").limit(tasks + 1).select("key.*", "_rows").toArrow()
+
+    total, *sizes = largest["_rows"].to_pylist() or [0]
+    share = total / tasks
+    rows_per_piece = max(hot_rows, share / _PIECES_PER_TASK)
+    pieces = [math.ceil(size / rows_per_piece) for size in sizes if size > share]
     if not pieces:
         return None
-    hot = largest.slice(1, len(pieces)).set_column(0, "_pieces", pa.array(pieces))
-    return HotKeys(F.broadcast(rows.sparkSession.createDataFrame(hot, ranked.schema)), sum(pieces))
+    hot = largest.slice(1, len(pieces)).drop_columns("_rows").append_column("_pieces", pa.array(pieces))
+    schema = rows.select(*keys).schema.toNullable().add("_pieces", "long")
+    return HotKeys(F.broadcast(spark.createDataFrame(hot, schema)), sum(pieces), rows_per_piece)
+
 
+def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Per hot key, `_cuts`: the ascending values of `order` that part its rows into pieces. Marked for broadcast.
 
-def _hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    The sample has a fixed size per piece, however many rows there are. The cuts are fetched and handed back as
+    plain values, so that all parts of a plan, and any task that has to run again, see the same ones.
+    """
+    keys = hot.keys.drop("_pieces").columns
+    fraction = min(1.0, _SAMPLES_PER_PIECE / hot.rows_per_piece)
+    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    place = F.struct(*order).cast(sample.select(*order).schema.toNullable())
+    cuts = (
+        sample.join(hot.keys, [sample[key].eqNullSafe(hot.keys[key]) for key in keys], "left_semi")
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        .where(F.col("_rank") % round(hot.rows_per_piece * fraction) == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    )
+    return F.broadcast(rows.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema))
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)

@@ -72,3 +72,9 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """List the activity events that the stream or the file capture lost or repeated."""
     lake = Lake(spark, data_dir)
     return feed_health.reconcile_stream(parse(lake.records(), ACTIVITY_LOG), lake.bronze(ACTIVITY_LOG))
+
+
+def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the silver rows that break each of the database's constraints: one line per constraint, to alert on."""
+    lake = Lake(spark, data_dir)
+    return audits.constraint_summary({source: lake.silver(source) for source in MERGED_TABLES})

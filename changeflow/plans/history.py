@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
 from changeflow.functions.changes import in_load_file
 from changeflow.functions.times import time_literal
 from changeflow.operators import history
 from changeflow.operators.ledger import with_owners
+from changeflow.schema import SourceTable, per_table
 from changeflow.sources.lake import Lake
 from changeflow.storage.layout import Layout
 from changeflow.storage.warehouse import Warehouse
@@ -52,3 +53,14 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, columns = Lake(spark, data_dir), TRANSACTIONS.columns
     loaded = lake.bronze(TRANSACTIONS).where(in_load_file())
     return history.diff_snapshots(lake.silver(TRANSACTIONS).select(*columns), loaded.select(*columns))
+
+
+def range_checksums(spark: SparkSession, data_dir: str, range_size: int = 64) -> DataFrame:
+    """Say for each range of ids whether the stored table still agrees with the new full load, moving no rows."""
+    lake = Lake(spark, data_dir)
+
+    def compared(source: SourceTable) -> DataFrame:
+        stored, loaded = lake.silver(source), lake.bronze(source).where(in_load_file())
+        return history.compare_ranges(stored.select(*source.columns), loaded.select(*source.columns), "id", range_size)
+
+    return per_table(MERGED_TABLES, compared)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.banking import CAPTURED_TABLES, MERGED_TABLES
 from changeflow.jobs.catalog import crawl
 from changeflow.operators import listing
-from changeflow.sources.lake import FILES_PER_BATCH, Lake, bronze_folder, silver_folder
+from changeflow.sources.lake import FILES_PER_BATCH, Lake
 from changeflow.storage.layout import TARGET_FILE_BYTES
 from changeflow.storage.warehouse import Warehouse
 
@@ -43,8 +43,8 @@ def compaction_plan(spark: SparkSession, data_dir: str, target_bytes: int = TARG
 def file_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the listing of the bronze and silver folders against the rows that are really read from each file."""
     lake = Lake(spark, data_dir)
-    bronze = {bronze_folder(source): lake.bronze(source) for source in CAPTURED_TABLES}
-    silver = {silver_folder(source): lake.silver(source) for source in MERGED_TABLES}
+    bronze = {source.bronze_folder: lake.bronze(source) for source in CAPTURED_TABLES}
+    silver = {source.silver_folder: lake.silver(source) for source in MERGED_TABLES}
     return listing.manifest_audit(lake.files(), bronze | silver)
 
 

@@ -18,7 +18,7 @@ from changeflow.operators import impact
 from changeflow.schema import SourceTable
 from changeflow.session import small_frame, union_all
 from changeflow.sources.bronze import BronzeFolder, BronzeTable
-from changeflow.sources.lake import Lake, bronze_folder
+from changeflow.sources.lake import Lake
 from changeflow.storage.control import ControlRecord, records_for_folders
 from changeflow.storage.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def _folder_load(
     changes: DataFrame, source: SourceTable, out_dir: str | None, initial: DataFrame | None = None, **keys: str
 ) -> FolderLoad:
     warehouse = Warehouse(changes.sparkSession, out_dir)
-    record = ControlRecord.new(bronze_folder(source), **keys)
+    record = ControlRecord.new(source.bronze_folder, **keys)
     load = FolderLoad(BronzeTable(changes), warehouse, warehouse.control(), record, initial)
     load.table.declare(source.capture_schema)
     return load
@@ -95,7 +95,7 @@ def control_driven_loads(spark: SparkSession, data_dir: str, out_dir: str | None
     control = warehouse.control(initial=lake.control())
 
     def load_table(source: SourceTable) -> tuple:
-        folder = bronze_folder(source)
+        folder = source.bronze_folder
         bronze = BronzeTable(lake.bronze(source), listing=lake.files().where(F.col("folder") == folder))
         stored = lake.silver_rows(source) if source in MERGED_TABLES else None
         load = FolderLoad(bronze, warehouse, control, ControlRecord.new(folder), stored)
@@ -126,7 +126,7 @@ def snapshot_capture(
     written = (
         BronzeFolder(spark, f"{root}/{folder}", source.capture_schema).read().withColumn("folder", F.lit(folder))
         for source in MERGED_TABLES
-        if (folder := bronze_folder(source)) in folders
+        if (folder := source.bronze_folder) in folders
     )
     columns = """folder string, file_name string, id bigint, cdc_operation string,
                  cdc_timestamp timestamp_ntz, dms_timestamp timestamp_ntz"""

@@ -15,7 +15,7 @@ from changeflow.operators import impact
 from changeflow.operators.change_log import compact_log
 from changeflow.operators.latest import current_rows
 from changeflow.schema import per_table
-from changeflow.sources.lake import Lake, silver_folder
+from changeflow.sources.lake import Lake
 from changeflow.storage.layout import BUCKETS
 from changeflow.storage.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def bronze_log_compaction(
 def silver_duplicate_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rid the accounts table of superseded versions, repeats and empty rows, and keep those in a side table."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    files = lake.files().where(F.col("folder") == silver_folder(BANK_ACCOUNTS))
+    files = lake.files().where(F.col("folder") == BANK_ACCOUNTS.silver_folder)
     table, dropped = warehouse.table("repaired/bank_accounts"), warehouse.table("dropped/bank_accounts")
     remove_duplicates(lake.silver(BANK_ACCOUNTS), files, ["balance", "account_number", "customer_id"], table, dropped)
     return table.read()

@@ -37,10 +37,7 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_account_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep monthly totals per account current day by day, retracting updated and deleted transactions."""
-    warehouse = Warehouse(spark, out_dir)
-    totals = warehouse.table("account_totals")
-    maintain_totals(Lake(spark, data_dir).bronze(TRANSACTIONS), totals, warehouse.table("account_totals_state"))
-    return totals.read()
+    return maintain_totals(Lake(spark, data_dir).bronze(TRANSACTIONS), Warehouse(spark, out_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

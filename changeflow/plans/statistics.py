@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.banking import CAPTURED_TABLES, MERGED_TABLES, TRANSACTIONS
-from changeflow.jobs.catalog import extend_key_sketches
+from changeflow.jobs.statistics import extend_key_sketches
 from changeflow.operators import sketches
 from changeflow.operators.key_index import build_key_index, locate_keys
 from changeflow.operators.latest import change_file_rows

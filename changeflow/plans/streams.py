@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.banking import ACTIVITY_LOG, BANK_ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from changeflow.jobs.records import store_parsed
+from changeflow.jobs.records import backfill_records, store_parsed
 from changeflow.operators.latest import current_rows
 from changeflow.sources.lake import Lake
 from changeflow.storage.warehouse import Warehouse
@@ -25,6 +25,13 @@ def activity_parse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return both.select("record_id", "reject_reason", *ACTIVITY_LOG.columns)
 
 
+def stream_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Make stream records, ready to be sent, for the activity events that only the file capture has."""
+    lake = Lake(spark, data_dir)
+    lost = backfill_records(lake.records(), lake.bronze(ACTIVITY_LOG), ACTIVITY_LOG)
+    return Warehouse(spark, out_dir).store("backfill/activity_stream", lost)
+
+
 def _deliver(lake: Lake, out_dir: str | None, name: str, hook: Hook) -> DataFrame:
     warehouse = Warehouse(lake.spark, out_dir)
     return deliver(lake.record_stream(), warehouse.path(f"bronze/{name}"), warehouse.checkpoint(name), hook)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,17 @@ class Field:
     default: Default | None = None
     parent: tuple[str, str] | None = None
 
+    @classmethod
+    def from_declaration(cls, name: str, declared: str | Mapping[str, Any]) -> Field:
+        """From a Spark SQL type name, or from an object with that `type` and any of the rules."""
+        rules = {"type": declared} if isinstance(declared, str) else dict(declared)
+        if "default" in rules:
+            rules["default"] = Default(rules["default"])
+        if "parent" in rules:
+            table, column = rules["parent"].rsplit(".", 1)
+            rules["parent"] = (table, column)
+        return cls(name, DataType.fromDDL(rules.pop("type")), **rules)
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -42,6 +54,27 @@ class SourceTable:
     fields: tuple[Field, ...]
     keys: tuple[str, ...] = ("id",)
     bucket_by: str = "id"
+    database_schema: str = "public"
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.keys, self.bucket_by}.difference(self.columns)):
+            raise ValueError(f"table {self.name} has no column {', '.join(unknown)}")
+
+    @classmethod
+    def from_declaration(cls, name: str, declared: Mapping[str, Any]) -> SourceTable:
+        """From an object with `columns` by name and, if need be, `keys`, `bucket_by` and `database_schema`."""
+        settings = dict(declared)
+        fields = tuple(Field.from_declaration(*column) for column in settings.pop("columns").items())
+        keys = tuple(settings.pop("keys", cls.keys))
+        return cls(name, fields, keys, **{"bucket_by": keys[0], **settings})
+
+    @property
+    def bronze_folder(self) -> str:
+        return f"bronze/{self.database_schema}/{self.name}"
+
+    @property
+    def silver_folder(self) -> str:
+        return f"silver/{self.name}"
 
     @property
     def columns(self) -> list[str]:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# What Spark assumes for a source that doesn't tell its size, such as a database.
-UNKNOWN_BYTES = 2**63 - 1
-
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and other sources that `rows` are computed from, each counted once."""
+    """The size of the files and other sources that `rows` are computed from, each counted once.
+
+    A source that doesn't tell its size, such as a database, counts as huge.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
     return sum(int(source.stats().sizeInBytes()) for source in sources.values())

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.functions.changes import in_load_file
 from changeflow.operators.listing import full_load_time
-from changeflow.sources.files import file_paths, list_files, stream_parquet
+from changeflow.sources.files import file_paths, list_files, stream_files
 from changeflow.storage.files import Folder
 
 
@@ -76,7 +76,7 @@ class BronzeFolder:
         """The folder as a stream. It needs a declared schema."""
         if not self.schema:
             raise ValueError(f"declare a schema to stream {self.location}")
-        return with_provenance(stream_parquet(self.spark, self.location, self.schema, files_per_batch))
+        return with_provenance(stream_files(self.spark, self.location, self.schema, files_per_batch))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,14 +106,18 @@ def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -
     return union_all(groups) if groups else small_frame(spark, [], schema)
 
 
-def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType | str, files_per_batch: int | None = None
+def stream_files(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    file_format: Literal["parquet", "json"] = "parquet",
 ) -> DataFrame:
-    """A folder of Parquet files, or a single one, as a stream that takes every file once, however old it is."""
+    """A folder of files, or a single one, as a stream that takes every file once, however old it is."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, location).is_file():
         # The file source wants a folder or a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return reader.parquet(location)
+    return reader.load(location, file_format)

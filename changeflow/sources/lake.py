@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from changeflow.functions.changes import CAPTURE_COLUMNS
 from changeflow.operators.records import RECORD_SCHEMA
 from changeflow.schema import SourceTable, per_table
-from changeflow.sources.files import LISTING_SCHEMA, stream_parquet
+from changeflow.sources.files import LISTING_SCHEMA, stream_files
 from changeflow.storage.control import CONTROL_SCHEMA
 
 # The most files that one micro-batch takes.
@@ -43,7 +43,7 @@ class Lake:
 
     def bronze_stream(self, source: SourceTable, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         location = self.location(f"bronze_{source.name}")
-        return stream_parquet(self.spark, location, consolidated_schema(source), files_per_batch)
+        return stream_files(self.spark, location, consolidated_schema(source), files_per_batch)
 
     def change_log(self, sources: Iterable[SourceTable]) -> DataFrame:
         """The `id` and capture metadata of several bronze tables, stacked under their `table_name`."""
@@ -62,7 +62,7 @@ class Lake:
         return self._read("activity_stream", RECORD_SCHEMA)
 
     def record_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        return stream_parquet(self.spark, self.location("activity_stream"), RECORD_SCHEMA, files_per_batch)
+        return stream_files(self.spark, self.location("activity_stream"), RECORD_SCHEMA, files_per_batch)
 
     def files(self, zone: str = "") -> DataFrame:
         """The object store's listing; with `zone`, only the folders below `bronze` or `silver`."""
@@ -74,11 +74,3 @@ class Lake:
 
     def catalog(self) -> DataFrame:
         return self._read("catalog_columns", "folder string, column_name string, column_type string")
-
-
-def bronze_folder(source: SourceTable, schema: str = "public") -> str:
-    return f"bronze/{schema}/{source.name}"
-
-
-def silver_folder(source: SourceTable) -> str:
-    return f"silver/{source.name}"

@@ -40,7 +40,8 @@ class IcebergTable:
         return (
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING iceberg "
             f"PARTITIONED BY (bucket({BUCKETS}, {quoted(self.source.bucket_by)})) "
-            f"TBLPROPERTIES ('write.format.default' = 'parquet', 'write.target-file-size-bytes' = '{TARGET_FILE_BYTES}')"
+            "TBLPROPERTIES ('write.format.default' = 'parquet', "
+            f"'write.target-file-size-bytes' = '{TARGET_FILE_BYTES}')"
         )
 
     def merge_statement(self, winners: str, unknown_deletes: UnknownDeletes) -> str:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
 from changeflow.session import session_settings
-from changeflow.sizes import UNKNOWN_BYTES, input_bytes
+from changeflow.sizes import input_bytes
 
 # The layout of the merged silver tables.
 BUCKETS = 16
@@ -20,7 +19,11 @@ TARGET_FILE_BYTES = 536870912
 BUCKET_COLUMN = "bucket_no"
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
-_LEAST_TASK_BYTES = 4 * 1024 * 1024
+
+# Without a target size, a folder is split once it exceeds an even share per core, but never below this size.
+_LEAST_SHARE_BYTES = 4 * 1024 * 1024
+# Creating a file takes longer than filling a small one, so even small folders aren't all left to one task.
+_LEAST_TASK_BYTES = 4096
 
 # Finding range boundaries takes an extra pass, which pays off only if later changes have many files to skip.
 _RANGES_ABOVE_FILES = 32
@@ -59,10 +62,6 @@ class Layout:
     def bucketed(cls, column: str, sort_by: tuple[str, ...] = ()) -> Layout:
         return cls(bucket_by=column, sort_by=sort_by, target_file_bytes=TARGET_FILE_BYTES)
 
-    @classmethod
-    def sorted(cls, *columns: str) -> Layout:
-        return cls(sort_by=columns)
-
     @property
     def depth(self) -> int:
         """The number of folder levels above the files."""
@@ -75,12 +74,14 @@ class Layout:
         """
         folders, settings = self._folder_columns(rows.schema), {}
         size = input_bytes(rows) if folders or self.sort_by else 0
-        files = math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
+        file_bytes = self.target_file_bytes or DEFAULT_FILE_BYTES
         rows = rows.withColumns(folders)
-        if self.sort_by and files > _RANGES_ABOVE_FILES and size < UNKNOWN_BYTES:
-            rows = _in_ranges(rows, [*folders, *self.sort_by], files)
+        if self.sort_by and size > _RANGES_ABOVE_FILES * file_bytes:
+            rows, settings = _in_ranges(rows, [*folders, *self.sort_by]), _task_bytes(file_bytes // 4, file_bytes)
         elif folders:
-            rows, settings = rows.hint("rebalance", *folders), self._task_sizes(rows, size)
+            share = max(size // rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
+            most = self.target_file_bytes or min(share, file_bytes)
+            rows, settings = rows.hint("rebalance", *folders), _task_bytes(_LEAST_TASK_BYTES, most)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         with session_settings(rows.sparkSession, settings):
@@ -101,15 +102,13 @@ class Layout:
             folders[BUCKET_COLUMN] = bucket_of(key, self.buckets)
         return folders
 
-    def _task_sizes(self, rows: DataFrame, size: int) -> dict[str, str]:
-        """How much one writing task gets: the target file size, or else at most an even share per core."""
-        share = size // rows.sparkSession.sparkContext.defaultParallelism
-        most = self.target_file_bytes or min(max(share, _LEAST_TASK_BYTES), DEFAULT_FILE_BYTES)
-        return {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(most),
-            # Creating a file takes longer than filling a small one, so small folders aren't left to one task.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4096",
-        }
+
+def _task_bytes(least: int, most: int) -> dict[str, str]:
+    """The settings by which adaptive execution sizes the writing tasks, and thus the files, to the actual rows."""
+    return {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(least),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(most),
+    }
 
 
 def _in_ranges(rows: DataFrame, order: list[str], ranges: int) -> DataFrame:

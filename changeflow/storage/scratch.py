@@ -7,11 +7,12 @@ they also give the optimizer their size, and let later steps prune columns and p
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.sizes import gets_broadcast
 from changeflow.storage.files import Folder
 from changeflow.storage.layout import Layout
 
@@ -40,12 +41,31 @@ class Scratch:
         self._root = Folder(spark, shared_root(spark))
         self._name = f"changeflow-scratch-{uuid4().hex}"
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return a frame that reads the result."""
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._write(rows, Layout()))
+
+    def stage_days(self, rows: DataFrame, day: str) -> dict[date, DataFrame]:
+        """Compute `rows` once and return a frame, without the column `day`, for each date in that column."""
+        spark, location = rows.sparkSession, self._write(rows, Layout(partition_by=(day,)))
+        schema = rows.drop(day).schema
+        return {
+            date.fromisoformat(name.removeprefix(f"{day}=")): spark.read.schema(schema).parquet(f"{location}/{name}")
+            for name in Folder(spark, location).folders("*")
+        }
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows` unless they are known to be few, so that a join to them is planned for their true size.
+
+        Spark can't foresee that a large input leaves few rows, and would shuffle the join's other side for nothing.
+        """
+        return rows if gets_broadcast(rows) else self.stage(rows)
+
+    def _write(self, rows: DataFrame, layout: Layout) -> str:
         location = f"{self._root.location}/{self._name}/{uuid4().hex}"
-        Layout(partition_by=tuple(partition_by)).write(rows, location)
+        layout.write(rows, location)
         self._root.remove_own_at_exit(self._name)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        return location
 
     def __enter__(self) -> Scratch:
         return self
@@ -57,3 +77,8 @@ class Scratch:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep the result until the application ends."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """`Scratch.sized`, for rows that are needed until the application ends."""
+    return Scratch(rows.sparkSession).sized(rows)

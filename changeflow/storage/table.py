@@ -24,11 +24,11 @@ from changeflow.functions.text import quoted
 from changeflow.operators.joins import lookup
 from changeflow.session import small_frame, union_all
 from changeflow.storage.files import Folder
-from changeflow.storage.layout import Layout
+from changeflow.storage.layout import DEFAULT_FILE_BYTES, Layout
 
 # Rewriting a table of up to this size costs less than finding out which of its files have to be rewritten.
 SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
-SMALL_TABLE_BYTES = 32 * 1024 * 1024
+SMALL_TABLE_BYTES = DEFAULT_FILE_BYTES
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -171,8 +171,7 @@ class Table:
             rows, kept = union_all([rows, self._read_files(base, kept)]), {}
         folder = f"{_WRITE_FOLDER}={uuid4().hex}"
         schema = layout.write(rows, f"{self.location}/data/{folder}")
-        written = self._folder.parquet_files(f"data/{folder}", layout.depth)
-        files = {name.removeprefix("data/"): size for name, size in written.items()}
+        files = self._files_of(folder, layout)
         self._written.update(files)
         number, progress = (base.number + 1, base.progress) if base else (1, {})
         return Version(number, rows.columns, schema, layout, {**kept, **files}, progress)
@@ -230,6 +229,21 @@ class Table:
             rows = self._read_files(state, crowded)
             self.replace(Selection(state, crowded, rows), rows if state.layout.depth else rows.hint("rebalance"))
 
+    def as_folder(self) -> str:
+        """A plain Parquet folder with exactly the newest version's rows, for readers that know nothing of commits.
+
+        A version that is one whole write already is such a folder. Any other is copied to one, once.
+        """
+        state = self.create().latest
+        write = min(state.files, default="").split("/")[0]
+        if write and self._files_of(write, state.layout) == state.files:
+            return f"{self.location}/data/{write}"
+        export, draft = f"_exports/{state.number}", f"_exports/{uuid4().hex}"
+        if not self._folder.exists(export):
+            (state.layout if state.files else Layout()).write(self.read(state.number), f"{self.location}/{draft}")
+            self._folder.rename(draft, export)
+        return f"{self.location}/{export}"
+
     def superseded_files(self) -> list[str]:
         """The files that only older versions use, for whoever manages the store's retention."""
         history = self.history()
@@ -243,6 +257,10 @@ class Table:
             self._folder.remove_own(f"data/{name}")
             self._written.remove(name)
 
+    def _files_of(self, write: str, layout: Layout) -> dict[str, int]:
+        found = self._folder.parquet_files(f"data/{write}", layout.depth)
+        return {name.removeprefix("data/"): size for name, size in found.items()}
+
     def _is_small(self) -> bool:
         state, limit = self.latest, int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
         return not state or sum(state.files.values()) <= limit

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.banking import ACTIVITY_LOG
 from changeflow.functions.text import all_present
 from changeflow.functions.times import floor_time
-from changeflow.operators.joins import flag_matches, join_on, lookup
+from changeflow.operators.joins import flag_matches, join_on, lookup, narrow_to
 from changeflow.operators.latest import first_per_key
 from changeflow.operators.records import parse
 from changeflow.storage.layout import Layout
@@ -64,14 +64,15 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
 def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep `activity_hourly`: the distinct events and customers per hour and activity type. Returns it.
 
-    Distinct counts can't be added up, so the events are kept, sorted by hour, and each batch recounts the hours
-    that it touches.
+    Distinct counts can't be added up, so the events are kept, sorted by day, and each batch recounts the hours
+    that it touches from those days alone.
     """
-    group = ["hour_start", "activity_type"]
+    group, by_day = ["day", "hour_start", "activity_type"], Layout(sort_by=("day",))
     stream = (
         parse(records, ACTIVITY_LOG)
         .select("id", "activity_timestamp", "activity_type", "customer_id")
         .withColumn("hour_start", floor_time("activity_timestamp", 3600))
+        .withColumn("day", F.col("activity_timestamp").cast("date"))
     )
 
     def counted(events: DataFrame) -> DataFrame:
@@ -81,12 +82,12 @@ def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = N
             .agg(F.count("*").alias("event_count"), F.count_distinct("customer_id").alias("customer_count"))
         )
 
-    seen = warehouse.table("activity_hourly_state", Layout(sort_by=("hour_start",))).declare(stream.schema)
-    counts = warehouse.table("activity_hourly").declare(counted(seen.read()).schema)
+    seen = warehouse.table("activity_hourly_state", by_day).declare(stream.schema)
+    counts = warehouse.table("activity_hourly", by_day).declare(counted(seen.read()).schema)
 
     def recounted(events: DataFrame) -> Version:
         touched = events.select(*group).distinct()
-        earlier = lookup(seen.read(), touched, group, "left_semi", match_nulls=True)
+        earlier = lookup(seen.read_around(touched), touched, group, "left_semi", match_nulls=True)
         old = counts.files_to_rewrite(touched, match_nulls=True)
         others = join_on(old.rows, touched, group, "left_anti", match_nulls=True)
         return counts.prepare(old, others.unionByName(counted(earlier.unionByName(events))))
@@ -96,7 +97,7 @@ def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = N
         batch.write({counts: lambda: recounted(events), seen: lambda: seen.prepare_append(events)})
 
     run_batches(stream, warehouse.checkpoint("activity_hourly"), update, every, cache=True)
-    return counts.read()
+    return counts.read().drop("day")
 
 
 def check_owners(records: DataFrame, accounts: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
@@ -106,17 +107,20 @@ def check_owners(records: DataFrame, accounts: DataFrame, warehouse: Warehouse,
     """
     checked = ["record_id", "id", "account_number", "customer_id"]
     stream = parse(records, ACTIVITY_LOG).select(*checked)
-    findings = warehouse.table("ownership_findings").declare(stream.withColumn("finding", F.lit("")).schema)
+    findings = warehouse.table("ownership_findings", Layout(sort_by=("id",)))
+    findings.declare(stream.withColumn("finding", F.lit("")).schema)
 
     with Scratch(warehouse.spark) as scratch:
         holdings = scratch.stage(accounts.select("account_number", "customer_id").distinct())
 
         def update(batch: MicroBatch) -> None:
-            suspect = lookup(batch.rows.where(all_present(checked)), holdings, holdings.columns, "left_anti").distinct()
+            events = batch.rows.where(all_present(checked))
+            held = narrow_to(holdings, events.select("account_number"))
+            suspect = lookup(events, held, held.columns, "left_anti").distinct()
             found = (
-                flag_matches(suspect, holdings.select("account_number"), "known", like=batch.rows)
+                flag_matches(suspect, held.select("account_number"), "known", like=events)
                 .selectExpr(*checked, "IF(known, 'not_owner', 'unknown_account') AS finding")
-                .join(findings.read().select("record_id"), "record_id", "left_anti")
+                .join(findings.read_around(events.select("id")).select("record_id"), "record_id", "left_anti")
             )
             batch.write({findings: lambda: findings.prepare_append(found)})
 

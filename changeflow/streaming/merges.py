@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.changes import KEYS
 from changeflow.jobs.merge import prepare_guarded_merge
-from changeflow.operators.joins import flag_matches
+from changeflow.operators.joins import flag_matches, join_on, narrow_to
 from changeflow.operators.ledger import with_owners
-from changeflow.operators.merge import as_versions, live_rows, upsert
-from changeflow.session import cached, union_all
+from changeflow.operators.merge import as_versions, live_rows
+from changeflow.session import union_all
+from changeflow.storage.layout import Layout
+from changeflow.storage.scratch import Scratch
 from changeflow.storage.table import Table, Version
 from changeflow.storage.warehouse import Warehouse
 from changeflow.streaming.batches import MicroBatch, run_batches
@@ -44,22 +46,28 @@ def maintain_owner_view(
         "account": as_versions(accounts),
         "customer": as_versions(customers.drop("address", "phone", "registration_datetime")),
     }
-    states = {name: warehouse.table(f"account_owners_state/{name}").declare(feed.schema) for name, feed in feeds.items()}
+    by_id = Layout(sort_by=KEYS)
+    states = {
+        name: warehouse.table(f"account_owners_state/{name}", by_id).declare(feed.schema)
+        for name, feed in feeds.items()
+    }
 
     def joined(account_versions: DataFrame) -> DataFrame:
-        owners = live_rows(states["customer"].read())
-        return with_owners(account_versions.drop("changed_at", "change_seq"), owners, like=states["account"].read())
+        owners = narrow_to(live_rows(states["customer"].read()), account_versions.selectExpr("customer_id AS id"))
+        return with_owners(live_rows(account_versions).drop("changed_at"), owners)
 
-    view = warehouse.table("account_owners").declare(joined(states["account"].read()).drop("is_deleted").schema)
+    shape = with_owners(live_rows(states["account"].initial).drop("changed_at"), states["customer"].initial)
+    view = warehouse.table("account_owners", by_id).declare(shape.schema)
 
     def refreshed_view(changed: dict[str, DataFrame]) -> Version:
         stored, owners = states["account"].read(), changed["customer"].selectExpr("id AS customer_id")
         flagged = flag_matches(stored, changed["account"].select("id"), "_changed")
         flagged = flag_matches(flagged, owners, "_owner_changed", like=stored)
-        affected = flagged.where("_changed OR _owner_changed").drop("_changed", "_owner_changed")
-        with cached(joined(affected)) as fresh:
-            old = view.files_to_rewrite(fresh.select("id"))
-            return view.prepare(old, upsert(old.rows, fresh, KEYS, keep=~F.col("is_deleted")).drop("is_deleted"))
+        with Scratch(warehouse.spark) as scratch:
+            affected = scratch.stage(flagged.where("_changed OR _owner_changed").select(*stored.columns))
+            old = view.files_to_rewrite(affected.select("id"))
+            unaffected = join_on(old.rows, affected.select("id"), KEYS, "left_anti")
+            return view.prepare(old, unaffected.unionByName(joined(affected)))
 
     def update(batch: MicroBatch) -> None:
         changed = {name: batch.rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}

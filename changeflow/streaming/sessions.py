@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.changes import is_insert
 from changeflow.functions.text import all_present
 from changeflow.functions.times import floor_time
-from changeflow.operators.joins import join_on
+from changeflow.operators.joins import join_on, narrow_to
 from changeflow.storage.layout import Layout
 from changeflow.storage.table import Version
 from changeflow.storage.warehouse import Warehouse
@@ -58,21 +58,26 @@ def maintain_sessions(
 ) -> DataFrame:
     """Keep `activity_sessions`, open ones included, from a stream of activity log changes. Returns it.
 
-    New events are joined with the stored sessions, so a late event can extend a session or bridge two.
+    New events are joined with the stored sessions, so a late event can extend a session or bridge two. Files whose
+    sessions ended too long before a batch's earliest event are left alone.
     """
     stream = activity.where(is_insert() & all_present(["id", "customer_id", "activity_timestamp"])).select(
         "id", "customer_id", "activity_type", "activity_timestamp"
     )
     seen = warehouse.table("activity_sessions_state", Layout(sort_by=("id",))).declare(stream.schema)
-    sessions = warehouse.table("activity_sessions").declare(as_spans(seen.read(), gap_seconds).schema)
+    sessions = warehouse.table("activity_sessions", Layout(sort_by=("session_end",)))
+    sessions.declare(as_spans(seen.read(), gap_seconds).schema)
 
-    def extended(events: DataFrame) -> Version:
-        old = sessions.files_to_rewrite(events.select("customer_id"))
-        return sessions.prepare(old, join_spans(old.rows.unionByName(as_spans(events, gap_seconds)), gap_seconds))
+    def extended(arrived: DataFrame, new: DataFrame) -> Version:
+        reach = arrived.selectExpr(f"min(activity_timestamp) - INTERVAL '{gap_seconds:d}' SECOND").scalar()
+        old = sessions.files_to_rewrite(arrived.select("customer_id"), among=F.col("session_end") >= reach)
+        return sessions.prepare(old, join_spans(old.rows.unionByName(as_spans(new, gap_seconds)), gap_seconds))
 
     def update(batch: MicroBatch) -> None:
-        new = join_on(batch.rows.distinct(), seen.read(), stream.columns, "left_anti", match_nulls=True)
-        batch.write({sessions: lambda: extended(new), seen: lambda: seen.prepare_append(new)})
+        ids = batch.rows.select("id")
+        earlier = narrow_to(seen.read_around(ids), ids)
+        new = join_on(batch.rows.distinct(), earlier, stream.columns, "left_anti", match_nulls=True)
+        batch.write({sessions: lambda: extended(batch.rows, new), seen: lambda: seen.prepare_append(new)})
 
     run_batches(stream, warehouse.checkpoint("activity_sessions"), update, every)
     return sessions.read()

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.changes import is_insert
 from changeflow.functions.text import all_present
-from changeflow.operators.joins import lookup
-from changeflow.operators.merge import upsert
+from changeflow.operators.joins import join_on, lookup
 from changeflow.operators.ordered import as_of_join
-from changeflow.session import cached, union_all
+from changeflow.session import union_all
 from changeflow.storage.layout import Layout
-from changeflow.storage.table import Version
+from changeflow.storage.scratch import Scratch
+from changeflow.storage.table import Table, Version
 from changeflow.storage.warehouse import Warehouse
 from changeflow.streaming.batches import MicroBatch, run_batches
 
 MATCH_WITHIN_SECONDS = 10 * 60
 
-_REQUEST = ("activity_id", "account_number", "activity_timestamp")
+# Both tables are sorted by `day`, so that a batch reads only the days around its own rows.
+_REQUEST = ("day", "activity_id", "account_number", "activity_timestamp")
 _MATCH = ("txn_id", "txn_date", "amount")
-_WITHDRAWAL = ("account_number", *_MATCH, "seq")
+_WITHDRAWAL = ("day", "account_number", *_MATCH, "seq")
 
 
 def match_requests(requests: DataFrame, withdrawals: DataFrame, within_seconds: int) -> DataFrame:
@@ -52,36 +53,28 @@ def maintain_transfer_matches(
     """
     requests = (
         activity.where(is_insert() & (F.col("activity_type") == "transfer_funds"))
-        .withColumnRenamed("id", "activity_id")
+        .withColumns({"activity_id": F.col("id"), "day": F.col("activity_timestamp").cast("date")})
         .where(all_present(_REQUEST))
         .select(*_REQUEST)
     )
     withdrawals = (
         transactions.where(is_insert() & (F.col("txn_type") == "withdrawal"))
-        .withColumnRenamed("id", "txn_id")
+        .withColumns({"txn_id": F.col("id"), "day": F.col("txn_date").cast("date")})
         .where(all_present(["txn_id", "account_number", "txn_date"]))
         .select(*_WITHDRAWAL)
     )
-    both = union_all([requests, withdrawals])
-    seen = warehouse.table("transfer_matches_state", Layout(sort_by=("txn_date",))).declare(withdrawals.schema)
-    matches = warehouse.table("transfer_matches").declare(both.select(*_REQUEST, *_MATCH).schema)
-
-    def slot(time: str) -> Column:
-        return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL '{within_seconds:d}' SECOND")
-
-    def near(rows: DataFrame, time: str, others: DataFrame, other_time: str, step: int) -> DataFrame:
-        """The `rows` in the account and time slot of one of `others`, or one slot further in direction `step`."""
-        slots = F.explode(F.array(slot(other_time), slot(other_time) + step))
-        wanted = others.select("account_number", slots.alias("slot")).distinct()
-        return lookup(rows.withColumn("slot", slot(time)), wanted, wanted.columns, "left_semi").drop("slot")
+    both, by_day = union_all([requests, withdrawals]), Layout(sort_by=("day",))
+    seen = warehouse.table("transfer_matches_state", by_day).declare(withdrawals.schema)
+    matches = warehouse.table("transfer_matches", by_day).declare(both.select(*_REQUEST, *_MATCH).schema)
 
     def rematched(new_requests: DataFrame, new_withdrawals: DataFrame) -> Version:
-        reopened = near(matches.read().select(*_REQUEST), "activity_timestamp", new_withdrawals, "txn_date", -1)
-        pending = new_requests.unionByName(reopened).distinct()
-        candidates = near(seen.read(), "txn_date", pending, "activity_timestamp", 1).unionByName(new_withdrawals)
-        with cached(match_requests(pending, candidates, within_seconds)) as fresh:
-            old = matches.files_to_rewrite(fresh.select(*_REQUEST))
-            return matches.prepare(old, upsert(old.rows, fresh, _REQUEST))
+        with Scratch(warehouse.spark) as scratch:
+            reopened = _stored_near(matches, "activity_timestamp", new_withdrawals, "txn_date", -within_seconds)
+            pending = scratch.sized(new_requests.unionByName(reopened.select(*_REQUEST)).distinct())
+            earlier = scratch.sized(_stored_near(seen, "txn_date", pending, "activity_timestamp", within_seconds))
+            fresh = match_requests(pending, earlier.unionByName(new_withdrawals), within_seconds)
+            old = matches.files_to_rewrite(pending)
+            return matches.prepare(old, join_on(old.rows, pending, _REQUEST, "left_anti").unionByName(fresh))
 
     def update(batch: MicroBatch) -> None:
         new_requests = batch.rows.where("activity_id IS NOT NULL").select(*_REQUEST)
@@ -94,4 +87,21 @@ def maintain_transfer_matches(
         )
 
     run_batches(both, warehouse.checkpoint("transfer_matches"), update, every)
-    return matches.read()
+    return matches.read().drop("day")
+
+
+def _stored_near(table: Table, time: str, others: DataFrame, other_time: str, seconds: int) -> DataFrame:
+    """At least the rows of `table` that lie up to `seconds` after one of `others` on the same account.
+
+    Negative `seconds` look back. Time is cut into slots of that length, which makes the search an equi-join on the
+    account and one of two slots.
+    """
+
+    def slot(moment: str) -> Column:
+        return F.expr(f"({moment} - TIMESTAMP_NTZ '0001-01-01') DIV INTERVAL '{abs(seconds):d}' SECOND")
+
+    reach = f"{other_time} + INTERVAL '{seconds:d}' SECOND"
+    days = others.selectExpr(f"explode(sequence(day, CAST({reach} AS DATE))) AS day")
+    slots = others.select("account_number", F.explode(F.array(slot(other_time), slot(reach))).alias("slot")).distinct()
+    stored = table.read_around(days).withColumn("slot", slot(time))
+    return lookup(stored, slots, slots.columns, "left_semi").drop("slot")

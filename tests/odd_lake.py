@@ -50,7 +50,10 @@ BROKEN_JSON = [
     '{"nested":{"account_number":"stays-clear"},"list":["account_number","}"],"account_number":"to-be-hidden","id":14}',
     '{"id":15,"description":"\\"account_number\\":\\"quoted\\" {[","account_number":"abcd","customer_id":1.5}',
 ]
-BROKEN_BASE64 = [None, "", "e30", "e30=\n", " e30=", "e3 0=", "e30==", "====", "e30=e30=", "-_-_", "é30=", "/w==", "7aCA"]
+BROKEN_BASE64 = [
+    *(None, "", "e30", "e30=\n", " e30=", "e3 0=", "e30==", "====", "e30=e30="),
+    *("-_-_", "é30=", "/w==", "7aCA"),
+]
 PAYLOAD_TIMES = [
     *("2024-02-30T10:00:00Z", "2024-03-04T24:00:00Z", "2024-03-04T10:00:60Z", "2024-03-04 10:00:00Z"),
     *("2024-03-04T10:00:00", "2024-03-04T10:00:00.5Z", "2024-03-04T10:00:00Z\n", "2024-03-04T10:00:00+01:00", 5),
@@ -173,7 +176,8 @@ class OddLake:
         ]
 
     def control(self) -> list[dict]:
-        folders = [f"bronze/public/{source.name}" for source in CAPTURED_TABLES] + ["bronze/a/hot", "bronze/a/b", "gone"]
+        folders = [f"bronze/public/{source.name}" for source in CAPTURED_TABLES]
+        folders += ["bronze/a/hot", "bronze/a/b", "gone"]
         dates = ["2024-03-04 02:10:00", "2030-01-01 00:00:00", "2030-1-1 00:00:00", "2030-02-30 00:00:00", "2030-01-01"]
         marks = ["x/20240304-090000000.parquet", "20240303-170000000.parquet", "a/b/", "x/3", "x/0.parquet", "y/22"]
         return [

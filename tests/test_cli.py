@@ -1,11 +1,13 @@
+import base64
 import json
+from datetime import datetime
 
 import pytest
 
 from changeflow.cli import main
 from changeflow.operators.merge import live_rows
 from changeflow.plans import all_plans
-from tests.helpers import assert_same_rows, write_account_file
+from tests.helpers import assert_same_rows, frame, write_account_file
 
 FOLDER = "bronze/public/bank_accounts"
 
@@ -48,3 +50,61 @@ def test_plans_are_listed_and_run(spark, odd_lake, warehouse, capsys):
     printed = capsys.readouterr().out
     assert "is_deleted" in printed and "gap_seconds" in printed
     assert warehouse.table("bank_accounts_with_deleted").latest
+
+
+def test_declared_tables_are_merged_and_audited(spark, tmp_path, warehouse, capsys):
+    columns = {"loan": "int", "date": "date", "type": {"type": "string", "required": True, "max_length": 3}}
+    declarations = tmp_path / "tables.json"
+    dues = {"keys": ["loan", "date"], "database_schema": "x", "columns": columns}
+    declarations.write_text(json.dumps({"dues": dues}))
+    options = ["--warehouse", warehouse.location, "--declarations", str(declarations)]
+    day = datetime(2024, 3, 1)
+    schema = "loan int, date date, type string, cdc_timestamp timestamp_ntz, cdc_operation string"
+
+    def capture_and_merge(*changes: tuple) -> None:
+        rows = frame(spark, schema, *((loan, day.date(), kind, day, operation) for loan, kind, operation in changes))
+        rows.write.mode("append").parquet(str(tmp_path / "bronze/x/dues"))
+        main(["merge", "--root", str(tmp_path), "--retry-delay", "0", *options])
+
+    capture_and_merge((1, "fee", "INSERT"), (2, "interest", "INSERT"))
+    with pytest.raises(SystemExit, match="broken constraints: 1"):
+        main(["audit", *options])
+    broken = {"table_name": "dues", "rule": "max_length", "column_name": "type", "violations": 1}
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == [broken]
+
+    capture_and_merge((2, None, "DELETE"))
+    main(["audit", *options])
+    assert_same_rows(warehouse.table("silver/dues").read(), [(1, day.date(), "fee")])
+    with pytest.raises(SystemExit, match="no table loans; declared are dues"):
+        main(["audit", *options, "--sources", "loans"])
+
+
+def test_json_records_are_delivered_masked(spark, tmp_path, warehouse):
+    # The card number is made up for the test.
+    payloads = {"good": base64.b64encode(b'{"card":"12345678"}').decode(), "bad": "?"}
+    (tmp_path / "in").mkdir()
+    for name, payload in payloads.items():
+        (tmp_path / f"in/{name}.json").write_text(json.dumps({"record_id": name, "payload": payload}))
+        options = ["--records", str(tmp_path / "in"), "--format", "json", "--mask", "card"]
+        main(["deliver", "cards", "--warehouse", warehouse.location, *options])
+    landed = spark.read.parquet(warehouse.path("bronze/cards")).select("record_id", "outcome", "masked")
+    assert_same_rows(landed, [("good", "Ok", "****5678"), ("bad", "ProcessingFailed", None)])
+
+
+def test_bronze_folders_become_tables_that_show_new_files(spark, places, tmp_path):
+    command = ["register", "--root", str(tmp_path), "--database", "captured", "--sources", "bank_accounts"]
+    main(command)
+    assert spark.table("captured.bank_accounts_changes").count() == 4
+    write_account_file(tmp_path / FOLDER, "20240302.parquet", ("U", 1, 6.0, 1, 2), undeclared="ignored")
+    main(command)
+    updates = spark.sql("SELECT balance FROM captured.bank_accounts_changes WHERE op = 'U'")
+    assert_same_rows(updates, [(5.0,), (6.0,)])
+
+
+def test_compact_leaves_one_file_and_the_same_rows(spark, warehouse):
+    table = warehouse.table("t")
+    for key in range(3):
+        table.append(frame(spark, "id long", (key,)))
+    main(["compact", "t", "--warehouse", warehouse.location])
+    assert len(table.latest.files) == 1
+    assert_same_rows(table.read(), zip(range(3)))

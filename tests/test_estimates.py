@@ -104,7 +104,8 @@ def test_compaction_groups_fit_the_target_and_all_but_one_are_over_half_full(spa
         total = sum(row.size_bytes for row in members)
         assert total <= target or len(members) == 1
         for row in members:
-            assert (row.oversized, row.group_bytes, row.needs_rewrite) == (row.size_bytes > target, total, len(members) > 1)
+            assert row.oversized == (row.size_bytes > target)
+            assert (row.group_bytes, row.needs_rewrite) == (total, len(members) > 1)
         underfull += [folder] if 2 * total <= target else []
     assert len(underfull) == len(set(underfull))
 
@@ -184,6 +185,7 @@ def test_closure_probabilities_are_those_of_the_exact_optimum(spark, any_lake):
 
 @pytest.mark.parametrize("closed", [False, True])
 def test_a_single_outcome_is_predicted_exactly(spark, closed):
-    examples = frame(spark, "log_balance double, log_txns double, was_closed boolean", (1.0, 0.0, closed), (5.0, 2.0, closed))
+    schema = "log_balance double, log_txns double, was_closed boolean"
+    examples = frame(spark, schema, (1.0, 0.0, closed), (5.0, 2.0, closed))
     scored = closure.score_closure(examples, closure.fit_closure_model(examples))
     assert [row.probability for row in scored.collect()] == [float(closed)] * 2

@@ -27,7 +27,8 @@ def new_load(spark, bronze, warehouse):
     """Makes the job anew, as each scheduled run does."""
 
     def make(**keys: str) -> FolderLoad:
-        return FolderLoad(BronzeFolder(spark, str(bronze)), warehouse, warehouse.control(), ControlRecord.new(FOLDER, **keys))
+        record = ControlRecord.new(FOLDER, **keys)
+        return FolderLoad(BronzeFolder(spark, str(bronze)), warehouse, warehouse.control(), record)
 
     return make
 
@@ -43,7 +44,8 @@ def test_a_missing_or_empty_location_ends_normally(bronze, new_load):
     assert load.run() == LoadReport(False, 0, 0, "0.parquet")
     assert load.table.latest is None
     assert_same_rows(
-        load.control.records(), [(FOLDER, "null", "null", "1900-01-01 00:00:00", f"{FOLDER}/0.parquet", "silver/accounts")]
+        load.control.records(),
+        [(FOLDER, "null", "null", "1900-01-01 00:00:00", f"{FOLDER}/0.parquet", "silver/accounts")],
     )
 
 

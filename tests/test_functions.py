@@ -37,7 +37,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark, times):
     start = datetime(2024, 3, 10)
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         rows = frame(spark, "start timestamp_ntz, time timestamp_ntz", *((start, time) for time in times))
-        computed = rows.select(floor_time("time", 1800), format_time(F.col("time")), microseconds_between("start", "time"))
+        computed = rows.select(
+            floor_time("time", 1800), format_time(F.col("time")), microseconds_between("start", "time")
+        )
         expected = [
             (
                 time.replace(minute=time.minute // 30 * 30, second=0, microsecond=0),
@@ -56,7 +58,8 @@ def test_buckets_follow_the_published_hash_of_34_for_both_integer_widths(spark):
 
 
 def test_a_control_record_reads_the_same_in_python_and_in_spark(spark):
-    dates = ["2024-02-29 23:31:00", "2023-02-29 00:00:00", "2024-2-9 1:1:1", "2024-02-29 24:00:00", "2024-02-29 23:59:60"]
+    dates = ["2024-02-29 23:31:00", "2023-02-29 00:00:00", "2024-2-9 1:1:1"]
+    dates += ["2024-02-29 24:00:00", "2024-02-29 23:59:60"]
     dates += ["2024-02-29T23:31:00", "2024-02-29 23:31:00\n", "0000-01-01 00:00:00", "２０２４-02-29 23:31:00", "", None]
     marks = ["a/b/2.parquet", "2.parquet", "a/", "", None]
     records = [ControlRecord("f", None, None, date, mark, None) for date in dates for mark in marks]

@@ -4,12 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from changeflow.jobs.daily import DailyBatch
 from changeflow.jobs.merge import AmbiguousMerge, MergePolicy, merge_new_files, silver_table
 from changeflow.jobs.runner import TablesFailed, run_tables
-from changeflow.jobs.totals import apply_batch, maintain_totals
+from changeflow.jobs.totals import maintain_totals
 from changeflow.operators.latest import commit_order_winners
 from changeflow.operators.merge import live_rows, merge
 from changeflow.sources.bronze import BronzeFolder
@@ -105,12 +105,12 @@ def test_a_stream_merges_in_bounded_batches_and_late_changes_revive_nothing(bron
 
 
 def test_totals_are_unmoved_by_a_replayed_batch(spark, odd_lake, warehouse):
-    totals, shares = warehouse.table("totals"), warehouse.table("shares")
-    maintain_totals(Lake(spark, odd_lake).bronze(TRANSACTIONS), totals, shares)
-    before, arrival = totals.read(), datetime(2030, 1, 1)
-    for version in (1, shares.latest.number):
-        apply_batch(DailyBatch(arrival.date(), 0, arrival, shares.read(version)), totals, shares)
-    assert_same_rows(totals.read(), before)
+    changes, totals = Lake(spark, odd_lake).bronze(TRANSACTIONS), warehouse.table("account_totals")
+    before, batches = maintain_totals(changes, warehouse).collect(), totals.latest.number
+    maintain_totals(changes.withColumn("dms_timestamp", F.expr("dms_timestamp + INTERVAL 100 DAYS")), warehouse)
+    assert totals.latest.number == 2 * batches > 2
+    for version in range(batches + 1, 2 * batches + 1):
+        assert_same_rows(totals.read(version), before)
 
 
 @pytest.mark.parametrize("unknown_deletes", ["ignore", "insert"])

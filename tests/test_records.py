@@ -9,15 +9,22 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.banking import BANK_ACCOUNTS
+from changeflow.banking import ACTIVITY_LOG, BANK_ACCOUNTS
 from changeflow.operators.records import RECORD_SCHEMA, decode, parse
-from changeflow.plans.streams import activity_parse, activity_stream_delivery, stream_activity_to_silver, stream_record_hook
+from changeflow.plans import plain_sql
+from changeflow.plans.streams import (
+    activity_parse,
+    activity_stream_delivery,
+    stream_activity_to_silver,
+    stream_backfill,
+    stream_record_hook,
+)
 from changeflow.sources.broker import MESSAGE_SCHEMA, topic_options
-from changeflow.sources.files import stream_parquet
+from changeflow.sources.files import stream_files
 from changeflow.sources.lake import Lake
 from changeflow.streaming.broker import BRONZE_LAYOUT, ingest_topics
 from changeflow.streaming.delivery import process_records, python_hook
-from tests.helpers import assert_same_rows, frame, stop_before_commit
+from tests.helpers import assert_same_rows, frame, lake_database, stop_before_commit
 from tests.odd_lake import BROKEN_BASE64, BROKEN_JSON, DAYS
 
 
@@ -91,10 +98,9 @@ def test_a_python_hook_that_raises_fails_only_its_own_record(spark):
     payloads = {"good": encoded('{"n":1}'), "raises": encoded("{}"), "broken": "?"}
     records = frame(spark, RECORD_SCHEMA, *((name, DAYS[0], payload) for name, payload in payloads.items()))
     processed = process_records(records, python_hook(lambda event: {"n": event["n"] + 1}))
-    assert_same_rows(
-        processed.select("record_id", "outcome", "payload"),
-        [("good", "Ok", encoded('{"n": 2}')), *((name, "ProcessingFailed", payloads[name]) for name in ("raises", "broken"))],
-    )
+    failed = [(name, "ProcessingFailed", payloads[name]) for name in ("raises", "broken")]
+    expected = [("good", "Ok", encoded('{"n": 2}')), *failed]
+    assert_same_rows(processed.select("record_id", "outcome", "payload"), expected)
 
 
 def test_good_and_failed_records_land_in_folders_of_their_own(spark, odd_lake, warehouse):
@@ -118,6 +124,19 @@ def test_reject_tables_keep_payload_and_reason(spark, odd_lake, warehouse):
     assert_same_rows(warehouse.table("rejects/activity_log").read(), unreadable + without_id)
 
 
+def test_backfilled_records_decode_to_exactly_the_events_that_the_stream_lost(spark, any_lake):
+    with lake_database(any_lake) as database:
+        lost = database.sql(
+            f"""SELECT {", ".join(ACTIVITY_LOG.columns)} FROM bronze_activity_log
+                WHERE cdc_operation = 'INSERT' AND id IN (
+                    SELECT id FROM ({plain_sql("stream_batch_reconciliation")}) WHERE finding = 'missing_in_stream')
+                QUALIFY seq = min(seq) OVER (PARTITION BY id)"""
+        ).fetchall()
+    records = stream_backfill(spark, any_lake)
+    assert_same_rows(parse(records, ACTIVITY_LOG).select(*ACTIVITY_LOG.columns), lost)
+    assert all(record.record_id == f"backfill-{judge(record.payload)[1]['id']}" for record in records.collect())
+
+
 @pytest.mark.parametrize("second_checkpoint", ["topics", "lost"])
 def test_broker_messages_land_once_even_without_the_checkpoint(spark, warehouse, tmp_path, second_checkpoint):
     folder, table = str(tmp_path / "messages"), warehouse.table("bronze/topics", BRONZE_LAYOUT)
@@ -127,7 +146,7 @@ def test_broker_messages_land_once_even_without_the_checkpoint(spark, warehouse,
         frame(spark, MESSAGE_SCHEMA, *rows).write.mode("append").parquet(folder)
 
     def ingest(checkpoint: str) -> None:
-        ingest_topics(stream_parquet(spark, folder, MESSAGE_SCHEMA), table, warehouse.checkpoint(checkpoint))
+        ingest_topics(stream_files(spark, folder, MESSAGE_SCHEMA), table, warehouse.checkpoint(checkpoint))
 
     publish(("a", 0, 0, b"{}"), ("a", 0, 1, b"\xff"), ("b", 0, 0, None))
     ingest("topics")

@@ -65,7 +65,8 @@ def test_change_files_split_over_two_runs_give_the_same_table(spark, tmp_path, n
 
 
 @pytest.mark.parametrize(
-    "name", [name for name, plan in PLANS.items() if stores_output(plan) and has_plain_sql(name) and name not in RUN_REPORTS]
+    "name",
+    [name for name, plan in PLANS.items() if stores_output(plan) and has_plain_sql(name) and name not in RUN_REPORTS],
 )
 def test_a_second_run_without_new_input_changes_nothing(spark, odd_lake, tmp_path, name):
     PLANS[name](spark, odd_lake, str(tmp_path))

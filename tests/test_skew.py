@@ -29,7 +29,8 @@ def skewed(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):
-        yield spark.range(60_000, numPartitions=24).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+        key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
+        yield spark.range(60_000, numPartitions=24).withColumn("key", key)
 
 
 def largest_share(rows, computed: str) -> float:
@@ -61,7 +62,8 @@ def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how, match_nu
     draw = random.Random(0)
     keys = [(1, "a")] * 6 + [(2, "a")] * 4 + [(None, "a")] * 4 + [(3, None), (4, "b"), (5, "b")]
     rows = frame(spark, "a int, b string", *(draw.choice(keys) for _ in range(300)))
-    entries = frame(spark, "a int, b string, value int", (1, "a", 1), (1, "a", 2), (None, "a", 3), (4, "b", 4), (9, "z", 5))
+    values = [(1, "a", 1), (1, "a", 2), (None, "a", 3), (4, "b", 4), (9, "z", 5)]
+    entries = frame(spark, "a int, b string, value int", *values)
     assert find_hot_keys(rows, ["a", "b"])
     arguments = (rows, entries, ["a", "b"], how, match_nulls)
     assert_same_rows(lookup(*arguments), join_on(*arguments))
@@ -91,7 +93,8 @@ def test_an_as_of_join_equals_a_search_through_all_versions(spark, either_way, f
     draw = random.Random(2)
     keys, times = [1] * 6 + [None, None, 2, 3], [None, *range(8)]
     rows = [(number, draw.choice([*keys, 4]), draw.choice(times)) for number in range(250)]
-    versions = [(draw.choice(keys), draw.choice(times[:1] + times[3:-2]), seq, draw.choice([None, seq])) for seq in range(30)]
+    starts = times[:1] + times[3:-2]
+    versions = [(draw.choice(keys), draw.choice(starts), seq, draw.choice([None, seq])) for seq in range(30)]
     joined = as_of_join(
         frame(spark, "number int, key int, asked int", *rows),
         frame(spark, "key int, since int, seq int, value int", *versions),

@@ -14,7 +14,7 @@ from changeflow.plans.loads import snapshot_capture
 from changeflow.sources.bronze import BronzeFolder
 from changeflow.sources.database import Database, range_options
 from changeflow.sources.files import list_lake, read_mixed_layouts
-from changeflow.sources.lake import Lake, bronze_folder
+from changeflow.sources.lake import Lake
 from changeflow.storage.files import Folder
 from changeflow.storage.layout import Layout
 from changeflow.storage.table import Table
@@ -61,10 +61,10 @@ def test_a_snapshot_holds_every_row_unchanged_in_full_load_files(spark, any_lake
     report = snapshot_capture(spark, any_lake, str(tmp_path))
     for source in MERGED_TABLES:
         stored = Lake(spark, any_lake).silver_rows(source)
-        exported = spark.read.parquet(f"{tmp_path}/{bronze_folder(source)}/LOAD*.parquet")
+        exported = spark.read.parquet(f"{tmp_path}/{source.bronze_folder}/LOAD*.parquet")
         assert exported.columns == [*stored.columns, "cdc_timestamp", "cdc_operation", "dms_timestamp"]
         assert_same_rows(exported.select(*stored.columns), stored)
-        reported = report.where(F.col("folder") == bronze_folder(source))
+        reported = report.where(F.col("folder") == source.bronze_folder)
         assert reported.select("cdc_timestamp").distinct().count() <= 1
         sound = "file_name LIKE 'LOAD%.parquet' AND cdc_operation = 'INSERT' AND dms_timestamp >= cdc_timestamp"
         assert_same_rows(reported.where(sound).select("id"), stored.select("id"))

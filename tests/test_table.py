@@ -57,7 +57,8 @@ def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse):
 
 
 def test_any_partition_value_reads_back_exactly_from_a_folder_of_its_own(spark, tmp_path):
-    kinds = [None, "", " ", "null", "a", "A", "a ", "a/b=c%20", "__HIVE_DEFAULT_PARTITION__", "007", "7", "é" * 300, "\0"]
+    kinds = [None, "", " ", "null", "a", "A", "a ", "a/b=c%20", "__HIVE_DEFAULT_PARTITION__"]
+    kinds += ["007", "7", "é" * 300, "\0"]
     rows = list(enumerate(kinds))
     table = Table(spark, str(tmp_path / "with space%20"), Layout(partition_by=("kind",)))
     assert_same_rows(table.overwrite(frame(spark, ROWS, *rows)).read(), rows)

@@ -12,6 +12,7 @@ from changeflow.operators.latest import current_rows, last_changes
 from changeflow.plans import listings, loads, maintenance, merges
 from changeflow.sources.files import list_lake
 from changeflow.sources.lake import Lake
+from changeflow.storage.layout import Layout
 from tests.helpers import assert_same_rows, frame
 
 
@@ -92,3 +93,20 @@ def test_crawled_folders_become_tables_that_follow_their_files(spark, tmp_path,
     assert_same_rows(spark.sql("SELECT id, fax, tier FROM crawled.card_holds"), [(2, None, "gold")])
     assert spark.table("crawled.card_holds").schema["fax"].metadata["comment"] == "deprecated"
     assert write_and_crawl("id string", ("3",)) == ["card_holds.id"]
+
+
+def test_a_versioned_table_is_published_without_its_superseded_files(spark, warehouse):
+    table, catalog = warehouse.table("silver/holds", Layout(partition_by=("kind",))), warehouse.table("catalog_columns")
+
+    def published():
+        crawl(list_lake(spark, warehouse.location, "silver"), catalog)
+        publish(catalog.read(), warehouse.location, "versioned")
+        return spark.table("versioned.holds")
+
+    table.overwrite(frame(spark, "id int, kind string", (1, "a"), (2, "B")))
+    assert_same_rows(published(), [(1, "a"), (2, "B")])
+    assert "/data/" in table.as_folder()
+    for key, left in ((1, [(2, "B")]), (2, [])):
+        old = table.files_holding(frame(spark, "id int", (key,)))
+        table.replace(old, old.rows.limit(0))
+        assert_same_rows(published(), left)
