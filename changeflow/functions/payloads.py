@@ -7,16 +7,18 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
+from changeflow.functions.text import quoted
 from changeflow.functions.times import PAYLOAD_TIME, PAYLOAD_TIME_FORMAT, parse_time
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _JSON_STRING = f'"{_STRING_BODY}"'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
-# No JSON value other than a tagged string starts with this letter, and no number does.
+# No JSON value other than a tagged string starts with this letter.
 _STRING_TAG = "s"
+_END = '{"end":1}'
 
 
 def is_strict_base64(payload: Column, decoded: Column) -> Column:
@@ -39,35 +41,37 @@ def to_payload(row: Column) -> Column:
     return to_base64(F.to_json(row, {"ignoreNullFields": "false", "timestampNTZFormat": PAYLOAD_TIME_FORMAT}))
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is exactly one strict JSON value.
+def read_json(text: Column, names: Iterable[str]) -> Column:
+    """Parse `text` once, for `is_json`, `is_json_object` and the `typed_member`s of the given names.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of an array that ends in the text's own digest. Only a text that is one whole value lets the
-    parser find that digest in second place.
+    Spark's parser is lenient in two ways. It reads any value as text, so that 7 and "7" look alike; all strings are
+    therefore tagged first. And it ignores whatever follows the first value; the text is therefore put in an array
+    ahead of an end mark, which it can't imitate as that has no tag. Only a text that is exactly one value leaves the
+    mark in second place.
     """
-    digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.coalesce(F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == digest, F.lit(False))
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_TAG}$1')
+    start = F.when(text.rlike(r"\A\s*\{"), '{"objects":[').otherwise('{"others":[')
+    members = "".join(f"{quoted(_STRING_TAG + name)}: string, " for name in names)
+    schema = f"objects array<struct<{members}end: int>>, others array<string>, flawed string"
+    return F.from_json(F.concat(start, tagged, F.lit(f",{_END}]}}")), schema, _STRICT_JSON)
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether valid JSON `text` is an object."""
-    return text.rlike(r"\A\s*\{")
+def is_json_object(read: Column) -> Column:
+    """Whether the text that was `read` is exactly one strict JSON object."""
+    return read["flawed"].isNull() & F.get(read["objects"], 1)["end"].isNotNull()
 
 
-def json_members(text: Column, names: Iterable[str]) -> Column:
-    """The named top-level members of a valid JSON object, for `typed_member`. If a name repeats, the last counts.
+def is_json(read: Column) -> Column:
+    """Whether the text that was `read` is exactly one strict JSON value of any kind."""
+    return is_json_object(read) | (read["flawed"].isNull() & F.get(read["others"], 1).eqNullSafe(_END))
 
-    Spark reads any JSON value as text, so 7 and "7" would look alike. All strings are therefore tagged first.
-    """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{_STRING_TAG}$1"')
-    return F.from_json(tagged, StructType([StructField(_STRING_TAG + name, StringType()) for name in names]))
 
+def typed_member(read: Column, name: str, data_type: DataType) -> Column:
+    """A top-level member of the object that was `read`; null if it is missing or has another JSON type.
 
-def typed_member(members: Column, name: str, data_type: DataType) -> Column:
-    """One of `json_members` as `data_type`; null if it is missing or has another JSON type. Nothing is coerced."""
-    member = members[_STRING_TAG + name]
+    Nothing is coerced. If a name repeats, the last counts.
+    """
+    member = F.when(is_json_object(read), F.get(read["objects"], 0)[_STRING_TAG + name])
     if isinstance(data_type, NumericType):
         return member.try_cast(data_type)
     text = F.when(member.startswith(_STRING_TAG), F.substr(member, F.lit(len(_STRING_TAG) + 1)))
@@ -82,7 +86,8 @@ def replace_string_member(text: Column, name: str, value: Column) -> Column:
     """Valid JSON object `text` with `value` in every top-level string member called `name`.
 
     The text is edited rather than parsed and written again, so all other members keep their exact spelling,
-    even numbers that no Spark type can hold.
+    even numbers that no Spark type can hold. Only an object that may hold others has to be walked piece by piece,
+    to tell its own members from theirs.
     """
     spelt = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
     member = rf'"{spelt}"\s*+:\s*+{_JSON_STRING}'
@@ -97,4 +102,7 @@ def replace_string_member(text: Column, name: str, value: Column) -> Column:
         written = F.when((state["depth"] == 1) & piece.rlike(rf"\A{member}"), replacement).otherwise(piece)
         return F.struct((state["depth"] + step).alias("depth"), F.concat(state["text"], written).alias("text"))
 
-    return F.aggregate(pieces, F.expr("named_struct('depth', 0, 'text', '')"), copy_piece)["text"]
+    walked = F.aggregate(pieces, F.expr("named_struct('depth', 0, 'text', '')"), copy_piece)["text"]
+    literally = F.regexp_replace(replacement, r"[\\$]", r"\\$0")
+    is_flat = F.locate("{", text, 2) == 0
+    return F.when(is_flat, F.regexp_replace(text, rf"(?<=[{{,\s]){member}", literally)).otherwise(walked)

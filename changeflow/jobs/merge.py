@@ -14,7 +14,7 @@ from changeflow.operators.audits import judge_changes
 from changeflow.operators.latest import commit_order_winners, newest_with_ties
 from changeflow.operators.merge import UnknownDeletes, as_versions, guarded_merge, merge, newest_versions
 from changeflow.schema import SourceTable
-from changeflow.session import in_parallel
+from changeflow.session import in_parallel, union_all
 from changeflow.storage.iceberg import IcebergTable
 from changeflow.storage.layout import Layout
 from changeflow.storage.scratch import Scratch
@@ -108,14 +108,19 @@ def validated_merge(
 ) -> None:
     """Put the changes that break a constraint in `quarantine`, and merge the others into the guarded `table`.
 
-    Running it again with the same or overlapping changes adds nothing twice.
+    Quarantined changes are judged again, so one whose parent arrives later is merged then. Running the job again
+    with the same or overlapping changes adds nothing twice.
     """
+    if quarantine.latest:
+        waiting = quarantine.read().drop("reject_reason").join(changes.select("seq"), "seq", "left_anti")
+        changes = union_all([changes, waiting])
     judged = judge_changes(changes, source, parents)
-    rejected = judged.where("reject_reason IS NOT NULL")
-    unseen = rejected.join(quarantine.declare(rejected.schema).read().select("seq"), "seq", "left_anti")
     accepted = as_versions(judged.where("reject_reason IS NULL").drop("reject_reason"), source.keys)
-    in_parallel(
+    merged, rejected = in_parallel(
         table.spark,
-        lambda: quarantine.append(unseen),
-        lambda: table.commit(prepare_guarded_merge(table.declare(accepted.schema), accepted, source.keys)),
+        lambda: prepare_guarded_merge(table.declare(accepted.schema), accepted, source.keys),
+        lambda: quarantine.prepare_overwrite(judged.where("reject_reason IS NOT NULL")),
     )
+    # In this order a change is in the table before it leaves the quarantine.
+    table.commit(merged)
+    quarantine.commit(rejected)

@@ -6,20 +6,13 @@ another.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from changeflow.functions.payloads import (
-    is_json,
-    is_json_object,
-    is_strict_base64,
-    json_members,
-    to_payload,
-    typed_member,
-)
+from changeflow.functions.payloads import is_json, is_json_object, is_strict_base64, read_json, to_payload, typed_member
 from changeflow.functions.rows import computed_once
 from changeflow.schema import SourceTable
 
@@ -32,35 +25,29 @@ def encode(changes: DataFrame, source: SourceTable, record_id: Column) -> DataFr
     return changes.select(record_id, "dms_timestamp", payload).toDF("record_id", "arrival_timestamp", "payload")
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Add the payload's `text` and a `reject_reason`, which is null for a JSON object.
+def decode(records: DataFrame, members: Sequence[StructField] = ()) -> DataFrame:
+    """Add the payload's `text`, a `reject_reason`, which is null for a JSON object, and that object's `members`.
 
     The reasons are `empty`, `bad_base64`, `bad_utf8`, `bad_json` and `not_object`; the first that applies is given.
     """
-    payload, text = F.col("payload"), F.col("text")
+    payload, text, read = F.col("payload"), F.col("text"), F.col("_read")
     readable = (
         records.withColumn("_bytes", F.try_to_binary(payload, F.lit("base64")))
         .withColumn("_is_base64", is_strict_base64(payload, F.col("_bytes")))
         .withColumn("text", F.expr("IF(_is_base64, try_validate_utf8(CAST(_bytes AS STRING)), NULL)"))
+        .withColumn("_read", computed_once(read_json(text, [member.name for member in members])))
     )
     reason = (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
         .when(F.expr("NOT _is_base64"), "bad_base64")
         .when(text.isNull(), "bad_utf8")
-        .when(~is_json(text), "bad_json")
-        .when(~is_json_object(text), "not_object")
+        .when(~is_json(read), "bad_json")
+        .when(~is_json_object(read), "not_object")
     )
-    return readable.withColumn("reject_reason", computed_once(reason)).drop("_bytes", "_is_base64")
-
-
-def with_members(decoded: DataFrame, columns: Mapping[str, StructField]) -> DataFrame:
-    """Add `columns` to decoded records, each from the member of a name and type; null for rejected records."""
-    objects = F.when(F.col("reject_reason").isNull(), F.col("text"))
-    members = computed_once(json_members(objects, [member.name for member in columns.values()]))
-    typed = {name: typed_member(F.col("_members"), member.name, member.dataType) for name, member in columns.items()}
-    return decoded.withColumn("_members", members).withColumns(typed).drop("_members")
+    typed = {member.name: typed_member(read, member.name, member.dataType) for member in members}
+    return readable.withColumns({"reject_reason": reason, **typed}).drop("_bytes", "_is_base64", "_read")
 
 
 def parse(records: DataFrame, source: SourceTable) -> DataFrame:
     """Add `reject_reason` and the columns of `source`, each null unless the payload has it with the right type."""
-    return with_members(decode(records), {field.name: field for field in source.schema}).drop("text")
+    return decode(records, source.schema.fields).drop("text")

@@ -51,4 +51,4 @@ class Database:
         """
         name, key = _identifier(schema, table), _identifier(self.key)
         low, high = self._read(query=f"SELECT min({key}) AS low, max({key}) AS high FROM {name}").first()
-        return self._read(dbtable=name, **range_options(self.key, low, high, self.connections))
+        return self._read(dbtable=name, **range_options(key, low, high, self.connections))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import Literal
+from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changeflow.functions.text import quoted
@@ -16,14 +21,16 @@ from changeflow.functions.times import utc_time
 from changeflow.session import small_frame, union_all
 from changeflow.storage.files import Folder
 
-FOOTER_SCHEMA = "footer_rows bigint, footer_columns array<struct<column_name: string, column_type: string>>"
-LISTING_SCHEMA = f"folder string, file_name string, size_bytes bigint, last_modified timestamp_ntz, {FOOTER_SCHEMA}"
+FILE_SCHEMA = """size_bytes bigint, last_modified timestamp_ntz,
+                 footer_rows bigint, footer_columns array<struct<column_name: string, column_type: string>>"""
+LISTING_SCHEMA = f"folder string, file_name string, {FILE_SCHEMA}"
 
+_FOOTERS_PER_TASK = 200
 
-def list_files(spark: SparkSession, location: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """`path`, `file_name`, `size_bytes` and `last_modified` (UTC) of the visible files. None is opened."""
-    files = spark.read.load(location, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return files.select(
+
+def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
+    """`path`, `file_name`, `size_bytes` and `last_modified` (UTC) of the files that have content. None is opened."""
+    return spark.read.load(location, "binaryFile", pathGlobFilter=pattern).select(
         "path",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
@@ -36,38 +43,37 @@ def file_paths(files: DataFrame) -> list[str]:
     return [path for (path,) in files.select("path").collect()]
 
 
-def with_footers(files: DataFrame) -> DataFrame:
-    """Add each file's `footer_rows` and `footer_columns`, read in parallel; null if it isn't valid Parquet."""
-    schema = StructType([*files.schema, *StructType.fromDDL(FOOTER_SCHEMA)])
+def describe_files(spark: SparkSession, location: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
+    """The `path` and the columns of `FILE_SCHEMA` of every visible file, empty ones too, read in parallel.
 
-    # Self-contained, so that executors need only PySpark and Arrow, not this package.
-    def read_footers(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        from pyarrow import fs, parquet
-        from pyspark.sql.pandas.types import from_arrow_schema
+    The footer is null if a file isn't valid Parquet.
+    """
 
+    # Self-contained, so that executors need only PySpark and Arrow, not this package.
+    def describe(batches: Iterator) -> Iterator:
         stores = {}
 
-        def footer(path: str) -> tuple:
+        def description(path: str) -> dict:
             scheme, host, name = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
             if (scheme, host) not in stores:
                 stores[scheme, host] = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}/")
             store, root = stores[scheme, host]
-            try:
-                metadata = parquet.read_metadata(root.rstrip("/") + name, filesystem=store)
-            except pa.ArrowInvalid:
-                return None, None
-            fields = from_arrow_schema(metadata.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
-            return metadata.num_rows, [(field.name, field.dataType.simpleString()) for field in fields]
-
-        entries = pa.list_(pa.struct([("column_name", pa.string()), ("column_type", pa.string())]))
+            file = store.get_file_info(root.rstrip("/") + name)
+            found = {"path": path, "size_bytes": file.size, "last_modified": file.mtime_ns // 1000}
+            with suppress(pa.ArrowInvalid):
+                footer = parquet.read_metadata(file.path, filesystem=store)
+                fields = from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
+                found["footer_rows"] = footer.num_rows
+                found["footer_columns"] = [(field.name, field.dataType.simpleString()) for field in fields]
+            return found
+
         for batch in batches:
-            footers = [footer(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("footer_rows", pa.array([rows for rows, _ in footers], pa.int64())).append_column(
-                "footer_columns", pa.array([columns for _, columns in footers], entries)
-            )
+            yield pa.RecordBatch.from_pylist(list(map(description, batch["path"].to_pylist())), to_arrow_schema(schema))
 
-    return files.mapInArrow(read_footers, schema)
+    schema = StructType.fromDDL(f"path string, {FILE_SCHEMA}")
+    uris = spark.read.load(location, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive).inputFiles()
+    paths = small_frame(spark, zip(map(unquote, uris)), "path string")
+    return paths.repartition(len(uris) // _FOOTERS_PER_TASK + 1, "path").mapInArrow(describe, schema)
 
 
 def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
@@ -75,10 +81,12 @@ def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
 
     Folders called `name=value` lie within a table, so they count as part of the file's name.
     """
-    below_root = F.substr("path", F.lit(len(Folder(spark, root).qualified_location) + 2))
+    scheme = r"\A\w+:/*"
+    root_length = len(re.sub(scheme, "", Folder(spark, root).qualified_location))
+    below_root = F.substr(F.regexp_replace("path", scheme, ""), F.lit(root_length + 2))
     split = r"(?s)\A(.*?)(?:\A|/)((?:data/(?=write_id=))?[^/]*=[^/]*/.*|[^/]*)\z"
     names = {"folder": F.regexp_extract(below_root, split, 1), "file_name": F.regexp_extract(below_root, split, 2)}
-    files = with_footers(list_files(spark, f"{root}/{zone}", recursive=True)).withColumns(names)
+    files = describe_files(spark, f"{root}/{zone}", recursive=True).withColumns(names)
     return files.select(*StructType.fromDDL(LISTING_SCHEMA).names)
 
 
@@ -96,7 +104,7 @@ def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -
     Spark's own schema merging refuses conflicting types. Here the files are grouped by their footers' schemas,
     and each group is read natively and cast. A file that isn't Parquet fails the read rather than being skipped.
     """
-    files = with_footers(list_files(spark, location, "*.parquet"))
+    files = describe_files(spark, location, "*.parquet")
     layouts = defaultdict(list)
     for path, layout in files.select("path", F.md5(F.to_json("footer_columns"))).collect():
         layouts[layout].append(path)

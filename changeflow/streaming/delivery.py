@@ -7,11 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
-from changeflow.functions.payloads import replace_string_member, to_base64
+from changeflow.functions.payloads import read_json, replace_string_member, to_base64, typed_member
+from changeflow.functions.rows import computed_once
 from changeflow.functions.text import mask_all_but_last
-from changeflow.operators.records import decode, with_members
+from changeflow.operators.records import decode
 from changeflow.streaming.batches import run_stream
 
 # The outcome of a record.
@@ -36,12 +37,13 @@ def mask_member(member: str, column: str, visible: int = 4) -> Hook:
     def hook(records: DataFrame) -> DataFrame:
         is_object, masked = F.col("reject_reason").isNull(), F.col(column)
         rewritten = to_base64(replace_string_member(F.col("text"), member, masked))
-        clear = with_members(records, {column: StructField(member, StringType())})
-        return clear.withColumn(column, mask_all_but_last(F.col(column), visible)).withColumns(
-            {
-                "outcome": F.when(is_object, OK).otherwise(FAILED),
-                "payload": F.when(masked.isNotNull(), rewritten).when(is_object, F.col("payload")),
-            }
+        clear = typed_member(F.col("_read"), member, StringType())
+        return (
+            records.withColumn("_read", computed_once(read_json(F.col("text"), [member])))
+            .withColumn(column, mask_all_but_last(clear, visible))
+            .withColumn("outcome", F.when(is_object, OK).otherwise(FAILED))
+            .withColumn("payload", F.when(masked.isNotNull(), rewritten).when(is_object, F.col("payload")))
+            .drop("_read")
         )
 
     return hook

@@ -48,6 +48,8 @@ BROKEN_JSON = [
     '{"id":12,"account_number":"first-secret","account_number":"last-secret"}',
     '{"id":13, "account\\u005Fnumber" : "a\\"b\\\\c\\ud83d\\ude42", "n":123456789012345678901234567890123456789012}',
     '{"nested":{"account_number":"stays-clear"},"list":["account_number","}"],"account_number":"to-be-hidden","id":14}',
+    '{"id":16,"x\\"account_number":"stays-clear", "account_number":"ends-in-$1\\\\$"}',
+    *('{},{"end":1}', '1,{"end":1}]}', '{}],"objects":[{}', '{"id":17,"end":1}', '"{\\"end\\":1}"'),
     '{"id":15,"description":"\\"account_number\\":\\"quoted\\" {[","account_number":"abcd","customer_id":1.5}',
 ]
 BROKEN_BASE64 = [

@@ -46,4 +46,4 @@ def test_the_search_for_impacted_files_reads_keys_and_names_only(spark, lake):
 
 def test_a_payload_is_parsed_once_however_the_rows_are_filtered(lake):
     plan = final_plan(parse(lake.records(), ACTIVITY_LOG).where("id > 5 AND customer_id > 5 AND reject_reason IS NULL"))
-    assert plan.count("parseJson") == plan.count("unbase64") == 1
+    assert plan.count("from_json") == plan.count("unbase64") == 1

@@ -4,7 +4,6 @@ import base64
 import json
 import random
 import re
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ def encoded(text: str) -> str:
 
 
 def judge(payload: str | None) -> tuple[str | None, object]:
-    """The reason to reject a payload, and its JSON value."""
+    """The reason to reject a payload, and its JSON value. Fractions stay as spelt, as some fit no number type."""
 
     def refuse(constant: str):
         raise ValueError(constant)
@@ -43,7 +42,7 @@ def judge(payload: str | None) -> tuple[str | None, object]:
     if not re.fullmatch("([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?", payload):
         return "bad_base64", None
     try:
-        value = json.loads(base64.b64decode(payload).decode(), parse_constant=refuse, parse_float=Decimal)
+        value = json.loads(base64.b64decode(payload).decode(), parse_constant=refuse, parse_float=tuple)
     except UnicodeDecodeError:
         return "bad_utf8", None
     except ValueError:

@@ -1,6 +1,6 @@
 """What the upkeep jobs store besides the result that they return."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from changeflow.sources.files import list_lake
 from changeflow.sources.lake import Lake
 from changeflow.storage.layout import Layout
 from tests.helpers import assert_same_rows, frame
+from tests.odd_lake import DAYS
 
 
 def test_erasure_leaves_exactly_the_rows_that_its_log_does_not_name(spark, odd_lake, warehouse):
@@ -32,13 +33,15 @@ def test_repaired_and_dropped_rows_add_up_to_the_old_table(spark, odd_lake, ware
     assert_same_rows(both, Lake(spark, odd_lake).silver_rows(BANK_ACCOUNTS))
 
 
-def test_withdrawing_a_batch_makes_a_new_version_and_keeps_the_old(spark, odd_lake, warehouse, as_if_large):
-    changes, day = Lake(spark, odd_lake).bronze(TRANSACTIONS), date(2024, 3, 8)
-    repairs = maintenance.withdraw_bad_batch(spark, odd_lake, warehouse.location, day)
-    assert {row.repair for row in repairs.collect()} == {"remove", "restore", "revert"}
-    table = warehouse.table("current/transactions")
-    assert_same_rows(table.read(version=1), current_rows(changes).select(*TRANSACTIONS.columns))
-    assert_same_rows(table.read(), current_rows(changes.where(batch_date() != day)).select(*TRANSACTIONS.columns))
+def test_withdrawing_any_batch_makes_a_new_version_and_keeps_the_old(spark, odd_lake, warehouse, as_if_large):
+    changes, kinds = Lake(spark, odd_lake).bronze(TRANSACTIONS), set()
+    for day in map(datetime.date, DAYS):
+        repairs = maintenance.withdraw_bad_batch(spark, odd_lake, warehouse.path(str(day)), day)
+        kinds.update(row.repair for row in repairs.collect())
+        table, others = warehouse.table(f"{day}/current/transactions"), changes.where(batch_date() != day)
+        assert_same_rows(table.read(version=1), current_rows(changes).select(*TRANSACTIONS.columns))
+        assert_same_rows(table.read(), current_rows(others).select(*TRANSACTIONS.columns))
+    assert kinds == {"remove", "restore", "revert"}
 
 
 def test_log_compaction_shrinks_the_log_and_keeps_each_last_change(spark, odd_lake):
