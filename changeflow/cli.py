@@ -19,7 +19,7 @@ from changeflow.banking import MERGED_TABLES
 from changeflow.functions.control import SelectionRule
 from changeflow.jobs.catalog import crawl, publish, register_bronze
 from changeflow.jobs.file_load import load_folders
-from changeflow.jobs.merge import MergePolicy, merge_new_files, silver_table
+from changeflow.jobs.merge import MergePolicy, guarded_table, merge_new_files, silver_table
 from changeflow.jobs.runner import run_tables
 from changeflow.jobs.snapshot import capture_snapshot
 from changeflow.operators.audits import constraint_summary
@@ -34,7 +34,6 @@ from changeflow.sources.files import list_lake, stream_files
 from changeflow.sources.lake import FILES_PER_BATCH
 from changeflow.storage.control import ControlRecord
 from changeflow.storage.iceberg import catalog_settings
-from changeflow.storage.layout import Layout
 from changeflow.storage.table import SMALL_FILE_BYTES
 from changeflow.storage.warehouse import Warehouse
 from changeflow.streaming.broker import BRONZE_LAYOUT, ingest_topics
@@ -93,9 +92,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge one table's change files in bounded batches, guarding against late changes"""
     warehouse, (source,) = Warehouse(spark, args.warehouse), _sources(args)
-    changes, name = _bronze(spark, args.root, source).stream(args.files_per_batch), f"guarded/{source.name}"
-    table = warehouse.table(name, Layout(sort_by=source.keys))
-    merge_stream(changes, table, warehouse.checkpoint(name), source.keys, args.every)
+    changes = _bronze(spark, args.root, source).stream(args.files_per_batch)
+    checkpoint = warehouse.checkpoint(f"guarded/{source.name}")
+    merge_stream(changes, guarded_table(warehouse, source), checkpoint, source.keys, args.every)
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:

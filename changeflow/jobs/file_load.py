@@ -77,7 +77,7 @@ class FolderLoad:
         changes = self.bronze.read(pending if through is None else pending & (name <= through))
         if changes is None:
             return 0, 0
-        files, rows, newest = changes.agg(F.count_distinct(name), F.count("*"), F.max(name)).first()
+        files, rows, newest = changes.groupBy(name).count().agg(F.count("*"), F.sum("count"), F.max(name)).first()
         if not rows:
             return 0, 0
 

@@ -55,6 +55,11 @@ def silver_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame |
     return warehouse.table(source.silver_folder, layout, initial).declare(source.schema)
 
 
+def guarded_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
+    """The copy of `source` that also keeps each row's version and each deleted key; see `guarded_merge`."""
+    return warehouse.table(f"guarded/{source.name}", Layout(sort_by=source.keys), initial)
+
+
 def merge_new_files(
     changes: DataFrame,
     source: SourceTable,

@@ -10,20 +10,17 @@ from changeflow.functions.text import all_present
 from changeflow.operators.latest import first_per_key
 from changeflow.operators.records import encode, parse
 from changeflow.schema import SourceTable
-from changeflow.session import cached, in_parallel
 from changeflow.storage.table import Table
 
 
 def store_parsed(records: DataFrame, source: SourceTable, rows: Table, rejects: Table) -> None:
-    """Store each distinct record as a typed row of `source`, or in `rejects` with its payload and the reason."""
+    """Store each distinct record in `rows`, typed as `source` or with its `reject_reason`.
+
+    The rejected ones, which alone keep their payload, are then copied to `rejects`. Nothing is decoded twice.
+    """
     rejected = F.col("reject_reason").isNotNull()
-    decoded = parse(records.distinct(), source).withColumn("payload", F.when(rejected, F.col("payload")))
-    with cached(decoded) as parsed:
-        in_parallel(
-            records.sparkSession,
-            lambda: rows.overwrite(parsed.where(~rejected).drop("payload", "reject_reason")),
-            lambda: rejects.overwrite(parsed.where(rejected).select(*records.columns, "reject_reason")),
-        )
+    rows.overwrite(parse(records.distinct(), source).withColumn("payload", F.when(rejected, F.col("payload"))))
+    rejects.overwrite(rows.read().where(rejected).select(*records.columns, "reject_reason"))
 
 
 def backfill_records(records: DataFrame, changes: DataFrame, source: SourceTable) -> DataFrame:

@@ -54,13 +54,13 @@ def _catch_up(state: Table, totals: Table, changes: DataFrame) -> None:
 
 def _as_shares(transactions: DataFrame) -> DataFrame:
     """The changes with only those values that the totals depend on."""
-    money, txn_type = to_money(F.col("amount")), F.col("txn_type")
+    amount, txn_type = F.col("amount"), F.col("txn_type")
     return transactions.select(
         "id",
         "account_number",
         month_start("txn_date").alias("txn_month"),
-        F.when(txn_type == "deposit", money).alias("deposits"),
-        F.when(txn_type == "withdrawal", money).alias("withdrawals"),
+        F.when(txn_type == "deposit", amount).alias("deposits"),
+        F.when(txn_type == "withdrawal", amount).alias("withdrawals"),
         "seq",
         "cdc_timestamp",
         "cdc_operation",
@@ -71,10 +71,8 @@ def _as_shares(transactions: DataFrame) -> DataFrame:
 def _corrections(shares: DataFrame) -> DataFrame:
     """What each batch adds to each total: the after images of its net changes, minus the before images."""
     sign = F.when(F.col("image").isin("insert", "update_after"), 1).otherwise(-1)
-    signed = net_changes_per_batch(shares).withColumns(
-        {"txn_count": sign, "deposits": sign * F.col("deposits"), "withdrawals": sign * F.col("withdrawals")}
-    )
-    return _summed(signed, "batch_date")
+    signed = {name: sign * to_money(F.col(name)) for name in ("deposits", "withdrawals")}
+    return _summed(net_changes_per_batch(shares).withColumns({"txn_count": sign, **signed}), "batch_date")
 
 
 def _summed(shares: DataFrame, *per: str) -> DataFrame:

@@ -114,7 +114,8 @@ def net_changes_per_batch(changes: DataFrame, keys: Sequence[str] = KEYS) -> Dat
     """
     usable = changes.where(is_usable(keys)).withColumn("batch_date", batch_date())
     change = F.struct(commit_position().alias("position"), _row_after(value_columns(changes, keys)).alias("state"))
-    newest = last_per_key(usable, [*keys, "batch_date"], COMMIT_ORDER).select("batch_date", *keys, change.alias("new"))
+    by_key = KeyOrder(usable, keys, ["batch_date"]).gather(usable)
+    newest = last_per_key(by_key, [*keys, "batch_date"], COMMIT_ORDER).select("batch_date", *keys, change.alias("new"))
     earlier = Window.partitionBy(*keys).orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
     effective = newest.withColumn("old", F.max("new").over(earlier)).where(
         "(old IS NULL OR new.position > old.position) AND NOT new.state <=> old.state"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.text import quoted
 from changeflow.operators.skew import find_hot_keys, fits_one_task
-from changeflow.sizes import gets_broadcast
+from changeflow.sizes import gets_broadcast, has_small_input
 
 
 def join_on(
@@ -61,5 +61,5 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later join, which must still drop such rows itself, from shuffling a whole table for a small batch.
     """
-    pays_off = not fits_one_task(rows) and gets_broadcast(keys)
+    pays_off = has_small_input(keys) and not has_small_input(rows)
     return join_on(rows, keys, keys.columns, "left_semi") if pays_off else rows

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changeflow.functions.rows import any_of
 from changeflow.functions.text import all_present
 from changeflow.operators.joins import join_on
 from changeflow.operators.skew import find_cuts, find_hot_keys
@@ -93,22 +93,26 @@ class KeyOrder:
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        self._hot = find_hot_keys(like, keys)
-        self._cuts = find_cuts(like, self._hot, order) if self._hot else None
+        self._like, self._hot = like, find_hot_keys(like, keys)
+
+    @cached_property
+    def _cuts(self) -> DataFrame:
+        return find_cuts(self._like, self._hot, self.order)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each key's rows together, unless one is hot. A grouping within keys then shares a scan's shuffle."""
         return rows if self._hot else rows.repartition(*self.keys)
 
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold."""
+    def scan(self, rows: DataFrame, with_values: Column | None = None, **folds: Fold) -> DataFrame:
+        """Add a column for each fold. If only some rows have values to fold, `with_values` may say which."""
         groups = [*self.keys, "_slice"] if self._hot else self.keys
         within = {name: fold.over(fold.value, groups, self.order) for name, fold in folds.items()}
         if not self._hot:
             return rows.withColumns(within)
         sliced = self._with_slices(rows, "left").withColumns(within)
+        across = self._across_slices(rows if with_values is None else rows.where(with_values), folds)
         return (
-            join_on(sliced, self._across_slices(rows, folds), groups, match_nulls=True)
+            join_on(sliced, across, groups, match_nulls=True)
             .withColumns({name: fold.combine(F.col(name), F.col("_across")[name]) for name, fold in folds.items()})
             .drop("_slice", "_across")
         )
@@ -126,7 +130,7 @@ class KeyOrder:
         """For each slice of a hot key, `_across`: what the key's other slices contribute to each fold."""
         groups = [*self.keys, "_slice"]
         values = rows.select(*self.keys, *self.order, *(fold.value.alias(name) for name, fold in folds.items()))
-        contributing = self._with_slices(values.where(any_of(map(F.isnotnull, folds))), "inner")
+        contributing = self._with_slices(values, "inner")
         # A slice that contributes nothing still needs its row.
         slices = self._cuts.select(*self.keys, F.expr("explode(sequence(0, size(_cuts))) AS _slice"))
         summaries = [fold.of_slice(F.col(name), self.order).alias(name) for name, fold in folds.items()]
@@ -169,5 +173,6 @@ def as_of_join(
 
     nearest = following if forward else previous
     order = KeyOrder(sequence(rows if like is None else like), on, ["_time", "_side", "_tie", "_spread"])
-    matched = order.scan(sequence(rows), _match=nearest(F.col("_version"))).where("_version IS NULL")
+    version = F.col("_version")
+    matched = order.scan(sequence(rows), version.isNotNull(), _match=nearest(version)).where(version.isNull())
     return matched.withColumn("_match", F.expr("IF(_time IS NULL, NULL, _match)")).select(*rows.columns, "_match.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import astuple
 from functools import partial
 
@@ -89,8 +90,10 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, out_dir: str | None
     return load.table.create().read().select(*ACTIVITY_LOG.columns, "op")
 
 
-def control_driven_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load all four tables independently, each as its control record says, and report what each load did."""
+def control_driven_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sources: Sequence[SourceTable] = CAPTURED_TABLES
+) -> DataFrame:
+    """Load the tables independently, each as its control record says, and report what each load did."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
     control = warehouse.control(initial=lake.control())
 
@@ -102,7 +105,7 @@ def control_driven_loads(spark: SparkSession, data_dir: str, out_dir: str | None
         report = load.run()
         return source.name, *astuple(report), load.table.declare(source.schema).create().read().count()
 
-    reports = run_tables(spark, {source.name: partial(load_table, source) for source in CAPTURED_TABLES})
+    reports = run_tables(spark, {source.name: partial(load_table, source) for source in sources})
     schema = "table_name string, reloaded boolean, files_read long, rows_read long, new_mark string, rows_after long"
     return small_frame(spark, reports.values(), schema)
 

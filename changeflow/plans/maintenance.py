@@ -16,7 +16,7 @@ from changeflow.operators.change_log import compact_log
 from changeflow.operators.latest import current_rows
 from changeflow.schema import per_table
 from changeflow.sources.lake import Lake
-from changeflow.storage.layout import BUCKETS
+from changeflow.storage.layout import BUCKETS, Layout
 from changeflow.storage.warehouse import Warehouse
 
 
@@ -55,7 +55,8 @@ def withdraw_bad_batch(
 ) -> DataFrame:
     """Undo one day's transaction changes in a new version of the table, keep all later ones, and list the repairs."""
     changes, warehouse = Lake(spark, data_dir).bronze(TRANSACTIONS), Warehouse(spark, out_dir)
-    table = warehouse.table("current/transactions", initial=current_rows(changes).select(*TRANSACTIONS.columns))
+    current = current_rows(changes).select(*TRANSACTIONS.columns)
+    table = warehouse.table("current/transactions", Layout(sort_by=TRANSACTIONS.keys), current)
     repairs = warehouse.table("repairs/transactions")
     withdraw_batch(changes, day, table.create(), repairs)
     return repairs.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -69,15 +70,17 @@ def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(MERGED_TABLES, effects)
 
 
-def daily_merge_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the three tables independently, one batch per arrival day, and report what each batch did."""
+def daily_merge_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sources: Sequence[SourceTable] = MERGED_TABLES
+) -> DataFrame:
+    """Merge the tables independently, one batch per arrival day, and report what each batch did."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
 
     def merge_table(source: SourceTable) -> list[dict]:
         table = merge_jobs.silver_table(warehouse, source, lake.silver_rows(source))
         return daily.merge_daily(lake.bronze(source), table, source.keys, BANK_POLICY)
 
-    reports = run_tables(spark, {source.name: partial(merge_table, source) for source in MERGED_TABLES})
+    reports = run_tables(spark, {source.name: partial(merge_table, source) for source in sources})
     rows = [
         (name, date.fromisoformat(report["batch_date"]), *(report[count] for count in daily.REPORT_COUNTS))
         for name, batches in reports.items()
@@ -90,7 +93,7 @@ def daily_merge_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def merge_guard_late(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge transactions day by day so that a late change neither overwrites a newer one nor revives a deleted id."""
     lake = Lake(spark, data_dir)
-    table = Warehouse(spark, out_dir).table("guarded/transactions", initial=lake.silver_rows(TRANSACTIONS))
+    table = merge_jobs.guarded_table(Warehouse(spark, out_dir), TRANSACTIONS, lake.silver_rows(TRANSACTIONS))
     daily.guarded_merge_daily(lake.bronze(TRANSACTIONS), table)
     return live_rows(table.read())
 
@@ -98,7 +101,7 @@ def merge_guard_late(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def validated_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the transaction changes that break a constraint and merge the rest; returns both tables."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    table = warehouse.table("validated/transactions", initial=lake.silver_rows(TRANSACTIONS))
+    table = warehouse.table("validated/transactions", Layout(sort_by=TRANSACTIONS.keys), lake.silver_rows(TRANSACTIONS))
     quarantine = warehouse.table("quarantine/transactions")
     parents = {"unknown_account": lake.bronze(BANK_ACCOUNTS).select("account_number")}
     merge_jobs.validated_merge(lake.bronze(TRANSACTIONS), TRANSACTIONS, parents, table, quarantine)

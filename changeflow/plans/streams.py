@@ -21,8 +21,7 @@ def activity_parse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     warehouse = Warehouse(spark, out_dir)
     rows, rejects = warehouse.table("parsed/activity_log"), warehouse.table("parsed/activity_log_rejects")
     store_parsed(Lake(spark, data_dir).records(), ACTIVITY_LOG, rows, rejects)
-    both = rows.read().unionByName(rejects.read(), allowMissingColumns=True)
-    return both.select("record_id", "reject_reason", *ACTIVITY_LOG.columns)
+    return rows.read().select("record_id", "reject_reason", *ACTIVITY_LOG.columns)
 
 
 def stream_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

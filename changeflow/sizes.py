@@ -16,6 +16,15 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def gets_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, so that a join to them shuffles nothing."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether Spark expects `rows` to be within its broadcast threshold, so that a join to them shuffles nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(rows)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether even the whole input of `rows` is within that threshold, so that computing them twice costs little."""
+    return input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -49,7 +49,7 @@ class Layout:
     that it reads back exactly, and its folders are called `<column>_label=<folder_label>`.
 
     In a large write each file gets its own range of the `sort_by` columns. Changes mostly concern recent keys
-    and times, so they then leave most files alone.
+    and times, so they then leave most files alone. A write that would fit one file isn't worth sorting.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -82,7 +82,7 @@ class Layout:
             share = max(size // rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
             most = self.target_file_bytes or min(share, file_bytes)
             rows, settings = rows.hint("rebalance", *folders), _task_bytes(_LEAST_TASK_BYTES, most)
-        if self.sort_by:
+        if self.sort_by and size > min(file_bytes, DEFAULT_FILE_BYTES):
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         with session_settings(rows.sparkSession, settings):
             rows.write.partitionBy(*folders).parquet(location)

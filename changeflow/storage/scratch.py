@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.sizes import gets_broadcast
+from changeflow.sizes import has_small_input
 from changeflow.storage.files import Folder
 from changeflow.storage.layout import Layout
 
@@ -59,7 +59,7 @@ class Scratch:
 
         Spark can't foresee that a large input leaves few rows, and would shuffle the join's other side for nothing.
         """
-        return rows if gets_broadcast(rows) else self.stage(rows)
+        return rows if has_small_input(rows) else self.stage(rows)
 
     def _write(self, rows: DataFrame, layout: Layout) -> str:
         location = f"{self._root.location}/{self._name}/{uuid4().hex}"
