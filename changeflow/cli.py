@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -58,7 +59,8 @@ def _bronze(spark: SparkSession, root: str, source: SourceTable) -> BronzeFolder
 
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """export database tables as full loads into the bronze store"""
-    database = Database(spark, args.url, json.loads(args.options.read_text()) if args.options else {})
+    options = json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}
+    database = Database(spark, args.url, options, args.connections, args.key)
     folders = capture_snapshot(database.tables(), database.read, args.root, SelectionRule(args.schemas, args.tables))
     print(*folders, sep="\n")
 
@@ -73,7 +75,8 @@ def _configure(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """take each bronze folder's new full load and change files, in file order"""
-    reports = load_folders(args.root, Warehouse(spark, args.warehouse), SelectionRule(args.schemas, args.tables))
+    rule = SelectionRule(args.schemas, args.tables)
+    reports = load_folders(args.root, Warehouse(spark, args.warehouse), rule, args.through)
     print(json.dumps({folder: asdict(report) for folder, report in reports.items()}))
 
 
@@ -178,6 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command(_snapshot, "--root", "--schemas", "--tables")
     snapshot.add_argument("--url", required=True, help="JDBC URL of the database")
     snapshot.add_argument("--options", type=Path, help="JSON file of JDBC reader options, such as user and password")
+    snapshot.add_argument("--key", default=Database.key, help="the integer column by which each table's read is split")
+    snapshot.add_argument("--connections", type=int, default=Database.connections, help="parallel reads per table")
 
     configure = command(_configure, "--warehouse")
     configure.add_argument("folder", help="bronze/<schema>/<table>")
@@ -185,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     configure.add_argument("--partition-key", help='comma-separated columns, or "null"')
     configure.add_argument("--out-folder", help="the table's folder within the warehouse")
 
-    command(_load, "--root", "--warehouse", "--schemas", "--tables")
+    load = command(_load, "--root", "--warehouse", "--schemas", "--tables")
+    load.add_argument("--through", metavar="FILE", help="leave the change files named after this one for a later run")
 
     merge = command(_merge, "--root", "--warehouse", "--declarations", "--sources")
     merge.add_argument("--catalog", help="merge into this Iceberg catalog, kept in the warehouse")
@@ -229,5 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("changeflow").setLevel(logging.INFO)
     catalog = getattr(args, "catalog", None)
     args.action(build_session(args.master, catalog_settings(catalog, args.warehouse) if catalog else None), args)

@@ -106,7 +106,9 @@ class FolderLoad:
             self.table.record({"control_step": None})
 
 
-def load_folders(root: str, warehouse: Warehouse, rule: SelectionRule = SelectionRule()) -> dict[str, LoadReport]:
+def load_folders(
+    root: str, warehouse: Warehouse, rule: SelectionRule = SelectionRule(), through: str | None = None
+) -> dict[str, LoadReport]:
     """Load every folder `<root>/bronze/<schema>/<table>` that `rule` selects, independently of the others."""
     spark, control = warehouse.spark, warehouse.control()
     found = small_frame(spark, zip(Folder(spark, root).folders("bronze/*/*")), "folder string")
@@ -116,6 +118,6 @@ def load_folders(root: str, warehouse: Warehouse, rule: SelectionRule = Selectio
         raise ValueError(f"several control records have the same out_folder: {', '.join(sorted(shared))}")
 
     def load(default: ControlRecord) -> LoadReport:
-        return FolderLoad(BronzeFolder(spark, f"{root}/{default.folder}"), warehouse, control, default).run()
+        return FolderLoad(BronzeFolder(spark, f"{root}/{default.folder}"), warehouse, control, default).run(through)
 
     return run_tables(spark, {default.folder: partial(load, default) for default in defaults})

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.sizes import input_bytes
+from changeflow.sizes import input_bytes, shuffle_tasks
 
 # A key is hot if it has more rows than this, and more than an even share of a shuffle's tasks. By the second
 # condition there are never more hot keys than tasks, of which at most MAX_TASKS count, so they can be broadcast.
@@ -46,7 +46,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if fits_one_task(rows):
         return None
     spark = rows.sparkSession
-    hot_rows, tasks = _hot_rows(spark), _shuffle_tasks(spark)
+    hot_rows, tasks = _hot_rows(spark), min(shuffle_tasks(spark), MAX_TASKS)
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot_rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("key"))
     # The rollup adds the total, which sorts first: no count is greater, and its key is null.
@@ -86,9 +86,3 @@ def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
 
 def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_TASKS)

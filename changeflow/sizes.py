@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,6 +25,12 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle can be divided, or of cores if there are more of those."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _broadcast_threshold(rows: DataFrame) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

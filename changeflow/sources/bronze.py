@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.functions.changes import in_load_file
 from changeflow.operators.listing import full_load_time
-from changeflow.sources.files import file_paths, list_files, stream_files
+from changeflow.session import union_all
+from changeflow.sources.files import file_paths, list_files, read_by_layout, stream_files
 from changeflow.storage.files import Folder
 
 
@@ -70,7 +72,16 @@ class BronzeFolder:
             rows = self.spark.read.schema(self.schema).parquet(self.location, pathGlobFilter="*.parquet")
             return with_provenance(rows).where(files)
         paths = file_paths(self._files().where(files))
-        return with_provenance(self.spark.read.parquet(*paths, mergeSchema=True)) if paths else None
+        return union_all(map(with_provenance, self._read_undeclared(paths))) if paths else None
+
+    def _read_undeclared(self, paths: list[str]) -> list[DataFrame]:
+        """The files as one frame; or, if a column has changed its type, as several whose union widens it."""
+        try:
+            return [self.spark.read.parquet(*paths, mergeSchema=True)]
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+        return read_by_layout(self.spark, paths)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder as a stream. It needs a declared schema."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from typing import Literal
 from urllib.parse import unquote
@@ -43,11 +43,14 @@ def file_paths(files: DataFrame) -> list[str]:
     return [path for (path,) in files.select("path").collect()]
 
 
-def describe_files(spark: SparkSession, location: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """The `path` and the columns of `FILE_SCHEMA` of every visible file, empty ones too, read in parallel.
+def all_paths(spark: SparkSession, location: str, pattern: str = "*", recursive: bool = False) -> list[str]:
+    """The paths of all visible files, from Spark's own index. Unlike `list_files` it includes the empty ones."""
+    files = spark.read.load(location, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    return [unquote(uri) for uri in files.inputFiles()]
 
-    The footer is null if a file isn't valid Parquet.
-    """
+
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each `path` with the columns of `FILE_SCHEMA`, read in parallel. A file that isn't Parquet has no footer."""
 
     # Self-contained, so that executors need only PySpark and Arrow, not this package.
     def describe(batches: Iterator) -> Iterator:
@@ -71,9 +74,8 @@ def describe_files(spark: SparkSession, location: str, pattern: str = "*", recur
             yield pa.RecordBatch.from_pylist(list(map(description, batch["path"].to_pylist())), to_arrow_schema(schema))
 
     schema = StructType.fromDDL(f"path string, {FILE_SCHEMA}")
-    uris = spark.read.load(location, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive).inputFiles()
-    paths = small_frame(spark, zip(map(unquote, uris)), "path string")
-    return paths.repartition(len(uris) // _FOOTERS_PER_TASK + 1, "path").mapInArrow(describe, schema)
+    files = small_frame(spark, zip(paths), "path string").repartition(len(paths) // _FOOTERS_PER_TASK + 1, "path")
+    return files.mapInArrow(describe, schema)
 
 
 def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
@@ -86,7 +88,7 @@ def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
     below_root = F.substr(F.regexp_replace("path", scheme, ""), F.lit(root_length + 2))
     split = r"(?s)\A(.*?)(?:\A|/)((?:data/(?=write_id=))?[^/]*=[^/]*/.*|[^/]*)\z"
     names = {"folder": F.regexp_extract(below_root, split, 1), "file_name": F.regexp_extract(below_root, split, 2)}
-    files = describe_files(spark, f"{root}/{zone}", recursive=True).withColumns(names)
+    files = describe_files(spark, all_paths(spark, f"{root}/{zone}", recursive=True)).withColumns(names)
     return files.select(*StructType.fromDDL(LISTING_SCHEMA).names)
 
 
@@ -98,19 +100,22 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a folder whose files differ in columns, column order or types as one table of `schema`.
-
-    Spark's own schema merging refuses conflicting types. Here the files are grouped by their footers' schemas,
-    and each group is read natively and cast. A file that isn't Parquet fails the read rather than being skipped.
-    """
-    files = describe_files(spark, location, "*.parquet")
+def read_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One frame for each schema in the files' footers. A file that isn't Parquet is an error, never skipped."""
     layouts = defaultdict(list)
-    for path, layout in files.select("path", F.md5(F.to_json("footer_columns"))).collect():
+    for path, layout in describe_files(spark, paths).select("path", F.md5(F.to_json("footer_columns"))).collect():
         layouts[layout].append(path)
     if None in layouts:
         raise ValueError(f"{len(layouts[None])} files aren't valid Parquet, among them {min(layouts[None])}")
-    groups = [conform(spark.read.parquet(*paths), schema) for paths in layouts.values()]
+    return [spark.read.parquet(*alike) for alike in sorted(layouts.values(), key=min)]
+
+
+def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read a folder whose files differ in columns, column order or types as one table of `schema`.
+
+    Spark's own schema merging refuses conflicting types. Here each layout is read natively and then cast.
+    """
+    groups = [conform(rows, schema) for rows in read_by_layout(spark, all_paths(spark, location, "*.parquet"))]
     return union_all(groups) if groups else small_frame(spark, [], schema)
 
 

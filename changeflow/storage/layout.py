@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
 from changeflow.session import session_settings
-from changeflow.sizes import input_bytes
+from changeflow.sizes import input_bytes, shuffle_tasks
 
 # The layout of the merged silver tables.
 BUCKETS = 16
@@ -20,6 +20,9 @@ BUCKET_COLUMN = "bucket_no"
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
+# Rewriting a table of up to this size costs less than sorting it and finding out which of its files to rewrite.
+SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
+
 # Without a target size, a folder is split once it exceeds an even share per core, but never below this size.
 _LEAST_SHARE_BYTES = 4 * 1024 * 1024
 # Creating a file takes longer than filling a small one, so even small folders aren't all left to one task.
@@ -29,6 +32,10 @@ _LEAST_TASK_BYTES = 4096
 _RANGES_ABOVE_FILES = 32
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_FILE_BYTES)))
+
+
 def folder_label(value: Column) -> Column:
     """A folder name for a partition value.
 
@@ -72,21 +79,30 @@ class Layout:
 
         Both ranges and rebalancing give each folder few, full files, and split an overfull one over many tasks.
         """
-        folders, settings = self._folder_columns(rows.schema), {}
-        size = input_bytes(rows) if folders or self.sort_by else 0
+        folders = self._folder_columns(rows.schema)
+        rows, settings = self._arranged(rows.withColumns(folders), list(folders))
+        with session_settings(rows.sparkSession, settings):
+            rows.write.partitionBy(*folders).parquet(location)
+        return rows.schema
+
+    def _arranged(self, rows: DataFrame, folders: list[str]) -> tuple[DataFrame, dict[str, str]]:
+        """`rows` as the writing tasks should get them, and the settings that size those tasks."""
+        if not folders and not self.sort_by:
+            return rows, {}
+        spark, size, settings = rows.sparkSession, input_bytes(rows), {}
         file_bytes = self.target_file_bytes or DEFAULT_FILE_BYTES
-        rows = rows.withColumns(folders)
-        if self.sort_by and size > _RANGES_ABOVE_FILES * file_bytes:
+        small = min(file_bytes, small_table_bytes(spark))
+        if self.sort_by and size > _RANGES_ABOVE_FILES * small:
             rows, settings = _in_ranges(rows, [*folders, *self.sort_by]), _task_bytes(file_bytes // 4, file_bytes)
         elif folders:
-            share = max(size // rows.sparkSession.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
-            most = self.target_file_bytes or min(share, file_bytes)
-            rows, settings = rows.hint("rebalance", *folders), _task_bytes(_LEAST_TASK_BYTES, most)
-        if self.sort_by and size > min(file_bytes, DEFAULT_FILE_BYTES):
+            # With several partitions per bucket, few buckets have to share a task.
+            partitions = max(shuffle_tasks(spark), 4 * self.buckets if self.bucket_by else 1)
+            share = max(size // spark.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
+            settings = _task_bytes(_LEAST_TASK_BYTES, self.target_file_bytes or min(share, file_bytes))
+            rows = rows.hint("rebalance", partitions, *folders)
+        if self.sort_by and size > small:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        with session_settings(rows.sparkSession, settings):
-            rows.write.partitionBy(*folders).parquet(location)
-        return rows.schema
+        return rows, settings
 
     def _folder_columns(self, schema: StructType) -> dict[str, Column]:
         types = {field.name.lower(): field.dataType for field in schema}
@@ -111,7 +127,7 @@ def _task_bytes(least: int, most: int) -> dict[str, str]:
     }
 
 
-def _in_ranges(rows: DataFrame, order: list[str], ranges: int) -> DataFrame:
+def _in_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
     """Consecutive ranges of `order`. Very many equal rows are parted by the input partition they come from."""
     with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(ranges, *order, "_origin").drop("_origin")
+    return with_origin.repartitionByRange(*order, "_origin").drop("_origin")

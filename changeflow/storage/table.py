@@ -9,6 +9,7 @@ its record is never seen. A table has one writer at a time; a second one fails a
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
@@ -24,11 +25,9 @@ from changeflow.functions.text import quoted
 from changeflow.operators.joins import lookup
 from changeflow.session import small_frame, union_all
 from changeflow.storage.files import Folder
-from changeflow.storage.layout import DEFAULT_FILE_BYTES, Layout
+from changeflow.storage.layout import Layout, small_table_bytes
 
-# Rewriting a table of up to this size costs less than finding out which of its files have to be rewritten.
-SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
-SMALL_TABLE_BYTES = DEFAULT_FILE_BYTES
+log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
@@ -198,6 +197,7 @@ class Table:
             self._folder.remove_own(draft)
             raise ConcurrentWrite(f"version {version.number} of {self.location} already exists") from clash
         self._latest = version
+        log.info("committed version %d of %s, with %d files", version.number, self.location, len(version.files))
 
     def record(self, progress: Mapping[str, Any]) -> None:
         """Record progress that changes no rows."""
@@ -262,8 +262,8 @@ class Table:
         return {name.removeprefix("data/"): size for name, size in found.items()}
 
     def _is_small(self) -> bool:
-        state, limit = self.latest, int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
-        return not state or sum(state.files.values()) <= limit
+        state = self.latest
+        return not state or sum(state.files.values()) <= small_table_bytes(self.spark)
 
     def _scan(self, state: Version, files: Collection[str]) -> DataFrame:
         data = f"{self.location}/data"

@@ -6,7 +6,7 @@ import pytest
 
 from changeflow.operators.skew import HOT_ROWS_SETTING
 from changeflow.session import build_session, session_settings
-from changeflow.storage.table import SMALL_TABLE_SETTING
+from changeflow.storage.layout import SMALL_TABLE_SETTING
 from changeflow.storage.warehouse import Warehouse
 from tests.odd_lake import OddLake, add_to_lake
 

@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from changeflow.banking import BANK_ACCOUNTS
 from changeflow.functions.changes import OPERATIONS
@@ -58,7 +59,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, directory: str) -> None:
         assert_same_rows(actual, expected.fetchall())
 
 
-def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+def frame(spark: SparkSession, schema: StructType | str, *rows: tuple) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 

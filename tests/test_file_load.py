@@ -142,3 +142,12 @@ def test_selected_folders_are_found_and_must_not_share_an_output(tmp_path, wareh
     assert warehouse.table("silver/loans").read().count() == 1
     with pytest.raises(ValueError, match="silver/accounts"):
         load_folders(str(tmp_path), warehouse)
+
+
+def test_a_column_that_changes_its_type_is_widened(bronze, new_load):
+    write_account_file(bronze, "LOAD1.parquet", (None, 1, 1.0, 1, 0), written=LOADED, rate=1)
+    write_account_file(bronze, "2a.parquet", ("I", 2, 2.0, 1, 1), ("I", 3, 3.0, 1, 1), rate=2)
+    write_account_file(bronze, "2b.parquet", ("U", 3, 3.0, 1, 2), rate=2.5)
+    load = new_load(primary_key="id")
+    load.run()
+    assert_same_rows(load.table.read().select("id", "rate"), [(1, 1.0), (2, 2.0), (3, 2.5)])

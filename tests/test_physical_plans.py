@@ -1,18 +1,19 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import datetime
 
 import pytest
 
 from changeflow.banking import ACTIVITY_LOG, TRANSACTIONS
 from changeflow.operators.latest import commit_order_winners, current_rows
-from changeflow.operators.merge import merge
+from changeflow.operators.merge import guarded_merge, merge
 from changeflow.operators.records import parse
 from changeflow.plans import all_plans, stores_output
 from changeflow.plans.loads import impacted_files
 from changeflow.session import session_settings
 from changeflow.sources.lake import Lake
-from tests.helpers import final_plan
+from tests.helpers import assert_same_rows, final_plan, frame
 
 
 @pytest.fixture
@@ -38,6 +39,19 @@ def test_a_merge_reads_and_shuffles_its_changes_once(lake):
     assert plan.count("bronze_transactions") == 1
 
 
+def test_a_small_batch_is_merged_without_shuffling_the_stored_rows(spark):
+    stored = spark.range(100_000).selectExpr(
+        "id", "id AS value", "TIMESTAMP_NTZ '2024-03-02' AS changed_at", "0L AS change_seq", "false AS is_deleted"
+    )
+    times = {1: datetime(2024, 3, 1), 2: datetime(2024, 3, 3), -1: datetime(2024, 3, 1)}
+    versions = frame(spark, stored.schema, *((key, -5, time, 1, False) for key, time in times.items()))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        merged = guarded_merge(stored, versions)
+        below_shuffles = re.findall(r"Exchange hashpartitioning.*?(?:Range|LocalTableScan)", final_plan(merged), re.S)
+        assert all("LeftSemi" in branch for branch in below_shuffles if branch.endswith("Range"))
+        assert_same_rows(merged.where("id < 3").select("id", "value"), [(-1, -5), (0, 0), (1, 1), (2, -5)])
+
+
 def test_the_search_for_impacted_files_reads_keys_and_names_only(spark, lake):
     plan = final_plan(impacted_files(spark, lake.directory))
     assert set(",".join(re.findall("ReadSchema: struct<(.*)>", plan)).split(",")) == {"id:bigint", "file_name:string"}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators.identity import connected_components
-from changeflow.operators.joins import join_on, lookup
+from changeflow.operators.joins import join_on, lookup, narrow_to
 from changeflow.operators.ordered import KeyOrder, as_of_join, following, max_before, previous, sum_before, sum_of_key
 from changeflow.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from changeflow.session import session_settings
@@ -45,6 +45,10 @@ def test_hot_keys_are_found_and_null_is_one(skewed):
     assert find_hot_keys(skewed, ["id"]) is None
 
 
+def test_a_key_within_one_task_share_is_not_hot(skewed):
+    assert find_hot_keys(skewed.selectExpr("id % 45 AS key"), ["key"]) is None
+
+
 def test_no_task_gets_a_whole_hot_key_in_a_lookup(skewed):
     entries = skewed.groupBy("key").count()
     assert largest_share(join_on(skewed, entries, ["key"]), "count") > 0.33
@@ -56,6 +60,20 @@ def test_no_task_gets_a_whole_hot_key_in_a_scan(skewed):
     assert largest_share(scanned, "before") < 0.15
 
 
+def test_no_task_gets_all_rows_that_ask_for_one_key_at_one_time(skewed):
+    versions = skewed.selectExpr("key", "id AS since", "id AS value").where("since < 100")
+    asking = skewed.withColumn("asked", F.lit(50).cast("long"))
+    joined = as_of_join(asking, versions, ["key"], row_time="asked", version_order=["since"], columns=["value"])
+    assert largest_share(joined, "value") < 0.15
+
+
+def test_a_table_is_narrowed_to_a_small_batch_only(spark):
+    table = spark.range(100_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert narrow_to(table, spark.range(10)).count() == 10
+        assert narrow_to(table, spark.range(10_000)) is table
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, how, match_nulls):

@@ -124,3 +124,28 @@ def test_scratch_lies_in_the_shared_folder_and_is_gone_after_its_block(spark):
         path = Path(file.removeprefix("file://"))
         assert path.exists() and path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not path.exists() and Path(shared_root(spark)).exists()
+
+
+@pytest.fixture
+def large_table(spark, warehouse, as_if_large) -> Table:
+    """Shuffled serial ids in a layout whose files are small enough for it to count as large."""
+    rows = spark.range(200_000, numPartitions=4).orderBy(F.xxhash64("id"))
+    dated = rows.withColumn("day", F.expr("date_add(DATE '2024-01-01', CAST(id / 1000 AS INT))"))
+    return warehouse.table("t", Layout(sort_by=("id",), target_file_bytes=40_000)).overwrite(dated)
+
+
+def test_a_change_of_recent_keys_leaves_most_files_of_a_large_table_alone(spark, large_table):
+    assert len(large_table.latest.files) == 8
+    assert len(large_table.files_to_rewrite(spark.range(199_000, 201_000)).files) == 1
+    assert not large_table.files_to_rewrite(spark.range(200_000, 201_000)).files
+    assert not large_table.files_to_rewrite(spark.range(0)).files
+    assert not large_table.files_to_rewrite(spark.range(10), among=F.col("day") > date(2024, 1, 1)).files
+
+
+def test_reading_around_keys_hands_their_range_or_days_to_the_scan(spark, large_table):
+    by_id = large_table.read_around(frame(spark, "id long", (7,), (9,)))
+    assert_same_rows(by_id.select("id"), zip([7, 8, 9]))
+    assert "GreaterThanOrEqual(id,7)" in final_plan(by_id)
+    by_day = large_table.read_around(frame(spark, "day date", (date(2024, 1, 1),), (date(2024, 7, 1),)))
+    assert by_day.count() == 2000
+    assert "In(day" in final_plan(by_day)
