@@ -1,4 +1,8 @@
-"""Jobs that take a change log one daily batch at a time and store their result after each."""
+"""Jobs that take a change log one daily batch at a time and store their result after each.
+
+Progress is the newest arrival time taken, so rows must join the log in the order of their `dms_timestamp`. Their
+commit times may be in any order.
+"""
 
 from __future__ import annotations
 
@@ -33,7 +37,12 @@ class DailyBatch:
 
     @property
     def progress(self) -> dict:
-        return {"arrived_through": self.arrived_through.isoformat()}
+        return arrival_mark(self.arrived_through)
+
+
+def arrival_mark(newest: datetime) -> dict[str, str]:
+    """The progress to record with a write that takes all changes which arrived up to `newest`."""
+    return {"arrived_through": newest.isoformat()}
 
 
 def arrived_through(table: Table) -> datetime | None:

@@ -51,13 +51,13 @@ class MergePolicy:
 
 def silver_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
     """The hash-bucketed copy of `source`, which starts from `initial` or empty."""
-    layout = Layout.bucketed(source.bucket_by, sort_by=source.keys)
+    layout = Layout.bucketed(source.bucket_by, cluster_by=source.keys)
     return warehouse.table(source.silver_folder, layout, initial).declare(source.schema)
 
 
 def guarded_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
     """The copy of `source` that also keeps each row's version and each deleted key; see `guarded_merge`."""
-    return warehouse.table(f"guarded/{source.name}", Layout(sort_by=source.keys), initial)
+    return warehouse.table(f"guarded/{source.name}", Layout(cluster_by=source.keys), initial)
 
 
 def merge_new_files(

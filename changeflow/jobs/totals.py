@@ -24,8 +24,8 @@ def maintain_totals(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     batches aren't read again.
     """
     changes = _as_shares(transactions)
-    totals = warehouse.table("account_totals", Layout(sort_by=("txn_month",)))
-    state = warehouse.table("account_totals_state", Layout(sort_by=("id",)))
+    totals = warehouse.table("account_totals", Layout(cluster_by=("txn_month",)))
+    state = warehouse.table("account_totals_state", Layout(cluster_by=("id",)))
     totals.declare(_corrections(changes).drop("batch_date").schema)
     state.declare(changes.drop("dms_timestamp").schema)
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.text import quoted
 from changeflow.operators.skew import find_hot_keys, fits_one_task
-from changeflow.sizes import gets_broadcast, has_small_input
+from changeflow.session import union_all
+from changeflow.sizes import gets_broadcast, is_small_beside
 
 
 def join_on(
@@ -50,6 +51,28 @@ def lookup(
     return join_on(spread, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
+def outer_lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join of `rows`, which may be skewed, to `entries` with one row per key.
+
+    Spark can neither broadcast a side of such a join nor split its hot keys. Few entries are therefore joined from
+    the left, which leaves `rows` unshuffled, and those without a match are added. So are the entries of hot keys,
+    which are no more than those keys and all have a match.
+    """
+    if is_small_beside(entries, rows):
+        matched = join_on(rows.select(*on), entries, on, "left_semi").distinct()
+        return union_all([join_on(rows, entries, on), join_on(entries, matched, on, "left_anti")])
+    hot = find_hot_keys(rows, on)
+    if not hot:
+        return rows.join(entries, list(on), "full")
+
+    def of_keys(how: str) -> tuple[DataFrame, DataFrame]:
+        return join_on(rows, hot.keys, on, how, match_nulls=True), join_on(entries, hot.keys, on, how)
+
+    (hot_rows, hot_entries), (other_rows, other_entries) = of_keys("left_semi"), of_keys("left_anti")
+    others = other_rows.join(other_entries, list(on), "full")
+    return union_all([others, join_on(hot_rows, F.broadcast(hot_entries), on)])
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
     """Add the boolean column `flag`: whether the row's values occur in `keys`. Nulls match nothing."""
     found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, like=like)
@@ -61,5 +84,4 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later join, which must still drop such rows itself, from shuffling a whole table for a small batch.
     """
-    pays_off = has_small_input(keys) and not has_small_input(rows)
-    return join_on(rows, keys, keys.columns, "left_semi") if pays_off else rows
+    return join_on(rows, keys, keys.columns, "left_semi") if is_small_beside(keys, rows) else rows

@@ -1,7 +1,7 @@
 """Apply changes to stored rows.
 
-The stored side may repeat keys or lack them. It is always the left side of a `lookup`, never a window or a
-full outer join, because only then can a key that dominates it be split.
+The stored side may repeat keys or lack them. It therefore only passes through the joins of `operators.joins`, which
+can split a key that dominates it, and never through a window.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.changes import KEYS, commit_position, has_known_operation, is_delete, is_usable, value_columns
 from changeflow.functions.text import all_present, quoted
-from changeflow.operators.joins import join_on, lookup, narrow_to
+from changeflow.operators.joins import join_on, lookup, narrow_to, outer_lookup
 from changeflow.operators.latest import last_per_key
 from changeflow.session import union_all
 from changeflow.storage.scratch import sized
@@ -35,21 +35,12 @@ def merge(
     only the table has keep their values. A change to an unknown key is inserted. `unknown_deletes="insert"`
     does so even for a delete, as a MERGE without a condition on its insert clause does.
     """
-    assigned = [name for name in value_columns(winners, keys) if name in stored.columns]
-    incoming = winners.select(*keys, *assigned, is_delete().alias("_deletes"))
-    matched = lookup(stored, incoming.withColumnsRenamed({name: f"_new_{name}" for name in assigned}), keys)
-    survivors = matched.where("_deletes IS NOT TRUE").selectExpr(
-        *(
-            f"IF(_deletes IS NULL, {quoted(name)}, {quoted(f'_new_{name}')}) AS {quoted(name)}"
-            if name in assigned
-            else quoted(name)
-            for name in stored.columns
-        )
-    )
-    if unknown_deletes == "ignore":
-        incoming = incoming.where("NOT _deletes")
-    known = narrow_to(stored.select(*keys), winners.select(*keys)).distinct()
-    return union_all([survivors, incoming.join(known, list(keys), "left_anti").drop("_deletes")])
+    assigned = {name: f"_new_{name}" for name in value_columns(winners, keys) if name in stored.columns}
+    incoming = winners.select(*keys, *assigned, is_delete().alias("_deletes")).withColumnsRenamed(assigned)
+    paired = outer_lookup(stored.withColumn("_stored", F.lit(True)), incoming, keys)
+    removed = "_deletes" if unknown_deletes == "ignore" else "(_deletes AND _stored)"
+    values = {name: F.expr(f"IF(_deletes IS NULL, {quoted(name)}, {quoted(new)})") for name, new in assigned.items()}
+    return paired.where(f"{removed} IS NOT TRUE").withColumns(values).selectExpr(*map(quoted, stored.columns))
 
 
 def merge_effects(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
 from changeflow.functions.changes import in_load_file
 from changeflow.functions.times import time_literal
+from changeflow.jobs.refresh import refresh_changed_keys
 from changeflow.operators import history
 from changeflow.operators.ledger import with_owners
 from changeflow.schema import SourceTable, per_table
@@ -20,8 +21,8 @@ from changeflow.storage.warehouse import Warehouse
 
 def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customers' type 2 history: every version with the period in which it was valid."""
-    versions = history.version_history(Lake(spark, data_dir).bronze(CUSTOMERS))
-    return Warehouse(spark, out_dir).store("customer_history", versions)
+    changes, warehouse = Lake(spark, data_dir).bronze(CUSTOMERS), Warehouse(spark, out_dir)
+    return refresh_changed_keys(changes, history.version_history, warehouse, "customer_history")
 
 
 def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:

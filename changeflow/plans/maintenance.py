@@ -56,7 +56,7 @@ def withdraw_bad_batch(
     """Undo one day's transaction changes in a new version of the table, keep all later ones, and list the repairs."""
     changes, warehouse = Lake(spark, data_dir).bronze(TRANSACTIONS), Warehouse(spark, out_dir)
     current = current_rows(changes).select(*TRANSACTIONS.columns)
-    table = warehouse.table("current/transactions", Layout(sort_by=TRANSACTIONS.keys), current)
+    table = warehouse.table("current/transactions", Layout(cluster_by=TRANSACTIONS.keys), current)
     repairs = warehouse.table("repairs/transactions")
     withdraw_batch(changes, day, table.create(), repairs)
     return repairs.read()

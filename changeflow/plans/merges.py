@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
 from changeflow.jobs import daily
 from changeflow.jobs import merge as merge_jobs
+from changeflow.jobs.refresh import refresh_changed_keys
 from changeflow.jobs.runner import run_tables
-from changeflow.operators.history import net_changes_per_batch
+from changeflow.operators.history import diff_snapshots, net_changes_per_batch
 from changeflow.operators.latest import newest_with_ties
 from changeflow.operators.merge import (
     ambiguous_keys,
@@ -101,7 +102,7 @@ def merge_guard_late(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def validated_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the transaction changes that break a constraint and merge the rest; returns both tables."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    table = warehouse.table("validated/transactions", Layout(sort_by=TRANSACTIONS.keys), lake.silver_rows(TRANSACTIONS))
+    table = warehouse.table("validated/transactions", Layout(cluster_by=("id",)), lake.silver_rows(TRANSACTIONS))
     quarantine = warehouse.table("quarantine/transactions")
     parents = {"unknown_account": lake.bronze(BANK_ACCOUNTS).select("account_number")}
     merge_jobs.validated_merge(lake.bronze(TRANSACTIONS), TRANSACTIONS, parents, table, quarantine)
@@ -111,14 +112,14 @@ def validated_merge(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def merge_sparse_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the customers table from updates that carry only the columns they change."""
-    merged = apply_sparse_updates(Lake(spark, data_dir).bronze(CUSTOMERS))
-    return Warehouse(spark, out_dir).store("customers_from_sparse_updates", merged)
+    changes, warehouse = Lake(spark, data_dir).bronze(CUSTOMERS), Warehouse(spark, out_dir)
+    return refresh_changed_keys(changes, apply_sparse_updates, warehouse, "customers_from_sparse_updates")
 
 
 def merge_soft_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build an accounts table in which closed accounts stay, flagged, with their last values."""
-    merged = apply_soft_deletes(Lake(spark, data_dir).bronze(BANK_ACCOUNTS))
-    return Warehouse(spark, out_dir).store("bank_accounts_with_deleted", merged)
+    changes, warehouse = Lake(spark, data_dir).bronze(BANK_ACCOUNTS), Warehouse(spark, out_dir)
+    return refresh_changed_keys(changes, apply_soft_deletes, warehouse, "bank_accounts_with_deleted")
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +128,14 @@ def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Warehouse(spark, out_dir).store("transactions_change_feed", feed, Layout(partition_by=("batch_date",)))
 
 
+def merge_version_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the customers, then show from the table's own versions what has changed since it was first stored."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    table = merge_jobs.silver_table(warehouse, CUSTOMERS, lake.silver_rows(CUSTOMERS)).create()
+    _merge_table(lake, CUSTOMERS, warehouse.location, merge_jobs.MergePolicy())
+    return diff_snapshots(*table.read_differing(since=1), CUSTOMERS.keys)
+
+
 def latest_changes_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a merge of transactions: all changes at each id's newest commit time, ties included."""
     newest = newest_with_ties(Lake(spark, data_dir).bronze(TRANSACTIONS))

@@ -27,11 +27,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# For small data on one machine. Without its native library, Hadoop starts a process for every local file that it
-# creates, checksum files included.
+# For small data on one machine.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # One shuffle file per task, instead of one for each of its partitions.
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    # No checksum files: without its native library, Hadoop starts a process for every local file that it creates.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 

@@ -25,6 +25,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _broadcast_threshold(rows)
 
 
+def is_small_beside(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether `batch` has a small input, and one so much smaller than that of `table` as to be worth a broadcast."""
+    return input_bytes(batch) <= min(_broadcast_threshold(batch), input_bytes(table) // 4)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle can be divided, or of cores if there are more of those."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

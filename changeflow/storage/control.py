@@ -42,7 +42,7 @@ class ControlRecord:
 
     @property
     def layout(self) -> Layout:
-        return Layout(partition_by=column_list(self.partition_key), sort_by=self.keys)
+        return Layout(partition_by=column_list(self.partition_key), cluster_by=self.keys)
 
     @property
     def load_time(self) -> datetime:

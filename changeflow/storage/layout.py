@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
 from changeflow.session import session_settings
-from changeflow.sizes import input_bytes, shuffle_tasks
+from changeflow.sizes import input_bytes
 
 # The layout of the merged silver tables.
 BUCKETS = 16
@@ -20,7 +20,7 @@ BUCKET_COLUMN = "bucket_no"
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
-# Rewriting a table of up to this size costs less than sorting it and finding out which of its files to rewrite.
+# Rewriting a table of up to this size costs less than finding out which of its files to rewrite.
 SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
 
 # Without a target size, a folder is split once it exceeds an even share per core, but never below this size.
@@ -50,24 +50,24 @@ def folder_label(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Layout:
-    """Folders per partition value and hash bucket, the order of the rows in them, and the file size to aim at.
+    """Folders per partition value and hash bucket, the columns that cluster their files, and the file size to aim at.
 
     Dates and integers are ordinary partition columns. Any other partition column stays in the data files, so
     that it reads back exactly, and its folders are called `<column>_label=<folder_label>`.
 
-    In a large write each file gets its own range of the `sort_by` columns. Changes mostly concern recent keys
-    and times, so they then leave most files alone. A write that would fit one file isn't worth sorting.
+    In a large write each file gets its own range of the `cluster_by` columns. Changes mostly concern recent keys
+    and times, so they then leave most files alone.
     """
 
     partition_by: tuple[str, ...] = ()
     bucket_by: str | None = None
     buckets: int = BUCKETS
-    sort_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
     target_file_bytes: int | None = None
 
     @classmethod
-    def bucketed(cls, column: str, sort_by: tuple[str, ...] = ()) -> Layout:
-        return cls(bucket_by=column, sort_by=sort_by, target_file_bytes=TARGET_FILE_BYTES)
+    def bucketed(cls, column: str, cluster_by: tuple[str, ...] = ()) -> Layout:
+        return cls(bucket_by=column, cluster_by=cluster_by, target_file_bytes=TARGET_FILE_BYTES)
 
     @property
     def depth(self) -> int:
@@ -87,21 +87,16 @@ class Layout:
 
     def _arranged(self, rows: DataFrame, folders: list[str]) -> tuple[DataFrame, dict[str, str]]:
         """`rows` as the writing tasks should get them, and the settings that size those tasks."""
-        if not folders and not self.sort_by:
+        if not folders and not self.cluster_by:
             return rows, {}
         spark, size, settings = rows.sparkSession, input_bytes(rows), {}
         file_bytes = self.target_file_bytes or DEFAULT_FILE_BYTES
-        small = min(file_bytes, small_table_bytes(spark))
-        if self.sort_by and size > _RANGES_ABOVE_FILES * small:
-            rows, settings = _in_ranges(rows, [*folders, *self.sort_by]), _task_bytes(file_bytes // 4, file_bytes)
+        if self.cluster_by and size > _RANGES_ABOVE_FILES * min(file_bytes, small_table_bytes(spark)):
+            rows, settings = _in_ranges(rows, [*folders, *self.cluster_by]), _task_bytes(file_bytes // 4, file_bytes)
         elif folders:
-            # With several partitions per bucket, few buckets have to share a task.
-            partitions = max(shuffle_tasks(spark), 4 * self.buckets if self.bucket_by else 1)
             share = max(size // spark.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
             settings = _task_bytes(_LEAST_TASK_BYTES, self.target_file_bytes or min(share, file_bytes))
-            rows = rows.hint("rebalance", partitions, *folders)
-        if self.sort_by and size > small:
-            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
+            rows = rows.hint("rebalance", *folders)
         return rows, settings
 
     def _folder_columns(self, schema: StructType) -> dict[str, Column]:

@@ -135,6 +135,14 @@ class Table:
         """The rows that may have one of `keys`, for a join to narrow down. Other row groups aren't read."""
         return self.read() if self._is_small() else self.read().where(_may_match(keys))
 
+    def read_differing(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that version `since` and the newest have in files of their own. Shared files aren't read."""
+        old, new = self.version(since), self.latest
+        return (
+            self._read_files(old, old.files.keys() - new.files.keys()),
+            self._read_files(new, new.files.keys() - old.files.keys()),
+        )
+
     def all_files(self) -> Selection:
         state = self.latest
         if state:
@@ -297,6 +305,7 @@ def _may_match(keys: DataFrame) -> Column:
 
 def _can_sit_beside(base: Version, layout: Layout, schema: StructType) -> bool:
     """Whether the files of `base` can be read as one table with new files of this layout and schema."""
-    same_folders = replace(base.layout, sort_by=layout.sort_by, target_file_bytes=layout.target_file_bytes) == layout
+    same_files = {"cluster_by": layout.cluster_by, "target_file_bytes": layout.target_file_bytes}
+    same_folders = replace(base.layout, **same_files) == layout
     types = {field.name: field.dataType.simpleString() for field in schema}
     return same_folders and all(types.get(name) == base.schema[name].dataType.simpleString() for name in base.columns)

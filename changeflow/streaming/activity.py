@@ -40,7 +40,7 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
     def rejects_of(rows: DataFrame) -> DataFrame:
         return rows.where("reject_reason IS NOT NULL").select(*records.columns, "reject_reason")
 
-    by_date = Layout(partition_by=("activity_date",), sort_by=("id",))
+    by_date = Layout(partition_by=("activity_date",), cluster_by=("id",))
     events = warehouse.table("silver/activity_log", by_date).declare(events_of(parsed).schema)
     rejects = warehouse.table("rejects/activity_log")
 
@@ -64,10 +64,10 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
 def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep `activity_hourly`: the distinct events and customers per hour and activity type. Returns it.
 
-    Distinct counts can't be added up, so the events are kept, sorted by day, and each batch recounts the hours
+    Distinct counts can't be added up, so the events are kept, clustered by day, and each batch recounts the hours
     that it touches from those days alone.
     """
-    group, by_day = ["day", "hour_start", "activity_type"], Layout(sort_by=("day",))
+    group, by_day = ["day", "hour_start", "activity_type"], Layout(cluster_by=("day",))
     stream = (
         parse(records, ACTIVITY_LOG)
         .select("id", "activity_timestamp", "activity_type", "customer_id")
@@ -107,7 +107,7 @@ def check_owners(records: DataFrame, accounts: DataFrame, warehouse: Warehouse,
     """
     checked = ["record_id", "id", "account_number", "customer_id"]
     stream = parse(records, ACTIVITY_LOG).select(*checked)
-    findings = warehouse.table("ownership_findings", Layout(sort_by=("id",)))
+    findings = warehouse.table("ownership_findings", Layout(cluster_by=("id",)))
     findings.declare(stream.withColumn("finding", F.lit("")).schema)
 
     with Scratch(warehouse.spark) as scratch:

@@ -46,7 +46,7 @@ def maintain_owner_view(
         "account": as_versions(accounts),
         "customer": as_versions(customers.drop("address", "phone", "registration_datetime")),
     }
-    by_id = Layout(sort_by=KEYS)
+    by_id = Layout(cluster_by=KEYS)
     states = {
         name: warehouse.table(f"account_owners_state/{name}", by_id).declare(feed.schema)
         for name, feed in feeds.items()

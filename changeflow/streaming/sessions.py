@@ -64,8 +64,8 @@ def maintain_sessions(
     stream = activity.where(is_insert() & all_present(["id", "customer_id", "activity_timestamp"])).select(
         "id", "customer_id", "activity_type", "activity_timestamp"
     )
-    seen = warehouse.table("activity_sessions_state", Layout(sort_by=("id",))).declare(stream.schema)
-    sessions = warehouse.table("activity_sessions", Layout(sort_by=("session_end",)))
+    seen = warehouse.table("activity_sessions_state", Layout(cluster_by=("id",))).declare(stream.schema)
+    sessions = warehouse.table("activity_sessions", Layout(cluster_by=("session_end",)))
     sessions.declare(as_spans(seen.read(), gap_seconds).schema)
 
     def extended(arrived: DataFrame, new: DataFrame) -> Version:

@@ -18,7 +18,7 @@ from changeflow.streaming.batches import MicroBatch, run_batches
 
 MATCH_WITHIN_SECONDS = 10 * 60
 
-# Both tables are sorted by `day`, so that a batch reads only the days around its own rows.
+# Both tables are clustered by `day`, so that a batch reads only the days around its own rows.
 _REQUEST = ("day", "activity_id", "account_number", "activity_timestamp")
 _MATCH = ("txn_id", "txn_date", "amount")
 _WITHDRAWAL = ("day", "account_number", *_MATCH, "seq")
@@ -63,7 +63,7 @@ def maintain_transfer_matches(
         .where(all_present(["txn_id", "account_number", "txn_date"]))
         .select(*_WITHDRAWAL)
     )
-    both, by_day = union_all([requests, withdrawals]), Layout(sort_by=("day",))
+    both, by_day = union_all([requests, withdrawals]), Layout(cluster_by=("day",))
     seen = warehouse.table("transfer_matches_state", by_day).declare(withdrawals.schema)
     matches = warehouse.table("transfer_matches", by_day).declare(both.select(*_REQUEST, *_MATCH).schema)
 

@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from changeflow.operators.skew import HOT_ROWS_SETTING
 from changeflow.session import build_session, session_settings
-from changeflow.storage.layout import SMALL_TABLE_SETTING
 from changeflow.storage.warehouse import Warehouse
+from tests.helpers import AS_IF_LARGE, LAKES
 from tests.odd_lake import OddLake, add_to_lake
 
 
@@ -20,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
+            # Optimising generated code takes longer than running it on so few rows.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -44,22 +45,14 @@ def empty_lake(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones, in a time zone that has daylight saving."""
-    settings = {
-        HOT_ROWS_SETTING: "10",
-        SMALL_TABLE_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
-@pytest.fixture(params=["sample_lake", "odd_lake", "empty_lake"])
-def any_lake(request) -> str:
-    if request.param == "odd_lake":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=LAKES)
+def any_lake(request, spark):
+    with session_settings(spark, LAKES[request.param]):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
@@ -22,9 +23,28 @@ from pyspark.sql.types import StructType
 
 from changeflow.banking import BANK_ACCOUNTS
 from changeflow.functions.changes import OPERATIONS
+from changeflow.operators.skew import HOT_ROWS_SETTING
 from changeflow.session import small_frame
+from changeflow.storage.layout import SMALL_TABLE_SETTING
 from changeflow.storage.table import Table
 
+# Makes small tables take the paths of large ones, in a time zone that has daylight saving.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "10",
+    SMALL_TABLE_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+# The fixtures that give a lake, each with the settings under which it is read.
+LAKES = {"sample_lake": {}, "odd_lake": AS_IF_LARGE, "empty_lake": {}}
+
+
+def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do `work` for the `name` of every selected test that uses the calling fixture. Small jobs mostly wait."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in {test.callspec.params["name"] for test in tests}}
+
 
 def _comparable(value):
     if isinstance(value, float):

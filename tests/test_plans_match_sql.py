@@ -3,9 +3,19 @@
 import pytest
 
 from changeflow.plans import all_plans, has_plain_sql, plain_sql
-from tests.helpers import assert_matches_sql
+from changeflow.session import session_settings
+from tests.helpers import LAKES, assert_matches_sql, side_by_side
 
+PLANS = all_plans()
 
-@pytest.mark.parametrize("name", [name for name in all_plans() if has_plain_sql(name)])
-def test_plan_returns_the_rows_of_its_sql(spark, any_lake, name):
-    assert_matches_sql(all_plans()[name](spark, any_lake), plain_sql(name), any_lake)
+
+@pytest.fixture(scope="module", params=LAKES)
+def comparisons(request, spark):
+    lake = request.getfixturevalue(request.param)
+    with session_settings(spark, LAKES[request.param]):
+        return side_by_side(request, lambda name: assert_matches_sql(PLANS[name](spark, lake), plain_sql(name), lake))
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if has_plain_sql(name)])
+def test_plan_returns_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -6,7 +6,7 @@ import pytest
 from changeflow.plans import all_plans, has_plain_sql, plain_sql, stores_output
 from changeflow.plans.loads import control_driven_loads
 from changeflow.storage.warehouse import Warehouse
-from tests.helpers import assert_matches_sql, assert_same_rows, stop_before_commit
+from tests.helpers import assert_matches_sql, assert_same_rows, side_by_side, stop_before_commit
 from tests.odd_lake import DAYS, OddLake, add_to_lake
 
 PLANS = all_plans()
@@ -50,6 +50,15 @@ def test_a_daily_job_goes_on_with_its_first_unfinished_batch(spark, tmp_path, na
     assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
 
 
+@pytest.mark.parametrize("name", ["customer_history", "merge_sparse_updates", "merge_soft_deletes"])
+def test_refreshing_the_changed_keys_equals_computing_all(spark, tmp_path, as_if_large, name):
+    logs = {table: rows for table, rows in OddLake(seed=6).tables().items() if table.startswith("bronze")}
+    early, out = pc.field("dms_timestamp") < DAYS[3], str(tmp_path / "out")
+    for part, arrived in enumerate([early, ~early]):
+        lake = add_to_lake(tmp_path, {table: rows.filter(arrived) for table, rows in logs.items()}, part)
+        assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
+
+
 @pytest.mark.parametrize(
     "name",
     ["reload_then_upsert", "file_upsert_partitioned", "insert_only_load", "upsert_composite_key", "validated_merge"],
@@ -64,13 +73,23 @@ def test_change_files_split_over_two_runs_give_the_same_table(spark, tmp_path, n
     assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
 
 
+@pytest.fixture(scope="module")
+def second_runs(request, spark, odd_lake, tmp_path_factory):
+    out = tmp_path_factory.mktemp("second_runs")
+
+    def check(name: str) -> None:
+        PLANS[name](spark, odd_lake, str(out / name))
+        assert_matches_sql(PLANS[name](spark, odd_lake, str(out / name)), plain_sql(name), odd_lake)
+
+    return side_by_side(request, check)
+
+
 @pytest.mark.parametrize(
     "name",
     [name for name, plan in PLANS.items() if stores_output(plan) and has_plain_sql(name) and name not in RUN_REPORTS],
 )
-def test_a_second_run_without_new_input_changes_nothing(spark, odd_lake, tmp_path, name):
-    PLANS[name](spark, odd_lake, str(tmp_path))
-    assert_matches_sql(PLANS[name](spark, odd_lake, str(tmp_path)), plain_sql(name), odd_lake)
+def test_a_second_run_without_new_input_changes_nothing(second_runs, name):
+    second_runs[name].result()
 
 
 def test_a_second_control_driven_run_reads_nothing(spark, sample_lake, tmp_path):

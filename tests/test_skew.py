@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators.identity import connected_components
-from changeflow.operators.joins import join_on, lookup, narrow_to
+from changeflow.operators.joins import join_on, lookup, narrow_to, outer_lookup
 from changeflow.operators.ordered import KeyOrder, as_of_join, following, max_before, previous, sum_before, sum_of_key
 from changeflow.operators.skew import HOT_ROWS_SETTING, find_hot_keys
 from changeflow.session import session_settings
@@ -55,6 +55,16 @@ def test_no_task_gets_a_whole_hot_key_in_a_lookup(skewed):
     assert largest_share(lookup(skewed, entries, ["key"]), "count") < 0.15
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10000"])
+def test_an_outer_lookup_equals_the_plain_join_and_gives_no_task_a_whole_hot_key(spark, skewed, broadcast_bytes):
+    entries = frame(spark, "key long, value int", (0, 1), (1, 2), (2, 3), (None, 4))
+    plain = skewed.join(entries, "key", "full")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        joined = outer_lookup(skewed, entries, ["key"])
+        assert largest_share(joined, "value") < 0.15 < 0.33 < largest_share(plain, "value")
+        assert_same_rows(joined.select(*plain.columns), plain)
+
+
 def test_no_task_gets_a_whole_hot_key_in_a_scan(skewed):
     scanned = KeyOrder(skewed, ["key"], ["id"]).scan(skewed, before=sum_before(F.lit(1)))
     assert largest_share(scanned, "before") < 0.15

@@ -131,7 +131,7 @@ def large_table(spark, warehouse, as_if_large) -> Table:
     """Shuffled serial ids in a layout whose files are small enough for it to count as large."""
     rows = spark.range(200_000, numPartitions=4).orderBy(F.xxhash64("id"))
     dated = rows.withColumn("day", F.expr("date_add(DATE '2024-01-01', CAST(id / 1000 AS INT))"))
-    return warehouse.table("t", Layout(sort_by=("id",), target_file_bytes=40_000)).overwrite(dated)
+    return warehouse.table("t", Layout(cluster_by=("id",), target_file_bytes=40_000)).overwrite(dated)
 
 
 def test_a_change_of_recent_keys_leaves_most_files_of_a_large_table_alone(spark, large_table):
