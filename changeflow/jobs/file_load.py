@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.changes import FILE_ORDER, in_change_file, in_load_file, op_keeps_row
 from changeflow.functions.control import SelectionRule
 from changeflow.jobs.runner import run_tables
-from changeflow.operators.latest import file_order_winners
+from changeflow.operators.latest import change_file_rows, file_order_winners
 from changeflow.operators.merge import upsert
 from changeflow.session import small_frame
 from changeflow.sources.bronze import Bronze, BronzeFolder
@@ -84,8 +84,8 @@ class FolderLoad:
         step, keys = self._step("last_incremental_file", f"{self.record.folder}/{newest}"), self.record.keys
         if keys:
             with Scratch(self.table.spark) as scratch:
-                winners = scratch.stage(file_order_winners(changes, keys).drop(*FILE_ORDER))
-                old = self.table.declare(winners.schema).files_holding(winners.select(*keys))
+                winners = scratch.sized(file_order_winners(changes, keys).drop(*FILE_ORDER))
+                old = self.table.declare(winners.schema).files_holding(change_file_rows(changes, keys).select(*keys))
                 self.table.replace(old, upsert(old.rows, winners, keys, keep=op_keeps_row()), step)
         else:
             self.table.append(changes.where("op = 'I'").drop(*FILE_ORDER), step)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import quoted
 from changeflow.operators.skew import find_hot_keys, fits_one_task
 from changeflow.session import union_all
-from changeflow.sizes import gets_broadcast, is_small_beside
+from changeflow.sizes import gets_broadcast, has_small_input, is_small_beside
 
 
 def join_on(
@@ -59,7 +59,7 @@ def outer_lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> Data
     which are no more than those keys and all have a match.
     """
     if is_small_beside(entries, rows):
-        matched = join_on(rows.select(*on), entries, on, "left_semi").distinct()
+        matched = narrow_to(rows.select(*on), entries.select(*on)).distinct()
         return union_all([join_on(rows, entries, on), join_on(entries, matched, on, "left_anti")])
     hot = find_hot_keys(rows, on)
     if not hot:
@@ -84,4 +84,5 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     It spares a later join, which must still drop such rows itself, from shuffling a whole table for a small batch.
     """
-    return join_on(rows, keys, keys.columns, "left_semi") if is_small_beside(keys, rows) else rows
+    pays_off = not has_small_input(rows) and is_small_beside(keys, rows)
+    return join_on(rows, keys, keys.columns, "left_semi") if pays_off else rows

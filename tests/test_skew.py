@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeflow.operators.identity import connected_components
 from changeflow.operators.joins import join_on, lookup, narrow_to, outer_lookup
 from changeflow.operators.ordered import KeyOrder, as_of_join, following, max_before, previous, sum_before, sum_of_key
-from changeflow.operators.skew import HOT_ROWS_SETTING, find_hot_keys
+from changeflow.operators.skew import HOT_ROWS_SETTING, MAX_TASKS, find_hot_keys
 from changeflow.session import session_settings
 from tests.helpers import assert_same_rows, frame
 
@@ -70,6 +70,15 @@ def test_no_task_gets_a_whole_hot_key_in_a_scan(skewed):
     assert largest_share(scanned, "before") < 0.15
 
 
+def test_a_key_can_be_cut_into_as_many_slices_as_the_largest_cluster_needs(spark):
+    rows = spark.range(400_000).withColumn("key", F.lit(0))
+    with session_settings(spark, {HOT_ROWS_SETTING: "10", "spark.sql.shuffle.partitions": str(MAX_TASKS)}):
+        assert find_hot_keys(rows, ["key"]).pieces == 40_000
+        order = KeyOrder(rows, ["key"], ["id"])
+    scanned = order.scan(rows, before=sum_before(F.lit(1)))
+    assert scanned.agg(F.count("*"), F.count_if(F.zeroifnull("before") == F.col("id"))).first() == (400_000, 400_000)
+
+
 def test_no_task_gets_all_rows_that_ask_for_one_key_at_one_time(skewed):
     versions = skewed.selectExpr("key", "id AS since", "id AS value").where("since < 100")
     asking = skewed.withColumn("asked", F.lit(50).cast("long"))
