@@ -10,7 +10,7 @@ from changeflow.functions.times import month_start
 from changeflow.jobs.daily import arrived_between, arrived_through, daily_batches
 from changeflow.operators.history import net_changes_per_batch
 from changeflow.operators.latest import last_changes
-from changeflow.session import union_all
+from changeflow.session import small_frame, union_all
 from changeflow.storage.layout import Layout
 from changeflow.storage.table import Table
 from changeflow.storage.warehouse import Warehouse
@@ -26,7 +26,7 @@ def maintain_totals(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     changes = _as_shares(transactions)
     totals = warehouse.table("account_totals", Layout(cluster_by=("txn_month",)))
     state = warehouse.table("account_totals_state", Layout(cluster_by=("id",)))
-    totals.declare(_corrections(changes).drop("batch_date").schema)
+    totals.declare(_corrections(small_frame(warehouse.spark, [], changes.schema)).drop("batch_date").schema)
     state.declare(changes.drop("dms_timestamp").schema)
 
     def corrections_per_day(dated: DataFrame) -> DataFrame:

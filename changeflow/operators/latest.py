@@ -19,6 +19,7 @@ from changeflow.functions.changes import (
 )
 from changeflow.functions.text import all_present
 from changeflow.operators.joins import lookup
+from changeflow.operators.skew import find_hot_keys
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -67,9 +68,12 @@ def commit_order_winners(changes: DataFrame, keys: Sequence[str] = KEYS) -> Data
 def newest_with_ties(changes: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """All rows with a known operation at their key's newest commit time. Null keys form a group of their own.
 
-    A join against the maxima is used instead of `rank`, which would gather all tied rows in one task.
+    `rank` gathers a key's tied rows in one task, so if a key is hot the rows are joined to the maxima instead.
     """
     dated = changes.where("cdc_timestamp IS NOT NULL")
+    if not find_hot_keys(dated, keys):
+        place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("cdc_timestamp")))
+        return dated.withColumn("_place", place).where("_place = 1").drop("_place").where(has_known_operation())
     newest = dated.groupBy(*keys).agg(F.max("cdc_timestamp").alias("cdc_timestamp"))
     return lookup(dated.where(has_known_operation()), newest, newest.columns, "left_semi", match_nulls=True)
 

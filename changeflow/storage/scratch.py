@@ -40,6 +40,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._root = Folder(spark, shared_root(spark))
         self._name = f"changeflow-scratch-{uuid4().hex}"
+        self._in_block = False
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return a frame that reads the result."""
@@ -64,10 +65,12 @@ class Scratch:
     def _write(self, rows: DataFrame, layout: Layout) -> str:
         location = f"{self._root.location}/{self._name}/{uuid4().hex}"
         layout.write(rows, location)
-        self._root.remove_own_at_exit(self._name)
+        if not self._in_block:
+            self._root.remove_own_at_exit(self._name)
         return location
 
     def __enter__(self) -> Scratch:
+        self._in_block = True
         return self
 
     def __exit__(self, *error) -> None:
