@@ -51,8 +51,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFr
     copy of its text. Ids play no part, so they may be null or shared.
     """
     cut = cut_spans(shielded(docs), _repeated_spans(docs, length))
-    text = F.when(F.size("spans") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
-    return unshielded(cut, docs, text=text, kept_bytes=F.col("kept"), removed_spans=F.col("spans"))
+    text, kept_bytes = F.make_valid_utf8(F.col("kept").cast("string")), F.coalesce("kept", F.lit(b""))
+    return unshielded(cut, docs, text=text, kept_bytes=kept_bytes, removed_spans=F.col("spans"))
 
 
 def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
@@ -100,16 +100,8 @@ def _shared_segments(pieces: DataFrame, length: int, choices: int, steps: Steps)
     shared = steps.stage(cuts.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1"))
     wanted = cuts.join(shared, "anchor", "left_semi").groupBy(*_PIECE)
     wanted = steps.stage(wanted.agg(F.collect_set(F.struct("skipped", "size", "anchor", "places")).alias("cuts")))
-    segments = F.transform(
-        "cuts",
-        lambda cut: F.struct(
-            (F.col("origin") + cut.skipped).alias("origin"),
-            F.substring("text", cut.skipped + 1, cut["size"]).alias("text"),
-            cut.anchor.alias("anchor"),
-            cut.places.alias("places"),
-        ),
-    )
-    return steps.stage(pieces.join(wanted, _PIECE).select(*KEY, F.inline(segments)))
+    schema = "id long, variant long, origin long, text binary, anchor long, places long"
+    return steps.stage(map_texts(pieces.join(wanted, _PIECE), _cut_out, schema))
 
 
 def _segments(length: int, choices: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -137,6 +129,24 @@ def _segments(length: int, choices: int, batch: pa.RecordBatch) -> Iterator[pa.R
     )
 
 
+def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The `cuts` of each piece as pieces of their own. They overlap, so they are handed over a part at a time."""
+    texts, cuts, owners = Texts.of(batch["text"]), batch["cuts"].flatten(), batch["cuts"].value_parent_indices()
+    for part in slices_within(cuts.field("size").to_numpy(), 4 * len(texts.data)):
+        piece, (skipped, size, anchor, places) = owners[part].to_numpy(), map(np.asarray, cuts[part].flatten())
+        starts = texts.offsets[piece] + skipped
+        bounds = zip(starts.tolist(), (starts + size).tolist(), strict=True)
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(piece) for name in KEY},
+                "origin": batch["origin"].to_numpy()[piece] + skipped,
+                "text": [texts.data[start:end] for start, end in bounds],
+                "anchor": anchor,
+                "places": places,
+            }
+        )
+
+
 def _least_within(loads: np.ndarray, choices: int) -> np.ndarray:
     """For each position, the first of the `choices` positions from there on whose eight bytes hash least."""
     picked = np.empty(len(loads), np.int64)

@@ -70,8 +70,7 @@ def find_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
 def _cut(docs: DataFrame, window: int) -> DataFrame:
     with Steps(docs.sparkSession) as steps:
         spans = keep(merged_spans(_repeats(docs, window, steps), word=F.min("word"), end_word=F.max("end_word")))
-    cut = cut_spans(shielded(docs), spans)
-    return cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept").cast("string")))
+    return cut_spans(shielded(docs), spans).withColumn("text", F.col("kept").cast("string"))
 
 
 def _repeats(docs: DataFrame, window: int, steps: Steps) -> DataFrame:
@@ -152,6 +151,7 @@ def _extend_hits(exchange: Exchange, block: int, window: int, batch: pa.RecordBa
 
     # A window whose source is in this very batch needs no answer from its shard, which a common one would swamp.
     shard = exchange.shard_of(np.where(source_id < doc_id, doc_id, high))
+    # Most windows are their own source, so sources travel as differences, which compress to nearly nothing.
     has_source = source_id != _NO_SOURCE
     source = (has_source, (doc_id - source_id) * has_source, (word - source_word) * has_source)
     yield exchange.send(shard, high, low, *source, doc_id, variant, word, start - texts.offsets[doc], size)
@@ -171,7 +171,8 @@ def _earliest(high: np.ndarray, low: np.ndarray, source_id: np.ndarray, source_w
 def _confirm(exchange: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Send each window that has a source in an earlier document back to its own."""
     high, low, has_source, ids_back, words_back, doc_id, variant, word, start, size = inbox.columns()
-    source_id, source_word = _earliest(high, low, np.where(has_source, doc_id - ids_back, _NO_SOURCE), word - words_back)
+    offered = np.where(has_source, doc_id - ids_back, _NO_SOURCE)
+    source_id, source_word = _earliest(high, low, offered, word - words_back)
     columns = [column[source_id < doc_id] for column in (doc_id, variant, word, source_id, source_word, start, size)]
     yield exchange.send(exchange.shard_of(columns[0]), *columns)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.documents import KEY
+from changeflow.llm.documents import KEY, annotate
 
 
 def merged_spans(ranges: DataFrame, **more: Column) -> DataFrame:
@@ -26,19 +27,21 @@ def merged_spans(ranges: DataFrame, **more: Column) -> DataFrame:
 
 
 def cut_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add to keyed documents their `spans`, if only an empty list, and `kept`: the bytes outside those."""
-    joined = rows.join(spans, KEY, "left").withColumn("kept", F.coalesce("text", F.lit("")).cast("binary"))
-    ends = F.concat(F.array(F.lit(0)), "spans.end")
-    starts = F.concat("spans.start", F.array(F.octet_length("kept")))
-    gaps = F.zip_with(ends, starts, lambda end, start: F.substring("kept", end + 1, start - end).cast("string"))
-    return joined.withColumns(
-        {
-            "kept": F.coalesce(F.array_join(gaps, "").cast("binary"), "kept"),
-            "spans": F.coalesce("spans", F.array()),
-        }
-    )
+    """Give keyed documents their `spans`, if only an empty list, and for their text `kept`: the bytes outside those."""
+    joined = rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return annotate(joined, _kept_bytes, "kept binary")
 
 
 def covered_length(spans: Column, start: str = "start", end: str = "end") -> Column:
     """The total length of disjoint spans."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span[end] - span[start])
+
+
+def _kept_bytes(batch: pa.RecordBatch) -> list[pa.Array]:
+    """In Python, because Spark's `substring` would copy a whole text for each of its spans."""
+    texts = batch["text"].cast(pa.binary()).to_pylist()
+    for row, spans in enumerate(batch["spans"].to_pylist()):
+        if spans:
+            gaps = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), None], strict=True)
+            texts[row] = b"".join(texts[row][start:end] for start, end in gaps)
+    return [pa.array(texts, pa.binary())]
