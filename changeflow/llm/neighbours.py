@@ -2,8 +2,8 @@
 
 The vectors are dealt by hash into segments of bounded size, and each segment gets a forest of its own. So building
 takes one shuffle, a vector is stored once however many trees there are, and copies of one vector make no hot spot.
-Queries visit the segments in blocks. The candidates from a forest's best leaves are reranked exactly, and only each
-segment's best few are shuffled to be merged.
+The index stays where it is stored, and queries come to it in blocks of bounded size. The candidates from a forest's
+best leaves are reranked exactly, and only each task's best few are shuffled to be merged.
 
 How many leaves a search needs depends on the data. Each segment measures that for itself while it is built, against
 brute force for a bounded sample of its own vectors.
@@ -21,21 +21,19 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import factorize, list_array, offsets_of, spread
+from changeflow.llm.arrays import factorize, list_array, offsets_of, run_offsets, spread
 from changeflow.llm.documents import each_group
 from changeflow.llm.forest import Forest
 from changeflow.llm.steps import keep
-from changeflow.sizes import shuffle_tasks
+from changeflow.session import union_all
 
-SEGMENT_VALUES = 1 << 21
-QUERY_BLOCK = 4096
+SEGMENT_VALUES = 1 << 20
+QUERY_BLOCK_VALUES = 1 << 22
 CALIBRATION_QUERIES = 64
 
-_LEAST_QUERY_BLOCK = 32
 _INDEX = "segment long, dimensions int, leaves long, points binary, forest binary, copies array<long>, ids array<long>"
 
 
@@ -52,36 +50,35 @@ def build_index(
     A segment holds about `segment_values` components. Equal vectors in it are one point with several ids.
     """
     usable = _usable(vectors)
-    segments = math.ceil((usable.agg(F.sum("dimensions")).first()[0] or 1) / segment_values)
-    dealt = usable.withColumn("segment", F.pmod(F.hash("vec_id", "embedding"), F.lit(segments)))
+    segments = _parts_needed(usable, segment_values)
+    dealt = usable.withColumn("segment", _part_of(segments))
     ordered = dealt.repartitionById(segments, "segment").sortWithinPartitions("segment", "dimensions")
     return keep(ordered.mapInArrow(partial(_build_segments, k, recall, trees, leaf_size), _INDEX))
 
 
-def nearest_neighbours(index: DataFrame, queries: DataFrame, k: int = 10, exact: bool = False) -> DataFrame:
+def nearest_neighbours(
+    index: DataFrame, queries: DataFrame, k: int = 10, exact: bool = False, block_values: int = QUERY_BLOCK_VALUES
+) -> DataFrame:
     """For each query its `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`, the exact distance.
 
     A query never finds its own id, and ties go to the smaller id. An id that is repeated, on either side, counts once,
-    at its least distance. With `exact` every point is a candidate, which is brute force.
+    at its least distance. With `exact` every point is a candidate, which is brute force. The queries are measured,
+    and sent to the tasks about `block_values` components at a time.
     """
-    queries, tasks = _usable(queries), shuffle_tasks(index.sparkSession)
-    segments, n_queries = (index.agg(F.max("segment")).first()[0] or 0) + 1, queries.count()
-    # Where there are fewer segments than tasks, smaller blocks keep all tasks busy.
-    blocks = max(math.ceil(n_queries / QUERY_BLOCK), min(tasks // segments, n_queries // _LEAST_QUERY_BLOCK), 1)
-    visits = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).unionByName(
-        queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks))).withColumn(
-            "segment", F.explode(F.sequence(F.lit(0), F.lit(segments - 1)))
-        ),
-        allowMissingColumns=True,
-    )
-    task = F.pmod(F.col("segment") * blocks + F.col("block"), F.lit(tasks)).cast("int")
-    visits = visits.repartitionById(min(tasks, segments * blocks), task)
-    found = visits.sortWithinPartitions("segment", "dimensions", "block", "vec_id").mapInArrow(
-        partial(_search_segments, k, exact), "query_id long, vec_id long, score double"
-    )
+    queries, found = _usable(queries).distinct(), []
+    blocks = _parts_needed(queries, block_values)
+    for block in range(blocks):
+        own = queries.where(_part_of(blocks) == block).toArrow().sort_by("dimensions")
+        by_length = {
+            rows["dimensions"][0].as_py(): (rows["vec_id"].to_pylist(), _matrix(rows))
+            for rows in each_group(own.to_batches(), ["dimensions"])
+        }
+        search = partial(_search_segments, by_length, k, exact)
+        found.append(keep(index.mapInArrow(search, "query_id long, vec_id long, score double")))
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        found.repartition("query_id")
+        union_all(found)
+        .repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -103,6 +100,14 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _parts_needed(vectors: DataFrame, values_per_part: int) -> int:
+    return math.ceil((vectors.agg(F.sum("dimensions")).first()[0] or 1) / values_per_part)
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.hash("vec_id", "embedding"), F.lit(parts))
+
+
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["embedding"].flatten().cast(pa.float64(), safe=False).to_numpy().reshape(rows.num_rows, -1)
 
@@ -150,26 +155,36 @@ def _leaves_needed(forest: Forest, points: np.ndarray, k: int, recall: float, ra
     return math.ceil(np.quantile(met_after or [1], recall))
 
 
-def _search_segments(k: int, exact: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each group is a segment's row, which sorts first as it has no `vec_id`, and then a block of queries."""
-    for rows in each_group(batches, ["segment", "dimensions", "block"]):
-        if rows["vec_id"][0].is_valid or rows.num_rows == 1:
-            continue
-        points = np.frombuffer(rows["points"][0].as_buffer()).reshape(-1, rows["dimensions"][0].as_py())
-        forest, leaves = Forest.from_bytes(rows["forest"][0].as_py()), rows["leaves"][0].as_py()
-        copies, ids = (pc.list_flatten(rows[name][:1]).to_numpy() for name in ("copies", "ids"))
-        first_id, results = offsets_of(copies), []
-        for query_id, query in zip(rows["vec_id"][1:].to_pylist(), _matrix(rows[1:]), strict=True):
-            point = np.arange(len(points)) if exact else _candidates(forest, len(points), query, leaves, k + 1)
-            score = _distances(points[point], query)
-            is_near = score <= np.partition(score, min(k, len(score) - 1))[min(k, len(score) - 1)]
-            # Of a point's ascending ids, no more than the first k and the query's own can matter.
-            taken = np.minimum(copies[point[is_near]], k + 1)
-            vec_id, score = ids[spread(first_id[point[is_near]], taken)], np.repeat(score[is_near], taken)
-            best = np.lexsort((vec_id, score))
-            best = best[vec_id[best] != query_id][:k]
-            results.append((np.full(len(best), query_id), vec_id[best], score[best]))
-        yield pa.record_batch([*map(np.concatenate, zip(*results, strict=True))], ["query_id", "vec_id", "score"])
+def _search_segments(
+    queries: dict[int, tuple[list[int], np.ndarray]], k: int, exact: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` nearest in all of a task's segments. The queries' ids and vectors are given by their length."""
+    best = []
+    for segment in (segment for batch in batches for segment in batch.to_struct_array()):
+        if own := queries.get(segment["dimensions"].as_py()):
+            found = [*best, *_search_segment(segment.as_py(), *own, k, exact)]
+            query_id, vec_id, score = map(np.concatenate, zip(*found, strict=True))
+            order = np.lexsort((vec_id, score, query_id))
+            order = order[run_offsets(query_id[order], vec_id[order])[:-1]]
+            order = order[query_id[order] != vec_id[order]]
+            order = order[spread(0, np.diff(run_offsets(query_id[order]))) < k]
+            best = [[query_id[order], vec_id[order], score[order]]]
+    yield from (pa.record_batch(columns, ["query_id", "vec_id", "score"]) for columns in best)
+
+
+def _search_segment(segment: dict, query_ids: list[int], queries: np.ndarray, k: int, exact: bool) -> Iterator[list]:
+    """For each query, the ids and distances of its nearest candidates: at least `k` beside its own."""
+    points = np.frombuffer(segment["points"]).reshape(-1, segment["dimensions"])
+    forest, copies, ids = Forest.from_bytes(segment["forest"]), np.array(segment["copies"]), np.array(segment["ids"])
+    first_id = offsets_of(copies)
+    for query_id, query in zip(query_ids, queries, strict=True):
+        point = np.arange(len(points)) if exact else _candidates(forest, len(points), query, segment["leaves"], k + 1)
+        score = _distances(points[point], query)
+        is_near = score <= np.partition(score, min(k, len(score) - 1))[min(k, len(score) - 1)]
+        # Of a point's ascending ids, no more than the first k and the query's own can matter.
+        taken = np.minimum(copies[point[is_near]], k + 1)
+        vec_id = ids[spread(first_id[point[is_near]], taken)]
+        yield [np.full(len(vec_id), query_id), vec_id, np.repeat(score[is_near], taken)]
 
 
 def _candidates(forest: Forest, n_points: int, query: np.ndarray, leaves: int, least: int) -> np.ndarray:
