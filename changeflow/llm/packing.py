@@ -92,14 +92,48 @@ def improve(bins: list[list[int]], sizes: Sequence[int], capacity: int) -> list[
 
     A fuller bin takes one or two items from an emptier one, for none, one or two of its own that are smaller in
     sum. Each such step raises the sum of squared fills, so the free room gathers in few bins until they are empty.
-    The search ends when no step is left, or when no packing could do with fewer bins.
+    When no such step is left, full bins give two items for one of the same size, which frees small items for further
+    steps. The search ends when that fails too, or when no packing could do with fewer bins.
     """
     fewest = math.ceil(sum(sizes) / capacity)
-    while len(bins) > fewest and _Sweep(bins, sizes, capacity).run():
+    while len(bins) > fewest and (_Sweep(bins, sizes, capacity).run() or _free_small_items(bins, sizes, capacity)):
         bins = [items for items in bins if items]
     return bins
 
 
+def _free_small_items(bins: list[list[int]], sizes: Sequence[int], capacity: int) -> bool:
+    """Let each full bin give two items to an underfull one, for one as large as both. Returns whether any did."""
+    full, singles, traded = [], defaultdict(list), False
+    for items in bins:
+        if sum(map(sizes.__getitem__, items)) == capacity:
+            full.append(items)
+        else:
+            for item in items:
+                singles[sizes[item]].append((item, items))
+    for items in full:
+        for size, pair in sorted(_pairs(items, sizes).items(), reverse=True):
+            if singles[size]:
+                single, others = singles[size].pop()
+                _swap(items, pair, others, (single,))
+                traded = True
+                break
+    return traded
+
+
+def _pairs(items: list[int], sizes: Sequence[int]) -> dict[int, tuple[int, ...]]:
+    """For each size that two of the items have together, such a pair."""
+    by_size = defaultdict(list)
+    for item in items:
+        by_size[sizes[item]].append(item)
+    kinds = [item for alike in by_size.values() for item in alike[:2]]
+    return {sizes[one] + sizes[other]: (one, other) for one, other in combinations(kinds, 2)}
+
+
+def _swap(one: list[int], from_one: tuple[int, ...], other: list[int], from_other: tuple[int, ...]) -> None:
+    for items, leaving, coming in ((one, from_one, from_other), (other, from_other, from_one)):
+        items[:] = [*(item for item in items if item not in leaving), *coming]
+
+
 class _Shelves:
     """Stacks under small whole numbers. A bit per non-empty stack finds the nearest one in constant time."""
 
@@ -157,8 +191,7 @@ class _Sweep:
                 return False
             giver, fill, taken = self._offers.take(given + gain)
             if self._waiting.get(giver) == fill:
-                for number, leaving, coming in ((taker, own[given], taken), (giver, taken, own[given])):
-                    self._bins[number] = [*(item for item in self._bins[number] if item not in leaving), *coming]
+                _swap(self._bins[taker], own[given], self._bins[giver], taken)
                 self._enlist(giver)
                 return True
 
@@ -171,12 +204,7 @@ class _Sweep:
 
     def _bundles(self, number: int) -> dict[int, tuple[int, ...]]:
         """For each size that one or two of a bin's items have together, such items."""
-        by_size = defaultdict(list)
-        for item in self._bins[number]:
-            by_size[self._sizes[item]].append(item)
-        kinds = [item for items in by_size.values() for item in items[:2]]
-        pairs = {self._sizes[one] + self._sizes[other]: (one, other) for one, other in combinations(kinds, 2)}
-        return pairs | {size: (items[0],) for size, items in by_size.items()}
+        return _pairs(self._bins[number], self._sizes) | {self._sizes[item]: (item,) for item in self._bins[number]}
 
     def _fill(self, number: int) -> int:
         return sum(map(self._sizes.__getitem__, self._bins[number]))
@@ -206,4 +234,6 @@ def _pack_pools(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         placed = pool.take([item for items in bins for item in items])
         first, before = np.repeat(offsets_of(counts)[:-1], counts), offsets_of(placed["length"].to_numpy())[:-1]
         piece_id = placed["piece_id"]
-        yield pa.record_batch([piece_id, piece_id.take(first), before - before[first]], ["piece_id", "sequence_id", "offset"])
+        yield pa.record_batch(
+            {"piece_id": piece_id, "sequence_id": piece_id.take(first), "offset": before - before[first]}
+        )
