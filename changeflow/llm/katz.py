@@ -18,7 +18,7 @@ from changeflow.llm.exchange import exchange_for, map_payloads
 from changeflow.llm.ngram_model import NgramCounts, NgramModel
 from changeflow.llm.ngram_tables import Placement
 from changeflow.llm.steps import Steps, keep
-from changeflow.llm.vocabulary import UNKNOWN, Frequencies, encode_corpus
+from changeflow.llm.vocabulary import Frequencies, encode_corpus
 
 ORDER = 3
 # Greater counts are taken as reliable, and are not discounted.
@@ -65,8 +65,7 @@ class Katz:
         word_tallies = np.array([words[counts == count].sum() for count in range(DISCOUNTED_COUNTS + 2)])
         discounts = good_turing(word_tallies).take(counts, mode="clip")
         freed = discounts @ words
-        kept = counts - discounts
-        kept[UNKNOWN] = freed or 1
+        kept = np.where(counts > 0, counts - discounts, freed or 1)
         return cls(frequencies, kept / (frequencies.tokens + (freed == 0)), [good_turing(own) for own in tallies])
 
     def unigram(self, tokens: np.ndarray) -> np.ndarray:
