@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import changes, factorize, list_array, mix, offsets_of, owners_of, spread, sums_between
@@ -65,9 +65,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: i
         judged = grouped.join(steps.stage(grouped.groupBy("component").agg(first)), "component")
         judged = keep(judged.selectExpr("id", "digest", "id = first.id AND digest = first.digest AS stays"))
     rows = shielded(docs).withColumn("digest", _digest()).join(judged, ["id", "digest"], "left")
-    # Rows outside any group are told apart by a number, so that only repeats of a group's first row fall together.
-    rows = rows.where("stays IS NOT FALSE").withColumn("apart", F.when(F.isnull("stays"), F.monotonically_increasing_id()))
-    return unshielded(rows.dropDuplicates(["id", "digest", "apart"]), docs)
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id", "digest").orderBy(F.isnull("doc_id"))))
+    return unshielded(rows.where("stays IS NULL OR (stays AND copy = 1)"), docs)
 
 
 def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -122,7 +121,8 @@ class _Matrix:
     def pairs(self) -> DataFrame:
         links = self._multiply(self._members.withColumn("is_open", F.lit(True)), spanning=False).distinct()
         for end in ("high", "low"):
-            links = links.join(self._rows.selectExpr(f"row AS {end}", f"first_id AS {end}_id", f"size AS {end}_size"), end)
+            texts = self._rows.selectExpr(f"row AS {end}", f"first_id AS {end}_id", f"size AS {end}_size")
+            links = links.join(texts, end)
         in_order = F.sort_array(F.array("low_id", "high_id"))
         jaccard = F.expr("overlap / (high_size + low_size - overlap)").alias("jaccard")
         return links.select(in_order[0].alias("doc_id"), in_order[1].alias("other_id"), "overlap", jaccard)
@@ -162,7 +162,8 @@ class _Matrix:
         columns. As near copies agree in that for most columns, a row joins few blocks.
         """
         size, threshold = F.col("size"), self._threshold
-        long, short = (F.size("shingles") - _share_of(size, share) + 1 for share in (threshold, 2 / (1 + 1 / threshold)))
+        shares = threshold, 2 * threshold / (1 + threshold)
+        long, short = (F.size("shingles") - _share_of(size, share) + 1 for share in shares)
         prefixes = self._entries.select(
             "row",
             F.least(F.ceil(F.size("shingles") / _ROW_ENTRIES), F.lit(self._tile_rows)).alias("weight"),
@@ -193,9 +194,8 @@ class _Matrix:
             "IF(is_open, open_tiles + other_tiles, open_tiles) AS partners",
         )
         paired = tiled.join(self._entries, "row").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
-        paired = paired.selectExpr(
-            "block", "least(tile, partner) AS one", "greatest(tile, partner) AS other", "tile", "row", "size", "shingles"
-        )
+        tile_pair = ("block", "least(tile, partner) AS one", "greatest(tile, partner) AS other")
+        paired = paired.selectExpr(*tile_pair, "tile", "row", "size", "shingles")
         dealt = paired.repartition(shuffle_tasks(members.sparkSession), "block", "one", "other")
         return dealt.sortWithinPartitions("block", "one", "other", "tile").mapInArrow(
             partial(_multiply_tiles, self._threshold, spanning),

@@ -36,7 +36,7 @@ LOG_UNIT = 2.0**-32
 
 
 class Smoothing(Protocol):
-    """Gives a seen n-gram the probability `(count - discount) / denominator` of its own, and the rest to lower orders."""
+    """Gives a seen n-gram `(count - discount) / denominator` as its own probability, and the rest to lower orders."""
 
     def unigram(self, tokens: np.ndarray) -> np.ndarray:
         """The probabilities without any context."""
@@ -125,7 +125,8 @@ class NgramModel:
             ]
             send = partial(_send_tokens, placement, lanes, copies, range(own[0], own[-1] + 1))
             records = lanes.deliver(map_payloads(corpus.batches, send, PARCELS))
-            scored = lanes.per_shard(partial(_score_lane, placement, self.smoothing, exchange), PARCELS, *tables, records)
+            evaluate = partial(_score_lane, placement, self.smoothing, exchange)
+            scored = lanes.per_shard(evaluate, PARCELS, *tables, records)
             sums.append(steps.stage(exchange.per_shard(_add_scores, "row long, units long", exchange.deliver(scored))))
         scores = union_all(sums).groupBy("row").agg((F.sum("units") * LOG_UNIT).alias("score"))
         return corpus.documents.join(scores, "row")
@@ -154,13 +155,15 @@ def _list_pieces(placement: Placement, batches: Iterator[pa.RecordBatch]) -> Ite
         previous = np.repeat(batch["id"].to_numpy(), pieces)
         nothing = np.full(len(previous), NO_WORD)
         shard = placement.shard_of(previous, spread(0, pieces))
-        yield placement.exchange.send(shard, np.zeros_like(shard), nothing, previous, *[nothing] * (placement.order - 2))
+        older = [nothing] * (placement.order - 2)
+        yield placement.exchange.send(shard, np.zeros_like(shard), nothing, previous, *older)
 
 
 def _count_shard(placement: Placement, continuations: bool, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     counts, *words = inbox.columns()
     levels = count_levels(words, counts, placement.width, continuations)
-    tallies = [np.bincount(level.counts[level.counts <= TALLIED_COUNTS], minlength=TALLIED_COUNTS + 1) for level in levels]
+    low_counts = (level.counts[level.counts <= TALLIED_COUNTS] for level in levels)
+    tallies = [np.bincount(own, minlength=TALLIED_COUNTS + 1) for own in low_counts]
     row = shard_row(inbox.shard, level_columns(levels, placement.width))
     yield row.append_column("tallies", pa.array([np.concatenate(tallies)]))
 
@@ -183,7 +186,10 @@ def _context_sums(levels: list[Level], width: int, smoothing: Smoothing) -> Colu
     return [np.concatenate(column) for column in zip(*sums, strict=True)]
 
 
-def _send_split_sums(placement: Placement, smoothing: Smoothing, shard: int, table: Columns) -> Iterator[pa.RecordBatch]:
+def _send_split_sums(
+    placement: Placement, smoothing: Smoothing, shard: int, table: Columns
+) -> Iterator[pa.RecordBatch]:
+    """This shard's part of the sums of each context of a split word, under a hash of the context's words."""
     levels, names, is_split = read_levels(table, placement.width), [], []
     for level in levels:
         shorter, oldest = np.divmod(level.contexts, placement.width)
@@ -212,7 +218,8 @@ def _weigh_contexts(placement: Placement, smoothing: Smoothing, inbox: Inbox) ->
     weights, denominators = [], np.ones(1)
     for level, start in zip(levels, offsets_of([len(level.contexts) for level in levels]), strict=False):
         total, freed, lower = (column[start : start + len(level.contexts)] for column in sums)
-        denominators, backoffs = smoothing.weights(total, freed, lower / denominators[level.contexts // placement.width])
+        shorter = level.contexts // placement.width
+        denominators, backoffs = smoothing.weights(total, freed, lower / denominators[shorter])
         weights += [denominators, backoffs]
     yield shard_row(inbox.shard, weights)
 
@@ -241,7 +248,10 @@ def _send_tokens(
     yield lanes.send(lane[chosen], np.repeat(rows, lengths)[token[chosen]], *(column[chosen] for column in words))
 
 
-def _score_lane(placement: Placement, smoothing: Smoothing, exchange: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _score_lane(
+    placement: Placement, smoothing: Smoothing, exchange: Exchange, inbox: Inbox
+) -> Iterator[pa.RecordBatch]:
+    """Evaluate the recursion for each token, from its unigram up, and send each document the sum of its logarithms."""
     width = placement.width
     levels, weights = read_levels(inbox.columns(0), width), inbox.columns(1)
     for row, last, *history in inbox.chunks(2):

@@ -110,7 +110,7 @@ def near_duplicate_groups(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, directory: str) -> DataFrame:
-    """Each document's place in 16 shards of nearly equal bytes, in an order that mixes them but keeps copies together."""
+    """Each document's place in 16 shards of nearly equal bytes, mixed, but with copies side by side."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     docs = read_table(spark, directory, "documents").select(
         "doc_id",

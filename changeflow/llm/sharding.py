@@ -69,7 +69,8 @@ def _split(keys: DataFrame, target: float) -> tuple[DataFrame, DataFrame]:
     for seed in count(1):
         ranged = _in_ranges(keys, splitters)
         is_overfull = (F.sum("size") - F.max("size") > 2 * target).alias("is_overfull")
-        measured = keep(ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), is_overfull))
+        totals = F.sum("size").alias("size"), F.count("*").alias("rows")
+        measured = keep(ranged.groupBy("range").agg(*totals, is_overfull))
         overfull = measured.where("is_overfull").select("range")
         if overfull.isEmpty():
             return splitters, measured

@@ -56,7 +56,7 @@ def prefixes(data: bytes, length: int) -> np.ndarray:
 
 
 class BlockwiseSorter:
-    """Produces a suffix array one bucket at a time (Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting").
+    """Produces a suffix array one bucket at a time (Kärkkäinen, "Fast BWT in small space", 2007).
 
     Only the suffixes at the positions of a difference cover are ranked beforehand, one in seven by default. Any two
     suffixes reach two such positions together within one period. So no comparison reads more than a period of
