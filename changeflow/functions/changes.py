@@ -21,6 +21,8 @@ OPERATIONS = {"INSERT": "I", "UPDATE": "U", "DELETE": "D"}
 # Full-load files are numbered after a fixed word; change files are named for the time of writing.
 LOAD_FILE_PREFIX = "LOAD"
 CHANGE_FILE_PREFIX = "2"
+# While a file of this name is in a bronze folder, its load files are being exchanged and are no full load.
+UNFINISHED_LOAD_MARK = "_LOAD_UNFINISHED"
 
 KEYS = ("id",)
 COMMIT_ORDER = ("cdc_timestamp", "seq")

@@ -19,6 +19,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 # No JSON value other than a tagged string starts with this letter.
 _STRING_TAG = "s"
 _END = '{"end":1}'
+# Spark's parser refuses numbers of over 1,000 characters, so their three runs of digits are cut to this length. That
+# is still beyond the range and the precision of every type.
+_MOST_DIGITS = 330
 
 
 def is_strict_base64(payload: Column, decoded: Column) -> Column:
@@ -47,9 +50,11 @@ def read_json(text: Column, names: Iterable[str]) -> Column:
     Spark's parser is lenient in two ways. It reads any value as text, so that 7 and "7" look alike; all strings are
     therefore tagged first. And it ignores whatever follows the first value; the text is therefore put in an array
     ahead of an end mark, which it can't imitate as that has no tag. Only a text that is exactly one value leaves the
-    mark in second place.
+    mark in second place. The parser allows 1,000 levels of nesting, of which this takes two; deeper texts are invalid.
     """
-    tagged = F.regexp_replace(text, f'"({_STRING_BODY}"?)', f'"{_STRING_TAG}$1')
+    shortened = F.regexp_replace(text, rf'("{_STRING_BODY}"?)|(\d{{1,{_MOST_DIGITS}}}+)\d*+', "$1$2")
+    parsable = F.when(F.octet_length(text) > 3 * _MOST_DIGITS, shortened).otherwise(text)
+    tagged = F.regexp_replace(parsable, f'"({_STRING_BODY}"?)', f'"{_STRING_TAG}$1')
     start = F.when(text.rlike(r"\A\s*\{"), '{"objects":[').otherwise('{"others":[')
     members = "".join(f"{quoted(_STRING_TAG + name)}: string, " for name in names)
     schema = f"objects array<struct<{members}end: int>>, others array<string>, flawed string"
@@ -71,7 +76,23 @@ def typed_member(read: Column, name: str, data_type: DataType) -> Column:
 
     Nothing is coerced. If a name repeats, the last counts.
     """
-    member = F.when(is_json_object(read), F.get(read["objects"], 0)[_STRING_TAG + name])
+    return typed_field(_top_object(read), name, data_type)
+
+
+def nested_object(read: Column, name: str, names: Iterable[str]) -> Column:
+    """The object in the top-level member `name`, for the `typed_field`s of the given names; null if it is none."""
+    member = _top_object(read)[_STRING_TAG + name]
+    schema = ", ".join(f"{quoted(_STRING_TAG + inner)} string" for inner in names)
+    return F.from_json(F.when(member.startswith("{"), member), schema)
+
+
+def _top_object(read: Column) -> Column:
+    return F.when(is_json_object(read), F.get(read["objects"], 0))
+
+
+def typed_field(members: Column, name: str, data_type: DataType) -> Column:
+    """Like `typed_member`, for a member of a `nested_object`."""
+    member = members[_STRING_TAG + name]
     if isinstance(data_type, NumericType):
         return member.try_cast(data_type)
     text = F.when(member.startswith(_STRING_TAG), F.substr(member, F.lit(len(_STRING_TAG) + 1)))

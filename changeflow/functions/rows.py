@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether one of `conditions` holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    """Whether one of `conditions` holds; false if there are none. The tree is balanced, so there may be many."""
+    conditions = list(conditions) or [F.lit(False)]
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
 
 
 def one_row_each(rows: DataFrame, keep: Sequence[str], structs: Iterable[Column]) -> DataFrame:

@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """`text` as a string in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))

@@ -28,6 +28,11 @@ def utc_time(instant: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({quoted(instant)}) * INTERVAL '0.000001' SECOND")
 
 
+def utc_instant(time: str) -> Column:
+    """The instant at which the UTC clock shows a column's time."""
+    return F.expr(f"timestamp_micros(({quoted(time)} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)")
+
+
 def parse_time(text: Column, spelling: str) -> Column:
     """The time as written; null unless `text` matches `spelling` and names a time that exists."""
     return F.when(text.rlike(spelling), text.try_cast("timestamp_ntz"))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.changes import FILE_ORDER, in_change_file, in_load_file, op_keeps_row
 from changeflow.functions.control import SelectionRule
 from changeflow.jobs.runner import run_tables
-from changeflow.operators.latest import change_file_rows, file_order_winners
+from changeflow.operators.latest import file_order_winners
 from changeflow.operators.merge import upsert
-from changeflow.session import small_frame
+from changeflow.session import in_parallel, small_frame
 from changeflow.sources.bronze import Bronze, BronzeFolder
+from changeflow.sources.lake import FILES_PER_BATCH
 from changeflow.storage.control import ControlRecord, ControlTable, records_for_folders
 from changeflow.storage.files import Folder
 from changeflow.storage.scratch import Scratch
@@ -32,11 +34,14 @@ class LoadReport:
 
 
 class FolderLoad:
-    """Loads one bronze folder into its record's `out_folder` in `warehouse`.
+    """Loads one bronze folder into its record's `out_folder` in `warehouse`, as plain Parquet.
 
     `default` becomes the control record if the folder has none. With a primary key, changes are upserted and only
     the files that hold changed keys are rewritten; without one, inserts are appended and other changes dropped.
-    `initial` are the rows that the table holds before its first write.
+    The table starts from the Parquet files found in that folder, or else from `initial`.
+
+    Change files are taken `files_per_batch` at a time until none wait. With `label_batches`, each written row gets
+    the `batch_no` of its batch, counted from the last full load, and the batch's last file name as `batch_mark`.
     """
 
     def __init__(
@@ -46,11 +51,15 @@ class FolderLoad:
         control: ControlTable,
         default: ControlRecord,
         initial: DataFrame | None = None,
+        files_per_batch: int | None = None,
+        label_batches: bool = False,
     ):
         self.bronze, self.control = bronze, control
+        self.files_per_batch, self.label_batches = files_per_batch, label_batches
         self.record = control.get_or_create(default)
-        self.table = warehouse.table(self.record.out_folder or default.out_folder, self.record.layout, initial)
-        self._advance_record()
+        out_folder = self.record.out_folder or default.out_folder
+        self.table = warehouse.plain_folder(out_folder, self.record.layout, initial, self._advance_record)
+        self.table.finish()
 
     def run(self, through: str | None = None) -> LoadReport:
         """Take whatever is waiting, or only the change files up to the one called `through`."""
@@ -67,47 +76,60 @@ class FolderLoad:
             return False
         rows = self.bronze.read(in_load_file()).withColumn("op", F.lit("I")).drop(*FILE_ORDER)
         self.table.overwrite(rows, self._step("last_full_load_date", str(load_time)))
-        self._advance_record()
         return True
 
     def apply_change_files(self, through: str | None = None) -> tuple[int, int]:
         """Apply the change files named after the mark. Returns the numbers of files and rows read."""
-        name = F.col("file_name")
-        pending = in_change_file() & (name > self.record.mark)
-        changes = self.bronze.read(pending if through is None else pending & (name <= through))
-        if changes is None:
-            return 0, 0
-        files, rows, newest = changes.groupBy(name).count().agg(F.count("*"), F.sum("count"), F.max(name)).first()
-        if not rows:
-            return 0, 0
-
-        step, keys = self._step("last_incremental_file", f"{self.record.folder}/{newest}"), self.record.keys
-        if keys:
+        name, files, rows = F.col("file_name"), 0, 0
+        allowed = in_change_file() if through is None else in_change_file() & (name <= through)
+        while True:
+            waiting = allowed & (name > self.record.mark)
+            names = self.bronze.file_names().where(waiting)
+            names = names.orderBy(name).limit(self.files_per_batch) if self.files_per_batch else names
+            found, newest = names.agg(F.count("*"), F.max(name)).first()
+            if found:
+                files, rows = files + found, rows + self._apply_batch(waiting & (name <= newest), newest)
+            if not found or found != self.files_per_batch:
+                return files, rows
+
+    def _apply_batch(self, files: Column, newest: str) -> int:
+        """Store the table with the changes of some files, of which `newest` is the last. Returns their row count.
+
+        That count needs no data column; the rows themselves are read once, for their winners.
+        """
+        changes, keys, labels = self.bronze.read(files), self.record.keys, {}
+        step = self._step("last_incremental_file", f"{self.record.folder}/{newest}")
+        step["batch_no"] = self.table.note.get("batch_no", 0) + 1
+        if self.label_batches:
+            labels = {"batch_no": F.lit(step["batch_no"]).cast("long"), "batch_mark": F.lit(newest)}
+
+        def store() -> None:
+            if not keys:
+                self.table.append(changes.where("op = 'I'").drop(*FILE_ORDER).withColumns(labels), step)
+                return
             with Scratch(self.table.spark) as scratch:
-                winners = scratch.sized(file_order_winners(changes, keys).drop(*FILE_ORDER))
-                old = self.table.declare(winners.schema).files_holding(change_file_rows(changes, keys).select(*keys))
+                winners = scratch.sized(file_order_winners(changes, keys).drop(*FILE_ORDER).withColumns(labels))
+                old = self.table.declare(winners.schema).files_holding(winners.select(*keys))
                 self.table.replace(old, upsert(old.rows, winners, keys, keep=op_keeps_row()), step)
-        else:
-            self.table.append(changes.where("op = 'I'").drop(*FILE_ORDER), step)
-        self._advance_record()
-        self.table.remove_own_superseded_files()
-        return files, rows
+
+        return in_parallel(self.table.spark, changes.count, store)[0]
 
     def _step(self, field: str, value: str) -> dict:
         """A note, stored with a write, of how the control record has to change because of it."""
-        return {"control_step": {"field": field, "old": getattr(self.record, field), "new": value}}
+        return {"field": field, "old": getattr(self.record, field), "new": value}
 
-    def _advance_record(self) -> None:
-        """Carry out the table's pending note: after each write, and at the start in case a run stopped between."""
-        step = self.table.progress.get("control_step")
-        if step:
-            if getattr(self.record, step["field"]) == step["old"]:
-                self.record = self.control.put(replace(self.record, **{step["field"]: step["new"]}))
-            self.table.record({"control_step": None})
+    def _advance_record(self, step: Mapping) -> None:
+        """Carry out a write's note, unless that was done before or someone has changed the field since."""
+        if step and getattr(self.record, step["field"]) == step["old"]:
+            self.record = self.control.put(replace(self.record, **{step["field"]: step["new"]}))
 
 
 def load_folders(
-    root: str, warehouse: Warehouse, rule: SelectionRule = SelectionRule(), through: str | None = None
+    root: str,
+    warehouse: Warehouse,
+    rule: SelectionRule = SelectionRule(),
+    through: str | None = None,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> dict[str, LoadReport]:
     """Load every folder `<root>/bronze/<schema>/<table>` that `rule` selects, independently of the others."""
     spark, control = warehouse.spark, warehouse.control()
@@ -118,6 +140,7 @@ def load_folders(
         raise ValueError(f"several control records have the same out_folder: {', '.join(sorted(shared))}")
 
     def load(default: ControlRecord) -> LoadReport:
-        return FolderLoad(BronzeFolder(spark, f"{root}/{default.folder}"), warehouse, control, default).run(through)
+        bronze = BronzeFolder(spark, f"{root}/{default.folder}")
+        return FolderLoad(bronze, warehouse, control, default, files_per_batch=files_per_batch).run(through)
 
     return run_tables(spark, {default.folder: partial(load, default) for default in defaults})

@@ -53,9 +53,9 @@ def remove_duplicates(
 def withdraw_batch(changes: DataFrame, day: date, table: Table, repairs: Table, keys: Sequence[str] = KEYS) -> None:
     """Undo the batch of `day` in `table`, which holds the current rows of `changes`, and keep all later batches.
 
-    The differences are stored in `repairs`, and only the files that they concern are rewritten.
+    The differences are stored in `repairs`, and only the part of the table that they concern is rewritten.
     """
     needed = repairs.overwrite(batch_repairs(changes, day, keys)).read()
-    old = table.files_to_rewrite(needed.select(*keys))
+    old = table.part_to_rewrite(needed.select(*keys))
     repaired = upsert(old.rows, needed, keys, keep=F.col("repair") != "remove").drop("repair")
     table.replace(old, repaired, {"withdrawn_batch": day.isoformat()})

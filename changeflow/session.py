@@ -103,3 +103,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def with_columns_of(spark: SparkSession, schema: StructType, rows: DataFrame | None) -> DataFrame:
+    """`rows`, or none at all, with the columns of `schema` added as nulls where they lack them."""
+    empty = small_frame(spark, [], schema)
+    return empty if rows is None else union_all([rows, empty])

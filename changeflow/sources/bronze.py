@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.functions.changes import in_load_file
+from changeflow.functions.changes import UNFINISHED_LOAD_MARK, in_load_file
 from changeflow.operators.listing import full_load_time
 from changeflow.session import union_all
-from changeflow.sources.files import file_paths, list_files, read_by_layout, stream_files
+from changeflow.sources.files import list_files, read_by_layout, stream_files
 from changeflow.storage.files import Folder
 
 
@@ -32,6 +32,9 @@ class Bronze(Protocol):
     def load_time(self) -> datetime | None:
         """When the first full-load file was written, in whole seconds; None without one."""
 
+    def file_names(self) -> DataFrame:
+        """The distinct `file_name`s."""
+
     def read(self, files: Column) -> DataFrame | None:
         """The rows of the files whose `file_name` meets a condition. May be None if there are no such files."""
 
@@ -40,13 +43,12 @@ def with_provenance(rows: DataFrame) -> DataFrame:
     """Add `file_name` and `seq` to rows that come straight from Parquet files.
 
     `seq` orders rows by the arrival of their file and their place in it. It is a struct, so no counting across
-    files is needed. Capture spells the `op` column in either case; it is returned in lower case.
+    files is needed; files that number their rows themselves keep their own. Capture spells the `op` column in either
+    case; it is returned in lower case.
     """
-    return rows.selectExpr(
-        "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index) AS seq",
-        "_metadata.file_name",
-        "*",
-    ).withColumnRenamed("op", "op")
+    seq = "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index) AS seq"
+    added = ["_metadata.file_name"] if "seq" in rows.columns else [seq, "_metadata.file_name"]
+    return rows.selectExpr(*added, "*").withColumnRenamed("op", "op")
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,14 @@ class BronzeFolder:
     schema: StructType | None = None
 
     def _files(self) -> DataFrame:
-        return list_files(self.spark, self.location, "*.parquet")
+        return list_files(self.spark, self.location, "*.parquet").where(self._is_complete())
+
+    def _is_complete(self) -> Column:
+        """Whether a file counts. Load files don't while an export is exchanging them."""
+        return ~in_load_file() if self._is_reloading() else F.lit(True)
+
+    def _is_reloading(self) -> bool:
+        return Folder(self.spark, self.location).exists(UNFINISHED_LOAD_MARK)
 
     def exists(self) -> bool:
         return Folder(self.spark, self.location).exists()
@@ -66,28 +75,41 @@ class BronzeFolder:
     def load_time(self) -> datetime | None:
         return self._files().agg(full_load_time()).first()[0]
 
+    def load_stamp(self) -> str | None:
+        """A text that changes whenever the full load is written anew, even under the same names; None without one."""
+        totals = F.count("*"), F.sum("size_bytes"), F.max("last_modified")
+        files, size, newest = self._files().where(in_load_file()).agg(*totals).first()
+        return f"{files} files of {size} bytes, written by {newest}" if files else None
+
+    def file_names(self) -> DataFrame:
+        return self._files().select("file_name")
+
     def read(self, files: Column | None = None) -> DataFrame | None:
-        files = F.lit(True) if files is None else files
+        files = self._is_complete() if files is None else files & self._is_complete()
         if self.schema:
-            rows = self.spark.read.schema(self.schema).parquet(self.location, pathGlobFilter="*.parquet")
-            return with_provenance(rows).where(files)
-        paths = file_paths(self._files().where(files))
-        return union_all(map(with_provenance, self._read_undeclared(paths))) if paths else None
+            layouts = [self.spark.read.schema(self.schema).parquet(self.location, pathGlobFilter="*.parquet")]
+        else:
+            layouts = self._read_undeclared(self._files().where(files))
+        return union_all(with_provenance(rows).where(files) for rows in layouts) if layouts else None
 
-    def _read_undeclared(self, paths: list[str]) -> list[DataFrame]:
+    def _read_undeclared(self, files: DataFrame) -> list[DataFrame]:
         """The files as one frame; or, if a column has changed its type, as several whose union widens it."""
+        paths = [path for (path,) in files.select("path").collect()]
         try:
-            return [self.spark.read.parquet(*paths, mergeSchema=True)]
+            return [self.spark.read.parquet(*paths, mergeSchema=True)] if paths else []
         except Py4JJavaError as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
-        return read_by_layout(self.spark, paths)
+        return read_by_layout(self.spark, self.location, files)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The folder as a stream. It needs a declared schema."""
         if not self.schema:
             raise ValueError(f"declare a schema to stream {self.location}")
-        return with_provenance(stream_files(self.spark, self.location, self.schema, files_per_batch))
+        if self._is_reloading():
+            raise RuntimeError(f"the full load in {self.location} is unfinished; wait for its export, or repeat it")
+        files = stream_files(self.spark, self.location, self.schema, files_per_batch, pattern="*.parquet")
+        return with_provenance(files)
 
 
 @dataclass(frozen=True)
@@ -105,5 +127,8 @@ class BronzeTable:
         written = files.where(in_load_file()).groupBy("file_name").agg(F.expr("max(last_modified) AS last_modified"))
         return written.agg(full_load_time()).first()[0]
 
+    def file_names(self) -> DataFrame:
+        return self.rows.select("file_name").distinct()
+
     def read(self, files: Column) -> DataFrame:
         return self.rows.where(files)

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import suppress
 from typing import Literal
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from changeflow.functions.rows import any_of
 from changeflow.functions.text import quoted
 from changeflow.functions.times import utc_time
 from changeflow.session import small_frame, union_all
 from changeflow.storage.files import Folder
+from changeflow.storage.table import DATA, Table
 
 FILE_SCHEMA = """size_bytes bigint, last_modified timestamp_ntz,
                  footer_rows bigint, footer_columns array<struct<column_name: string, column_type: string>>"""
@@ -38,19 +40,8 @@ def list_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFr
     )
 
 
-def file_paths(files: DataFrame) -> list[str]:
-    """The paths in a `list_files` frame. A Spark reader has to be given its files as a list."""
-    return [path for (path,) in files.select("path").collect()]
-
-
-def all_paths(spark: SparkSession, location: str, pattern: str = "*", recursive: bool = False) -> list[str]:
-    """The paths of all visible files, from Spark's own index. Unlike `list_files` it includes the empty ones."""
-    files = spark.read.load(location, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    return [unquote(uri) for uri in files.inputFiles()]
-
-
-def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `path` with the columns of `FILE_SCHEMA`, read in parallel. A file that isn't Parquet has no footer."""
+def describe_files(files: DataFrame) -> DataFrame:
+    """`files`, which have a `path`, with the columns of `FILE_SCHEMA`. A file that isn't Parquet has no footer."""
 
     # Self-contained, so that executors need only PySpark and Arrow, not this package.
     def describe(batches: Iterator) -> Iterator:
@@ -62,7 +53,7 @@ def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
                 stores[scheme, host] = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host}/")
             store, root = stores[scheme, host]
             file = store.get_file_info(root.rstrip("/") + name)
-            found = {"path": path, "size_bytes": file.size, "last_modified": file.mtime_ns // 1000}
+            found = {"size_bytes": file.size, "last_modified": file.mtime_ns // 1000}
             with suppress(pa.ArrowInvalid):
                 footer = parquet.read_metadata(file.path, filesystem=store)
                 fields = from_arrow_schema(footer.schema.to_arrow_schema(), prefer_timestamp_ntz=True)
@@ -71,25 +62,36 @@ def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             return found
 
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(description, batch["path"].to_pylist())), to_arrow_schema(schema))
+            described = [file | description(file["path"]) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(described, to_arrow_schema(schema))
 
-    schema = StructType.fromDDL(f"path string, {FILE_SCHEMA}")
-    files = small_frame(spark, zip(paths), "path string").repartition(len(paths) // _FOOTERS_PER_TASK + 1, "path")
+    schema = StructType([*files.schema, *StructType.fromDDL(FILE_SCHEMA)])
     return files.mapInArrow(describe, schema)
 
 
 def list_lake(spark: SparkSession, root: str, zone: str = "") -> DataFrame:
     """The listing of `root`, or of its folder `zone`, in the form that `operators.listing` works on.
 
-    Folders called `name=value` lie within a table, so they count as part of the file's name.
+    Folders called `name=value` lie within a table, so they count as part of the file's name. Of a `Table`, only the
+    current files are listed.
     """
     scheme = r"\A\w+:/*"
     root_length = len(re.sub(scheme, "", Folder(spark, root).qualified_location))
     below_root = F.substr(F.regexp_replace("path", scheme, ""), F.lit(root_length + 2))
-    split = r"(?s)\A(.*?)(?:\A|/)((?:data/(?=write_id=))?[^/]*=[^/]*/.*|[^/]*)\z"
+    split = rf"(?s)\A(.*?)(?:\A|/)((?:{DATA}/)?[^/]*=[^/]*/.*|[^/]*)\z"
     names = {"folder": F.regexp_extract(below_root, split, 1), "file_name": F.regexp_extract(below_root, split, 2)}
-    files = describe_files(spark, all_paths(spark, f"{root}/{zone}", recursive=True)).withColumns(names)
-    return files.select(*StructType.fromDDL(LISTING_SCHEMA).names)
+    paths = _current_paths(spark, f"{root}/{zone}")
+    files = small_frame(spark, zip(paths), "path string").repartition(len(paths) // _FOOTERS_PER_TASK + 1, "path")
+    return describe_files(files).withColumns(names).select(*StructType.fromDDL(LISTING_SCHEMA).names)
+
+
+def _current_paths(spark: SparkSession, location: str) -> list[str]:
+    """From Spark's own file index, which unlike `list_files` has empty files too. Tables lie at most 3 levels down."""
+    top = Folder(spark, location)
+    tables = [Table(spark, f"{top.location}/{name}") for depth in ("*", "*/*", "*/*/*") for name in top.folders(depth)]
+    frames = [table.read() for table in tables if table.latest]
+    frames.append(spark.read.load(location, "binaryFile", recursiveFileLookup=True))
+    return [unquote(uri) for frame in frames for uri in frame.inputFiles()]
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -100,14 +102,34 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_by_layout(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One frame for each schema in the files' footers. A file that isn't Parquet is an error, never skipped."""
-    layouts = defaultdict(list)
-    for path, layout in describe_files(spark, paths).select("path", F.md5(F.to_json("footer_columns"))).collect():
-        layouts[layout].append(path)
-    if None in layouts:
-        raise ValueError(f"{len(layouts[None])} files aren't valid Parquet, among them {min(layouts[None])}")
-    return [spark.read.parquet(*alike) for alike in sorted(layouts.values(), key=min)]
+def read_by_layout(spark: SparkSession, location: str, files: DataFrame) -> list[DataFrame]:
+    """One frame for each schema in the footers of `files`, a `list_files` frame of the folder at `location`.
+
+    Executors read the footers. Files are named for their time and layouts change seldom, so only the stretches of
+    names that share a layout are fetched, and each scan prunes its files by them. A file that isn't Parquet is an
+    error, never skipped.
+    """
+    name, in_order = F.col("_metadata.file_name"), Window.orderBy("name")
+    stretches = (
+        describe_files(files.select("path", name.alias("name")))
+        .select("path", "name", F.md5(F.to_json("footer_columns")).alias("layout"))
+        .withColumn("differs", ~F.lag("layout").over(in_order).eqNullSafe(F.col("layout")))
+        .withColumn("stretch", F.count_if("differs").over(in_order))
+        .groupBy("layout", "stretch")
+        .agg(F.min("path"), F.min("name"), F.max("name"))
+    )
+    examples, conditions = {}, defaultdict(list)
+    for layout, _, example, first, last in stretches.orderBy("stretch").collect():
+        if layout is None:
+            raise ValueError(f"{example} isn't valid Parquet")
+        examples[layout] = example
+        conditions[layout].append(name.between(first, last))
+
+    def read(layout: str) -> DataFrame:
+        reader = spark.read.schema(spark.read.parquet(examples[layout]).schema)
+        return reader.parquet(location, pathGlobFilter="*.parquet").where(any_of(conditions[layout]))
+
+    return list(map(read, examples))
 
 
 def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -115,8 +137,8 @@ def read_mixed_layouts(spark: SparkSession, location: str, schema: StructType) -
 
     Spark's own schema merging refuses conflicting types. Here each layout is read natively and then cast.
     """
-    groups = [conform(rows, schema) for rows in read_by_layout(spark, all_paths(spark, location, "*.parquet"))]
-    return union_all(groups) if groups else small_frame(spark, [], schema)
+    groups = read_by_layout(spark, location, list_files(spark, location, "*.parquet"))
+    return union_all(conform(rows, schema) for rows in groups) if groups else small_frame(spark, [], schema)
 
 
 def stream_files(
@@ -125,9 +147,10 @@ def stream_files(
     schema: StructType | str,
     files_per_batch: int | None = None,
     file_format: Literal["parquet", "json"] = "parquet",
+    pattern: str = "*",
 ) -> DataFrame:
-    """A folder of files, or a single one, as a stream that takes every file once, however old it is."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    """A folder's files that match `pattern`, or a single file, as a stream that takes each once, however old it is."""
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", pathGlobFilter=pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, location).is_file():

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from contextlib import suppress
-from dataclasses import astuple, dataclass, fields
+from dataclasses import asdict, astuple, dataclass, fields
 from datetime import datetime
-from threading import Lock
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from changeflow.functions.control import FIRST_MARK, NEVER_LOADED, UNSET, SelectionRule, column_list
 from changeflow.session import small_frame
+from changeflow.storage.files import Folder
+from changeflow.storage.journal import Journal
 from changeflow.storage.layout import Layout
-from changeflow.storage.table import ConcurrentWrite, Table
 
 
 @dataclass(frozen=True)
@@ -76,38 +76,39 @@ def records_for_folders(files: DataFrame, rule: SelectionRule) -> DataFrame:
 
 
 class ControlTable:
-    """The stored records. Loads of different folders may update them side by side, also from several processes."""
+    """The stored records, one per captured table. Each is stored on its own, so loads of different folders never meet.
+
+    The `initial` records are stored for the folders that have none.
+    """
 
     def __init__(self, spark: SparkSession, location: str, initial: DataFrame | None = None):
-        self._table = Table(spark, location, initial=initial).declare(CONTROL_SCHEMA)
-        self._lock = Lock()
+        self._spark, self._folder = spark, Folder(spark, location)
+        if initial is not None:
+            self._add_missing(initial)
 
     def records(self) -> DataFrame:
-        return self._table.read()
+        entries = (Journal(self._spark, f"{self._folder.location}/{name}").last() for name in self._folder.entries())
+        return small_frame(self._spark, [astuple(ControlRecord(**entry)) for entry in entries if entry], CONTROL_SCHEMA)
 
     def register(self, candidates: DataFrame) -> DataFrame:
         """Add the `candidates` whose folder has no record. Returns all records, the added ones with `is_new`."""
-        before = self._update(lambda known: known.unionByName(candidates.join(known, "folder", "left_anti")))
-        old_folders = before.select("folder", F.lit(False).alias("is_new"))
-        return self.records().join(old_folders, "folder", "left").fillna(True, "is_new")
+        added = self._add_missing(candidates)
+        return self.records().withColumn("is_new", F.col("folder").isin(added))
 
     def get_or_create(self, default: ControlRecord) -> ControlRecord:
         """The record of `default.folder`; `default` itself, stored first, if there is none."""
-        found = self.records().where(F.col("folder") == default.folder).first()
-        return ControlRecord(**found.asDict()) if found else self.put(default)
+        found = self._journal(default.folder).last()
+        return ControlRecord(**found) if found else self.put(default)
 
     def put(self, record: ControlRecord) -> ControlRecord:
         """Store `record` in place of its folder's."""
-        row = small_frame(self._table.spark, [astuple(record)], CONTROL_SCHEMA)
-        # One record per captured table always fits one file.
-        self._update(lambda known: known.where(F.col("folder") != record.folder).unionByName(row).coalesce(1))
+        self._journal(record.folder).add(asdict(record))
         return record
 
-    def _update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store the changed records, starting over whenever another process was faster. Returns the old ones."""
-        with self._lock:
-            while True:
-                old = self._table.all_files()
-                with suppress(ConcurrentWrite):
-                    self._table.replace(old, change(old.rows))
-                    return old.rows
+    def _add_missing(self, candidates: DataFrame) -> list[str]:
+        records = (ControlRecord(**row.asDict()) for row in candidates.collect())
+        return [self.put(record).folder for record in records if not self._journal(record.folder).last_number]
+
+    def _journal(self, folder: str) -> Journal:
+        name = f"{sha256(folder.encode()).hexdigest()[:16]}-{re.sub('[^A-Za-z0-9]', '_', folder)[-60:]}"
+        return Journal(self._spark, f"{self._folder.location}/{name}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -33,13 +35,40 @@ class Folder:
         names = [status.getPath().toString().split("/")[-pattern.count("/") - 1 :] for status in found]
         return ["/".join(parts) for parts in names if not any(part.startswith(("_", ".")) for part in parts)]
 
-    def parquet_files(self, name: str, depth: int = 0) -> dict[str, int]:
-        """Name and size of the Parquet files that lie `depth` folders below `name`."""
-        found = self._system.globStatus(self._path(f"{name}{'/*' * depth}/*.parquet")) or []
-        return {
-            "/".join([name, *status.getPath().toString().split("/")[-depth - 1 :]]): status.getLen()
-            for status in found
-        }
+    def entries(self, name: str = "") -> list[str]:
+        """The visible files and folders directly in a folder, if it exists."""
+        found = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry for status in found if not (entry := status.getPath().getName()).startswith(("_", ".")))
+
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
+    def first_file(self, prefix: str = "") -> str:
+        """One visible file at any depth below a `prefix` that ends in a slash, found without listing all; or ""."""
+        found = self._system.listStatusIterator(self._path(prefix)) if self.exists(prefix) else None
+        while found is not None and found.hasNext():
+            status = found.next()
+            if not (entry := status.getPath().getName()).startswith(("_", ".")):
+                if file := self.first_file(f"{prefix}{entry}/") if status.isDirectory() else prefix + entry:
+                    return file
+        return ""
+
+    def partition_columns(self) -> list[str]:
+        """The columns after which the levels of folders in a Parquet table are named."""
+        return [level.split("=")[0] for level in self.first_file().split("/")[:-1]]
+
+    def read_parquet(self, like: DataFrame | None = None) -> DataFrame:
+        """A Parquet table of unknown origin, with the columns of all its files and then those of `like`.
+
+        Folder names have no type, so their columns take theirs from `like`: a text "007" is not to become 7.
+        """
+        declared = {field.name.lower(): field for field in ([] if like is None else like.schema)}
+        typed = {name.lower() for name in self.partition_columns()}
+        merged = self._spark.read.parquet(self.location, mergeSchema=True)
+        found = {field.name.lower(): field for field in merged.schema}
+        fields = found | {name: field for name, field in declared.items() if name in typed or name not in found}
+        return self._spark.read.schema(StructType(list(fields.values()))).parquet(self.location)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
@@ -64,6 +93,15 @@ class Folder:
             failure = FileExistsError if self.exists(new_name) else OSError
             raise failure(f"could not rename {name} to {new_name} in {self.location}")
 
+    def move(self, name: str, location: str) -> None:
+        """Move a file or folder to a new `location` on the same file system; never replaces anything."""
+        target = self._path_class(location)
+        if self._system.exists(target):
+            raise FileExistsError(location)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._path(name), target):
+            raise OSError(f"could not move {self.location}/{name} to {location}")
+
     def remove_own(self, name: str) -> None:
         """Remove a file or folder that the caller made, under a generated name, in this run."""
         self._system.delete(self._path(name), True)

@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from changeflow.functions.buckets import bucket_of
-from changeflow.session import session_settings
-from changeflow.sizes import input_bytes
+from changeflow.session import in_parallel
+from changeflow.sizes import input_bytes, shuffle_tasks
+from changeflow.storage.files import Folder
 
 # The layout of the merged silver tables.
 BUCKETS = 16
 TARGET_FILE_BYTES = 536870912
 
 BUCKET_COLUMN = "bucket_no"
+SLICE_COLUMN = "slice_no"
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
-# Rewriting a table of up to this size costs less than finding out which of its files to rewrite.
+# Rewriting a table of up to this size costs less than finding out which part of it to rewrite.
 SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
 
-# Without a target size, a folder is split once it exceeds an even share per core, but never below this size.
-_LEAST_SHARE_BYTES = 4 * 1024 * 1024
-# Creating a file takes longer than filling a small one, so even small folders aren't all left to one task.
-_LEAST_TASK_BYTES = 4096
-
-# Finding range boundaries takes an extra pass, which pays off only if later changes have many files to skip.
-_RANGES_ABOVE_FILES = 32
+# The ranges of one write are put in at most this many slices, each of which can later be replaced on its own.
+_SLICES = 1024
+# No file stays larger than this many times its target size.
+_TOLERANCE = 1.25
+# Spark reports about this much for a source that doesn't know its size.
+_UNKNOWN_BYTES = 1 << 62
 
 
 def small_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_FILE_BYTES)))
 
 
+def keeps_types(schema: StructType, stored: StructType, columns: Iterable[str]) -> bool:
+    """Whether `schema` has these `stored` columns with the same types, so that files of both read as one table."""
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return all(types.get(name) == stored[name].dataType.simpleString() for name in columns)
+
+
 def folder_label(value: Column) -> Column:
     """A folder name for a partition value.
 
@@ -55,8 +66,8 @@ class Layout:
     Dates and integers are ordinary partition columns. Any other partition column stays in the data files, so
     that it reads back exactly, and its folders are called `<column>_label=<folder_label>`.
 
-    In a large write each file gets its own range of the `cluster_by` columns. Changes mostly concern recent keys
-    and times, so they then leave most files alone.
+    Rows that need more than one file are sorted, and each file gets its own range of the `cluster_by` columns.
+    Changes mostly concern recent keys and times, so they then leave most files alone.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -74,32 +85,47 @@ class Layout:
         """The number of folder levels above the files."""
         return len(self.partition_by) + (self.bucket_by is not None)
 
-    def write(self, rows: DataFrame, location: str) -> StructType:
+    def has_folders_of(self, other: Layout) -> bool:
+        """Whether rows of both layouts lie in the same kinds of folders."""
+        return len({(own.partition_by, own.bucket_by, own.buckets, not own.cluster_by) for own in (self, other)}) == 1
+
+    def write(self, rows: DataFrame, location: str, sliced: bool = False) -> StructType:
         """Write `rows` to a new `location`; returns their schema with the folder columns added.
 
-        Both ranges and rebalancing give each folder few, full files, and split an overfull one over many tasks.
+        The number of writing tasks follows from the size of the input and of a file, and from no session setting. As
+        that is an estimate, files are measured afterwards, and any that exceeds a target size is split. With `sliced`,
+        consecutive ranges share a further level of folders.
         """
-        folders = self._folder_columns(rows.schema)
-        rows, settings = self._arranged(rows.withColumns(folders), list(folders))
-        with session_settings(rows.sparkSession, settings):
-            rows.write.partitionBy(*folders).parquet(location)
+        folders = self.folder_columns(rows.schema)
+        rows, names, slice_no = rows.withColumns(folders), list(folders), F.lit(0)
+        spark, is_ordered = rows.sparkSession, bool(self.cluster_by or self.target_file_bytes)
+        files = self._files_needed(rows) if folders or is_ordered else 1
+        if files > 1 and is_ordered:
+            # Very many equal rows are parted by the input partition that they come from.
+            with_origin = rows.withColumn("_origin", F.spark_partition_id())
+            rows = with_origin.repartitionByRange(files, *names, *self.cluster_by, "_origin").drop("_origin")
+            slice_no = F.floor(F.spark_partition_id() / math.ceil(files / _SLICES)).cast("int")
+        elif files > 1:
+            rows = rows.hint("rebalance", *names)
+        elif folders:
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, *names)
+        if sliced:
+            rows, names = rows.withColumn(SLICE_COLUMN, slice_no), [*names, SLICE_COLUMN]
+        if files > 1 and self.cluster_by:
+            rows = rows.sortWithinPartitions(*names, *self.cluster_by)
+        rows.write.partitionBy(*names).parquet(location)
+        if self.target_file_bytes:
+            _split_large_files(spark, location, self.target_file_bytes)
         return rows.schema
 
-    def _arranged(self, rows: DataFrame, folders: list[str]) -> tuple[DataFrame, dict[str, str]]:
-        """`rows` as the writing tasks should get them, and the settings that size those tasks."""
-        if not folders and not self.cluster_by:
-            return rows, {}
-        spark, size, settings = rows.sparkSession, input_bytes(rows), {}
-        file_bytes = self.target_file_bytes or DEFAULT_FILE_BYTES
-        if self.cluster_by and size > _RANGES_ABOVE_FILES * min(file_bytes, small_table_bytes(spark)):
-            rows, settings = _in_ranges(rows, [*folders, *self.cluster_by]), _task_bytes(file_bytes // 4, file_bytes)
-        elif folders:
-            share = max(size // spark.sparkContext.defaultParallelism, _LEAST_SHARE_BYTES)
-            settings = _task_bytes(_LEAST_TASK_BYTES, self.target_file_bytes or min(share, file_bytes))
-            rows = rows.hint("rebalance", *folders)
-        return rows, settings
+    def _files_needed(self, rows: DataFrame) -> int:
+        size = input_bytes(rows)
+        if size >= _UNKNOWN_BYTES:
+            return shuffle_tasks(rows.sparkSession)
+        return math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
 
-    def _folder_columns(self, schema: StructType) -> dict[str, Column]:
+    def folder_columns(self, schema: StructType) -> dict[str, Column]:
+        """The columns after which the levels of folders are named, and their values."""
         types = {field.name.lower(): field.dataType for field in schema}
         folders = {}
         for name in self.partition_by:
@@ -114,15 +140,27 @@ class Layout:
         return folders
 
 
-def _task_bytes(least: int, most: int) -> dict[str, str]:
-    """The settings by which adaptive execution sizes the writing tasks, and thus the files, to the actual rows."""
-    return {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(least),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(most),
-    }
-
-
-def _in_ranges(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Consecutive ranges of `order`. Very many equal rows are parted by the input partition they come from."""
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    return with_origin.repartitionByRange(*order, "_origin").drop("_origin")
+def _split_large_files(spark: SparkSession, location: str, target: int) -> None:
+    """Split those files of a write that has just ended which are too large, until only single rows are."""
+    limit = target * _TOLERANCE
+    while Folder(spark, location).size() > limit:
+        files = spark.read.load(location, "binaryFile", recursiveFileLookup=True).where(F.col("length") > limit)
+        splits = [partial(_split_file, spark, *file, target) for file in files.select("path", "length").collect()]
+        if not any(in_parallel(spark, *splits)):
+            return
+
+
+def _split_file(spark: SparkSession, path: str, size: int, target: int) -> bool:
+    rows = spark.read.parquet(path)
+    count = rows.count()
+    if count < 2:
+        return False
+    parent, name = path.rsplit("/", 1)
+    folder, draft = Folder(spark, parent), f"_split-{uuid4().hex}"
+    pieces = rows.coalesce(math.ceil(size / target))
+    pieces.write.option("maxRecordsPerFile", max(count * target // size, 1)).parquet(f"{parent}/{draft}")
+    for piece in folder.entries(draft):
+        folder.rename(f"{draft}/{piece}", piece)
+    folder.remove_own(draft)
+    folder.remove_own(name)
+    return True

@@ -1,17 +1,16 @@
 """A Parquet table whose changes become visible in one step.
 
-Spark can't replace some of a folder's Parquet files atomically. So every write goes to a new folder under
-`data/`, and a small numbered record under `_commits/` then lists the files that make up the table. The record
-also carries the job's progress, which is therefore stored exactly when the data is. A write that stops before
-its record is never seen. A table has one writer at a time; a second one fails at its commit.
+Spark's writer puts every change into new folders under `_data/`. A small pointer under `_commits/` then names the
+folders that make up the table, together with the job's progress, which is therefore stored exactly when the data is.
+A write that stops before its pointer is never seen. Files are Spark's business alone: the pointer lists none. Both
+folders are hidden, so a plain reader gets an error rather than stale rows.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
@@ -19,57 +18,55 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from changeflow.functions.text import quoted
 from changeflow.operators.joins import lookup
-from changeflow.session import small_frame, union_all
+from changeflow.session import small_frame, union_all, with_columns_of
 from changeflow.storage.files import Folder
-from changeflow.storage.layout import Layout, small_table_bytes
+from changeflow.storage.journal import Journal
+from changeflow.storage.layout import SLICE_COLUMN, Layout, keeps_types, small_table_bytes
+from changeflow.storage.pruning import key_condition
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+SMALL_FOLDER_BYTES = 8 * 1024 * 1024
 
+COMMITS, DATA = "_commits", "_data"
 _WRITE_FOLDER = "write_id"
 
 
-class ConcurrentWrite(RuntimeError):
-    """Another writer changed the table first. Nothing of this write is visible."""
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `files` maps names under `data/` to sizes; `schema` includes folder columns."""
+    """One state of a table. `folders` maps names under `_data/` to sizes; `schema` includes folder columns."""
 
     number: int
     columns: list[str]
     schema: StructType
     layout: Layout
-    files: dict[str, int]
+    folders: dict[str, int]
     progress: dict[str, Any]
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)})
+    def to_entry(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
 
     @classmethod
-    def from_json(cls, text: str) -> Version:
-        stored = json.loads(text)
-        layout = {name: tuple(value) if isinstance(value, list) else value for name, value in stored["layout"].items()}
-        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "layout": Layout(**layout)})
+    def from_entry(cls, entry: Mapping) -> Version:
+        layout = {name: tuple(value) if isinstance(value, list) else value for name, value in entry["layout"].items()}
+        return cls(**{**entry, "schema": StructType.fromJson(entry["schema"]), "layout": Layout(**layout)})
 
 
 @dataclass(frozen=True)
 class Selection:
-    """Some files of one version, with their rows: the part of a table that a change is going to replace."""
+    """Some folders of one version, with their rows: the part of a table that a change is going to replace."""
 
     version: Version | None
-    files: Collection[str]
+    folders: Collection[str]
     rows: DataFrame | None
 
 
 class Table:
-    """A table at `location`.
+    """A table at `location`, with one writer at a time.
 
     `layout` defaults to the stored one. `initial` are the rows that the table holds until its first write,
     which takes them in.
@@ -82,8 +79,9 @@ class Table:
         self.layout = layout
         self.initial = initial
         self._folder = Folder(spark, location)
+        self._commits = Journal(spark, f"{self.location}/{COMMITS}")
         self._latest: Version | None = None
-        self._written: set[str] = set()
+        self._taken_over: list[str] = []
 
     @property
     def location(self) -> str:
@@ -92,14 +90,8 @@ class Table:
     @property
     def latest(self) -> Version | None:
         """The newest version; None before the first write."""
-        known = number = self._latest.number if self._latest else 0
-        step = 1
-        while step:
-            if self._folder.exists(_commit_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number > known:
+        number = self._commits.last_number
+        if number > (self._latest.number if self._latest else 0):
             self._latest = self.version(number)
         return self._latest
 
@@ -109,108 +101,100 @@ class Table:
         latest = self.latest
         return latest.progress if latest else {}
 
-    def version(self, number: int) -> Version:
-        return Version.from_json(self._folder.read_text(_commit_name(number)))
+    @property
+    def is_small(self) -> bool:
+        """Whether rewriting the whole table costs less than finding out which part of it to rewrite."""
+        state = self.latest
+        return not state or sum(state.folders.values()) <= small_table_bytes(self.spark)
 
-    def history(self) -> list[Version]:
-        latest = self.latest
-        return [self.version(number) for number in range(1, latest.number + 1)] if latest else []
+    def version(self, number: int) -> Version:
+        return Version.from_entry(self._commits.read(number))
 
     def declare(self, schema: StructType) -> Table:
         """Give the table the columns of `schema` even before its first write. They are null in initial rows."""
-        empty = small_frame(self.spark, [], schema)
-        self.initial = empty if self.initial is None else union_all([self.initial, empty])
+        self.initial = with_columns_of(self.spark, schema, self.initial)
+        return self
+
+    def take_over(self) -> Table:
+        """Start from the plain Parquet in the table's folder, if any. The first write sets it aside, as it is."""
+        self._taken_over = [] if self.latest else self._folder.entries()
+        if self._taken_over:
+            self.initial = self._folder.read_parquet(like=self.initial)
         return self
 
     def read(self, version: int | None = None, folder_columns: bool = False) -> DataFrame:
         """The rows of a version, by default the newest. Filters on `folder_columns` skip whole folders."""
         state = self.latest if version is None else self.version(version)
         if state:
-            return self._read_files(state, state.files, folder_columns)
+            return self._rows(state, state.folders, folder_columns)
         if self.initial is None:
             raise FileNotFoundError(f"no table at {self.location}")
         return self.initial
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows that may have one of `keys`, for a join to narrow down. Other row groups aren't read."""
-        return self.read() if self._is_small() else self.read().where(_may_match(keys))
-
-    def read_differing(self, since: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that version `since` and the newest have in files of their own. Shared files aren't read."""
-        old, new = self.version(since), self.latest
-        return (
-            self._read_files(old, old.files.keys() - new.files.keys()),
-            self._read_files(new, new.files.keys() - old.files.keys()),
-        )
-
-    def all_files(self) -> Selection:
+        """The rows that may have one of `keys`, for a join to narrow down. Other buckets and row groups aren't read."""
+        if self.is_small:
+            return self.read()
+        return self.located(key_condition(keys, self.latest.layout)).selectExpr(*map(quoted, self.latest.columns))
+
+    def located(self, condition: Column) -> DataFrame:
+        """The rows of a table that isn't small which meet `condition`, each with the `_folder` to `select` for it."""
+        folder = F.regexp_extract("_metadata.file_path", f"/({_WRITE_FOLDER}=.*)/", 1)
+        return self._scan(self.latest, self.latest.folders).withColumn("_folder", folder).where(condition)
+
+    def select(self, folders: Collection[str] | None = None) -> Selection:
+        """Some `located` folders, or all of the table."""
         state = self.latest
-        if state:
-            return Selection(state, state.files, self._read_files(state, state.files))
-        return Selection(None, (), self.read())
+        if not state:
+            return Selection(None, (), self.initial)
+        folders = state.folders if folders is None else set(map(unquote, folders))
+        return Selection(state, folders, self._rows(state, folders))
 
-    def files_holding(self, keys: DataFrame, match_nulls: bool = False, among: Column | None = None) -> Selection:
-        """Exactly the files that hold one of `keys`, found by reading the key columns alone.
+    def part_to_rewrite(self, keys: DataFrame, match_nulls: bool = False, among: Column | None = None) -> Selection:
+        """The folders that hold one of `keys`, found from the key columns alone; or all of a small table.
 
         With `among`, only the stored rows that meet this condition count.
         """
-        state = self.latest
-        if not state or not state.files:
-            return self.all_files()
-        stored = self._scan(state, state.files).withColumn("_file", F.col("_metadata.file_path"))
-        stored = stored if self._is_small() else stored.where(_may_match(keys))
-        stored = stored if among is None else stored.where(among)
-        hit = lookup(stored.select(*keys.columns, "_file"), keys.distinct(), keys.columns, "left_semi", match_nulls)
-        paths = hit.select("_file").distinct().collect()
-        files = {unquote(path[path.rindex(f"/{_WRITE_FOLDER}=") + 1 :]) for (path,) in paths}
-        return Selection(state, files, self._read_files(state, files))
-
-    def files_to_rewrite(self, keys: DataFrame, match_nulls: bool = False, among: Column | None = None) -> Selection:
-        """Like `files_holding`, but all files of a small table, which keeps that table compact."""
-        return self.all_files() if self._is_small() else self.files_holding(keys, match_nulls, among)
+        if self.is_small:
+            return self.select()
+        stored = self.located(key_condition(keys, self.latest.layout))
+        stored = (stored if among is None else stored.where(among)).select(*keys.columns, "_folder")
+        hit = lookup(stored, keys.distinct(), keys.columns, "left_semi", match_nulls)
+        return self.select([folder for (folder,) in hit.select("_folder").distinct().collect()])
 
     def prepare(self, old: Selection, rows: DataFrame) -> Version:
         """Write `rows` to take the place of `old`. Nothing changes for readers until `commit`."""
         base = old.version
         layout = self.layout or (base.layout if base else Layout())
-        kept = {name: size for name, size in base.files.items() if name not in old.files} if base else {}
-        if kept and not _can_sit_beside(base, layout, rows.schema):
-            rows, kept = union_all([rows, self._read_files(base, kept)]), {}
-        folder = f"{_WRITE_FOLDER}={uuid4().hex}"
-        schema = layout.write(rows, f"{self.location}/data/{folder}")
-        files = self._files_of(folder, layout)
-        self._written.update(files)
+        kept = {name: size for name, size in base.folders.items() if name not in old.folders} if base else {}
+        if kept and not (layout.has_folders_of(base.layout) and keeps_types(rows.schema, base.schema, base.columns)):
+            rows, kept = union_all([rows, self._rows(base, kept)]), {}
+        data, write = Folder(self.spark, f"{self.location}/{DATA}"), f"{_WRITE_FOLDER}={uuid4().hex}"
+        is_sliced = bool(layout.cluster_by)
+        schema = layout.write(rows, f"{data.location}/{write}", is_sliced)
+        written = {name: data.size(name) for name in data.folders(write + "/*" * (layout.depth + is_sliced))}
         number, progress = (base.number + 1, base.progress) if base else (1, {})
-        return Version(number, rows.columns, schema, layout, {**kept, **files}, progress)
+        return Version(number, rows.columns, schema, layout, {**kept, **written}, progress)
 
     def prepare_append(self, rows: DataFrame) -> Version:
         """Like `prepare`, for rows that replace nothing. Their new columns widen the table."""
-        state = self.latest
-        start = self._read_files(state, ()) if state else self.initial
-        return self.prepare(Selection(state, (), start), rows if start is None else union_all([start, rows]))
+        start = self.select(())
+        return self.prepare(start, rows if start.rows is None else union_all([start.rows, rows]))
 
     def prepare_overwrite(self, rows: DataFrame) -> Version:
         """Like `prepare`, for rows that replace everything."""
         state = self.latest
-        return self.prepare(Selection(state, state.files if state else (), None), rows)
+        return self.prepare(Selection(state, state.folders if state else (), None), rows)
 
     def commit(self, version: Version, progress: Mapping[str, Any] | None = None) -> None:
         """Make a prepared version the table, and record `progress` in the same step."""
         version = replace(version, progress={**version.progress, **(progress or {})})
-        draft = f"_commits/.{uuid4().hex}"
-        self._folder.write_text(draft, version.to_json())
-        try:
-            self._folder.rename(draft, _commit_name(version.number))
-        except FileExistsError as clash:
-            self._folder.remove_own(draft)
-            raise ConcurrentWrite(f"version {version.number} of {self.location} already exists") from clash
+        self._commits.add(version.to_entry(), version.number)
         self._latest = version
-        log.info("committed version %d of %s, with %d files", version.number, self.location, len(version.files))
-
-    def record(self, progress: Mapping[str, Any]) -> None:
-        """Record progress that changes no rows."""
-        latest = self.create().latest
-        self.commit(replace(latest, number=latest.number + 1), progress)
+        while self._taken_over:
+            name = self._taken_over.pop()
+            self._folder.move(name, f"{self.location}/_taken_over/{name}")
+        log.info("committed version %d of %s", version.number, self.location)
 
     def replace(self, old: Selection, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         self.commit(self.prepare(old, rows), progress)
@@ -227,85 +211,47 @@ class Table:
         """Write the initial rows, unless the table has been written before."""
         return self if self.latest else self.overwrite(self.read())
 
-    def compact(self, below_bytes: int = SMALL_FILE_BYTES, at_least: int = 2) -> None:
-        """Merge the files smaller than `below_bytes`, in every partition that has `at_least` so many of them."""
+    def compact(self, below_bytes: int = SMALL_FOLDER_BYTES, at_least: int = 2) -> None:
+        """Merge the folders smaller than `below_bytes`, in every partition that has `at_least` so many of them."""
         state = self.latest
-        small = [name for name, size in state.files.items() if size < below_bytes] if state else []
-        per_partition = Counter(map(_partition_of, small))
-        crowded = {name for name in small if per_partition[_partition_of(name)] >= at_least}
-        if crowded:
-            rows = self._read_files(state, crowded)
+        folders = state.folders.items() if state else ()
+        small = {name: tuple(name.split("/")[1:][: state.layout.depth]) for name, size in folders if size < below_bytes}
+        per_partition = Counter(small.values())
+        if crowded := {name for name, partition in small.items() if per_partition[partition] >= at_least}:
+            rows = self._rows(state, crowded)
             self.replace(Selection(state, crowded, rows), rows if state.layout.depth else rows.hint("rebalance"))
 
-    def as_folder(self) -> str:
-        """A plain Parquet folder with exactly the newest version's rows, for readers that know nothing of commits.
-
-        A version that is one whole write already is such a folder. Any other is copied to one, once.
-        """
-        state = self.create().latest
-        write = min(state.files, default="").split("/")[0]
-        if write and self._files_of(write, state.layout) == state.files:
-            return f"{self.location}/data/{write}"
-        export, draft = f"_exports/{state.number}", f"_exports/{uuid4().hex}"
-        if not self._folder.exists(export):
-            (state.layout if state.files else Layout()).write(self.read(state.number), f"{self.location}/{draft}")
-            self._folder.rename(draft, export)
-        return f"{self.location}/{export}"
-
-    def superseded_files(self) -> list[str]:
-        """The files that only older versions use, for whoever manages the store's retention."""
-        history = self.history()
-        older = {name for version in history for name in version.files if name not in history[-1].files}
-        return [f"{self.location}/data/{name}" for name in sorted(older) if self._folder.exists(f"data/{name}")]
-
-    def remove_own_superseded_files(self) -> None:
-        """Delete the files that this object wrote and has since replaced. Files of other runs stay."""
-        latest = self.latest
-        for name in self._written.difference(latest.files if latest else ()):
-            self._folder.remove_own(f"data/{name}")
-            self._written.remove(name)
-
-    def _files_of(self, write: str, layout: Layout) -> dict[str, int]:
-        found = self._folder.parquet_files(f"data/{write}", layout.depth)
-        return {name.removeprefix("data/"): size for name, size in found.items()}
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the newest version nor the one before it uses."""
+        used = [self.version(number).folders for number in range(1, self._commits.last_number + 1)]
+        return sorted(f"{self.location}/{DATA}/{name}" for name in set().union(*used).difference(*used[-2:]))
 
-    def _is_small(self) -> bool:
-        state = self.latest
-        return not state or sum(state.files.values()) <= small_table_bytes(self.spark)
-
-    def _scan(self, state: Version, files: Collection[str]) -> DataFrame:
-        data = f"{self.location}/data"
+    def _scan(self, state: Version, folders: Collection[str]) -> DataFrame:
+        data = f"{self.location}/{DATA}"
         schema = StructType([*state.schema, StructField(_WRITE_FOLDER, StringType())])
-        return self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{name}" for name in files))
-
-    def _read_files(self, state: Version, files: Collection[str], folder_columns: bool = False) -> DataFrame:
-        rows = self._scan(state, files) if files else small_frame(self.spark, [], state.schema)
-        return rows.selectExpr(*map(quoted, state.schema.names if folder_columns else state.columns))
+        return self.spark.read.schema(schema).option("basePath", data).parquet(*(f"{data}/{name}" for name in folders))
 
+    def _rows(self, state: Version, folders: Collection[str], folder_columns: bool = False) -> DataFrame:
+        rows = self._scan(state, folders) if folders else small_frame(self.spark, [], state.schema)
+        names = [name for name in state.schema.names if name != SLICE_COLUMN] if folder_columns else state.columns
+        return rows.selectExpr(*map(quoted, names))
 
-def _commit_name(number: int) -> str:
-    return f"_commits/{number:010d}.json"
 
+class TableGroup:
+    """Tables that change together. The first one's commit decides: it carries the others' prepared versions.
 
-def _partition_of(file: str) -> tuple[str, ...]:
-    return tuple(file.split("/")[1:-1])
-
+    If a run stops before those are committed too, the next one does it, without needing the batch again.
+    """
 
-def _may_match(keys: DataFrame) -> Column:
-    """A condition on the first column of `keys` that all of them meet, and that Parquet's statistics can test."""
-    field = keys.schema[0]
-    key = F.col(quoted(field.name))
-    if isinstance(field.dataType, IntegralType):
-        return key.between(*keys.agg(F.min(key), F.max(key)).first()) | key.isNull()
-    if isinstance(field.dataType, DateType):
-        # The calendar bounds this list.
-        return key.isin([day for (day,) in keys.select(key).dropna().distinct().collect()]) | key.isNull()
-    return F.lit(True)
+    def __init__(self, first: Table, *others: Table):
+        self._first, self._others = first, others
+        self._catch_up()
 
+    def commit(self, versions: Sequence[Version], progress: Mapping[str, Any]) -> None:
+        self._first.commit(versions[0], {**progress, "together_with": [version.to_entry() for version in versions[1:]]})
+        self._catch_up()
 
-def _can_sit_beside(base: Version, layout: Layout, schema: StructType) -> bool:
-    """Whether the files of `base` can be read as one table with new files of this layout and schema."""
-    same_files = {"cluster_by": layout.cluster_by, "target_file_bytes": layout.target_file_bytes}
-    same_folders = replace(base.layout, **same_files) == layout
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    return same_folders and all(types.get(name) == base.schema[name].dataType.simpleString() for name in base.columns)
+    def _catch_up(self) -> None:
+        for table, entry in zip(self._others, self._first.progress.get("together_with", ()), strict=False):
+            if not table.latest or table.latest.number < entry["number"]:
+                table.commit(Version.from_entry(entry))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.storage.control import ControlTable
 from changeflow.storage.layout import Layout
+from changeflow.storage.plain import ParquetFolder
 from changeflow.storage.scratch import fresh_location
 from changeflow.storage.table import Table
 
@@ -23,6 +26,15 @@ class Warehouse:
     def table(self, name: str, layout: Layout | None = None, initial: DataFrame | None = None) -> Table:
         return Table(self.spark, self.path(name), layout, initial)
 
+    def plain_folder(
+        self,
+        name: str,
+        layout: Layout = Layout(),
+        initial: DataFrame | None = None,
+        when_stored: Callable[[Mapping], None] = lambda note: None,
+    ) -> ParquetFolder:
+        return ParquetFolder(self.spark, self.path(name), self.path(f"_loads/{name}"), layout, initial, when_stored)
+
     def store(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make `rows` the new version of a table, and read that version."""
         return self.table(name, layout).overwrite(rows).read()

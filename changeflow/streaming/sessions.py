@@ -70,7 +70,7 @@ def maintain_sessions(
 
     def extended(arrived: DataFrame, new: DataFrame) -> Version:
         reach = arrived.selectExpr(f"min(activity_timestamp) - INTERVAL '{gap_seconds:d}' SECOND").scalar()
-        old = sessions.files_to_rewrite(arrived.select("customer_id"), among=F.col("session_end") >= reach)
+        old = sessions.part_to_rewrite(arrived.select("customer_id"), among=F.col("session_end") >= reach)
         return sessions.prepare(old, join_spans(old.rows.unionByName(as_spans(new, gap_seconds)), gap_seconds))
 
     def update(batch: MicroBatch) -> None:

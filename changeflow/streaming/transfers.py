@@ -73,7 +73,7 @@ def maintain_transfer_matches(
             pending = scratch.sized(new_requests.unionByName(reopened.select(*_REQUEST)).distinct())
             earlier = scratch.sized(_stored_near(seen, "txn_date", pending, "activity_timestamp", within_seconds))
             fresh = match_requests(pending, earlier.unionByName(new_withdrawals), within_seconds)
-            old = matches.files_to_rewrite(pending)
+            old = matches.part_to_rewrite(pending)
             return matches.prepare(old, join_on(old.rows, pending, _REQUEST, "left_anti").unionByName(fresh))
 
     def update(batch: MicroBatch) -> None:

@@ -25,8 +25,8 @@ from changeflow.banking import BANK_ACCOUNTS
 from changeflow.functions.changes import OPERATIONS
 from changeflow.operators.skew import HOT_ROWS_SETTING
 from changeflow.session import small_frame
+from changeflow.storage.journal import Journal
 from changeflow.storage.layout import SMALL_TABLE_SETTING
-from changeflow.storage.table import Table
 
 # Makes small tables take the paths of large ones, in a time zone that has daylight saving.
 AS_IF_LARGE = {
@@ -115,15 +115,15 @@ class Stop(Exception):
 
 @contextmanager
 def stop_before_commit(number: int = 1) -> Iterator[None]:
-    """Let the block's job end just before its `number`th table commit, with that write's files already stored."""
-    commits, commit = count(1), Table.commit
+    """Let the block's job end just before its `number`th commit, with that write's files already stored."""
+    commits, commit = count(1), Journal.add
 
-    def failing(table, *arguments):
+    def failing(journal, *arguments):
         if next(commits) >= number:
             raise Stop("stopped on purpose")
-        commit(table, *arguments)
+        commit(journal, *arguments)
 
-    with patch.object(Table, "commit", failing), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(Journal, "add", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
@@ -131,3 +131,18 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that computed `rows`, after all adaptive changes."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows all the jobs of `work` read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    last = max(by_stage(), default=-1)
+    work()
+    return sum(rows for stage, rows in by_stage().items() if stage > last)

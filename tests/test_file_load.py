@@ -2,16 +2,19 @@
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from changeflow.functions.control import SelectionRule
 from changeflow.jobs.file_load import FolderLoad, LoadReport, load_folders
 from changeflow.sources.bronze import BronzeFolder
 from changeflow.storage.control import ControlRecord, ControlTable
-from tests.helpers import Stop, assert_same_rows, stop_before_commit, write_account_file
+from changeflow.storage.files import Folder
+from tests.helpers import Stop, assert_same_rows, frame, stop_before_commit, write_account_file
 
 FOLDER = "bronze/public/accounts"
 LOADED = datetime(2024, 2, 29, 23, 31, 0, 700000)
@@ -34,7 +37,14 @@ def new_load(spark, bronze, warehouse):
 
 
 def balances(load: FolderLoad):
-    return load.table.read().select("op", "id", "balance")
+    """The rows as a plain reader of the output folder finds them, which are also the library's."""
+    found = load.table.spark.read.parquet(load.table.location, mergeSchema=True).select("op", "id", "balance")
+    assert_same_rows(load.table.read().select(*found.columns), found)
+    return found
+
+
+def files_of(load: FolderLoad) -> set[Path]:
+    return {file.relative_to(load.table.location) for file in Path(load.table.location).rglob("*.parquet")}
 
 
 def test_a_missing_or_empty_location_ends_normally(bronze, new_load):
@@ -42,7 +52,7 @@ def test_a_missing_or_empty_location_ends_normally(bronze, new_load):
     bronze.mkdir(parents=True)
     load = new_load()
     assert load.run() == LoadReport(False, 0, 0, "0.parquet")
-    assert load.table.latest is None
+    assert not load.table.exists()
     assert_same_rows(
         load.control.records(),
         [(FOLDER, "null", "null", "1900-01-01 00:00:00", f"{FOLDER}/0.parquet", "silver/accounts")],
@@ -60,25 +70,28 @@ def test_the_last_row_by_file_name_and_position_wins(bronze, new_load):
     assert load.run() == LoadReport(True, 2, 6, "20240302.parquet")
     assert_same_rows(balances(load), [("d", 1, 13.0), ("I", 3, 30.0), ("I", 3, 30.0), ("I", 4, 40.0), ("I", None, 0.0)])
     assert new_load().record.last_full_load_date == "2024-02-29 23:31:00"
-    assert load.table.superseded_files() == []
+    assert load.table.superseded_folders() == []
 
-    version = load.table.latest.number
+    files = files_of(load)
     assert new_load().run() == LoadReport(False, 0, 0, "20240302.parquet")
-    assert load.table.latest.number == version
+    assert files_of(load) == files
 
 
 def test_only_files_with_changed_keys_are_rewritten_and_an_emptied_partition_goes(bronze, new_load):
     write_account_file(bronze, "LOAD1.parquet", *((None, key, 1.0, key, 0) for key in (1, 2, 3)), written=LOADED)
     first = new_load(primary_key="id", partition_key="customer_id")
     first.run()
-    before = set(first.table.latest.files)
+    before = files_of(first)
     write_account_file(bronze, "2a.parquet", ("U", 1, 5.0, 9, 1), ("D", 2, None, None, 1), tier="gold")
     load = new_load()
     load.run()
 
-    after = set(load.table.latest.files)
-    assert {name.split("/")[1] for name in before & after} == {"customer_id=3"}
-    assert {name.split("/")[1] for name in after - before} == {"customer_id=9"}
+    after = files_of(load)
+    assert {name.parts[0] for name in before & after} == {"customer_id=3"}
+    assert {name.parts[0] for name in after - before} == {"customer_id=9"}
+    assert len(list(Path(load.table.location).iterdir())) == 2
+    (kept,) = load.table.superseded_folders()
+    assert all(Path(kept, name).exists() for name in before - after)
     assert_same_rows(load.table.read().select("id", "customer_id", "tier"), [(1, 9, "gold"), (3, 3, None)])
 
 
@@ -100,9 +113,9 @@ def test_files_can_be_taken_in_bounded_steps_and_appends_rewrite_nothing(bronze,
     write_account_file(bronze, "2b.parquet", ("I", 1, 3.0, 1, 2), ("D", 1, None, None, 3), ("i", 2, 1.0, 1, 4))
     load = new_load()
     assert load.run(through="2a.parquet") == LoadReport(False, 1, 2, "2a.parquet")
-    before = set(load.table.latest.files)
+    before = files_of(load)
     assert load.run() == LoadReport(False, 1, 3, "2b.parquet")
-    assert before < set(load.table.latest.files)
+    assert before < files_of(load)
     assert_same_rows(balances(load), [("I", 1, 1.0), ("I", 1, 3.0)])
 
 
@@ -139,7 +152,7 @@ def test_selected_folders_are_found_and_must_not_share_an_output(tmp_path, wareh
         write_account_file(tmp_path / "bronze" / folder, "LOAD1.parquet", (None, 1, 1.0, 1, 0))
     reports = load_folders(str(tmp_path), warehouse, SelectionRule("pub%"))
     assert list(reports) == ["bronze/public/accounts", "bronze/public/loans"]
-    assert warehouse.table("silver/loans").read().count() == 1
+    assert warehouse.plain_folder("silver/loans").read().count() == 1
     with pytest.raises(ValueError, match="silver/accounts"):
         load_folders(str(tmp_path), warehouse)
 
@@ -151,3 +164,45 @@ def test_a_column_that_changes_its_type_is_widened(bronze, new_load):
     load = new_load(primary_key="id")
     load.run()
     assert_same_rows(load.table.read().select("id", "rate"), [(1, 1.0), (2, 2.0), (3, 2.5)])
+
+
+def test_a_backlog_is_worked_off_in_batches_and_a_restart_skips_the_finished_ones(spark, bronze, warehouse):
+    for key in range(5):
+        write_account_file(bronze, f"2{key}.parquet", ("I", key, 1.0, 1, 0))
+    places = BronzeFolder(spark, str(bronze)), warehouse, warehouse.control(), ControlRecord.new(FOLDER)
+    stopped = FolderLoad(*places, files_per_batch=2, label_batches=True)
+    with stop_before_commit(3):
+        stopped.run()
+    assert FolderLoad(*places, files_per_batch=2, label_batches=True).run() == LoadReport(False, 3, 3, "24.parquet")
+    stored = pq.read_table(stopped.table.location).sort_by("id")
+    assert stored["batch_no"].to_pylist() == [1, 1, 2, 2, 3] and stored["batch_mark"][2].as_py() == "23.parquet"
+
+
+@pytest.mark.parametrize("moves", range(4))
+@pytest.mark.parametrize("name", ["2a.parquet", "LOAD1.parquet"])
+def test_a_stop_while_files_are_exchanged_leaves_no_extra_rows(bronze, new_load, name, moves):
+    write_account_file(bronze, "LOAD1.parquet", (None, 1, 1.0, 1, 0), (None, 2, 2.0, 2, 0), written=LOADED)
+    new_load(primary_key="id", partition_key="customer_id").run()
+    write_account_file(bronze, name, ("I", 1, 5.0, 1, 1), ("I", 2, 6.0, 3, 1))
+    done, move = count(), Folder.move
+
+    def stopping(*arguments):
+        if next(done) >= moves:
+            raise Stop
+        move(*arguments)
+
+    with patch.object(Folder, "move", stopping), pytest.raises(Stop):
+        new_load().run()
+    load = new_load()
+    assert load.run().rows_read == 0
+    assert_same_rows(balances(load), [("I", 1, 5.0), ("I", 2, 6.0)])
+
+
+def test_a_table_that_another_tool_partitioned_is_taken_over_with_its_values_intact(spark, bronze, warehouse, new_load):
+    stored = frame(spark, "id long, balance double, account_number string", (1, 1.0, "007"), (2, 2.0, "008"))
+    stored.write.partitionBy("account_number").parquet(warehouse.path("silver/accounts"))
+    write_account_file(bronze, "2a.parquet", ("U", 2, 9.0, 1, 1))
+    load = new_load(primary_key="id")
+    load.run()
+    assert_same_rows(balances(load), [(None, 1, 1.0), ("U", 2, 9.0)])
+    assert_same_rows(load.table.read().select("account_number"), [("007",), ("acct-2",)])

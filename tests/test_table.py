@@ -1,19 +1,24 @@
+import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from changeflow.session import in_parallel, session_settings
+from changeflow.storage.journal import ConcurrentWrite, Journal
 from changeflow.storage.layout import Layout
 from changeflow.storage.scratch import Scratch, shared_root
-from changeflow.storage.table import ConcurrentWrite, Table
+from changeflow.storage.table import Table
 from tests.helpers import assert_same_rows, final_plan, frame
 
 ROWS = "id long, kind string"
 
 
 def data_files(table: Table) -> set[Path]:
-    return set(Path(table.location, "data").rglob("*.parquet"))
+    return set(Path(table.location, "_data").rglob("*.parquet"))
 
 
 def test_a_write_is_invisible_until_its_commit(spark, warehouse):
@@ -49,21 +54,20 @@ def test_a_missing_table_is_an_error_unless_it_has_initial_rows(spark, warehouse
     assert_same_rows(warehouse.table("t").read(), [(1, "a"), (2, "b"), (3, "c")])
 
 
-def test_a_new_reader_finds_the_newest_of_many_versions(spark, warehouse):
-    table = warehouse.table("t").overwrite(frame(spark, ROWS))
-    for number in range(2, 20):
-        table.record({"number": number})
-        assert warehouse.table("t").latest.number == warehouse.table("t").progress["number"] == number
+def test_a_new_reader_finds_the_newest_of_many_entries(spark, tmp_path):
+    for number in range(1, 20):
+        Journal(spark, str(tmp_path)).add({"number": number})
+        assert Journal(spark, str(tmp_path)).last() == {"number": number}
 
 
-def test_any_partition_value_reads_back_exactly_from_a_folder_of_its_own(spark, tmp_path):
+def test_any_partition_value_reads_back_exactly_from_a_folder_of_its_own(spark, tmp_path, as_if_large):
     kinds = [None, "", " ", "null", "a", "A", "a ", "a/b=c%20", "__HIVE_DEFAULT_PARTITION__"]
     kinds += ["007", "7", "é" * 300, "\0"]
     rows = list(enumerate(kinds))
     table = Table(spark, str(tmp_path / "with space%20"), Layout(partition_by=("kind",)))
     assert_same_rows(table.overwrite(frame(spark, ROWS, *rows)).read(), rows)
     assert len({file.parent.name.lower() for file in data_files(table)}) == len(kinds)
-    assert set(table.files_holding(frame(spark, ROWS, *rows).select("id")).files) == set(table.latest.files)
+    assert table.part_to_rewrite(frame(spark, ROWS, *rows).select("id")).folders == set(table.latest.folders)
 
 
 def test_a_filter_on_a_date_partition_skips_folders(spark, warehouse):
@@ -77,7 +81,7 @@ def test_new_columns_widen_the_table_without_a_rewrite(spark, warehouse):
     table = warehouse.table("t").overwrite(frame(spark, ROWS, (1, "a")))
     table.append(frame(spark, "extra int, id long", (9, 2)))
     assert_same_rows(table.read(), [(1, "a", None), (2, None, 9)])
-    assert set(table.version(1).files) < set(table.latest.files)
+    assert set(table.version(1).folders) < set(table.latest.folders)
 
 
 def test_another_type_or_layout_rewrites_the_old_files(spark, warehouse):
@@ -85,15 +89,25 @@ def test_another_type_or_layout_rewrites_the_old_files(spark, warehouse):
     bucketed = warehouse.table("t", Layout.bucketed("id"))
     bucketed.append(frame(spark, "id long", (34,)))
     assert_same_rows(bucketed.read(), [(1,), (34,), (2**40,)])
-    assert all("/bucket_no=" in name for name in bucketed.latest.files)
+    assert all("/bucket_no=" in name for name in bucketed.latest.folders)
 
 
 def test_an_overfull_bucket_is_written_as_several_files_by_several_tasks(spark, warehouse):
     rows = spark.range(200_000, numPartitions=16).select(F.lit(1).alias("owner"), F.xxhash64("id").alias("noise"))
     table = warehouse.table("t", Layout(bucket_by="owner", target_file_bytes=400_000)).overwrite(rows)
-    assert len(table.latest.files) >= 4
-    assert max(table.latest.files.values()) <= 500_000
-    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+    assert len({file.name.split("-")[1] for file in data_files(table)}) >= 4
+    assert max(file.stat().st_size for file in data_files(table)) <= 500_000
+
+
+@pytest.mark.parametrize("partitions", ["2", "200"])
+def test_each_writer_keeps_its_own_file_size_even_if_the_estimate_is_far_too_low(spark, warehouse, partitions):
+    rows = spark.range(30_000).selectExpr("id", "sha2(CAST(id AS STRING), 512) AS noise")
+    tables = {size: warehouse.table(str(size), Layout((), "id", 2, ("id",), size)) for size in (200_000, 900_000)}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        in_parallel(spark, *(partial(table.overwrite, rows) for table in tables.values()))
+    for size, table in tables.items():
+        assert size / 2 < max(file.stat().st_size for file in data_files(table)) <= 1.25 * size
+        assert_same_rows(table.read(), rows)
 
 
 def test_compaction_merges_small_files_only_where_they_crowd(spark, warehouse):
@@ -101,21 +115,20 @@ def test_compaction_merges_small_files_only_where_they_crowd(spark, warehouse):
     rows = [(1, "a"), (2, "a"), (3, "a"), (4, "b")]
     for row in rows:
         table.append(frame(spark, ROWS, row), {"last": row[0]})
-    before = set(table.latest.files)
+    before = set(table.latest.folders)
     table.compact(at_least=3)
-    assert len(table.latest.files) == 2 and len(before & set(table.latest.files)) == 1
+    assert len(table.latest.folders) == 2 and len(before & set(table.latest.folders)) == 1
     assert_same_rows(table.read(), rows)
     assert table.progress == {"last": 4}
 
 
-def test_only_files_of_the_same_run_are_ever_removed(spark, warehouse):
-    earlier = data_files(warehouse.table("t").overwrite(frame(spark, ROWS, (1, "a"))))
-    table = warehouse.table("t").overwrite(frame(spark, ROWS, (2, "b"))).overwrite(frame(spark, ROWS, (3, "c")))
-    assert len(table.superseded_files()) == 2
-    table.remove_own_superseded_files()
-    assert set(map(Path, table.superseded_files())) == earlier
-    assert len(data_files(table)) == 2
-    assert_same_rows(table.read(), [(3, "c")])
+def test_superseded_rows_are_kept_but_no_plain_reader_gets_them(spark, warehouse):
+    table = warehouse.table("t").overwrite(frame(spark, ROWS, (1, "a")))
+    oldest = {str(file.parent) for file in data_files(table)}
+    table.overwrite(frame(spark, ROWS, (2, "b"))).overwrite(frame(spark, ROWS, (3, "c")))
+    assert set(table.superseded_folders()) == oldest and len(data_files(table)) == 3
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.location)
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_gone_after_its_block(spark):
@@ -135,17 +148,26 @@ def large_table(spark, warehouse, as_if_large) -> Table:
 
 
 def test_a_change_of_recent_keys_leaves_most_files_of_a_large_table_alone(spark, large_table):
-    assert len(large_table.latest.files) == 8
-    assert len(large_table.files_to_rewrite(spark.range(199_000, 201_000)).files) == 1
-    assert not large_table.files_to_rewrite(spark.range(200_000, 201_000)).files
-    assert not large_table.files_to_rewrite(spark.range(0)).files
-    assert not large_table.files_to_rewrite(spark.range(10), among=F.col("day") > date(2024, 1, 1)).files
+    assert len(large_table.latest.folders) >= 20
+    assert len(large_table.part_to_rewrite(spark.range(199_000, 201_000)).folders) == 1
+    assert not large_table.part_to_rewrite(spark.range(200_000, 201_000)).folders
+    assert not large_table.part_to_rewrite(spark.range(0)).folders
+    assert not large_table.part_to_rewrite(spark.range(10), among=F.col("day") > date(2024, 1, 1)).folders
 
 
 def test_reading_around_keys_hands_their_range_or_days_to_the_scan(spark, large_table):
-    by_id = large_table.read_around(frame(spark, "id long", (7,), (9,)))
-    assert_same_rows(by_id.select("id"), zip([7, 8, 9]))
+    by_id = large_table.read_around(frame(spark, "id long", (7,), (199_999,)))
+    assert_same_rows(by_id.select("id"), zip([7, 199_999]))
     assert "GreaterThanOrEqual(id,7)" in final_plan(by_id)
     by_day = large_table.read_around(frame(spark, "day date", (date(2024, 1, 1),), (date(2024, 7, 1),)))
     assert by_day.count() == 2000
     assert "In(day" in final_plan(by_day)
+
+
+def test_a_scan_for_keys_skips_other_buckets_and_other_ranges_of_text(spark, warehouse, as_if_large):
+    rows = spark.range(500).selectExpr("id", "md5(CAST(id AS STRING)) AS name")
+    table = warehouse.table("t", Layout.bucketed("id", ("id",))).overwrite(rows)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(table.read_around(spark.range(34, 35)))
+    assert re.search(r"PartitionFilters: \[\(\(bucket_no#\d+ = 3\)", plan)
+    assert_same_rows(table.read_around(rows.where("id = 7").select("name")), rows.where("id = 7"))
