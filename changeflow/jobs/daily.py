@@ -1,7 +1,6 @@
 """Jobs that take a change log one daily batch at a time and store their result after each.
 
-Progress is the newest arrival time taken, so rows must join the log in the order of their `dms_timestamp`. Their
-commit times may be in any order.
+Each table knows which files it has taken. A file that turns up late is a batch of its day in the next run.
 """
 
 from __future__ import annotations
@@ -10,101 +9,108 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.changes import KEYS, batch_date
-from changeflow.functions.times import time_literal
+from changeflow.functions.changes import KEYS
+from changeflow.jobs.arrivals import Arrivals
 from changeflow.jobs.merge import MergePolicy
 from changeflow.operators.latest import last_changes
 from changeflow.operators.merge import as_versions, guarded_merge, merge, merge_effects
-from changeflow.session import in_parallel, small_frame
+from changeflow.operators.skew import find_hot_keys
+from changeflow.session import in_parallel, small_frame, union_all
+from changeflow.storage.pruning import key_conditions
 from changeflow.storage.scratch import Scratch
-from changeflow.storage.table import Table
+from changeflow.storage.table import Selection, Table, Version
 
 REPORT_COUNTS = ("rows_read", "inserted", "updated", "deleted", "skipped", "rows_after")
 
 
 @dataclass(frozen=True)
 class DailyBatch:
-    """What arrived on one `day`. `rows` are already reduced; `rows_read` counts them before that."""
+    """What waits from one `day`. `rows` are already reduced; `rows_read` counts them before that.
+
+    `newest` is the last of their arrival times, and `progress` is to be recorded with the write that takes them.
+    """
 
     day: date
     rows_read: int
-    arrived_through: datetime
+    newest: datetime
     rows: DataFrame
-
-    @property
-    def progress(self) -> dict:
-        return arrival_mark(self.arrived_through)
-
-
-def arrival_mark(newest: datetime) -> dict[str, str]:
-    """The progress to record with a write that takes all changes which arrived up to `newest`."""
-    return {"arrived_through": newest.isoformat()}
-
-
-def arrived_through(table: Table) -> datetime | None:
-    """The arrival time of the newest change that `table` has taken."""
-    mark = table.progress.get("arrived_through")
-    return datetime.fromisoformat(mark) if mark else None
-
-
-def arrived_between(changes: DataFrame, after: datetime | None, through: datetime | None = None) -> DataFrame:
-    arrival = F.col("dms_timestamp")
-    changes = changes.where(arrival > time_literal(after)) if after else changes
-    return changes.where(arrival <= time_literal(through)) if through else changes
+    progress: dict
 
 
 @contextmanager
-def daily_batches(changes: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Iterator[list[DailyBatch]]:
-    """The batches in `changes`, oldest first.
+def daily_batches(
+    changes: DataFrame, table: Table, reduce: Callable[[DataFrame], DataFrame]
+) -> Iterator[list[DailyBatch]]:
+    """The batches in `changes` that `table` hasn't taken, oldest first.
 
     `reduce` shrinks all batches at once and keeps their `batch_date`. Its result is written once, in a folder per
     day, so a backlog of many days costs one scan and each batch then reads only its own rows.
     """
-    spark, dated = changes.sparkSession, changes.withColumn("batch_date", batch_date())
-    reduced = reduce(dated)
-    nothing = small_frame(spark, [], reduced.drop("batch_date").schema)
-    with Scratch(spark) as scratch:
-        days, rows = in_parallel(
-            spark,
-            dated.groupBy("batch_date").agg(F.count("*"), F.max("dms_timestamp")).collect,
-            lambda: scratch.stage_days(reduced, "batch_date"),
-        )
-        yield [DailyBatch(day, rows_read, newest, rows.get(day, nothing)) for day, rows_read, newest in sorted(days)]
+    arrivals = Arrivals(changes, table)
+    with Scratch(table.spark) as scratch:
+        reduced = reduce(arrivals.rows)
+        nothing = small_frame(table.spark, [], reduced.drop("batch_date").schema)
+        rows = scratch.stage_days(reduced, "batch_date") if arrivals.days else {}
+        yield [DailyBatch(*day, rows.get(day.day, nothing), arrivals.progress(day.day)) for day in arrivals.days]
 
 
 def merge_daily(
     changes: DataFrame, table: Table, keys: Sequence[str] = KEYS, policy: MergePolicy = MergePolicy()
 ) -> list[dict]:
-    """Merge the batches that `table` hasn't taken yet. Returns the reports of all its batches, earlier ones too."""
+    """Merge the batches that `table` hasn't taken yet. Returns a report per day, for earlier runs' days too.
+
+    If a day came in several batches, its counts are their sums and its `rows_after` is that of the last.
+    """
 
     def winners_per_day(dated: DataFrame) -> DataFrame:
         winners = policy.winners(dated, [*keys, "batch_date"])
         return winners.drop("seq", "file_name", "op", "cdc_timestamp", "dms_timestamp")
 
-    with daily_batches(arrived_between(changes, arrived_through(table)), winners_per_day) as batches:
-        stored_rows = table.read().count() if batches else 0
-        for batch in batches:
-            stored_rows = _merge_batch(batch, table, stored_rows, keys, policy)
-    return table.progress.get("reports", [])
+    with daily_batches(changes, table, winners_per_day) as batches:
+        if batches:
+            _merge_batches(batches, table, keys, policy)
 
+    days = {}
+    for number in range(1, table.latest.number + 1) if table.latest else ():
+        report = table.version(number).progress.get("report", {})
+        if report.pop("version", None) == number:
+            earlier = days.get(report["batch_date"], {})
+            sums = {name: report[name] + earlier.get(name, 0) for name in REPORT_COUNTS if name != "rows_after"}
+            days[report["batch_date"]] = report | sums
+    return [days[day] for day in sorted(days)]
 
-def _merge_batch(batch: DailyBatch, table: Table, stored_rows: int, keys: Sequence[str], policy: MergePolicy) -> int:
-    """Store the merged table together with the batch's report. Returns the new number of stored rows."""
-    old = table.files_to_rewrite(batch.rows.select(*keys))
-    (inserted, updated, deleted, growth), merged = in_parallel(
-        table.spark,
-        lambda: merge_effects(old.rows, batch.rows, keys, policy.unknown_deletes).first(),
-        lambda: table.prepare(old, merge(old.rows, batch.rows, keys, policy.unknown_deletes)),
-    )
-    skipped = batch.rows_read - inserted - updated - deleted
-    counts = (batch.rows_read, inserted, updated, deleted, skipped, stored_rows + growth)
-    report = {"batch_date": batch.day.isoformat(), **dict(zip(REPORT_COUNTS, counts, strict=True))}
-    table.commit(merged, {**batch.progress, "reports": [*table.progress.get("reports", []), report]})
-    return report["rows_after"]
+
+def _merge_batches(batches: Sequence[DailyBatch], table: Table, keys: Sequence[str], policy: MergePolicy) -> None:
+    """Store the table after each batch, together with the batch's report.
+
+    What all batches can share is found once: their key ranges, and the table's hot keys, as a merge repeats no key.
+    In a large table one pass over the stored keys in those ranges gives both the report and the folders to rewrite.
+    """
+    dated_keys = union_all(batch.rows.select(*keys, F.lit(batch.day).alias("batch_date")) for batch in batches)
+    conditions = cache(lambda: key_conditions(dated_keys, table.latest.layout, F.col("batch_date")))
+    hot_keys = cache(lambda: find_hot_keys(table.read(), keys))
+
+    def write(old: Selection, winners: DataFrame) -> Version:
+        return table.prepare(old, merge(old.rows, winners, keys, policy.unknown_deletes, hot_keys))
+
+    stored_rows = table.read().count()
+    for batch in batches:
+        effects_on = partial(merge_effects, winners=batch.rows, keys=keys, unknown_deletes=policy.unknown_deletes)
+        if table.is_small:
+            old = table.select()
+            effects, merged = in_parallel(table.spark, effects_on(old.rows).first, partial(write, old, batch.rows))
+        else:
+            effects = effects_on(table.located(conditions()[batch.day]), place="_folder").first()
+            merged = write(table.select(effects.places), batch.rows)
+        stored_rows += effects.growth
+        counts = (batch.rows_read, *effects[:3], batch.rows_read - sum(effects[:3]), stored_rows)
+        report = dict(zip(REPORT_COUNTS, counts, strict=True), batch_date=batch.day.isoformat(), version=merged.number)
+        table.commit(merged, {**batch.progress, "report": report})
 
 
 def guarded_merge_daily(changes: DataFrame, table: Table, keys: Sequence[str] = KEYS) -> None:
@@ -114,7 +120,7 @@ def guarded_merge_daily(changes: DataFrame, table: Table, keys: Sequence[str] =
         return as_versions(last_changes(dated, [*keys, "batch_date"]), keys)
 
     table.declare(as_versions(changes, keys).schema)
-    with daily_batches(arrived_between(changes, arrived_through(table)), versions_per_day) as batches:
+    with daily_batches(changes, table, versions_per_day) as batches:
         for batch in batches:
-            old = table.files_to_rewrite(batch.rows.select(*keys))
+            old = table.part_to_rewrite(batch.rows.select(*keys))
             table.replace(old, guarded_merge(old.rows, batch.rows, keys), batch.progress)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changeflow.functions.changes import KEYS
-from changeflow.jobs.daily import arrival_mark, arrived_between, arrived_through
+from changeflow.jobs.arrivals import Arrivals
 from changeflow.operators.joins import lookup
 from changeflow.storage.layout import Layout
 from changeflow.storage.scratch import Scratch
@@ -27,16 +26,14 @@ def refresh_changed_keys(
     history, so a late change takes its proper place.
     """
     table = warehouse.table(name, Layout(cluster_by=tuple(keys)))
-    mark = arrived_through(table)
-    waiting = arrived_between(changes, mark)
-    newest = waiting.agg(F.max("dms_timestamp")).first()[0]
-    if mark is None:
-        table.overwrite(compute(changes, keys), arrival_mark(newest) if newest else None)
-    elif newest:
+    arrivals = Arrivals(changes, table)
+    if not table.latest:
+        table.overwrite(compute(changes, keys), arrivals.progress() if arrivals.days else None)
+    elif arrivals.days:
         with Scratch(warehouse.spark) as scratch:
-            changed = scratch.sized(waiting.select(*keys).distinct())
+            changed = scratch.sized(arrivals.rows.select(*keys).distinct())
             histories = scratch.sized(lookup(changes, changed, keys, "left_semi"))
-            old = table.files_to_rewrite(changed)
+            old = table.part_to_rewrite(changed)
             others = lookup(old.rows, changed, keys, "left_anti")
-            table.replace(old, others.unionByName(compute(histories, keys)), arrival_mark(newest))
+            table.replace(old, others.unionByName(compute(histories, keys)), arrivals.progress())
     return table.read()

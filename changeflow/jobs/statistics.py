@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.times import time_literal
+from changeflow.jobs.arrivals import Arrivals
+from changeflow.operators.latest import change_file_rows
 from changeflow.operators.sketches import key_sketches
 from changeflow.storage.table import Table
 
 
 def extend_key_sketches(log: DataFrame, sketches: Table) -> DataFrame:
-    """Add sketches for the rows of `log` that arrived after those already sketched. Returns all sketches."""
-    if sketches.latest:
-        for table, mark in sketches.read().groupBy("table_name").agg(F.max("arrived_through")).collect():
-            log = log.where((F.col("table_name") != table) | (F.col("dms_timestamp") > time_literal(mark)))
-    sketches.append(key_sketches(log))
+    """Add sketches for the files of `log` that have none yet. Returns all sketches."""
+    sketches.declare(key_sketches(log).withColumn("change_count", F.expr("0L")).schema)
+    arrivals, batch = Arrivals(change_file_rows(log), sketches, per=["table_name"]), ["table_name", "batch_date"]
+    if arrivals.days:
+        counts = arrivals.units.groupBy(*batch).agg(F.sum("new_rows").alias("change_count"))
+        sketches.append(key_sketches(arrivals.rows).join(counts, batch), arrivals.progress())
     return sketches.read()

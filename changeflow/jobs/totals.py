@@ -5,54 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.changes import KEYS, is_delete
 from changeflow.functions.money import money_total, to_money
 from changeflow.functions.times import month_start
-from changeflow.jobs.daily import arrived_between, arrived_through, daily_batches
-from changeflow.operators.history import net_changes_per_batch
+from changeflow.jobs.daily import daily_batches
+from changeflow.operators.joins import join_on
 from changeflow.operators.latest import last_changes
-from changeflow.session import small_frame, union_all
+from changeflow.session import in_parallel, union_all
 from changeflow.storage.layout import Layout
-from changeflow.storage.table import Table
+from changeflow.storage.scratch import Scratch
+from changeflow.storage.table import Table, TableGroup, Version
 from changeflow.storage.warehouse import Warehouse
 
 
 def maintain_totals(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the batches that the table `account_totals` lacks, storing it after each. Returns it.
 
-    A change doesn't say what it replaces, so a state table keeps each transaction's last change. A batch retracts
-    what that change added and adds its own; one that isn't newer, being late or replayed, has no effect. Earlier
-    batches aren't read again.
+    A change doesn't say what it replaces, so a state table keeps each transaction's last change, and is stored together
+    with the totals. A batch retracts what that change added and adds its own; one that isn't newer, being late or
+    replayed, has no effect. Earlier batches are never read again, not even after a stop.
     """
-    changes = _as_shares(transactions)
+    shares = _as_shares(transactions)
     totals = warehouse.table("account_totals", Layout(cluster_by=("txn_month",)))
-    state = warehouse.table("account_totals_state", Layout(cluster_by=("id",)))
-    totals.declare(_corrections(small_frame(warehouse.spark, [], changes.schema)).drop("batch_date").schema)
-    state.declare(changes.drop("dms_timestamp").schema)
-
-    def corrections_per_day(dated: DataFrame) -> DataFrame:
-        ids = dated.select("id").distinct()
-        # Stored changes have no arrival time, which puts them before every batch.
-        earlier = state.read_around(ids).join(ids, "id", "left_semi")
-        return _corrections(union_all([earlier, dated.drop("batch_date")])).where("batch_date IS NOT NULL")
-
-    _catch_up(state, totals, changes)
-    with daily_batches(arrived_between(changes, arrived_through(totals)), corrections_per_day) as batches:
+    state = warehouse.table("account_totals_state", Layout(cluster_by=KEYS))
+    group = TableGroup(totals.declare(_summed(_signed(shares, 1)).schema), state.declare(shares.schema))
+
+    def last_per_day(dated: DataFrame) -> DataFrame:
+        return last_changes(_as_shares(dated, "batch_date"), [*KEYS, "batch_date"])
+
+    with daily_batches(transactions, totals, last_per_day) as batches:
         for batch in batches:
-            old = totals.files_to_rewrite(batch.rows.select("txn_month", "account_number"), match_nulls=True)
-            totals.replace(old, _summed(old.rows.unionByName(batch.rows)).where("txn_count > 0"), batch.progress)
-    _catch_up(state, totals, changes)
+            group.commit(_prepare(batch.rows, totals, state), batch.progress)
     return totals.read()
 
 
-def _catch_up(state: Table, totals: Table, changes: DataFrame) -> None:
-    """Give `state` the changes that only `totals` has: after a run's batches, and before them if a run stopped."""
-    if arrived_through(state) != arrived_through(totals):
-        counted = arrived_between(changes, arrived_through(state), arrived_through(totals)).drop("dms_timestamp")
-        old = state.files_to_rewrite(counted.select("id"))
-        state.replace(old, last_changes(old.rows.unionByName(counted)), totals.progress)
+def _prepare(changes: DataFrame, totals: Table, state: Table) -> list[Version]:
+    """Write the totals and the state as they are after `changes`, of which there is one per id."""
+    ids = changes.select(*KEYS)
+    known = state.part_to_rewrite(ids)
+    with Scratch(totals.spark) as scratch:
+        before = scratch.sized(join_on(known.rows, ids, KEYS, "left_semi"))
+        after = scratch.sized(last_changes(before.unionByName(changes)))
+
+        def write_totals() -> Version:
+            corrections = scratch.sized(_summed(union_all([_signed(after, 1), _signed(before, -1)])))
+            old = totals.part_to_rewrite(corrections.select("txn_month", "account_number"), match_nulls=True)
+            return totals.prepare(old, _summed(old.rows.unionByName(corrections)).where("txn_count > 0"))
+
+        def write_state() -> Version:
+            return state.prepare(known, join_on(known.rows, ids, KEYS, "left_anti").unionByName(after))
+
+        return in_parallel(totals.spark, write_totals, write_state)
 
 
-def _as_shares(transactions: DataFrame) -> DataFrame:
+def _as_shares(transactions: DataFrame, *more: str) -> DataFrame:
     """The changes with only those values that the totals depend on."""
     amount, txn_type = F.col("amount"), F.col("txn_type")
     return transactions.select(
@@ -64,19 +70,18 @@ def _as_shares(transactions: DataFrame) -> DataFrame:
         "seq",
         "cdc_timestamp",
         "cdc_operation",
-        "dms_timestamp",
+        *more,
     )
 
 
-def _corrections(shares: DataFrame) -> DataFrame:
-    """What each batch adds to each total: the after images of its net changes, minus the before images."""
-    sign = F.when(F.col("image").isin("insert", "update_after"), 1).otherwise(-1)
-    signed = {name: sign * to_money(F.col(name)) for name in ("deposits", "withdrawals")}
-    return _summed(net_changes_per_batch(shares).withColumns({"txn_count": sign, **signed}), "batch_date")
+def _signed(shares: DataFrame, sign: int) -> DataFrame:
+    """What the transactions that exist after these changes add to their totals, times `sign`."""
+    money = ((sign * to_money(F.col(name))).alias(name) for name in ("deposits", "withdrawals"))
+    return shares.where(~is_delete()).select("account_number", "txn_month", F.lit(sign).alias("txn_count"), *money)
 
 
-def _summed(shares: DataFrame, *per: str) -> DataFrame:
-    return shares.groupBy(*per, "account_number", "txn_month").agg(
+def _summed(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("account_number", "txn_month").agg(
         F.sum("txn_count").alias("txn_count"),
         money_total(F.col("deposits")).alias("deposits"),
         money_total(F.col("withdrawals")).alias("withdrawals"),

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import quoted
-from changeflow.operators.skew import find_hot_keys, fits_one_task
+from changeflow.operators.skew import HotKeys, find_hot_keys, fits_one_task
 from changeflow.session import union_all
 from changeflow.sizes import gets_broadcast, has_small_input, is_small_beside
 
@@ -51,17 +51,19 @@ def lookup(
     return join_on(spread, copied, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
-def outer_lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
+def outer_lookup(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], hot_keys: Callable[[], HotKeys | None] | None = None
+) -> DataFrame:
     """A full outer join of `rows`, which may be skewed, to `entries` with one row per key.
 
     Spark can neither broadcast a side of such a join nor split its hot keys. Few entries are therefore joined from
     the left, which leaves `rows` unshuffled, and those without a match are added. So are the entries of hot keys,
-    which are no more than those keys and all have a match.
+    which are no more than those keys. `hot_keys` gives these if they are known already; else `rows` are sampled.
     """
     if is_small_beside(entries, rows):
         matched = narrow_to(rows.select(*on), entries.select(*on)).distinct()
         return union_all([join_on(rows, entries, on), join_on(entries, matched, on, "left_anti")])
-    hot = find_hot_keys(rows, on)
+    hot = hot_keys() if hot_keys else find_hot_keys(rows, on)
     if not hot:
         return rows.join(entries, list(on), "full")
 
@@ -70,7 +72,11 @@ def outer_lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str]) -> Data
 
     (hot_rows, hot_entries), (other_rows, other_entries) = of_keys("left_semi"), of_keys("left_anti")
     others = other_rows.join(other_entries, list(on), "full")
-    return union_all([others, join_on(hot_rows, F.broadcast(hot_entries), on)])
+    parts = [others, join_on(hot_rows, F.broadcast(hot_entries), on)]
+    if hot_keys:
+        # A key that was hot when it was found may have lost its rows since.
+        parts.append(join_on(hot_entries, F.broadcast(hot_rows.select(*on).distinct()), on, "left_anti"))
+    return union_all(parts)
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ can split a key that dominates it, and never through a window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from changeflow.functions.changes import KEYS, commit_position, has_known_operat
 from changeflow.functions.text import all_present, quoted
 from changeflow.operators.joins import join_on, lookup, narrow_to, outer_lookup
 from changeflow.operators.latest import last_per_key
+from changeflow.operators.skew import HotKeys
 from changeflow.session import union_all
 from changeflow.storage.scratch import sized
 
@@ -27,7 +28,11 @@ VERSION_COLUMNS = (*VERSION_ORDER, "is_deleted")
 
 
 def merge(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str] = KEYS, unknown_deletes: UnknownDeletes = "ignore"
+    stored: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str] = KEYS,
+    unknown_deletes: UnknownDeletes = "ignore",
+    hot_keys: Callable[[], HotKeys | None] | None = None,
 ) -> DataFrame:
     """SQL MERGE of at most one change per key into `stored`.
 
@@ -37,28 +42,47 @@ def merge(
     """
     assigned = {name: f"_new_{name}" for name in value_columns(winners, keys) if name in stored.columns}
     incoming = winners.select(*keys, *assigned, is_delete().alias("_deletes")).withColumnsRenamed(assigned)
-    paired = outer_lookup(stored.withColumn("_stored", F.lit(True)), incoming, keys)
+    paired = outer_lookup(stored.withColumn("_stored", F.lit(True)), incoming, keys, hot_keys)
     removed = "_deletes" if unknown_deletes == "ignore" else "(_deletes AND _stored)"
     values = {name: F.expr(f"IF(_deletes IS NULL, {quoted(name)}, {quoted(new)})") for name, new in assigned.items()}
     return paired.where(f"{removed} IS NOT TRUE").withColumns(values).selectExpr(*map(quoted, stored.columns))
 
 
 def merge_effects(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str] = KEYS, unknown_deletes: UnknownDeletes = "ignore"
+    stored: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str] = KEYS,
+    unknown_deletes: UnknownDeletes = "ignore",
+    place: str | None = None,
 ) -> DataFrame:
-    """One row on what `merge` does: keys inserted, updated and deleted, and the change in the row count."""
-    known = narrow_to(stored.select(*keys, F.lit(1).alias("stored")), winners.select(*keys))
+    """One row on what `merge` does: keys inserted, updated and deleted, and the change in the row count.
+
+    With the name of a stored column as `place`, `places` lists its values among the rows that are touched.
+    """
+    marks = [F.lit(1).alias("stored"), *([place] if place else [])]
+    known = narrow_to(stored.select(*keys, *marks), winners.select(*keys))
     sides = union_all([known, winners.select(*keys, is_delete().alias("deletes"))])
-    per_key = sides.groupBy(*keys).agg(F.expr("count(stored) AS stored"), F.expr("max(deletes) AS deletes"))
+    places = [F.collect_set(place).alias("places")] if place else []
+    per_key = sides.groupBy(*keys).agg(F.expr("count(stored) AS stored"), F.expr("max(deletes) AS deletes"), *places)
     inserts = "stored = 0 AND " + ("deletes IS NOT NULL" if unknown_deletes == "insert" else "NOT deletes")
     return per_key.selectExpr(
         f"count_if({inserts}) AS inserted",
         "count_if(stored > 0 AND NOT deletes) AS updated",
         "count_if(stored > 0 AND deletes) AS deleted",
         f"count_if({inserts}) - coalesce(sum(stored) FILTER (WHERE deletes), 0) AS growth",
+        *(["array_distinct(flatten(collect_set(IF(deletes IS NULL, NULL, places)))) AS places"] if place else []),
     )
 
 
+def reload_effects(before: DataFrame, after: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """For two states with one row per key: each key's values `after`, and if it was added, removed, changed or kept."""
+    values = F.struct(*map(quoted, value_columns(after, keys)))
+    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
+    effect = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
+                     WHEN old <=> new THEN 'kept' ELSE 'changed' END AS effect"""
+    return old.join(new, list(keys), "full").select(*keys, F.expr(effect), "new.*")
+
+
 def upsert(stored: DataFrame, winners: DataFrame, keys: Sequence[str], keep: Column | None = None) -> DataFrame:
     """Replace all stored rows of each winner's key with the winner, or with nothing unless `keep` holds for it.
 

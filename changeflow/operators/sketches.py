@@ -24,20 +24,13 @@ def _distinct_sketch(value: Column) -> Column:
 
 
 def key_sketches(log: DataFrame) -> DataFrame:
-    """Per table and daily batch, the number of changes and a sketch of their ids."""
-    return (
-        change_file_rows(log)
-        .groupBy("table_name", batch_date().alias("batch_date"))
-        .agg(
-            F.count("*").alias("change_count"),
-            _distinct_sketch(F.col("id")).alias("sketch"),
-            F.max("dms_timestamp").alias("arrived_through"),
-        )
-    )
+    """Per table and daily batch, a sketch of the changed ids."""
+    by_batch = change_file_rows(log).groupBy("table_name", batch_date().alias("batch_date"))
+    return by_batch.agg(_distinct_sketch(F.col("id")).alias("sketch"))
 
 
 def changed_key_estimates(sketches: DataFrame) -> DataFrame:
-    """From `key_sketches`, the distinct ids of each batch and of all batches up to it."""
+    """From `key_sketches` with their `change_count`, the distinct ids of each batch and of all batches up to it."""
     daily = sketches.groupBy("table_name", "batch_date").agg(
         F.sum("change_count").alias("change_count"), F.hll_union_agg("sketch").alias("sketch")
     )

@@ -9,10 +9,12 @@ from __future__ import annotations
 import base64
 import json
 import random
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -194,6 +196,30 @@ class OddLake:
             for folder in self.random.sample(folders, len(folders) - 1)
         ]
 
+    def message_value(self) -> str | None:
+        source = self.random.choice(MERGED_TABLES)
+        (row,), time = self.rows(source, 1), self.time()
+        data = {name: f"{value.isoformat()}Z" if isinstance(value, datetime) else value for name, value in row.items()}
+        data[self.pick([*source.columns, *["extra"] * 9], 0)] = self.pick(["7", 7, 7.5, True, [1], {"id": 1}])
+        metadata = {
+            "timestamp": f"{time.isoformat()}Z" if time else self.pick(PAYLOAD_TIMES),
+            "operation": self.pick([*["insert", "update"] * 6, *["delete"] * 4, "UPDATE", "load"], 0.03),
+            "schema-name": self.pick([*["public"] * 20, "Public"], 0.02),
+            "table-name": self.pick([*[source.name] * 20, "loans"], 0.02),
+        }
+        text = json.dumps({"data": self.pick([*[data] * 20, [data], json.dumps(data)], 0.02), "metadata": metadata})
+        return self.pick([*[text] * 20, text[:-1], f"[{text}]", "", text.replace('{"id"', '{"id": 3, "id"')], 0.02)
+
+    def messages(self) -> list[dict]:
+        starts = {("a", 0): 0, ("a", 1): 2**20 - 20, ("A", 0): 2**40, ("b", 2): 7}
+        messages = [
+            {"topic": topic, "partition_no": partition, "offset_no": start + step, "broker_timestamp": self.time(0)}
+            | {"message_key": self.pick(TEXT), "message_value": self.message_value()}
+            for (topic, partition), start in starts.items()
+            for step in [*self.random.sample(range(self.size // 4), self.size // 5), 2**33]
+        ]
+        return messages + self.random.choices(messages, k=len(messages))
+
     def tables(self) -> dict[str, pa.Table]:
         rows = {f"bronze_{source.name}": self.bronze(source) for source in CAPTURED_TABLES}
         schemas = {f"bronze_{source.name}": to_arrow_schema(consolidated_schema(source)) for source in CAPTURED_TABLES}
@@ -204,15 +230,22 @@ class OddLake:
         known = [("silver/hot", "id", "int"), ("silver/hot", "ID", "bigint"), ("silver/hot", "fax", "string")]
         known += [("silver/customers", "Name", "string"), ("elsewhere", "id", "int")]
         catalog = ("folder", "column_name", "column_type")
+        commits = [("a", 0, 30), ("a", 1, 5), ("A", 0, 2**41), ("b", 2, None), ("c", 0, 1)]
         rows |= {
             "lake_files": self.listing(rows),
             "activity_stream": self.records(),
             "load_control": self.control(),
             "catalog_columns": [dict(zip(catalog, entry)) for entry in known],
+            "broker_messages": self.messages(),
+            "broker_commits": [dict(zip(("topic", "partition_no", "next_offset"), entry)) for entry in commits],
         }
         footer = pa.list_(pa.struct(_texts("column_name", "column_type")))
         listed = [("size_bytes", pa.int64()), ("last_modified", pa.timestamp("us")), ("footer_rows", pa.int64())]
+        partition = [*_texts("topic"), ("partition_no", pa.int64())]
+        handed = [("offset_no", pa.int64()), ("broker_timestamp", pa.timestamp("us"))]
         schemas |= {
+            "broker_messages": pa.schema([*partition, *handed, *_texts("message_key", "message_value")]),
+            "broker_commits": pa.schema([*partition, ("next_offset", pa.int64())]),
             "lake_files": pa.schema([*_texts("folder", "file_name"), *listed, ("footer_columns", footer)]),
             "activity_stream": pa.schema(
                 [*_texts("record_id"), ("arrival_timestamp", pa.timestamp("us")), *_texts("payload")]
@@ -234,3 +267,17 @@ def add_to_lake(directory: Path, tables: dict[str, pa.Table], part: int = 0) ->
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table, folder / f"part-{part}.parquet")
     return str(directory)
+
+
+def lakes_with_late_files(directory: Path, seed: int) -> Iterator[str]:
+    """A lake that first lacks a middle day and one file, which shares the newest arrival time, and then has them."""
+    tables = OddLake(seed).tables()
+    logs = {name: rows for name, rows in tables.items() if name.startswith("bronze")}
+    arrival = pc.field("dms_timestamp")
+    is_late = ((arrival >= DAYS[1]) & (arrival < DAYS[2])) | (pc.field("file_name") == "20240309-late.parquet")
+    for name, rows in logs.items():
+        late_file = {"file_name": "20240309-late.parquet", "dms_timestamp": pc.max(rows["dms_timestamp"]).as_py()}
+        moved = pa.Table.from_pylist([row | late_file for row in rows[:30].to_pylist()], rows.schema)
+        logs[name] = pa.concat_tables([moved, rows[30:]])
+    yield add_to_lake(directory, tables | {name: rows.filter(~is_late) for name, rows in logs.items()})
+    yield add_to_lake(directory, {name: rows.filter(is_late) for name, rows in logs.items()}, part=1)

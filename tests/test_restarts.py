@@ -3,11 +3,11 @@
 import pyarrow.compute as pc
 import pytest
 
+from changeflow.banking import CUSTOMERS
 from changeflow.plans import all_plans, has_plain_sql, plain_sql, stores_output
 from changeflow.plans.loads import control_driven_loads
-from changeflow.storage.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows, side_by_side, stop_before_commit
-from tests.odd_lake import DAYS, OddLake, add_to_lake
+from tests.odd_lake import DAYS, OddLake, add_to_lake, lakes_with_late_files
 
 PLANS = all_plans()
 
@@ -19,8 +19,9 @@ STREAMS = {
     "stream_activity_sessions": 2,
     "stream_transfer_matching": 2,
     "stream_activity_owner_check": 1,
-    "stream_account_owner_view": 3,
+    "stream_account_owner_view": 4,
 }
+REFRESHES = ("customer_history", "merge_sparse_updates", "merge_soft_deletes")
 # These report on the run itself, so a second run reports something else.
 RUN_REPORTS = ("control_driven_loads", "register_source_folders", "silver_catalog_crawl")
 
@@ -33,7 +34,7 @@ def test_a_stream_fed_out_of_order_and_stopped_between_its_commits(spark, tmp_pa
     for part in range(3):
         lake = add_to_lake(tmp_path, {table: rows[part::3] for table, rows in tables.items()}, part)
         if part and STREAMS[name]:
-            with stop_before_commit(min(part + 1, STREAMS[name])):
+            with stop_before_commit(min(2 * part, STREAMS[name])):
                 PLANS[name](spark, lake, out)
         assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
 
@@ -50,13 +51,27 @@ def test_a_daily_job_goes_on_with_its_first_unfinished_batch(spark, tmp_path, na
     assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
 
 
-@pytest.mark.parametrize("name", ["customer_history", "merge_sparse_updates", "merge_soft_deletes"])
-def test_refreshing_the_changed_keys_equals_computing_all(spark, tmp_path, as_if_large, name):
-    logs = {table: rows for table, rows in OddLake(seed=6).tables().items() if table.startswith("bronze")}
-    early, out = pc.field("dms_timestamp") < DAYS[3], str(tmp_path / "out")
-    for part, arrived in enumerate([early, ~early]):
-        lake = add_to_lake(tmp_path, {table: rows.filter(arrived) for table, rows in logs.items()}, part)
-        assert_matches_sql(PLANS[name](spark, lake, out), plain_sql(name), lake)
+@pytest.mark.parametrize("name", [*REFRESHES, "merge_guard_late", "incremental_account_totals"])
+def test_files_that_turn_up_after_later_ones_are_taken(spark, tmp_path, as_if_large, name):
+    for lake in lakes_with_late_files(tmp_path, seed=6):
+        assert_matches_sql(PLANS[name](spark, lake, str(tmp_path / "out")), plain_sql(name), lake)
+
+
+def test_the_daily_run_reads_every_row_once_although_files_turn_up_late(spark, tmp_path):
+    counts = "SELECT CAST(dms_timestamp AS DATE) AS batch_date, count(*) AS rows_read FROM bronze_customers GROUP BY 1"
+    for lake in lakes_with_late_files(tmp_path, seed=6):
+        report = PLANS["daily_merge_run"](spark, lake, str(tmp_path / "out"), [CUSTOMERS])
+        assert_matches_sql(report.select("batch_date", "rows_read"), counts, lake)
+
+
+@pytest.mark.parametrize("commit", [4, 5])
+def test_totals_go_on_after_a_stop_without_the_batches_already_counted(spark, tmp_path, commit):
+    name, log = "incremental_account_totals", OddLake(seed=3, size=240).tables()["bronze_transactions"]
+    whole = add_to_lake(tmp_path / "whole", {"bronze_transactions": log})
+    rest = add_to_lake(tmp_path / "rest", {"bronze_transactions": log.filter(pc.field("dms_timestamp") >= DAYS[2])})
+    with stop_before_commit(commit):
+        PLANS[name](spark, whole, str(tmp_path / "out"))
+    assert_matches_sql(PLANS[name](spark, rest, str(tmp_path / "out")), plain_sql(name), whole)
 
 
 @pytest.mark.parametrize(
@@ -96,5 +111,4 @@ def test_a_second_control_driven_run_reads_nothing(spark, sample_lake, tmp_path)
     first = control_driven_loads(spark, sample_lake, str(tmp_path)).collect()
     second = control_driven_loads(spark, sample_lake, str(tmp_path))
     assert_same_rows(second, [(row.table_name, False, 0, 0, row.new_mark, row.rows_after) for row in first])
-    files = Warehouse(spark, str(tmp_path)).table("silver/transactions").latest.files
-    assert any("/txn_type_label=deposit/" in name for name in files)
+    assert any((tmp_path / "silver/transactions/txn_type_label=deposit").glob("*.parquet"))
