@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from changeflow.functions.changes import KEYS
+from changeflow.functions.changes import KEYS, has_known_operation, in_load_file
 from changeflow.functions.text import all_present
+from changeflow.functions.times import time_literal
 from changeflow.operators.audits import judge_changes
 from changeflow.operators.latest import commit_order_winners, newest_with_ties
 from changeflow.operators.merge import UnknownDeletes, as_versions, guarded_merge, merge, newest_versions
 from changeflow.schema import SourceTable
 from changeflow.session import in_parallel, union_all
+from changeflow.sources.bronze import BronzeFolder
 from changeflow.storage.iceberg import IcebergTable
+from changeflow.storage.journal import Journal
 from changeflow.storage.layout import Layout
 from changeflow.storage.scratch import Scratch
 from changeflow.storage.table import Table, Version
@@ -31,14 +35,18 @@ class AmbiguousMerge(ValueError):
 class MergePolicy:
     """What to do with a delete of an unknown key, and with changes that tie on commit time.
 
-    `ties="break"` lets the last arrival win. `preview` prints the first winners of each batch.
+    `ties="break"` lets the last arrival win. `preview` prints the first winners of each batch. A key's newest change
+    with an unknown operation leaves the key as it is, unless `unknown_operations="skip"` lets an older one stand in.
     """
 
     unknown_deletes: UnknownDeletes = "ignore"
     ties: Literal["break", "error"] = "break"
     preview: bool = False
+    unknown_operations: Literal["hold", "skip"] = "hold"
 
     def winners(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if self.unknown_operations == "skip":
+            changes = changes.where(has_known_operation())
         if self.ties == "error":
             tied = newest_with_ties(changes.where(all_present(keys)), keys).groupBy(*keys).count().where("count > 1")
             if example := tied.first():
@@ -50,9 +58,9 @@ class MergePolicy:
 
 
 def silver_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
-    """The hash-bucketed copy of `source`, which starts from `initial` or empty."""
+    """The hash-bucketed copy of `source`, which starts from plain Parquet in its folder, from `initial`, or empty."""
     layout = Layout.bucketed(source.bucket_by, cluster_by=source.keys)
-    return warehouse.table(source.silver_folder, layout, initial).declare(source.schema)
+    return warehouse.table(source.silver_folder, layout, initial).declare(source.schema).take_over()
 
 
 def guarded_table(warehouse: Warehouse, source: SourceTable, initial: DataFrame | None = None) -> Table:
@@ -77,21 +85,57 @@ def merge_new_files(
     checkpoint = warehouse.checkpoint(f"merge_{source.name}")
     changes = changes.select("seq", *source.columns, "cdc_timestamp", "cdc_operation")
     if catalog:
-        return _merge_into_iceberg(changes, IcebergTable(f"{catalog}.silver.{source.name}", source), checkpoint, policy)
+        return merge_into_iceberg(changes, IcebergTable(f"{catalog}.silver.{source.name}", source), checkpoint, policy)
 
     table = silver_table(warehouse, source, initial)
 
     def merge_batch(batch: MicroBatch) -> None:
         if not batch.is_in(table):
-            old = table.files_to_rewrite(batch.rows.select(*source.keys))
-            winners = policy.winners(batch.rows, source.keys)
-            table.replace(old, merge(old.rows, winners, source.keys, policy.unknown_deletes), batch.progress)
+            with Scratch(table.spark) as scratch:
+                winners = scratch.sized(policy.winners(batch.rows, source.keys))
+                old = table.part_to_rewrite(winners.select(*source.keys))
+                table.replace(old, merge(old.rows, winners, source.keys, policy.unknown_deletes), batch.progress)
 
     run_batches(changes, checkpoint, merge_batch)
     return table.read()
 
 
-def _merge_into_iceberg(changes: DataFrame, target: IcebergTable, checkpoint: str, policy: MergePolicy) -> DataFrame:
+def merge_folder(
+    bronze: BronzeFolder,
+    source: SourceTable,
+    warehouse: Warehouse,
+    catalog: str | None = None,
+    policy: MergePolicy = MergePolicy(),
+) -> DataFrame:
+    """`merge_new_files` for a bronze folder that may also get a new full load. Returns the table.
+
+    A new load reuses its file names, and says nothing about rows that have gone. So if the load has changed since the
+    last run, the table becomes that load, with the changes that were committed after it.
+    """
+    stream, load = bronze.stream(), {"stamp": bronze.load_stamp()}
+    loads_taken = Journal(warehouse.spark, warehouse.checkpoint(f"full_loads/{source.name}"))
+    if not loads_taken.last_number:
+        loads_taken.add(load)
+    merged = merge_new_files(stream, source, warehouse, catalog, policy)
+    if not load["stamp"] or loads_taken.last() == load:
+        return merged
+
+    loaded = bronze.read(in_load_file())
+    taken_at = loaded.agg(F.min("cdc_timestamp")).first()[0] or bronze.load_time()
+    later = bronze.read(~in_load_file()).where(F.col("cdc_timestamp") > time_literal(taken_at))
+    with Scratch(warehouse.spark) as scratch:
+        winners = scratch.sized(policy.winners(later, source.keys))
+        rows = merge(loaded.select(*source.columns), winners, source.keys, policy.unknown_deletes)
+        if catalog:
+            rows.writeTo(f"{catalog}.silver.{source.name}").overwrite(F.lit(True))
+            merged = warehouse.spark.table(f"{catalog}.silver.{source.name}")
+        else:
+            merged = silver_table(warehouse, source).overwrite(rows).read()
+    loads_taken.add(load)
+    return merged
+
+
+def merge_into_iceberg(changes: DataFrame, target: IcebergTable, checkpoint: str, policy: MergePolicy) -> DataFrame:
     def merge_batch(batch: MicroBatch) -> None:
         target.merge(policy.winners(batch.rows, target.source.keys), policy.unknown_deletes)
 
@@ -101,10 +145,10 @@ def _merge_into_iceberg(changes: DataFrame, target: IcebergTable, checkpoint: st
 
 
 def prepare_guarded_merge(table: Table, versions: DataFrame, keys: Sequence[str] = KEYS) -> Version:
-    """Write the files that `versions`, any number per key, change in a guarded table."""
+    """Write the part of a guarded table that `versions`, any number per key, change."""
     with Scratch(table.spark) as scratch:
         newest = scratch.sized(newest_versions(versions, keys))
-        old = table.files_to_rewrite(newest.select(*keys))
+        old = table.part_to_rewrite(newest.select(*keys))
         return table.prepare(old, guarded_merge(old.rows, newest, keys))
 
 

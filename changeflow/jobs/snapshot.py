@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
@@ -11,43 +11,76 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.changes import LOAD_FILE_PREFIX
+from changeflow.functions.changes import LOAD_FILE_PREFIX, UNFINISHED_LOAD_MARK
 from changeflow.functions.control import SelectionRule
+from changeflow.functions.text import quoted
 from changeflow.functions.times import time_literal
 from changeflow.jobs.runner import run_tables
 from changeflow.storage.files import Folder
+from changeflow.storage.journal import Journal
 
 
 def capture_snapshot(
-    tables: DataFrame, read: Callable[[str, str], DataFrame], root: str, rule: SelectionRule = SelectionRule()
+    tables: DataFrame,
+    read: Callable[[str, str], DataFrame],
+    root: str,
+    rule: SelectionRule = SelectionRule(),
+    keys: Mapping[str, Sequence[str]] | None = None,
+    name: str | None = None,
 ) -> list[str]:
     """Export the `tables` (`schema_name`, `table_name`) that `rule` selects. Returns their folders below `root`.
 
-    `read(schema, table)` gives a table's rows. A table whose folder exists has been exported and is left alone,
-    so a stopped run can be repeated; a new snapshot needs a new root.
+    `read(schema, table)` gives a table's rows, and `keys` the key columns of those tables that have any. Every call
+    takes a new snapshot. To go on with one that was stopped, give it a `name`: a table whose last finished export has
+    that name is not exported again.
     """
-    selected = tables.where(rule.selects(F.col("schema_name"), F.col("table_name")))
-    exports = {
-        f"bronze/{schema}/{table}": partial(read, schema, table)
-        for schema, table in selected.select("schema_name", "table_name").collect()
-    }
-    store = Folder(tables.sparkSession, root)
-    waiting = [folder for folder in exports if not store.exists(folder)]
-    run_tables(tables.sparkSession, {folder: partial(_export, exports[folder], store, folder) for folder in waiting})
-    return list(exports)
-
-
-def _export(read: Callable[[], DataFrame], store: Folder, folder: str) -> None:
-    """Write and name all files in a hidden folder, which then takes its final name in one rename."""
-    taken_at = _utc_now()
-    rows = read().withColumns({"cdc_timestamp": time_literal(taken_at), "cdc_operation": F.lit("INSERT")})
-    draft = f"{folder.rsplit('/', 1)[0]}/_export-{uuid4().hex}"
-    rows.withColumn("dms_timestamp", time_literal(max(taken_at, _utc_now()))).write.parquet(f"{store.location}/{draft}")
-    parts = sorted(store.parquet_files(draft))
-    names = [f"{draft}/{LOAD_FILE_PREFIX}{number:08d}.parquet" for number in range(1, len(parts) + 1)]
+    selected = tables.where(rule.selects(F.col("schema_name"), F.col("table_name"))).select("schema_name", "table_name")
+
+    def export(schema: str, table: str) -> None:
+        finished = Journal(tables.sparkSession, f"{root}/bronze/{schema}/_exports/{table}/finished")
+        if name is None or finished.last() != {"name": name}:
+            export_table(partial(read, schema, table), f"{root}/bronze/{schema}/{table}", (keys or {}).get(table, ()))
+            finished.add({"name": name})
+
+    exports = {f"bronze/{schema}/{table}": partial(export, schema, table) for schema, table in selected.collect()}
+    return list(run_tables(tables.sparkSession, exports))
+
+
+def export_table(
+    read: Callable[[], DataFrame], location: str, keys: Sequence[str] = (), taken_at: datetime | None = None
+) -> None:
+    """Make the rows that `read` gives, as of `taken_at` or now, the full load of the bronze folder at `location`.
+
+    The files are sorted by `keys`, and are written and named in a hidden folder first. A new bronze folder then
+    appears by one rename. In one that exists, change files stay, and earlier load files are set aside and kept under
+    `_exports`. A mark tells readers to ignore the load files until that exchange is complete.
+    """
+    taken_at, rows = taken_at or _utc_now(), read()
+    rows = (rows.sortWithinPartitions(*map(quoted, keys)) if keys else rows).withColumns(
+        {
+            "cdc_timestamp": time_literal(taken_at),
+            "cdc_operation": F.lit("INSERT"),
+            "dms_timestamp": time_literal(max(taken_at, _utc_now())),
+        }
+    )
+    parent, table = location.rstrip("/").rsplit("/", 1)
+    store, work = Folder(rows.sparkSession, parent), f"_exports/{table}/{uuid4().hex}"
+    rows.write.parquet(f"{parent}/{work}/new")
+    parts = [f"{work}/new/{part}" for part in store.entries(f"{work}/new")]
+    names = [f"{LOAD_FILE_PREFIX}{number:08d}.parquet" for number in range(1, len(parts) + 1)]
+
     with ThreadPoolExecutor() as pool:
-        list(pool.map(store.rename, parts, names))
-    store.rename(draft, folder)
+        if not store.exists(table):
+            list(pool.map(store.rename, parts, [f"{work}/new/{name}" for name in names]))
+            store.rename(f"{work}/new", table)
+            return
+        mark = f"{table}/{UNFINISHED_LOAD_MARK}"
+        if not store.exists(mark):
+            store.write_text(mark, "")
+        earlier = [f"{table}/{name}" for name in store.entries(table) if name.startswith(LOAD_FILE_PREFIX)]
+        list(pool.map(store.move, earlier, [f"{parent}/{work}/superseded/{name}" for name in earlier]))
+        list(pool.map(store.rename, parts, [f"{table}/{name}" for name in names]))
+        store.rename(mark, f"{work}/{UNFINISHED_LOAD_MARK}")
 
 
 def _utc_now() -> datetime:

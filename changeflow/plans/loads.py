@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.banking import ACTIVITY_LOG, BANK_ACCOUNTS, CAPTURED_TABLES, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
+from changeflow.functions.changes import LOAD_FILE_PREFIX, in_load_file
 from changeflow.functions.control import SelectionRule
 from changeflow.functions.times import month_start
 from changeflow.jobs.file_load import FolderLoad, load_folders
@@ -127,7 +128,9 @@ def snapshot_capture(
     tables = small_frame(spark, [("public", name) for name in sources], "schema_name string, table_name string")
     folders = capture_snapshot(tables, lambda _, name: lake.silver_rows(sources[name]), root, rule)
     written = (
-        BronzeFolder(spark, f"{root}/{folder}", source.capture_schema).read().withColumn("folder", F.lit(folder))
+        BronzeFolder(spark, f"{root}/{folder}", source.capture_schema)
+        .read(in_load_file())
+        .withColumn("folder", F.lit(folder))
         for source in MERGED_TABLES
         if (folder := source.bronze_folder) in folders
     )
@@ -137,12 +140,33 @@ def snapshot_capture(
     return union_all([nothing, *written]).select(*nothing.columns)
 
 
+def snapshot_any_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: SelectionRule = SelectionRule()
+) -> DataFrame:
+    """Export tables whose key is a number, a text, a pair or nothing, with all their columns; returns some of those."""
+    lake, root = Lake(spark, data_dir), Warehouse(spark, out_dir).location
+    keys = {"customer": ["c_custkey"], "load_control": ["folder"], "lake_files": ["folder", "file_name"]}
+    names = [("public", name) for name in (*keys, "activity_stream")]
+    tables = small_frame(spark, names, "schema_name string, table_name string")
+    folders = capture_snapshot(tables, lambda _, name: spark.read.parquet(lake.location(name)), root, rule, keys)
+
+    def written(folder: str) -> DataFrame:
+        rows = spark.read.parquet(f"{root}/{folder}", pathGlobFilter=f"{LOAD_FILE_PREFIX}*")
+        return rows.withColumn("table_name", F.lit(folder.rsplit("/", 1)[-1]))
+
+    columns = """table_name string, c_custkey bigint, c_name string, folder string, out_folder string, file_name string,
+                 size_bytes bigint, record_id string, payload string,
+                 cdc_operation string, cdc_timestamp timestamp_ntz, dms_timestamp timestamp_ntz"""
+    nothing = small_frame(spark, [], columns)
+    return union_all([nothing, *map(written, folders)]).select(*nothing.columns)
+
+
 def bootstrap_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start a new lake: export the tables as full loads, find and load those folders, and count what arrived."""
     warehouse = Warehouse(spark, out_dir)
     exported = snapshot_capture(spark, data_dir, warehouse.location).selectExpr("folder", "1 AS exported")
     loaded = (
-        warehouse.table(ControlRecord.new(folder).out_folder).read().select(F.lit(folder).alias("folder"))
+        warehouse.plain_folder(ControlRecord.new(folder).out_folder).read().select(F.lit(folder).alias("folder"))
         for folder in load_folders(warehouse.location, warehouse)
     )
     return (

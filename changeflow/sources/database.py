@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
+
+from changeflow.functions.changes import KEYS
 
 
 def _identifier(*parts: str) -> str:
@@ -24,18 +28,37 @@ def range_options(key: str, low: int | None, high: int | None, connections: int)
     }
 
 
+def range_predicates(key: str, cuts: Sequence) -> list[str]:
+    """Conditions that part a table at the ascending `cuts` of a key of any type. Each row meets exactly one.
+
+    Databases differ on backslashes in text, so a value that has one is not used as a cut.
+    """
+    texts = dict.fromkeys(str(cut) for cut in cuts if "\\" not in str(cut))
+    literals = ["'" + text.replace("'", "''") + "'" for text in texts]
+    if not literals:
+        return []
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(literals)]
+    return [f"{key} < {literals[0]} OR {key} IS NULL", *between, f"{key} >= {literals[-1]}"]
+
+
 @dataclass(frozen=True)
 class Database:
-    """A source database. `options` are passed to Spark's JDBC reader, for example the user and password."""
+    """A source database. `options` are passed to Spark's JDBC reader, for example the user and password.
+
+    `keys` names the key columns of tables; for any other it is `id`, if the table has such a column.
+    """
 
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    key: str = "id"
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def _read(self, **options: str) -> DataFrame:
-        return self.spark.read.load(format="jdbc", **{"url": self.url, "fetchsize": "10000", **self.options, **options})
+    def _read(self, predicates: Sequence[str] = (), **options: str) -> DataFrame:
+        settings = {"fetchsize": "10000", **self.options, **options}
+        if predicates:
+            return self.spark.read.jdbc(self.url, settings.pop("dbtable"), predicates=predicates, properties=settings)
+        return self.spark.read.load(format="jdbc", **{"url": self.url, **settings})
 
     def tables(self) -> DataFrame:
         """`schema_name` and `table_name` of the user tables."""
@@ -44,11 +67,23 @@ class Database:
         return self._read(query=query).toDF("schema_name", "table_name")
 
     def read(self, schema: str, table: str) -> DataFrame:
-        """A whole table, read in parallel by ranges of its integer key.
+        """A whole table, read in parallel by ranges of its first key column; without a key, over one connection.
 
-        The ranges are separate transactions. Change capture has to run from before the read, so that merging
-        its changes evens out whatever was committed in between.
+        An integer key is cut evenly, and any other at quantiles that the database finds in its own sort order. The
+        ranges are separate transactions. Change capture has to run from before the read, so that merging its changes
+        evens out whatever was committed in between.
         """
-        name, key = _identifier(schema, table), _identifier(self.key)
-        low, high = self._read(query=f"SELECT min({key}) AS low, max({key}) AS high FROM {name}").first()
-        return self._read(dbtable=name, **range_options(key, low, high, self.connections))
+        name = _identifier(schema, table)
+        whole = self._read(dbtable=name)
+        keys = self.keys.get(table, [key for key in KEYS if key in whole.columns])
+        if not keys:
+            return whole
+        key = _identifier(keys[0])
+        if isinstance(whole.schema[keys[0]].dataType, IntegralType):
+            low, high = self._read(query=f"SELECT min({key}) AS low, max({key}) AS high FROM {name}").first()
+            return self._read(dbtable=name, **range_options(key, low, high, self.connections))
+        tile = f"ntile({self.connections}) OVER (ORDER BY {key})"
+        tiled = f"SELECT {key} AS cut, {tile} AS tile FROM {name} WHERE {key} IS NOT NULL"
+        first = "first_value(cut) OVER (PARTITION BY tile ORDER BY cut)"
+        firsts = self._read(query=f"SELECT DISTINCT tile, {first} AS cut FROM ({tiled}) tiled").collect()
+        return self._read(range_predicates(key, [cut for _, cut in sorted(firsts)[1:]]), dbtable=name)

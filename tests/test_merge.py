@@ -70,7 +70,7 @@ def test_an_account_with_a_new_owner_leaves_its_old_bucket(bronze, run_merge, wa
     run_merge()
     table = silver_table(warehouse, BANK_ACCOUNTS)
     assert_same_rows(table.read(folder_columns=True).select("id", "bucket_no"), [(1, 3), (2, None)])
-    assert len(set(table.version(1).files) & set(table.latest.files)) == 1
+    assert len(set(table.version(1).folders) & set(table.latest.folders)) == 1
 
 
 def test_a_batch_that_is_replayed_after_its_commit_is_not_merged_twice(bronze, run_merge, warehouse, monkeypatch):

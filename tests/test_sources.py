@@ -1,6 +1,7 @@
 from datetime import datetime
 from unittest.mock import patch
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 from changeflow.banking import BANK_ACCOUNTS, MERGED_TABLES
 from changeflow.functions.control import SelectionRule
 from changeflow.jobs.runner import TablesFailed
-from changeflow.plans.loads import snapshot_capture
+from changeflow.jobs.snapshot import capture_snapshot
+from changeflow.plans.loads import snapshot_any_table, snapshot_capture
 from changeflow.sources.bronze import BronzeFolder
 from changeflow.sources.database import Database, range_options
 from changeflow.sources.files import list_lake, read_mixed_layouts
@@ -70,7 +72,7 @@ def test_a_snapshot_holds_every_row_unchanged_in_full_load_files(spark, any_lake
         assert_same_rows(reported.where(sound).select("id"), stored.select("id"))
 
 
-def test_an_unfinished_export_is_no_full_load_and_a_finished_one_is_kept(spark, odd_lake, tmp_path):
+def test_an_unfinished_export_is_no_full_load(spark, odd_lake, tmp_path):
     rule, rename = SelectionRule("pub_ic", "cust%"), Folder.rename
 
     def stop_before_the_folder(folder, name, new_name):
@@ -83,11 +85,57 @@ def test_an_unfinished_export_is_no_full_load_and_a_finished_one_is_kept(spark,
     assert list_lake(spark, str(tmp_path)).isEmpty()
     first = snapshot_capture(spark, odd_lake, str(tmp_path), rule).collect()
     assert {row.folder for row in first} == {"bronze/public/customers"}
-    assert_same_rows(snapshot_capture(spark, odd_lake, str(tmp_path), rule), first)
+
+
+def test_a_snapshot_replaces_only_load_files_and_a_finished_one_is_kept_under_its_name(spark, tmp_path):
+    folder = tmp_path / "bronze/public/t"
+    tables = frame(spark, "schema_name string, table_name string", ("public", "t"))
+    write_account_file(folder, "2a.parquet", ("I", 99, 1.0, 1, 0))
+    bronze = BronzeFolder(spark, str(folder), BANK_ACCOUNTS.capture_schema)
+
+    def export(rows: int, name: str | None) -> list[int]:
+        capture_snapshot(tables, lambda *_: spark.range(rows, numPartitions=rows), str(tmp_path), name=name)
+        return sorted(row.id for row in bronze.read().collect())
+
+    assert export(3, "first") == export(1, "first") == [0, 1, 2, 99]
+    with patch.object(Folder, "move", side_effect=Stop), pytest.raises(TablesFailed):
+        export(2, None)
+    assert bronze.load_time() is None and bronze.read().count() == 1
+    with pytest.raises(RuntimeError, match="unfinished"):
+        bronze.stream()
+    assert export(2, None) == [0, 1, 99]
+
+
+def test_tables_with_any_key_are_exported_with_all_their_columns(spark, sample_lake, tmp_path):
+    report = snapshot_any_table(spark, sample_lake, str(tmp_path))
+    sound = report.where("cdc_operation = 'INSERT' AND dms_timestamp >= cdc_timestamp")
+    summary = sound.groupBy("table_name").agg(F.count("*"), F.count_distinct("cdc_timestamp")).collect()
+    assert len(summary) == 4
+    for name, rows, times in summary:
+        source = pq.read_table(f"{sample_lake}/{name}.parquet")
+        written = pq.read_table(list(map(str, (tmp_path / "bronze/public" / name).glob("LOAD*"))))
+        assert (rows, times) == (source.num_rows, 1)
+        assert sorted(map(str, written.select(source.column_names).to_pylist())) == sorted(map(str, source.to_pylist()))
+
+
+def test_a_table_with_a_text_key_is_read_in_ranges_and_one_without_a_key_whole(spark):
+    rows = pa.table({"code": [None, "", "it's", "back\\slash", *["hot"] * 20, *(f"k{number}" for number in range(40))]})
+    engine, parts = duckdb.connect().register("t", rows), []
+
+    def read(predicates=(), query=None, dbtable=None):
+        queries = [query or f"FROM {dbtable} WHERE {own}" for own in predicates or ["true"]]
+        parts[:] = [engine.sql(own).to_arrow_table() for own in queries]
+        return spark.createDataFrame(pa.concat_tables(parts))
+
+    for keys, least_parts in (({"t": ["code", "other"]}, 5), ({}, 1)):
+        with patch.object(Database, "_read", side_effect=read):
+            whole = Database(spark, "jdbc:made-up", connections=8, keys=keys).read("main", "t")
+        assert_same_rows(whole, zip(rows["code"].to_pylist()))
+        assert len(parts) >= least_parts
 
 
 def test_a_database_table_is_read_in_ranges_between_its_least_and_greatest_key(spark):
-    with patch.object(Database, "_read", return_value=frame(spark, "low long, high long", (5, 900))) as read:
+    with patch.object(Database, "_read", return_value=frame(spark, "id long, high long", (5, 900))) as read:
         Database(spark, "jdbc:made-up", connections=8).read("public", 'odd"name')
     assert read.call_args.kwargs == {"dbtable": '"public"."odd""name"', **range_options('"id"', 5, 900, 8)}
     assert [range_options("id", 5, high, 8)["numPartitions"] for high in (5, 7, 900)] == ["1", "2", "8"]
