@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import cache
+from zlib import crc32
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from changeflow.functions.text import lower_ascii, quoted
+from changeflow.functions.text import lower_ascii, quoted, text_literal
 from changeflow.operators.listing import compare_catalog
 from changeflow.schema import SourceTable
+from changeflow.storage.files import Folder
 from changeflow.storage.scratch import stage
-from changeflow.storage.table import Table
+from changeflow.storage.table import DATA, Table
 
 CATALOG_SCHEMA = "folder string, column_name string, column_type string, table_name string, deprecated boolean"
 
@@ -43,45 +48,89 @@ def register_bronze(spark: SparkSession, root: str, database: str, sources: Iter
 
     The tables have the declared capture columns. One that exists already is refreshed, to show new files.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-    tables = {f"{quoted(database)}.{quoted(f'{source.name}_changes')}": source for source in sources}
+    prefix = create_database(spark, database, root)
+    tables = {f"{prefix}.{quoted(f'{source.name}_changes')}": source for source in sources}
     for name, source in tables.items():
-        if not spark.catalog.tableExists(name):
-            location = f"{root}/{source.bronze_folder}"
-            spark.catalog.createTable(name, location, "parquet", source.capture_schema, pathGlobFilter="*.parquet")
+        declare_folder(spark, name, f"{root}/{source.bronze_folder}", source.capture_schema)
         spark.catalog.refreshTable(name)
     return list(tables)
 
 
+def create_database(spark: SparkSession, database: str, root: str) -> str:
+    """Create a database of Spark's own catalog unless it exists, with its folder below `root`. Returns its SQL name."""
+    location = text_literal(f"{root}/_databases/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+    return quoted(database)
+
+
+def declare_folder(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
+    """Make the Parquet files at `location` the external table `name`, unless a table has that name."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
+        f"OPTIONS (pathGlobFilter '*.parquet') LOCATION {text_literal(location)}"
+    )
+
+
 def publish(catalog: DataFrame, root: str, database: str) -> list[str]:
     """Give the crawled folders below `root` names in `database` of Spark's own catalog.
 
     A plain Parquet folder becomes an external table. Spark can't change the type of such a table's column, so the
-    retyped columns are returned, as `table.column`. A versioned `Table` becomes a view of its present version.
+    retyped columns are returned, as `table.column`. A `Table` becomes a view of its present folders. Folders that
+    would share a name each get a checksum after it.
     """
     spark, retyped = catalog.sparkSession, []
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    prefix = create_database(spark, database, root)
     entries = F.sort_array(F.collect_list(F.struct("column_name", "column_type", "deprecated")))
-    for folder, table_name, columns in catalog.groupBy("folder", "table_name").agg(entries).collect():
-        name, table = f"{quoted(database)}.{quoted(table_name)}", Table(spark, f"{root}/{folder}")
+    folders = catalog.groupBy("folder", "table_name").agg(entries).collect()
+    uses = Counter(folder.table_name for folder in folders)
+    for folder, table_name, columns in folders:
+        if uses[table_name] > 1 or not table_name:
+            table_name += f"_{crc32(folder.encode()):08x}"
+        name, table = f"{prefix}.{quoted(table_name)}", Table(spark, f"{root}/{folder}")
         if table.latest:
-            shown = ", ".join(map(quoted, table.latest.columns))
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {shown} FROM parquet.{quoted(table.as_folder())}")
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(table)}")
         else:
             retyped += [f"{table_name}.{column}" for column in _publish_folder(spark, name, table.location, columns)]
     return sorted(retyped)
 
 
+def _current_rows(table: Table) -> str:
+    """A query for the rows of a table's newest version, where they lie."""
+    state, data = table.latest, f"{table.location}/{DATA}"
+    if not state.folders:
+        types = {name: state.schema[name].dataType.simpleString() for name in state.columns}
+        return f"SELECT {', '.join(f'CAST(NULL AS {types[name]}) AS {quoted(name)}' for name in types)} LIMIT 0"
+    folders = quoted(data + "/{" + ",".join(state.folders) + "}")
+    options = f"basePath = {text_literal(data)}, mergeSchema = 'true'"
+    return f"SELECT {', '.join(map(quoted, state.columns))} FROM parquet.{folders} WITH ({options})"
+
+
 def _publish_folder(spark: SparkSession, name: str, location: str, columns: Sequence[Row]) -> list[str]:
     """Create the table, or add its new columns, and comment the deprecated ones. Returns the retyped columns."""
-    schema = StructType([StructField(column, DataType.fromDDL(data_type)) for column, data_type, _ in columns])
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, location, "parquet", schema)
-    published = {field.name.lower(): field for field in spark.table(name).schema}
-    for column, _, deprecated in columns:
-        data_type, comment = schema[column].dataType.simpleString(), "deprecated" if deprecated else ""
-        if column not in published:
-            spark.sql(f"ALTER TABLE {name} ADD COLUMN {quoted(column)} {data_type} COMMENT '{comment}'")
-        elif published[column].metadata.get("comment", "") != comment:
-            spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT '{comment}'")
-    return [field.name for field in schema if published.get(field.name, field).dataType != field.dataType]
+    fields, retyped = {}, []
+    for column, data_type, deprecated in columns:
+        comment = {"comment": "deprecated" if deprecated else ""}
+        fields[column.lower()] = StructField(column, _spark_type(data_type), metadata=comment)
+    if spark.catalog.tableExists(name):
+        published = {field.name.lower(): field for field in spark.table(name).schema}
+        for key, field in fields.items():
+            if key not in published:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType([field]).toDDL()})")
+            elif published[key].metadata.get("comment", "") != field.metadata["comment"]:
+                spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(key)} COMMENT '{field.metadata['comment']}'")
+        retyped = [field.name for key, field in fields.items() if published.get(key, field).dataType != field.dataType]
+        spark.catalog.refreshTable(name)
+    else:
+        declare_folder(spark, name, location, StructType(list(fields.values())))
+    if Folder(spark, location).folders("*=*") and any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
+    return retyped
+
+
+@cache
+def _spark_type(name: str) -> DataType:
+    """A type that Spark doesn't know is published as text."""
+    try:
+        return DataType.fromDDL(name)
+    except ParseException:
+        return StringType()

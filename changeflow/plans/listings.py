@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.banking import CAPTURED_TABLES, MERGED_TABLES
-from changeflow.jobs.catalog import crawl
+from changeflow.jobs.catalog import crawl, publish
 from changeflow.operators import listing
 from changeflow.sources.lake import FILES_PER_BATCH, Lake
 from changeflow.storage.layout import TARGET_FILE_BYTES
@@ -48,7 +48,12 @@ def file_manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.manifest_audit(lake.files(), bronze | silver)
 
 
-def silver_catalog_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Update the catalog from the silver files' footers, and report what happened to each column."""
-    lake = Lake(spark, data_dir)
-    return crawl(lake.files("silver"), Warehouse(spark, out_dir).table("catalog_columns", initial=lake.catalog()))
+def silver_catalog_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "silver"
+) -> DataFrame:
+    """Update the catalog from the silver files' footers, register the folders as tables, and report on each column."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    catalog = warehouse.table("catalog_columns", initial=lake.catalog())
+    comparison = crawl(lake.files("silver"), catalog)
+    publish(catalog.read(), warehouse.location, database)
+    return comparison

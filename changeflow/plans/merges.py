@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.banking import BANK_ACCOUNTS, CUSTOMERS, MERGED_TABLES, TRANSACTIONS
 from changeflow.jobs import daily
 from changeflow.jobs import merge as merge_jobs
+from changeflow.jobs.catalog_merge import SPARK_CATALOG, CatalogDatabase
 from changeflow.jobs.refresh import refresh_changed_keys
 from changeflow.jobs.runner import run_tables
+from changeflow.jobs.tombstones import merge_expiring_tombstones
 from changeflow.operators.history import diff_snapshots, net_changes_per_batch
 from changeflow.operators.latest import newest_with_ties
 from changeflow.operators.merge import (
@@ -23,8 +27,8 @@ from changeflow.operators.merge import (
     merge_effects,
 )
 from changeflow.schema import SourceTable, per_table
-from changeflow.session import small_frame
-from changeflow.sources.lake import Lake
+from changeflow.session import small_frame, union_all
+from changeflow.sources.lake import Lake, consolidated_schema
 from changeflow.storage.layout import Layout
 from changeflow.storage.warehouse import Warehouse
 
@@ -129,11 +133,48 @@ def merge_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def merge_version_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the customers, then show from the table's own versions what has changed since it was first stored."""
+    """Merge the customers, and show for review which of them now differ from the silver table that it started from."""
+    lake = Lake(spark, data_dir)
+    merged = _merge_table(lake, CUSTOMERS, out_dir, merge_jobs.MergePolicy())
+    return diff_snapshots(lake.silver_rows(CUSTOMERS), merged, CUSTOMERS.keys)
+
+
+def catalog_driven_merge(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str | None = None,
+    catalog: str = SPARK_CATALOG,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Declare an input and an output table per source in a catalog, merge them by name, and return the outputs.
+
+    By default the database is named after the output location, so that different warehouses don't meet in it.
+    """
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    database = database or f"bank_{crc32(warehouse.location.encode()):08x}"
+    tables, merges, outputs = CatalogDatabase(warehouse, database, catalog, properties or {}), {}, {}
+    for source in MERGED_TABLES:
+        location = lake.location(f"bronze_{source.name}")
+        changes = tables.declare_input(f"{source.name}_input", location, consolidated_schema(source))
+        outputs[source] = tables.declare_output(f"{source.name}_output", source)
+        merges[source.name] = partial(tables.merge, changes, outputs[source], source.keys, BANK_POLICY)
+    run_tables(spark, merges)
+    return per_table(MERGED_TABLES, lambda source: spark.table(outputs[source]))
+
+
+def tombstone_expiry(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retention: timedelta = timedelta(hours=48)
+) -> DataFrame:
+    """Merge transactions day by day, dropping old tombstones; returns live rows, tombstones and refused changes."""
     lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
-    table = merge_jobs.silver_table(warehouse, CUSTOMERS, lake.silver_rows(CUSTOMERS)).create()
-    _merge_table(lake, CUSTOMERS, warehouse.location, merge_jobs.MergePolicy())
-    return diff_snapshots(*table.read_differing(since=1), CUSTOMERS.keys)
+    table = warehouse.table("expiring/transactions", Layout(cluster_by=("id",)), lake.silver_rows(TRANSACTIONS))
+    too_late = warehouse.table("too_late/transactions")
+    merge_expiring_tombstones(lake.bronze(TRANSACTIONS), table, too_late, retention)
+    stored = table.read().withColumn("row_state", F.expr("IF(is_deleted, 'tombstone', 'live')"))
+    values = (f"IF(row_state = 'tombstone', NULL, {name}) AS {name}" for name in TRANSACTIONS.value_columns)
+    both = union_all([stored, too_late.read().withColumn("row_state", F.lit("too_late"))])
+    return both.selectExpr("row_state", "id", *values, "changed_at", "change_seq AS seq")
 
 
 def latest_changes_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:

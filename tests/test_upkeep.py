@@ -98,7 +98,7 @@ def test_crawled_folders_become_tables_that_follow_their_files(spark, tmp_path,
     assert write_and_crawl("id string", ("3",)) == ["card_holds.id"]
 
 
-def test_a_versioned_table_is_published_without_its_superseded_files(spark, warehouse):
+def test_a_versioned_table_is_published_without_its_superseded_files(spark, warehouse, as_if_large):
     table, catalog = warehouse.table("silver/holds", Layout(partition_by=("kind",))), warehouse.table("catalog_columns")
 
     def published():
@@ -108,8 +108,26 @@ def test_a_versioned_table_is_published_without_its_superseded_files(spark, ware
 
     table.overwrite(frame(spark, "id int, kind string", (1, "a"), (2, "B")))
     assert_same_rows(published(), [(1, "a"), (2, "B")])
-    assert "/data/" in table.as_folder()
     for key, left in ((1, [(2, "B")]), (2, [])):
-        old = table.files_holding(frame(spark, "id int", (key,)))
+        old = table.part_to_rewrite(frame(spark, "id int", (key,)))
         table.replace(old, old.rows.limit(0))
         assert_same_rows(published(), left)
+
+
+def test_the_crawl_registers_every_folder_in_sparks_catalog(spark, sample_lake):
+    report = listings.silver_catalog_crawl(spark, sample_lake, database="registered").collect()
+    assert len(spark.catalog.listTables("registered")) == len({row.folder for row in report})
+    customers = {row.column_name for row in report if row.folder == "silver/customers"}
+    assert set(spark.table("registered.customers").columns) == customers
+
+
+def test_a_column_that_only_superseded_files_have_is_deprecated(spark, warehouse):
+    tables = warehouse.table("silver/merged"), warehouse.plain_folder("silver/loaded", Layout(partition_by=("kind",)))
+    for schema, row in (("id int, kind string, fax string", (1, "a", "none")), ("id int, kind string", (2, "a"))):
+        for table in tables:
+            table.overwrite(frame(spark, schema, row))
+        comparison = crawl(list_lake(spark, warehouse.location, "silver"), warehouse.table("catalog_columns"))
+    deprecated = comparison.where("column_state = 'deprecated'").select("folder", "column_name")
+    assert_same_rows(deprecated, [("silver/merged", "fax"), ("silver/loaded", "fax")])
+    publish(warehouse.table("catalog_columns").read(), warehouse.location, "own")
+    assert_same_rows(spark.sql("SELECT id, kind, fax FROM own.loaded"), [(2, "a", None)])
