@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from changeflow.functions.changes import CAPTURE_COLUMNS
+from changeflow.functions.times import utc_instant
 from changeflow.operators.records import RECORD_SCHEMA
 from changeflow.schema import SourceTable, per_table
 from changeflow.sources.files import LISTING_SCHEMA, stream_files
@@ -18,6 +19,9 @@ from changeflow.storage.control import CONTROL_SCHEMA
 # The most files that one micro-batch takes.
 FILES_PER_BATCH = 1000
 
+_MESSAGE_SCHEMA = """topic string, partition_no bigint, offset_no bigint, broker_timestamp timestamp_ntz,
+                     message_key string, message_value string"""
+
 
 def consolidated_schema(source: SourceTable) -> StructType:
     """The columns of a consolidated bronze table: capture's, and where each row lay."""
@@ -64,6 +68,25 @@ class Lake:
     def record_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         return stream_files(self.spark, self.location("activity_stream"), RECORD_SCHEMA, files_per_batch)
 
+    def messages(self) -> DataFrame:
+        """The broker's messages, as a consumer was handed them."""
+        return self._read("broker_messages", _MESSAGE_SCHEMA)
+
+    def message_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The broker's messages as a stream, under the column names of Spark's Kafka connector."""
+        return stream_files(self.spark, self.location("broker_messages"), _MESSAGE_SCHEMA, files_per_batch).select(
+            F.col("message_key").cast("binary").alias("key"),
+            F.col("message_value").cast("binary").alias("value"),
+            "topic",
+            F.col("partition_no").alias("partition"),
+            F.col("offset_no").alias("offset"),
+            utc_instant("broker_timestamp").alias("timestamp"),
+        )
+
+    def commits(self) -> DataFrame:
+        """For each topic partition, the first offset that the bronze consumer has yet to take."""
+        return self._read("broker_commits", "topic string, partition_no bigint, next_offset bigint")
+
     def files(self, zone: str = "") -> DataFrame:
         """The object store's listing; with `zone`, only the folders below `bronze` or `silver`."""
         files = self._read("lake_files", LISTING_SCHEMA)

@@ -14,15 +14,22 @@ from changeflow.streaming.batches import COMPACT_AT_FILES, MicroBatch, run_batch
 from changeflow.streaming.delivery import Hook, process_records, unchanged
 
 BRONZE_LAYOUT = Layout(partition_by=("topic", "arrival_date"))
+MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def ingest_topics(
-    messages: DataFrame, table: Table, checkpoint: str, hook: Hook = unchanged, every: str | None = None
+    messages: DataFrame,
+    table: Table,
+    checkpoint: str,
+    hook: Hook = unchanged,
+    every: str | None = None,
+    next_offsets: DataFrame | None = None,
 ) -> None:
     """Append each message to `table` once, as a checked stream record with its topic, partition and offset.
 
     The greatest offset of every topic partition is committed with the rows. Messages up to it are skipped, so
-    nothing lands twice even if the stream's checkpoint is lost and the topics are read from their start.
+    nothing lands twice even if the stream's checkpoint is lost and the topics are read from their start. A new
+    table goes on from `next_offsets`: rows of a topic, a partition and the first offset that no consumer has taken.
     """
     records = messages.select(
         "topic",
@@ -34,10 +41,13 @@ def ingest_topics(
     ).withColumn("arrival_date", F.to_date("arrival_timestamp"))
     table.declare(process_records(records, hook).schema)
 
+    # Here and in the table's progress, there is one entry per topic partition.
+    handed_over = [] if next_offsets is None else next_offsets.dropna().collect()
+    start = [(topic, partition, offset - 1) for topic, partition, offset in handed_over]
+
     def land(batch: MicroBatch) -> None:
-        # One entry per topic partition.
-        committed = {(topic, partition): offset for topic, partition, offset in table.progress.get("offsets", [])}
-        marks = small_frame(table.spark, _as_rows(committed), "topic string, partition int, committed bigint")
+        committed = {(topic, partition): offset for topic, partition, offset in table.progress.get("offsets", start)}
+        marks = small_frame(table.spark, _as_rows(committed), "topic string, partition bigint, committed bigint")
         unseen = (
             batch.rows.join(F.broadcast(marks), ["topic", "partition"], "left")
             .where("committed IS NULL OR offset > committed")
@@ -46,7 +56,7 @@ def ingest_topics(
         reached = unseen.groupBy("topic", "partition").agg(F.max("offset")).collect()
         if reached:
             committed.update({(topic, partition): offset for topic, partition, offset in reached})
-            table.append(process_records(unseen, hook), {"offsets": _as_rows(committed)})
+            table.append(process_records(unseen.dropDuplicates(MESSAGE_KEY), hook), {"offsets": _as_rows(committed)})
             table.compact(at_least=COMPACT_AT_FILES)
 
     run_batches(records, checkpoint, land, every)
