@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +33,15 @@ def account_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(points: DataFrame, segments: int = 4) -> DataFrame:
+def fit_segments(points: DataFrame, segments: int = 4, max_steps: int = MAX_STEPS) -> DataFrame:
     """The centres of `segments` segments; fewer only if there are fewer distinct points.
 
     One run of k-means can end far from the best split, and many runs over all points are dear. So the attempts
     are made on a histogram of fixed size, and only the best is refined on the points, one aggregate per step.
+    If the centres haven't settled after `max_steps`, they are returned with a warning.
     """
     centres = _best_start(points, segments)
-    for _ in range(MAX_STEPS if centres else 0):
+    for _ in range(max_steps if centres else 0):
         assigned = _nearest(centres)
         means = sorted(points.groupBy(assigned["segment_no"]).avg(*FEATURES).collect())
         centres = [tuple(mean) for _, *mean in means]
@@ -52,6 +55,9 @@ def fit_segments(points: DataFrame, segments: int = 4) -> DataFrame:
             centres.append(tuple(point))
         elif unsettled < SETTLED_SHARE:
             break
+    else:
+        if centres:
+            warnings.warn(f"the segments haven't settled after {max_steps} steps", RuntimeWarning, stacklevel=2)
     numbered = [(number, *centre) for number, centre in enumerate(sorted(centres))]
     return small_frame(points.sparkSession, numbered, CENTRE_SCHEMA)
 

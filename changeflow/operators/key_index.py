@@ -1,41 +1,57 @@
-"""A bitmap index of the integer keys in each stored file.
+"""An index of the integer keys in each stored file, with one entry per file.
 
-A file's entry is a set of 64-bit words, one for each block of 64 consecutive keys that it has any of. Serial
-keys fill their words, so the index takes about two bits per key. Unlike Bloom filters, which would each have to
-be probed with every key, words are found by an equi-join on the block, and give no false answers.
+An entry holds the file's least and greatest key, and the gaps between its keys in ascending order. Parquet packs gaps
+into as few bits as they need: almost none for serial keys, and about a byte for keys dealt over hash buckets. A Bloom
+filter would be larger, and each would have to be probed with every key. Gaps give the keys back, for an equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import quoted
-from changeflow.operators.joins import lookup
 
-
-def _words(rows: DataFrame, key: str, *per: str) -> DataFrame:
-    number = f"CAST({quoted(key)} AS BIGINT)"
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(*per, F.expr(f"shiftright({number}, 6) AS block"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, CAST({number} & 63 AS INT))) AS bits"))
-    )
+# Gaps and their sums wrap around in 64 bits, since two keys may be further apart than the greatest one.
+_WRAPPED = "CAST(pmod({} + 9223372036854775808, 18446744073709551616) - 9223372036854775808 AS BIGINT)"
 
 
 def build_key_index(stored: DataFrame, key: str = "id") -> DataFrame:
-    """The index of `stored`: `file_name`, `block` and `bits`."""
-    return _words(stored, key, "file_name")
+    """The index of `stored`: `file_name`, `low`, `high` and `gaps`, of which the first is 0."""
+    keys = F.sort_array(F.collect_list("key")).alias("keys")
+    exact = _WRAPPED.format("CAST(key AS DECIMAL(20)) - keys[place - 1]")
+    gaps = f"transform(keys, (key, place) -> coalesce(try_subtract(key, keys[greatest(place - 1, 0)]), {exact}))"
+    files = _keys(stored, key, "file_name").groupBy("file_name").agg(keys)
+    return files.selectExpr("file_name", "keys[0] AS low", "element_at(keys, -1) AS high", f"{gaps} AS gaps")
 
 
 def locate_keys(index: DataFrame, wanted: DataFrame, key: str = "id") -> DataFrame:
-    """Each pair of a key in `wanted` and a file that holds it, once."""
-    asked = _words(wanted, key).withColumnRenamed("bits", "asked")
+    """Each pair of a key in `wanted` and a file that holds it, once. Only entries near a wanted key are unpacked."""
+    asked = _keys(wanted, key)
+    so_far = Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(index, asked, ["block"], "inner")
-        .selectExpr("file_name", "block", "bits & asked AS found")
-        .where("found <> 0")
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("bit_get(found, bit) = 1")
-        .select(F.expr("shiftleft(block, 6) + bit").alias(key), "file_name")
+        index.join(_files_near(index, asked), "file_name", "left_semi")
+        .select("file_name", "low", F.posexplode("gaps").alias("place", "gap"))
+        .withColumn("beyond", F.sum(F.col("gap").cast("decimal(20)")).over(so_far))
+        .select("file_name", F.expr(_WRAPPED.format("low + beyond")).alias("key"))
+        .join(asked, "key", "left_semi")
+        .select(F.col("key").alias(key), "file_name")
     )
+
+
+def _keys(rows: DataFrame, key: str, *per: str) -> DataFrame:
+    return rows.selectExpr(*per, f"CAST({quoted(key)} AS BIGINT) AS key").where("key IS NOT NULL").distinct()
+
+
+def _files_near(index: DataFrame, asked: DataFrame) -> DataFrame:
+    """The files whose range of keys may hold an asked one.
+
+    There are 16 grids, with cells of 1, 16, 256 and so on keys. Each range touches at most 17 cells of the grid that
+    suits its length, so ranges and keys meet by an equi-join on their cells.
+    """
+    grid = "CAST(least(floor(log(16, CAST(high AS DECIMAL(20)) - low + 1)), 15) * 4 AS INT) AS grid"
+    ranges = index.selectExpr("file_name", "low", "high", grid)
+    touched = ranges.withColumn("cell", F.expr("explode(sequence(shiftright(low, grid), shiftright(high, grid)))"))
+    grids = F.lit([grid for (grid,) in ranges.select("grid").distinct().collect()]).cast("array<int>")
+    cells = asked.withColumn("grid", F.explode(grids)).selectExpr("grid", "shiftright(key, grid) AS cell").distinct()
+    return touched.join(cells, ["grid", "cell"], "left_semi").select("file_name")

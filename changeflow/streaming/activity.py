@@ -11,6 +11,7 @@ from changeflow.functions.times import floor_time
 from changeflow.operators.joins import flag_matches, join_on, lookup, narrow_to
 from changeflow.operators.latest import first_per_key
 from changeflow.operators.records import parse
+from changeflow.session import union_all
 from changeflow.storage.layout import Layout
 from changeflow.storage.scratch import Scratch
 from changeflow.storage.table import Version
@@ -45,7 +46,7 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
     rejects = warehouse.table("rejects/activity_log")
 
     def with_first_arrivals(arriving: DataFrame) -> Version:
-        old = events.files_to_rewrite(arriving.select("id"))
+        old = events.part_to_rewrite(arriving.select("id"))
         first = first_per_key(old.rows.unionByName(arriving), ["id"], ["arrival_timestamp", "record_id"])
         return events.prepare(old, first)
 
@@ -64,40 +65,46 @@ def events_to_silver(records: DataFrame, warehouse: Warehouse, every: str | None
 def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:
     """Keep `activity_hourly`: the distinct events and customers per hour and activity type. Returns it.
 
-    Distinct counts can't be added up, so the events are kept, clustered by day, and each batch recounts the hours
-    that it touches from those days alone.
+    The distinct events are kept, clustered by hour. A batch reads only around its own hours, appends the events that
+    are new, and adds to the counts what those change.
     """
-    group, by_day = ["day", "hour_start", "activity_type"], Layout(cluster_by=("day",))
+    group, by_hour = ["hour_no", "hour_start", "activity_type"], Layout(cluster_by=("hour_no",))
     stream = (
         parse(records, ACTIVITY_LOG)
         .select("id", "activity_timestamp", "activity_type", "customer_id")
         .withColumn("hour_start", floor_time("activity_timestamp", 3600))
-        .withColumn("day", F.col("activity_timestamp").cast("date"))
+        .withColumn("hour_no", F.expr("(hour_start - TIMESTAMP_NTZ '2020-01-01') DIV INTERVAL '3600' SECOND"))
     )
 
-    def counted(events: DataFrame) -> DataFrame:
-        return (
-            events.distinct()
-            .groupBy(*group)
-            .agg(F.count("*").alias("event_count"), F.count_distinct("customer_id").alias("customer_count"))
-        )
+    def summed(*parts: DataFrame) -> DataFrame:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("event_count", "customer_count"))
+        return union_all(parts).groupBy(*group).agg(*sums)
 
-    seen = warehouse.table("activity_hourly_state", by_day).declare(stream.schema)
-    counts = warehouse.table("activity_hourly", by_day).declare(counted(seen.read()).schema)
+    def beyond(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        known = earlier.select(*rows.columns).distinct()
+        return join_on(rows.distinct(), known, rows.columns, "left_anti", match_nulls=True)
 
-    def recounted(events: DataFrame) -> Version:
-        touched = events.select(*group).distinct()
-        earlier = lookup(seen.read_around(touched), touched, group, "left_semi", match_nulls=True)
-        old = counts.files_to_rewrite(touched, match_nulls=True)
-        others = join_on(old.rows, touched, group, "left_anti", match_nulls=True)
-        return counts.prepare(old, others.unionByName(counted(earlier.unionByName(events))))
+    seen = warehouse.table("activity_hourly_state", by_hour).declare(stream.schema)
+    shape = summed(seen.read().selectExpr(*group, "0 AS event_count", "0 AS customer_count")).schema
+    counts = warehouse.table("activity_hourly", by_hour).declare(shape)
 
     def update(batch: MicroBatch) -> None:
         events = batch.rows.where(all_present(["id", "activity_timestamp"]))
-        batch.write({counts: lambda: recounted(events), seen: lambda: seen.prepare_append(events)})
+        earlier = seen.read_around(events.select("hour_no"))
+        with Scratch(warehouse.spark) as scratch:
+            unseen = scratch.stage(beyond(events, earlier))
+
+            def with_differences() -> Version:
+                visitors = beyond(unseen.select(*group, "customer_id").where("customer_id IS NOT NULL"), earlier)
+                ones = unseen.withColumn("event_count", F.lit(1)), visitors.withColumn("customer_count", F.lit(1))
+                added = scratch.sized(summed(*ones))
+                old = counts.part_to_rewrite(added.select(*group), match_nulls=True)
+                return counts.prepare(old, summed(old.rows, added))
+
+            batch.write({counts: with_differences, seen: lambda: seen.prepare_append(unseen)})
 
     run_batches(stream, warehouse.checkpoint("activity_hourly"), update, every, cache=True)
-    return counts.read().drop("day")
+    return counts.read().drop("hour_no")
 
 
 def check_owners(records: DataFrame, accounts: DataFrame, warehouse: Warehouse, every: str | None = None) -> DataFrame:

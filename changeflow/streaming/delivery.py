@@ -52,21 +52,26 @@ def mask_member(member: str, column: str, visible: int = 4) -> Hook:
 def python_hook(transform: Callable[[object], object]) -> Hook:
     """A hook from a Python function of the parsed JSON, for what column expressions can't do.
 
-    A record for which the function raises fails alone, and keeps its payload.
+    A record for which the function raises fails alone. It keeps its payload, and gets the error as `hook_error`.
     """
 
-    def apply(text: str | None) -> str | None:
+    def apply(text: str | None) -> tuple[str | None, str | None]:
         try:
-            return None if text is None else json.dumps(transform(json.loads(text)), allow_nan=False)
-        except Exception:
-            return None
+            return None if text is None else json.dumps(transform(json.loads(text)), allow_nan=False), None
+        except Exception as error:
+            return None, ascii(error)
 
     def hook(records: DataFrame) -> DataFrame:
         checked_text = F.when(F.col("outcome") == OK, F.col("text"))
-        text = F.col("text")
-        return records.withColumn("text", F.udf(apply, StringType(), useArrow=True)(checked_text)).withColumns(
-            {"outcome": F.when(text.isNull(), FAILED).otherwise(OK), "payload": F.coalesce(to_base64(text), "payload")}
-        )
+        applied = F.udf(apply, "text string, error string", useArrow=True)(checked_text)
+        text = F.col("_applied.text")
+        results = {
+            "text": text,
+            "outcome": F.when(text.isNull(), FAILED).otherwise(OK),
+            "payload": F.coalesce(to_base64(text), "payload"),
+            "hook_error": F.col("_applied.error"),
+        }
+        return records.withColumn("_applied", applied).withColumns(results).drop("_applied")
 
     return hook
 

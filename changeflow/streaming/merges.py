@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.changes import KEYS
 from changeflow.jobs.merge import prepare_guarded_merge
-from changeflow.operators.joins import flag_matches, join_on, narrow_to
+from changeflow.operators.joins import join_on, lookup, narrow_to
 from changeflow.operators.ledger import with_owners
 from changeflow.operators.merge import as_versions, live_rows
 from changeflow.session import union_all
@@ -40,7 +40,8 @@ def maintain_owner_view(
     """Keep the table `account_owners` of current accounts with their current owners. Returns it.
 
     Both feeds are merged into guarded tables of their own. The view is then recomputed for the accounts that
-    changed and for those of the customers that changed.
+    changed and for those of the customers that changed. The latter are found in a table of who has ever held which
+    account, clustered by customer, so a batch reads each table only around its own keys.
     """
     feeds = {
         "account": as_versions(accounts),
@@ -51,27 +52,32 @@ def maintain_owner_view(
         name: warehouse.table(f"account_owners_state/{name}", by_id).declare(feed.schema)
         for name, feed in feeds.items()
     }
-
-    def joined(account_versions: DataFrame) -> DataFrame:
-        owners = narrow_to(live_rows(states["customer"].read()), account_versions.selectExpr("customer_id AS id"))
-        return with_owners(live_rows(account_versions).drop("changed_at"), owners)
-
+    holdings = warehouse.table("account_owners_state/holdings", Layout(cluster_by=("customer_id",)))
+    holdings.declare(accounts.select("customer_id", "id").schema)
     shape = with_owners(live_rows(states["account"].initial).drop("changed_at"), states["customer"].initial)
     view = warehouse.table("account_owners", by_id).declare(shape.schema)
 
+    def with_new_holdings(changed_accounts: DataFrame) -> Version:
+        held = changed_accounts.select("customer_id", "id").where("customer_id IS NOT NULL").distinct()
+        with Scratch(warehouse.spark) as scratch:
+            return holdings.prepare_append(scratch.sized(held.subtract(holdings.read_around(held))))
+
     def refreshed_view(changed: dict[str, DataFrame]) -> Version:
-        stored, owners = states["account"].read(), changed["customer"].selectExpr("id AS customer_id")
-        flagged = flag_matches(stored, changed["account"].select("id"), "_changed")
-        flagged = flag_matches(flagged, owners, "_owner_changed", like=stored)
+        owners = changed["customer"].selectExpr("id AS customer_id").distinct()
+        owned = lookup(holdings.read_around(owners), owners, ["customer_id"], "left_semi")
         with Scratch(warehouse.spark) as scratch:
-            affected = scratch.stage(flagged.where("_changed OR _owner_changed").select(*stored.columns))
-            old = view.files_to_rewrite(affected.select("id"))
-            unaffected = join_on(old.rows, affected.select("id"), KEYS, "left_anti")
-            return view.prepare(old, unaffected.unionByName(joined(affected)))
+            ids = scratch.stage(owned.select("id").union(changed["account"].select("id")).distinct())
+            affected = scratch.sized(join_on(live_rows(states["account"].read_around(ids)), ids, KEYS, "left_semi"))
+            wanted = affected.selectExpr("customer_id AS id")
+            their_owners = narrow_to(live_rows(states["customer"].read_around(wanted)), wanted)
+            joined = scratch.sized(with_owners(affected.drop("changed_at"), their_owners))
+            old = view.part_to_rewrite(ids)
+            return view.prepare(old, join_on(old.rows, ids, KEYS, "left_anti").unionByName(joined))
 
     def update(batch: MicroBatch) -> None:
         changed = {name: batch.rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in feeds}
-        batch.write({states[name]: partial(prepare_guarded_merge, states[name], changed[name]) for name in feeds})
+        merges = {states[name]: partial(prepare_guarded_merge, states[name], changed[name]) for name in feeds}
+        batch.write({**merges, holdings: partial(with_new_holdings, changed["account"])})
         batch.write({view: partial(refreshed_view, changed)})
 
     both = union_all(feed.select(F.struct(*feed.columns).alias(name)) for name, feed in feeds.items())

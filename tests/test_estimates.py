@@ -9,12 +9,12 @@ import pytest
 
 from changeflow.banking import MERGED_TABLES
 from changeflow.models import closure, segments
-from changeflow.operators.key_index import build_key_index
+from changeflow.operators.key_index import build_key_index, locate_keys
 from changeflow.plans import listings, models, statistics
 from changeflow.storage.layout import TARGET_FILE_BYTES
 from changeflow.storage.warehouse import Warehouse
 from tests.helpers import assert_same_rows, frame, lake_database
-from tests.odd_lake import DAYS, OddLake, add_to_lake
+from tests.odd_lake import DAYS, OddLake, add_to_lake, lakes_with_late_files
 
 TABLES = ("customers", "bank_accounts", "transactions", "activity_log")
 
@@ -87,8 +87,32 @@ def test_the_column_profile_is_exact_but_for_distinct_counts(spark, any_lake):
     assert not profile
 
 
-def test_the_key_index_holds_64_serial_ids_per_entry(spark):
-    assert build_key_index(spark.range(-640, 640).selectExpr("id", "'f' AS file_name")).count() == 20
+@pytest.mark.parametrize(
+    ("key", "file", "bytes_per_key"),
+    [("id - 500", "id DIV 6250", 0.2), ("id", "pmod(hash(id), 16)", 1.3), ("id * 99991", "pmod(hash(id), 16)", 1.3)],
+)
+def test_the_key_index_has_one_compact_entry_per_file(spark, warehouse, key, file, bytes_per_key):
+    stored = spark.range(100_000).selectExpr(f"{key} AS id", f"CAST({file} AS STRING) AS file_name")
+    index, wanted = warehouse.table("index").overwrite(build_key_index(stored)), stored.where("id % 9001 = 0")
+    assert index.read().count() == 16 and sum(index.latest.folders.values()) < 100_000 * bytes_per_key
+    assert_same_rows(locate_keys(index.read(), wanted), wanted)
+
+
+def test_the_key_index_spans_the_whole_range_of_keys(spark):
+    stored = frame(spark, "id long, file_name string", (-(2**63), "a"), (2**63 - 1, "a"), (0, "b"), (None, "c"))
+    assert_same_rows(locate_keys(build_key_index(stored), stored), stored.dropna())
+
+
+def test_sketches_take_files_that_turn_up_late(spark, tmp_path):
+    for lake in lakes_with_late_files(tmp_path, seed=6):
+        from_scratch = statistics.approx_changed_keys(spark, lake)
+        assert_same_rows(statistics.approx_changed_keys(spark, lake, str(tmp_path / "out")), from_scratch)
+
+
+def test_segments_that_have_not_settled_come_with_a_warning(spark):
+    points = frame(spark, "log_count double, log_amount double", (0.0, 0.0), (1.0, 1.0))
+    with pytest.warns(RuntimeWarning, match="haven't settled"):
+        segments.fit_segments(points, 2, max_steps=0)
 
 
 @pytest.mark.parametrize("target", [TARGET_FILE_BYTES, 300_000_001])

@@ -75,6 +75,18 @@ def test_members_are_never_coerced(spark):
     assert_same_rows(parsed.select(*BANK_ACCOUNTS.columns), expected)
 
 
+def test_a_very_long_number_is_valid_and_long_runs_of_digits_in_text_stay_whole(spark):
+    digits = "1234567890" * 120
+    texts = [
+        f'{{"id":1,"extra":-{digits}.{digits}e{digits},"account_number":"{digits}","balance":0.{digits}}}',
+        f'{{"id":{digits}}}',
+        f'{{"id":0{digits}}}',
+    ]
+    parsed = parse(frame(spark, "payload string", *zip(map(encoded, texts))), BANK_ACCOUNTS)
+    expected = [(1, digits, float(f"0.{digits}"), None), (None, None, None, None), (None, None, None, "bad_json")]
+    assert_same_rows(parsed.select("id", "account_number", "balance", "reject_reason"), expected)
+
+
 def test_masking_changes_the_account_number_and_nothing_else(spark, any_lake):
     records = Lake(spark, any_lake).records().collect()
     sent = {record.record_id: record.payload for record in records}
@@ -100,6 +112,7 @@ def test_a_python_hook_that_raises_fails_only_its_own_record(spark):
     failed = [(name, "ProcessingFailed", payloads[name]) for name in ("raises", "broken")]
     expected = [("good", "Ok", encoded('{"n": 2}')), *failed]
     assert_same_rows(processed.select("record_id", "outcome", "payload"), expected)
+    assert_same_rows(processed.select("record_id", "hook_error").dropna(), [("raises", "KeyError('n')")])
 
 
 def test_good_and_failed_records_land_in_folders_of_their_own(spark, odd_lake, warehouse):
@@ -149,7 +162,7 @@ def test_broker_messages_land_once_even_without_the_checkpoint(spark, warehouse,
 
     publish(("a", 0, 0, b"{}"), ("a", 0, 1, b"\xff"), ("b", 0, 0, None))
     ingest("topics")
-    publish(("a", 0, 2, b"{}"), ("a", 1, 0, b"[]"))
+    publish(("a", 0, 2, b"{}"), ("a", 0, 2, b"{}"), ("a", 1, 0, b"[]"))
     with stop_before_commit():
         ingest("topics")
     ingest(second_checkpoint)
