@@ -17,10 +17,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from changeflow.banking import MERGED_TABLES
-from changeflow.functions.control import SelectionRule
+from changeflow.functions.control import SelectionRule, column_list
+from changeflow.functions.text import quoted
 from changeflow.jobs.catalog import crawl, publish, register_bronze
+from changeflow.jobs.catalog_merge import SPARK_CATALOG, CatalogDatabase
 from changeflow.jobs.file_load import load_folders
-from changeflow.jobs.merge import MergePolicy, guarded_table, merge_new_files, silver_table
+from changeflow.jobs.merge import MergePolicy, guarded_table, merge_folder, silver_table
 from changeflow.jobs.runner import run_tables
 from changeflow.jobs.snapshot import capture_snapshot
 from changeflow.operators.audits import constraint_summary
@@ -35,11 +37,12 @@ from changeflow.sources.files import list_lake, stream_files
 from changeflow.sources.lake import FILES_PER_BATCH
 from changeflow.storage.control import ControlRecord
 from changeflow.storage.iceberg import catalog_settings
-from changeflow.storage.table import SMALL_FILE_BYTES
+from changeflow.storage.table import SMALL_FOLDER_BYTES
 from changeflow.storage.warehouse import Warehouse
 from changeflow.streaming.broker import BRONZE_LAYOUT, ingest_topics
 from changeflow.streaming.delivery import deliver, mask_member, unchanged
 from changeflow.streaming.merges import merge_stream
+from changeflow.streaming.routing import apply_change_messages, topic_table
 
 
 def _sources(args: argparse.Namespace) -> list[SourceTable]:
@@ -53,6 +56,13 @@ def _sources(args: argparse.Namespace) -> list[SourceTable]:
     return [known[name] for name in args.sources or known]
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _bronze(spark: SparkSession, root: str, source: SourceTable) -> BronzeFolder:
     return BronzeFolder(spark, f"{root}/{source.bronze_folder}", source.capture_schema)
 
@@ -60,9 +70,9 @@ def _bronze(spark: SparkSession, root: str, source: SourceTable) -> BronzeFolder
 def _snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """export database tables as full loads into the bronze store"""
     options = json.loads(args.options.read_text(encoding="utf-8")) if args.options else {}
-    database = Database(spark, args.url, options, args.connections, args.key)
-    folders = capture_snapshot(database.tables(), database.read, args.root, SelectionRule(args.schemas, args.tables))
-    print(*folders, sep="\n")
+    keys, rule = {table: column_list(columns) for table, columns in args.key}, SelectionRule(args.schemas, args.tables)
+    database = Database(spark, args.url, options, args.connections, keys)
+    print(*capture_snapshot(database.tables(), database.read, args.root, rule, keys, args.name), sep="\n")
 
 
 def _configure(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +86,7 @@ def _configure(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """take each bronze folder's new full load and change files, in file order"""
     rule = SelectionRule(args.schemas, args.tables)
-    reports = load_folders(args.root, Warehouse(spark, args.warehouse), rule, args.through)
+    reports = load_folders(args.root, Warehouse(spark, args.warehouse), rule, args.through, args.files_per_batch)
     print(json.dumps({folder: asdict(report) for folder, report in reports.items()}))
 
 
@@ -85,13 +95,25 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse, policy = Warehouse(spark, args.warehouse), MergePolicy(args.unknown_deletes, args.ties, args.preview)
 
     def merge_table(source: SourceTable) -> int:
-        changes = _bronze(spark, args.root, source).stream()
-        return merge_new_files(changes, source, warehouse, args.catalog, policy).count()
+        return merge_folder(_bronze(spark, args.root, source), source, warehouse, args.catalog, policy).count()
 
     jobs = {source.name: partial(merge_table, source) for source in _sources(args)}
     print(json.dumps({"rows": run_tables(spark, jobs, retry_delay_seconds=args.retry_delay)}))
 
 
+def _merge_named(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge the tables that `register` has named into bucketed tables of the same database"""
+    catalog, policy = args.catalog or SPARK_CATALOG, MergePolicy(args.unknown_deletes)
+    tables = CatalogDatabase(Warehouse(spark, args.warehouse), args.database, catalog, dict(args.catalog_property))
+
+    def merge_table(source: SourceTable, target: str) -> int:
+        tables.merge(f"{quoted(args.database)}.{quoted(f'{source.name}_changes')}", target, source.keys, policy)
+        return spark.table(target).count()
+
+    jobs = {own.name: partial(merge_table, own, tables.declare_output(own.name, own)) for own in _sources(args)}
+    print(json.dumps({"rows": run_tables(spark, jobs)}))
+
+
 def _stream_merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge one table's change files in bounded batches, guarding against late changes"""
     warehouse, (source,) = Warehouse(spark, args.warehouse), _sources(args)
@@ -114,6 +136,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_topics(stream_topics(spark, args.servers, args.topics), table, checkpoint, every=args.every)
 
 
+def _apply_topics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """apply the change messages of shared broker topics, each to the table that it names"""
+    warehouse = Warehouse(spark, args.warehouse)
+    tables = {source: topic_table(warehouse, source) for source in _sources(args)}
+    apply_change_messages(stream_topics(spark, args.servers, args.topics), tables, warehouse, args.every)
+
+
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """make the bronze folders external tables of a database in Spark's catalog"""
     print(*register_bronze(spark, args.root, args.database, _sources(args)), sep="\n")
@@ -144,17 +173,24 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """list the files that only a table's older versions use"""
-    print(*Warehouse(spark, args.warehouse).table(args.table).superseded_files(), sep="\n")
+    """list the folders whose files have left a table and are only kept"""
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.table(args.table)
+    print(*(table if table.latest else warehouse.plain_folder(args.table)).superseded_folders(), sep="\n")
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made job or report on a consolidated lake"""
     output = {"out_dir": args.out} if "out" in args else {}
-    all_plans()[args.name](spark, args.lake, **output).show(args.show)
+    result = all_plans()[args.name](spark, args.lake, **output)
+    if args.result:
+        result.write.parquet(args.result)
+        result = spark.read.parquet(args.result)
+    result.show(args.show)
 
 
 def _parser() -> argparse.ArgumentParser:
+    assignments = {"type": _assignment, "action": "append", "default": []}
     shared = {
         "--root": {"required": True, "help": "the location that holds the folders bronze/ and silver/"},
         "--warehouse": {"required": True, "help": "where tables, control records and checkpoints are kept"},
@@ -162,9 +198,14 @@ def _parser() -> argparse.ArgumentParser:
         "--tables": {"default": "%", "help": "LIKE pattern of the tables to take"},
         "--declarations": {"type": Path, "help": "JSON file that declares the source tables; by default the bank's"},
         "--sources": {"nargs": "+", "help": "the declared tables to take; by default all"},
-        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most files in one micro-batch"},
+        "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "the most files in one batch"},
         "table": {"help": "the table's folder within the warehouse"},
         "--every": {"help": 'keep running, with a batch at this interval, such as "1 minute"'},
+        "--catalog": {"help": "merge into this Iceberg catalog, by default one kept in the warehouse"},
+        "--catalog-property": {**assignments, "metavar": "NAME=VALUE", "help": "such as type, uri or io-impl"},
+        "--unknown-deletes": {"choices": ("ignore", "insert"), "default": "ignore"},
+        "--servers": {"nargs": "+", "required": True},
+        "--topics": {"nargs": "+", "required": True},
         "--show": {"type": int, "default": 20, "help": "how many rows to print"},
     }
     parser = argparse.ArgumentParser("changeflow", description=__doc__)
@@ -181,7 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = command(_snapshot, "--root", "--schemas", "--tables")
     snapshot.add_argument("--url", required=True, help="JDBC URL of the database")
     snapshot.add_argument("--options", type=Path, help="JSON file of JDBC reader options, such as user and password")
-    snapshot.add_argument("--key", default=Database.key, help="the integer column by which each table's read is split")
+    snapshot.add_argument("--key", **assignments, metavar="TABLE=COLUMNS", help="a table's key, if not id or none")
+    snapshot.add_argument("--name", help="names this snapshot; a run with the same name skips its finished tables")
     snapshot.add_argument("--connections", type=int, default=Database.connections, help="parallel reads per table")
 
     configure = command(_configure, "--warehouse")
@@ -190,16 +232,17 @@ def _parser() -> argparse.ArgumentParser:
     configure.add_argument("--partition-key", help='comma-separated columns, or "null"')
     configure.add_argument("--out-folder", help="the table's folder within the warehouse")
 
-    load = command(_load, "--root", "--warehouse", "--schemas", "--tables")
+    load = command(_load, "--root", "--warehouse", "--schemas", "--tables", "--files-per-batch")
     load.add_argument("--through", metavar="FILE", help="leave the change files named after this one for a later run")
 
-    merge = command(_merge, "--root", "--warehouse", "--declarations", "--sources")
-    merge.add_argument("--catalog", help="merge into this Iceberg catalog, kept in the warehouse")
-    merge.add_argument("--unknown-deletes", choices=("ignore", "insert"), default="ignore")
+    merging = ("--warehouse", "--declarations", "--sources", "--catalog", "--catalog-property", "--unknown-deletes")
+    merge = command(_merge, "--root", *merging)
     merge.add_argument("--ties", choices=("break", "error"), default="break")
     merge.add_argument("--preview", action="store_true", help="print the first changes to be merged")
     merge.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed table's second try")
 
+    command(_merge_named, *merging).add_argument("--database", required=True)
+
     stream_merge = command(_stream_merge, "--root", "--warehouse", "--declarations", "--files-per-batch", "--every")
     stream_merge.add_argument("sources", nargs=1, metavar="source", help="the declared table to merge")
 
@@ -209,9 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--format", choices=("parquet", "json"), default="parquet")
     delivery.add_argument("--mask", metavar="MEMBER", help="mask this text member of each payload")
 
-    ingest = command(_ingest, "--warehouse", "--every")
-    ingest.add_argument("--servers", nargs="+", required=True)
-    ingest.add_argument("--topics", nargs="+", required=True)
+    command(_ingest, "--warehouse", "--servers", "--topics", "--every")
+    command(_apply_topics, "--warehouse", "--servers", "--topics", "--declarations", "--sources", "--every")
 
     register = command(_register, "--root", "--declarations", "--sources")
     register.add_argument("--database", required=True)
@@ -220,14 +262,15 @@ def _parser() -> argparse.ArgumentParser:
     crawl_command.add_argument("--database", help="also give the folders names in this database of Spark's catalog")
 
     command(_audit, "--warehouse", "--declarations", "--sources")
-    command(_compact, "table", "--warehouse").add_argument("--below-bytes", type=int, default=SMALL_FILE_BYTES)
+    command(_compact, "table", "--warehouse").add_argument("--below-bytes", type=int, default=SMALL_FOLDER_BYTES)
     command(_superseded, "table", "--warehouse")
 
     plans = command(_plan).add_subparsers(dest="name", required=True, metavar="name")
     for name, plan in sorted(all_plans().items()):
-        options = plans.add_parser(name, help=plan.__doc__.replace("%", "%%"), description=plan.__doc__)
+        options = plans.add_parser(name, help=plan.__doc__.splitlines()[0].replace("%", "%%"), description=plan.__doc__)
         options.add_argument("--lake", required=True, help="the directory of the consolidated tables")
         options.add_argument("--show", **shared["--show"])
+        options.add_argument("--result", help="write the whole result as Parquet to this new location")
         if stores_output(plan):
             options.add_argument("--out", help="where the plan keeps its tables between runs")
     return parser
@@ -238,4 +281,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changeflow").setLevel(logging.INFO)
     catalog = getattr(args, "catalog", None)
-    args.action(build_session(args.master, catalog_settings(catalog, args.warehouse) if catalog else None), args)
+    settings = catalog_settings(catalog, args.warehouse, dict(args.catalog_property)) if catalog else None
+    args.action(build_session(args.master, settings), args)

@@ -1,13 +1,15 @@
 import base64
 import json
 from datetime import datetime
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from changeflow.cli import main
 from changeflow.operators.merge import live_rows
 from changeflow.plans import all_plans
-from tests.helpers import assert_same_rows, frame, write_account_file
+from tests.helpers import Stop, assert_same_rows, frame, write_account_file
 
 FOLDER = "bronze/public/bank_accounts"
 
@@ -24,12 +26,12 @@ def test_configure_load_and_crawl(places, warehouse, tmp_path, capsys):
     main(["load", *places])
     report = json.loads(capsys.readouterr().out.splitlines()[-1])
     assert report == {FOLDER: {"reloaded": True, "files_read": 1, "rows_read": 2, "new_mark": "20240301.parquet"}}
-    assert_same_rows(warehouse.table("silver/bank_accounts").read().select("id", "balance"), [(1, 5.0)])
+    assert_same_rows(warehouse.plain_folder("silver/bank_accounts").read().select("id", "balance"), [(1, 5.0)])
 
     write_account_file(tmp_path / FOLDER, "20240302.parquet", ("U", 1, 6.0, 1, 2))
     main(["load", *places])
     main(["superseded", "silver/bank_accounts", "--warehouse", warehouse.location])
-    assert capsys.readouterr().out.strip().endswith(".snappy.parquet")
+    assert any(Path(capsys.readouterr().out.split()[-1]).glob("*.snappy.parquet"))
     main(["crawl", "--root", warehouse.location, "--warehouse", warehouse.location])
     assert "silver/bank_accounts|balance" in capsys.readouterr().out
 
@@ -106,5 +108,54 @@ def test_compact_leaves_one_file_and_the_same_rows(spark, warehouse):
     for key in range(3):
         table.append(frame(spark, "id long", (key,)))
     main(["compact", "t", "--warehouse", warehouse.location])
-    assert len(table.latest.files) == 1
+    assert len(table.latest.folders) == 1
     assert_same_rows(table.read(), zip(range(3)))
+
+
+def test_any_plan_can_write_its_whole_result(spark, odd_lake, tmp_path):
+    main(["plan", "not_null_violations", "--lake", odd_lake, "--result", str(tmp_path / "result")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), all_plans()["not_null_violations"](spark, odd_lake))
+
+
+@pytest.mark.parametrize("command", [["load"], ["merge", "--sources", "bank_accounts", "--retry-delay", "0"]])
+def test_a_table_of_plain_parquet_is_taken_over(spark, tmp_path, warehouse, command):
+    name = "silver/bank_accounts"
+    spark.range(100).selectExpr("id", "1.0D AS balance").write.parquet(warehouse.path(name))
+    write_account_file(tmp_path / FOLDER, "20240301.parquet", ("U", 7, 5.0, 1, 1))
+    (tmp_path / FOLDER / "notes.txt").write_text("a stray file")
+    main(["configure", FOLDER, "--warehouse", warehouse.location, "--primary-key", "id"])
+    main([*command, "--root", str(tmp_path), "--warehouse", warehouse.location])
+    stored = (warehouse.plain_folder(name) if command == ["load"] else warehouse.table(name)).read()
+    assert_same_rows(stored.select("id", "balance"), [(key, 5.0 if key == 7 else 1.0) for key in range(100)])
+
+
+def test_a_rewritten_full_load_is_merged_with_only_the_changes_after_it(places, tmp_path, warehouse):
+    command = ["merge", *places, "--sources", "bank_accounts", "--retry-delay", "0"]
+    write_account_file(tmp_path / FOLDER, "20240302.parquet", ("U", 4, 4.5, 1, 30))
+    main(command)
+    write_account_file(tmp_path / FOLDER, "LOAD00000001.parquet", (None, 2, 2.5, 1, 20), (None, 4, 4.0, 1, 20))
+    for _ in range(2):
+        main(command)
+        table = warehouse.table("silver/bank_accounts")
+        assert_same_rows(table.read().select("id", "balance"), [(2, 2.5), (4, 4.5)])
+        assert table.latest.number == 2
+
+
+def test_registered_tables_are_merged_by_name_and_later_runs_take_only_new_files(spark, places, tmp_path, warehouse):
+    options = ["--database", "named", "--sources", "bank_accounts"]
+    command = ["merge-named", "--warehouse", warehouse.location, "--unknown-deletes", "insert", *options]
+    main(["register", "--root", str(tmp_path), *options])
+    main(command)
+    write_account_file(tmp_path / FOLDER, "20240302.parquet", ("U", 1, 6.0, 7, 2))
+    main(command)
+    # A second merge of the delete would remove the row that the first one inserted.
+    assert_same_rows(spark.sql("SELECT id, balance FROM named.bank_accounts"), [(1, 6.0), (2, None)])
+    assert_same_rows(spark.sql("SELECT id FROM named.bank_accounts WHERE customer_id = 7"), [(1,)])
+    assert [own.name for own in spark.catalog.listColumns("named.bank_accounts") if own.isBucket] == ["customer_id"]
+
+
+def test_catalog_properties_reach_the_session(places):
+    with patch("changeflow.cli.build_session", side_effect=Stop) as build, pytest.raises(Stop):
+        main(["merge", *places, "--catalog", "lake", "--catalog-property", "type=rest", "--catalog-property", "a=b=c"])
+    _, settings = build.call_args.args
+    assert settings.items() >= {("spark.sql.catalog.lake.type", "rest"), ("spark.sql.catalog.lake.a", "b=c")}
