@@ -4,28 +4,33 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from changeflow.llm.arrays import slices_within
+from changeflow.llm.arrays import offsets_of, slices_within
 from changeflow.llm.words import Texts, byte_class
 
+_ASCII_LETTER = byte_class(rb"[A-Za-z]")
+_ASCII_VISIBLE = byte_class(rb"[\x21-\x7E]")
 # Bytes that never begin a white-space character in UTF-8.
-_BEGINS_NO_SPACE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
+_BEGINS_VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 _REMEMBERED_CHUNKS = 1_000_000
 _LONGEST_REMEMBERED = 32
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
 
 
 class Encoder:
     """Turns each text into its token ids followed by `end_id`. Made once, and then used in any task.
 
-    A byte-level tokenizer always splits before a space that a visible character follows. For such a one, texts are cut
-    there and each worker encodes a distinct chunk only once, which is several times faster and gives the same ids.
+    A byte-level tokenizer never merges across the ends of words. For such a one, texts are cut at those that are plain
+    to see, and each worker encodes a distinct chunk only once, which is several times faster and gives the same ids.
     Other tokenizers get whole texts. Bytes that aren't valid UTF-8 are read as U+FFFD.
     """
 
@@ -35,36 +40,50 @@ class Encoder:
         tokenizer.no_padding()
         self.end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._cuts_at_spaces = _splits_before_spaces(json.loads(tokenizer.to_str()))
         # A worker loads a broadcast once, so its copy of the dictionary lasts from task to task.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, _token_sizes(tokenizer), {}))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it. Null gives just the end id."""
-        texts = Texts.of(column)
-        cuts = np.union1d(texts.offsets, _safe_cuts(texts.data) if self._cuts_at_spaces else texts.offsets)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-        chunks = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
-        encoded = Texts.of(self._encode_chunks(chunks.dictionary.to_numpy(False).tolist()).take(chunks.indices))
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, token_sizes, _ = self._shared.value
+        texts = [(text or b"").decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
+        if token_sizes is None:
+            results = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(result.ids for result in results), self.dtype)
+            offsets = offsets_of(list(map(len, results)))
+        else:
+            ids, offsets = self._encode_in_chunks(Texts.of(pa.array(texts, pa.large_string())))
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+
+    def _encode_in_chunks(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        is_cut = _safe_cuts(texts.data)
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pc.dictionary_encode(_binary_array(texts.data, cuts))
+        encoded = Texts.of(self._ids_of(chunks.dictionary).take(chunks.indices))
         offsets = encoded.offsets[np.searchsorted(cuts, texts.offsets)] // self.dtype.itemsize
-        ids = np.insert(np.frombuffer(encoded.data, self.dtype), offsets[1:], self.end_id)
-        return ids, offsets + np.arange(len(offsets))
+        return np.frombuffer(encoded.data, self.dtype), offsets
 
-    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        """The ids of each chunk, as bytes."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = self._shared.value
-        encoded = list(map(known.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each distinct chunk, as bytes.
+
+        Unknown chunks are encoded as the words of one sequence, whose tokens are dealt back to them by their sizes.
+        """
+        tokenizer, token_sizes, known = self._shared.value
+        spelled, sizes = chunks.to_numpy(False), pc.binary_length(chunks).to_numpy()
+        encoded = np.fromiter(map(known.get, spelled), object, len(spelled))
+        missing = np.flatnonzero(~encoded.astype(bool))
         if len(known) + len(missing) > _REMEMBERED_CHUNKS:
             known.clear()
-        for part in slices_within(np.array([len(chunks[place]) for place in missing], np.int64), _BYTES_PER_CALL):
-            texts = [chunks[place].decode(errors="replace") for place in missing[part]]
-            results = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, result in zip(missing[part], results, strict=True):
-                encoded[place] = np.array(result.ids, self.dtype).tobytes()
-                if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    known[chunks[place]] = encoded[place]
+        for part in (missing[part] for part in slices_within(sizes[missing], _BYTES_PER_CALL)):
+            words = list(map(bytes.decode, spelled[part]))
+            (result,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(result.ids, self.dtype)
+            bounds = np.searchsorted(offsets_of(token_sizes[ids]), offsets_of(sizes[part]))
+            encoded[part] = _binary_array(ids, bounds * ids.itemsize).to_numpy(False)
+        short = missing[sizes[missing] <= _LONGEST_REMEMBERED]
+        known.update(zip(spelled[short], encoded[short], strict=True))
         return pa.array(encoded, pa.large_binary())
 
 
@@ -75,17 +94,43 @@ def ids_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, values])
 
 
-def _safe_cuts(data: bytes) -> np.ndarray:
-    is_visible = np.frombuffer(data.translate(_BEGINS_NO_SPACE), bool)
-    return np.flatnonzero((np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & is_visible[1:])
+def _binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """Before which bytes a byte-level tokenizer splits whatever else surrounds them; the end counts as a byte.
+
+    These are a space that a word follows, a full stop or comma after a letter, and a word after a lone line break.
+    """
+    padded = b"\0\0" + data + b"\0\0"
+    byte = np.frombuffer(padded, np.uint8)
+    is_letter, is_visible, begins_visible = (
+        np.frombuffer(padded.translate(table), bool) for table in (_ASCII_LETTER, _ASCII_VISIBLE, _BEGINS_VISIBLE)
+    )
+    two_before, before, here, after = (slice(start, start + len(data) + 1) for start in range(4))
     return (
+        ((byte[here] == ord(" ")) & begins_visible[after])
+        | (((byte[here] == ord(".")) | (byte[here] == ord(","))) & is_letter[before])
+        | ((byte[before] == ord("\n")) & is_visible[two_before] & begins_visible[here])
+    )
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for; None unless the tokenizer keeps every byte and obeys `_safe_cuts`."""
+    settings, vocabulary = json.loads(tokenizer.to_str()), tokenizer.get_vocab()
+    splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
+    is_plain = (
         settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and model["type"] == "BPE"
+        and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and all(re.fullmatch(r"[!-+\-/-~]+", token["content"]) for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
     )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes

@@ -4,6 +4,7 @@ from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,10 +19,15 @@ def ids_of(data):
     return tuple(np.frombuffer(data, "<u4").tolist())
 
 
-def test_token_files_give_back_every_row_in_order(as_if_huge, spark, rows, encoder, plain_ids, tmp_path):
+def test_encoding_in_chunks_gives_the_ids_of_whole_texts(encoder, plain_ids):
     chance = random.Random(0)
-    atoms = [" ", " ", "\n", " ", "\u0085", "　", "\x1c", "a", "é", "'s", "'", "7", "!", "—", "<|endoftext|>"]
-    rows = [*rows, *((1000 + number, "".join(chance.choices(atoms, k=30))) for number in range(300))]
+    atoms = [*"   \n\n\xa0\x85\u3000\x1caaé7!..,'—", "'s", "'ll", "the", "<|endoftext|>"]
+    texts = [None, "", *("".join(chance.choices(atoms, k=chance.randint(1, 20))) for _ in range(5000))]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
+
+
+def test_token_files_give_back_every_row_in_order(as_if_huge, spark, rows, encoder, plain_ids, tmp_path):
     write_token_files(documents(spark, rows), f"file://{tmp_path}", encoder)
 
     stored = read_token_files(spark, str(tmp_path)).orderBy("position").collect()
