@@ -66,6 +66,11 @@ def _shield_names(docs: DataFrame) -> list[str]:
     return ["text" if name.lower() == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join documents to findings, which grow with the corpus but are far smaller. A hash join sorts no texts."""
+    return docs.join(findings.hint("shuffle_hash"), list(on), how)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most `limit` bytes in its column `text`, or only one row."""
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import changes, covered, find_sorted, list_array, offsets_of, run_offsets
-from changeflow.llm.documents import keyed, map_texts, shielded, unshielded
+from changeflow.llm.documents import keyed, map_texts, shielded, unshielded, with_findings
 from changeflow.llm.exchange import PARCELS, Exchange, Inbox, exchange_for
 from changeflow.llm.spans import covered_length, cut_spans, merged_spans
 from changeflow.llm.steps import Steps, keep
@@ -85,7 +85,8 @@ def _repeats(docs: DataFrame, window: int, steps: Steps) -> DataFrame:
     schema = "id long, hit_starts array<long>, hit_ends array<long>"
     hits = steps.stage(exchange.per_shard(_hits_by_document, schema, exchange.deliver(hits)))
 
-    extensions = map_texts(texts.join(hits, "id"), partial(_extend_hits, exchange, block, window), PARCELS)
+    texts_hit = with_findings(texts, hits, ["id"])
+    extensions = map_texts(texts_hit, partial(_extend_hits, exchange, block, window), PARCELS)
     confirmed = exchange.per_shard(partial(_confirm, exchange), PARCELS, exchange.deliver(extensions))
     return exchange.per_shard(partial(_chain, window), _REPEATS, exchange.deliver(confirmed))
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.documents import KEY, annotate
+from changeflow.llm.documents import KEY, annotate, with_findings
 
 
 def merged_spans(ranges: DataFrame, **more: Column) -> DataFrame:
@@ -28,7 +28,7 @@ def merged_spans(ranges: DataFrame, **more: Column) -> DataFrame:
 
 def cut_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """Give keyed documents their `spans`, if only an empty list, and for their text `kept`: the bytes outside those."""
-    joined = rows.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    joined = with_findings(rows, spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
     return annotate(joined, _kept_bytes, "kept binary")
 
 

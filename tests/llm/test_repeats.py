@@ -49,7 +49,8 @@ def test_repeated_passages_equal_brute_force(as_if_huge, docs, rows, window):
 
 def test_hits_are_extended_to_the_whole_repeat_at_every_alignment(spark):
     def text(doc_id, before, case, length):
-        return doc_id, " ".join([*[f"pad{doc_id}"] * before, *(f"w{case}.{at}" for at in range(length)), f"end{doc_id}"])
+        passage = [f"w{case}.{at}" for at in range(length)]
+        return doc_id, " ".join([*[f"pad{doc_id}"] * before, *passage, f"end{doc_id}"])
 
     cases = list(enumerate((before, length) for before in range(7) for length in (12, 13, 30)))
     sources = [text(case, before, case, length) for case, (before, length) in cases]
