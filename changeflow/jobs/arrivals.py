@@ -21,6 +21,11 @@ from changeflow.operators.joins import lookup
 from changeflow.storage.files import Folder
 from changeflow.storage.table import Table
 
+# How many of a unit's rows in the log are new, going by the number and the newest time of those that were taken.
+_NEW_ROWS = """CASE WHEN oldest > newest_taken THEN rows
+                    WHEN rows > coalesce(rows_taken, 0) THEN rows - coalesce(rows_taken, 0)
+                    WHEN newest > newest_taken THEN rows ELSE 0 END"""
+
 
 class Day(NamedTuple):
     """The number of rows that wait from one day, and the newest of their arrival times."""
@@ -34,8 +39,8 @@ class Arrivals:
     """What waits in `changes` for `table`: the `rows`, with their `batch_date`, and their `days`, oldest first.
 
     The unit is a file's rows of one day, per value of the columns `per`. Finding the new units reads only names and
-    times. A unit whose number of rows or first time has changed since it was taken waits again, as a whole. `units`
-    lists the waiting ones with their `new_rows`. Files may leave the log once they are taken.
+    times. A unit that has gained rows since it was taken waits again, as a whole. `units` lists the waiting ones
+    with their `new_rows`. Files may leave the log once they are taken.
     """
 
     def __init__(self, changes: DataFrame, table: Table, per: Sequence[str] = ()):
@@ -47,17 +52,21 @@ class Arrivals:
         taken = table.progress.get("taken")
         if taken:
             is_done = F.col("batch_date") <= date.fromisoformat(taken["through"])
-            rows_taken = F.coalesce(F.when(is_done, F.col("rows")), "rows_taken").alias("rows_taken")
-            earlier = spark.read.parquet(f"{table.location}/{taken['list']}").select(*unit, "oldest", rows_taken)
-            listed = listed.join(earlier, [*unit, "oldest"], "full")
+            earlier = spark.read.parquet(f"{table.location}/{taken['list']}").select(
+                *unit,
+                (F.zeroifnull("rows_taken") + F.when(is_done, F.col("new_rows")).otherwise(0)).alias("rows_taken"),
+                F.greatest("newest_taken", F.when(is_done, F.col("newest"))).alias("newest_taken"),
+            )
+            listed = listed.join(earlier, unit, "full")
         else:
-            listed = listed.withColumn("rows_taken", F.lit(None).cast("long"))
+            listed = listed.selectExpr("*", "0L AS rows_taken", "CAST(NULL AS TIMESTAMP_NTZ) AS newest_taken")
+        listed = listed.withColumn("new_rows", F.expr(_NEW_ROWS))
         self._list = f"_taken/{uuid4().hex}"
         listed.write.parquet(f"{table.location}/{self._list}")
 
         stored = spark.read.schema(listed.schema).parquet(f"{table.location}/{self._list}")
-        waiting = stored.where("rows IS NOT NULL AND rows IS DISTINCT FROM rows_taken")
-        self.units = waiting.select(*unit, F.expr("IF(rows > rows_taken, rows - rows_taken, rows) AS new_rows"))
+        waiting = stored.where("new_rows > 0")
+        self.units = waiting.select(*unit, "new_rows")
         self.days = sorted(map(Day._make, waiting.groupBy("batch_date").agg(F.sum("rows"), F.max("newest")).collect()))
         if not self.days:
             Folder(spark, table.location).remove_own(self._list)
