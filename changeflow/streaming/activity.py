@@ -85,7 +85,7 @@ def count_hourly(records: DataFrame, warehouse: Warehouse, every: str | None = N
         return join_on(rows.distinct(), known, rows.columns, "left_anti", match_nulls=True)
 
     seen = warehouse.table("activity_hourly_state", by_hour).declare(stream.schema)
-    shape = summed(seen.read().selectExpr(*group, "0 AS event_count", "0 AS customer_count")).schema
+    shape = summed(seen.initial.selectExpr(*group, "0 AS event_count", "0 AS customer_count")).schema
     counts = warehouse.table("activity_hourly", by_hour).declare(shape)
 
     def update(batch: MicroBatch) -> None:

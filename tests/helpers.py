@@ -131,18 +131,3 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that computed `rows`, after all adaptive changes."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-def rows_scanned(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows all the jobs of `work` read from files and caches."""
-    context = spark.sparkContext._jsc.sc()
-
-    def by_stage() -> dict[int, int]:
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
-
-    last = max(by_stage(), default=-1)
-    work()
-    return sum(rows for stage, rows in by_stage().items() if stage > last)

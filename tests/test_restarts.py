@@ -1,11 +1,14 @@
 """Jobs end with the same result however their input is cut into runs, and wherever a run stops."""
 
+from unittest.mock import patch
+
 import pyarrow.compute as pc
 import pytest
 
 from changeflow.banking import CUSTOMERS
 from changeflow.plans import all_plans, has_plain_sql, plain_sql, stores_output
 from changeflow.plans.loads import control_driven_loads
+from changeflow.storage.table import Table
 from tests.helpers import assert_matches_sql, assert_same_rows, side_by_side, stop_before_commit
 from tests.odd_lake import DAYS, OddLake, add_to_lake, lakes_with_late_files
 
@@ -112,3 +115,17 @@ def test_a_second_control_driven_run_reads_nothing(spark, sample_lake, tmp_path)
     second = control_driven_loads(spark, sample_lake, str(tmp_path))
     assert_same_rows(second, [(row.table_name, False, 0, 0, row.new_mark, row.rows_after) for row in first])
     assert any((tmp_path / "silver/transactions/txn_type_label=deposit").glob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("name", "feed"), [("stream_account_owner_view", "bronze_customers"), ("stream_activity_hourly", "activity_stream")]
+)
+def test_a_batch_of_a_few_rows_never_reads_a_whole_state(spark, tmp_path, as_if_large, name, feed):
+    tables, out = OddLake(seed=2, size=240).tables(), str(tmp_path / "out")
+    lake = add_to_lake(tmp_path, tables | {feed: tables[feed][:150]})
+    PLANS[name](spark, lake, out)
+    add_to_lake(tmp_path, {feed: tables[feed][150:153]}, part=1)
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        result = PLANS[name](spark, lake, out)
+    assert not [call for call in read.call_args_list if "_state" in call.args[0].location.removeprefix(out)]
+    assert_matches_sql(result, plain_sql(name), lake)
