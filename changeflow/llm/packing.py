@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import offsets_of, owners_of, spread
-from changeflow.llm.documents import each_group, keyed, map_texts
+from changeflow.llm.documents import each_group, keyed, map_texts, with_findings
 from changeflow.llm.steps import keep
 from changeflow.llm.tokens import Encoder, ids_column
 
@@ -44,15 +44,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces:
 
     A sequence is named after its first piece. Among pieces of equal length the smaller id is placed first.
     """
-    lengths = pieces.select("piece_id", "length")
-    full = lengths.where(F.col("length") == capacity).selectExpr("piece_id", "piece_id AS sequence_id", "0L AS offset")
-    others = lengths.where(F.col("length") != capacity)
-    pools = max(math.ceil(others.count() / pool_pieces), 1)
-    pooled = others.withColumn("pool", F.pmod(F.hash("piece_id"), F.lit(pools))).repartitionById(pools, "pool")
+    is_full = F.col("length") == capacity
+    full = pieces.where(is_full).withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")})
+    lengths = pieces.where(~is_full).select("piece_id", "length")
+    pools = max(math.ceil(lengths.count() / pool_pieces), 1)
+    pooled = lengths.withColumn("pool", F.pmod(F.hash("piece_id"), F.lit(pools))).repartitionById(pools, "pool")
     placed = pooled.sortWithinPartitions("pool", "piece_id").mapInArrow(
         partial(_pack_pools, capacity), "piece_id long, sequence_id long, offset long"
     )
-    return pieces.join(full.unionByName(placed), "piece_id")
+    return full.unionByName(with_findings(pieces.where(~is_full), placed, ["piece_id"]))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
