@@ -23,19 +23,22 @@ RANGE_BYTES = 256 * 1024 * 1024
 MAX_RANGES = 1 << 18
 
 _DRAWS_PER_RANGE = 16
+_LEAST_RANGES_PER_SHARD = 8
+# The first samples ignore row numbers, so that with distinct keys the shards hardly depend on how the input is split.
+_SAMPLES_BY_KEY = 2
 
 
 def assign_shards(rows: DataFrame, shards: int, size: Column, key: Sequence[Column]) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard. Both ascend with `key`.
 
-    A shard's total `size` differs from the mean by at most 1/64 of that and one row. Rows that agree in the first
-    column of `key` form a group and share a shard, unless their range is overfull; so one hot group spreads over as
-    many shards as it needs. Null keys come first. Rows with equal keys, such as repeated ones, get consecutive places.
-    A size that is null or below 1 counts as 1. With few rows, shards may be empty. Existing `shard` and `slot`
-    columns are replaced.
+    A shard's total `size` differs from the mean by at most one row and two ranges, which is 1/64 of it for up to 2,048
+    shards. Rows that agree in the first column of `key` form a group and share a shard, unless their range is
+    overfull; so one hot group spreads over as many shards as it needs. Null keys come first. Rows with equal keys, such
+    as repeated ones, get consecutive places. A size that is null or below 1 counts as 1. With few rows, shards may be
+    empty. Existing `shard` and `slot` columns are replaced.
     """
-    if not 0 < shards <= MAX_RANGES // RANGES_PER_SHARD:
-        raise ValueError(f"the number of shards must be from 1 to {MAX_RANGES // RANGES_PER_SHARD}")
+    if not 0 < shards <= MAX_RANGES // _LEAST_RANGES_PER_SHARD:
+        raise ValueError(f"the number of shards must be from 1 to {MAX_RANGES // _LEAST_RANGES_PER_SHARD}")
     rows = rows.drop("shard", "slot")
     own = [f"column_{place}" for place in range(len(rows.columns))]
     parts = [part.alias(f"part_{place}") for place, part in enumerate([*key, F.monotonically_increasing_id()])]
@@ -63,9 +66,9 @@ def write_shards(sharded: DataFrame, location: str) -> None:
 
 def _split(keys: DataFrame, target: float) -> tuple[DataFrame, DataFrame]:
     """Splitters that leave no range more than twice the `target` size beside its largest row, and those ranges."""
-    group, *others = keys.schema["key"].dataType
-    before_group = F.struct(f"key.{group.name}", *(F.lit(None).cast(part.dataType).alias(part.name) for part in others))
-    splitters = keep(_quantiles(keys, target, seed=0).select(before_group.alias("key")).distinct())
+    unnumbered = _leading(keys, parts=-1)
+    first = _quantiles(keys.withColumn("key", unnumbered), target, seed=0)
+    splitters = keep(first.select(_leading(keys, parts=1).alias("key")).distinct())
     for seed in count(1):
         ranged = _in_ranges(keys, splitters)
         is_overfull = (F.sum("size") - F.max("size") > 2 * target).alias("is_overfull")
@@ -75,15 +78,24 @@ def _split(keys: DataFrame, target: float) -> tuple[DataFrame, DataFrame]:
         if overfull.isEmpty():
             return splitters, measured
         crowded = ranged.join(F.broadcast(overfull), "range", "left_semi")
+        crowded = crowded.withColumn("key", unnumbered) if seed < _SAMPLES_BY_KEY else crowded
         splitters = keep(splitters.union(_quantiles(crowded, target, seed)).distinct())
 
 
+def _leading(keys: DataFrame, parts: int) -> Column:
+    """The least key that begins like a row's: all but its first `parts` are null."""
+    key = F.col("key")
+    for part in keys.schema["key"].dataType.fields[parts:]:
+        key = key.withField(part.name, F.lit(None).cast(part.dataType))
+    return key
+
+
 def _quantiles(keys: DataFrame, target: float, seed: int) -> DataFrame:
     """The keys of a size-weighted sample at which its weight passes a multiple of `target`. Draws come from hashes."""
     chance = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
     sample = keys.select("key", F.floor(F.col("size") * _DRAWS_PER_RANGE / target + chance).alias("draws"))
     drawn = F.sum("draws").over(Window.orderBy("key"))
-    passes = sample.where("draws > 0").withColumn("passes", drawn % _DRAWS_PER_RANGE < F.col("draws"))
+    passes = sample.where("draws > 0").distinct().withColumn("passes", drawn % _DRAWS_PER_RANGE < F.col("draws"))
     return passes.where("passes").select("key")
 
 
