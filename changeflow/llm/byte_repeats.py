@@ -85,7 +85,7 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _anchor_choices(length: int) -> Iterator[int]:
-    """Among how many substrings a window picks its anchor, round by round. In the end it is its own anchor."""
+    """Among how many substrings a window picks its anchor, cut after cut. In the end it is its own anchor."""
     choices = length - max(length // 3, 8) + 1
     while choices > 1:
         yield choices

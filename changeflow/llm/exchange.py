@@ -56,6 +56,7 @@ class Exchange:
 
         A key that this batch alone has many times is known to recur. One of its records tells the key's shard so,
         and the others are spread over all shards. However hot a key is, its shard gets a few records per batch.
+        As a record's way depends on its batch, the sending task needs input that is the same in every attempt.
         """
         ordered = np.sort(keys)
         later = ordered[_CROWD - 1 :]
@@ -81,7 +82,9 @@ class Exchange:
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Split sent parcels until each is addressed to a single shard."""
         for wide, narrow in pairwise(self._ranges):
-            relay = F.col("shard") + F.pmod(F.xxhash64("payload"), F.least(F.lit(wide), self.shards - F.col("shard")))
+            # A sender always picks the same relay, so one that runs again sends each record the same way.
+            choice = F.xxhash64(F.spark_partition_id(), "shard")
+            relay = F.col("shard") + F.pmod(choice, F.least(F.lit(wide), self.shards - F.col("shard")))
             parcels = self.per_shard(partial(_relay, narrow), PARCELS, parcels.withColumn("shard", relay))
         return parcels
 

@@ -86,7 +86,7 @@ class _Matrix:
             raise ValueError("the threshold must be above 0 and at most 1, and a shingle has at least one word")
         self._threshold, self._stage = Fraction(threshold).limit_denominator(10_000), steps.stage
         self._tile_rows = int(docs.sparkSession.conf.get(TILE_ROWS_SETTING, str(TILE_ROWS)))
-        texts = keyed(docs).select("id", "doc_id", "text", _digest().alias("digest"))
+        texts = steps.repeatable(keyed(docs)).select("id", "doc_id", "text", _digest().alias("digest"))
         sizes = annotate(texts, lambda batch: _shingle_sets(batch["text"], width)[:1], "n_shingles long")
         self._docs = self._stage(sizes)
         self._rows = self._hopeful_rows(texts, width)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import changes, covered, find_sorted, list_array, offsets_of, run_offsets
-from changeflow.llm.documents import keyed, map_texts, shielded, unshielded, with_findings
+from changeflow.llm.documents import KEY, keyed, map_texts, shielded, unshielded, with_findings
 from changeflow.llm.exchange import PARCELS, Exchange, Inbox, exchange_for
 from changeflow.llm.spans import covered_length, cut_spans, merged_spans
 from changeflow.llm.steps import Steps, keep
@@ -77,7 +77,7 @@ def _repeats(docs: DataFrame, window: int, steps: Steps) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     block = (window + 1) // 2
-    texts = keyed(docs).where("doc_id IS NOT NULL").drop("doc_id")
+    texts = steps.repeatable(keyed(docs).where("doc_id IS NOT NULL").drop("doc_id"))
     exchange = exchange_for(texts)
 
     probes = map_texts(texts.drop("variant"), partial(_send_probes, exchange, block), PARCELS)
@@ -85,7 +85,8 @@ def _repeats(docs: DataFrame, window: int, steps: Steps) -> DataFrame:
     schema = "id long, hit_starts array<long>, hit_ends array<long>"
     hits = steps.stage(exchange.per_shard(_hits_by_document, schema, exchange.deliver(hits)))
 
-    texts_hit = with_findings(texts, hits, ["id"])
+    # Sorted, because a window's way depends on its batch, which has to be the same if a task runs again.
+    texts_hit = with_findings(texts, hits, ["id"]).sortWithinPartitions(*KEY)
     extensions = map_texts(texts_hit, partial(_extend_hits, exchange, block, window), PARCELS)
     confirmed = exchange.per_shard(partial(_confirm, exchange), PARCELS, exchange.deliver(extensions))
     return exchange.per_shard(partial(_chain, window), _REPEATS, exchange.deliver(confirmed))

@@ -23,6 +23,10 @@ class Steps(Scratch):
         with session_settings(rows.sparkSession, STEP_SETTINGS):
             return super().stage(rows)
 
+    def repeatable(self, rows: DataFrame) -> DataFrame:
+        """`rows` such that a task which runs again gets them in the same order. Shuffled ones are staged for it."""
+        return self.stage(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
 
 def keep(rows: DataFrame) -> DataFrame:
     """Write a job's result, so that it outlives the job's steps. It is removed when the application ends."""

@@ -15,7 +15,7 @@ _SPLITTER_SAMPLE = 63
 def suffix_ranks(symbols: np.ndarray, stride: int = 1) -> np.ndarray:
     """The rank of each sequence `symbols[i::stride]` among all of them, by prefix doubling.
 
-    Each round sorts only the suffixes that are still tied. One that ends sorts before those that go on.
+    Each doubling sorts only the suffixes that are still tied. One that ends sorts before those that go on.
     """
     size = len(symbols)
     ranks, slots, tied = np.empty(size, np.int64), np.arange(size), sort_order(symbols)

@@ -63,7 +63,7 @@ def test_hits_are_extended_to_the_whole_repeat_at_every_alignment(spark):
 
 def test_dropping_keeps_the_layout_and_columns_but_no_emptied_document(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\n\na  b\tc\ny "), (3, " a b c\n"), (4, ""), (5, None)])
-    dropped = drop_repeated_passages(docs, window=3)
+    dropped = drop_repeated_passages(docs.repartition(2), window=3)
     assert dropped.columns == docs.columns
     assert_same_rows(dropped.select("doc_id", "text"), [(1, "a b c"), (2, " x\n\ny "), (4, ""), (5, None)])
 
