@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,19 +18,21 @@ from changeflow.llm.exchange import exchange_for, map_payloads
 from changeflow.llm.ngram_model import NgramCounts, NgramModel
 from changeflow.llm.ngram_tables import Placement
 from changeflow.llm.steps import Steps, keep
-from changeflow.llm.vocabulary import Frequencies, encode_corpus
+from changeflow.llm.vocabulary import Frequencies, encode_corpus, encode_with
+from changeflow.session import small_frame
 
 ORDER = 3
 # Greater counts are taken as reliable, and are not discounted.
 DISCOUNTED_COUNTS = 5
 
 
-def katz_scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFrame:
+def katz_scores(docs: DataFrame, training: Column, order: int = ORDER, store_at: str | None = None) -> DataFrame:
     """Learn from all rows where `training` is true, and score every row. Nothing is pruned or sampled.
 
     A text's tokens are its words (see `vocabulary`) and then an end. Returns `doc_id`, `held_out`, `n_tokens`,
     `n_known` (tokens seen in training), `train_tokens`, `score` (the log10 probability of the tokens) and, to compare
-    it with, `base_score`: the same under a unigram model with one added to every count.
+    it with, `base_score`: the same under a unigram model with one added to every count. With `store_at`, the model's
+    tables are kept in that new location, for `stored_model_scores`.
 
     Null and empty texts are just an end. Every row is counted and scored, whatever its id, and also if it is repeated.
     A row whose `training` is null is held out. All unseen words share one probability; if there is nothing to learn
@@ -39,14 +41,43 @@ def katz_scores(docs: DataFrame, training: Column, order: int = ORDER) -> DataFr
     rows = keyed(docs, training.alias("training")).select("doc_id", "text", "training")
     exchange = exchange_for(rows)
     with Steps(docs.sparkSession) as steps:
-        corpus, frequencies = encode_corpus(rows, F.col("training"), exchange, steps)
+        vocabulary_at = store_at and f"{store_at}/vocabulary"
+        corpus, frequencies = encode_corpus(rows, F.col("training"), exchange, steps, vocabulary_at)
         counts = NgramCounts.of(corpus, Placement.of(order, exchange, frequencies), continuations=False, steps=steps)
-        scored = NgramModel.of(counts, Katz.of(frequencies, counts.tallies), steps).score(corpus, exchange, steps)
+        model = NgramModel.of(counts, Katz.of(frequencies, counts.tallies), steps)
+        if store_at:
+            _store(model, frequencies, store_at)
+        scored = model.score(corpus, exchange, steps)
         base = map_payloads(corpus.batches, partial(_add_one, frequencies), "row long, n_known long, base_score double")
         columns = ("n_tokens", "n_known", f"{frequencies.tokens}L AS train_tokens", "base_score", "score")
         return keep(scored.join(base, "row").selectExpr("doc_id", "NOT training AS held_out", *columns))
 
 
+def stored_model_scores(docs: DataFrame, location: str) -> DataFrame:
+    """Each row's `doc_id`, `n_tokens` and `score` under the model that `katz_scores` has stored at `location`."""
+    names, rows = ("summary", "vocabulary", "counts", "weights"), keyed(docs).select("doc_id", "text")
+    summary, vocabulary, tables, weights = (docs.sparkSession.read.parquet(f"{location}/{name}") for name in names)
+    order, shards, *arrays = summary.first()
+    bounds, word_counts, tallies = map(np.array, arrays)
+    exchange, frequencies = exchange_for(rows), Frequencies(bounds, word_counts)
+    counts = NgramCounts(Placement.of(order, replace(exchange, shards=shards), frequencies), tables, tallies)
+    with Steps(docs.sparkSession) as steps:
+        corpus = encode_with(rows, vocabulary, shards, exchange, steps)
+        scored = NgramModel(counts, Katz.of(frequencies, tallies), weights).score(corpus, exchange, steps)
+        return keep(scored.select("doc_id", "n_tokens", "score"))
+
+
+def _store(model: NgramModel, frequencies: Frequencies, location: str) -> None:
+    """Write the sharded tables, and last the one row that says how to read them."""
+    placement = model.counts.placement
+    model.counts.tables.write.parquet(f"{location}/counts")
+    model.weights.write.parquet(f"{location}/weights")
+    arrays = (array.tolist() for array in (frequencies.bounds, frequencies.counts, model.counts.tallies))
+    schema = "order long, shards long, bounds array<long>, counts array<long>, tallies array<array<long>>"
+    summary = small_frame(model.weights.sparkSession, [(placement.order, placement.exchange.shards, *arrays)], schema)
+    summary.write.parquet(f"{location}/summary")
+
+
 @dataclass(frozen=True)
 class Katz:
     """Seen n-grams keep their Good-Turing discounted share. Unseen ones divide the rest as the lower order does.

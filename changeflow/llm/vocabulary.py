@@ -7,7 +7,7 @@ They are numbered from the most to the least frequent, so that most numbers are
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -115,10 +115,13 @@ class SmallVocabulary:
         return _staged_batches(rows, tokens, steps)
 
 
-def encode_corpus(rows: DataFrame, training: Column, exchange: Exchange, steps: Steps) -> tuple[Corpus, Frequencies]:
+def encode_corpus(
+    rows: DataFrame, training: Column, exchange: Exchange, steps: Steps, store_at: str | None = None
+) -> tuple[Corpus, Frequencies]:
     """Rows with a `text` as a corpus, with a vocabulary of any size: all words of the rows where `training` is true.
 
     Each batch sends its distinct words with their counts to the vocabulary's shards, and gets their numbers back.
+    With `store_at`, the vocabulary is also written to that new location, one row per shard.
     """
     with Steps(rows.sparkSession) as own_steps:
         spelled = _staged_batches(rows.withColumn("training", F.coalesce(training, F.lit(False))), _spell, own_steps)
@@ -132,9 +135,25 @@ def encode_corpus(rows: DataFrame, training: Column, exchange: Exchange, steps:
         before = F.sum("words").over(Window.partitionBy("count").orderBy("shard")) - F.col("words")
         starts = exchange.send_rows(tallies.select("shard", "count", before.alias("before")))
         answers = exchange.per_shard(partial(_number_words, exchange, frequencies), PARCELS, starts, asked)
-        waiting = spelled.batches.withColumn("shard", F.col("shard") % _BATCH_MODULUS % exchange.shards)
-        batches = exchange.per_shard(_apply_numbers, PARCELS, exchange.deliver(answers), waiting)
-        return Corpus(steps.stage(spelled.documents), steps.stage(batches)), frequencies
+        if store_at:
+            exchange.per_shard(partial(_list_words, frequencies), PARCELS, starts, asked).write.parquet(store_at)
+        return _answered(spelled, answers, exchange, steps), frequencies
+
+
+def encode_with(rows: DataFrame, vocabulary: DataFrame, shards: int, exchange: Exchange, steps: Steps) -> Corpus:
+    """Rows with a `text` as a corpus, by a `vocabulary` in so many `shards` that `encode_corpus` has stored."""
+    to_vocabulary = replace(exchange, shards=shards)
+    with Steps(rows.sparkSession) as own_steps:
+        spelled = _staged_batches(rows.withColumn("training", F.lit(False)), _spell, own_steps)
+        asked = to_vocabulary.deliver(map_payloads(spelled.batches, partial(_ask_for_numbers, to_vocabulary), PARCELS))
+        answers = to_vocabulary.per_shard(partial(_look_up_words, exchange), PARCELS, vocabulary, asked)
+        return _answered(spelled, answers, exchange, steps)
+
+
+def _answered(spelled: Corpus, answers: DataFrame, exchange: Exchange, steps: Steps) -> Corpus:
+    waiting = spelled.batches.withColumn("shard", F.col("shard") % _BATCH_MODULUS % exchange.shards)
+    batches = exchange.per_shard(_apply_numbers, PARCELS, exchange.deliver(answers), waiting)
+    return Corpus(steps.stage(spelled.documents), steps.stage(batches))
 
 
 def _words(batch: pa.RecordBatch) -> Words:
@@ -185,19 +204,38 @@ def _tally_counts(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"shard": np.full(len(counts), inbox.shard), "count": counts, "words": words})
 
 
+def _numbered(frequencies: Frequencies, inbox: Inbox) -> Iterator[Columns]:
+    """The hash, batch, place and number of the asked words that occur in training, unless the shard has none."""
+    if starts := inbox.columns(0):
+        hashes, counts, batch, place = inbox.columns(1)
+        word, totals = _word_totals(hashes, counts)
+        ranked = sort_order(totals)[np.count_nonzero(totals == 0) :]
+        own_counts, before = (column[sort_order(starts[0])] for column in starts)
+        step = FIRST_WORD + np.searchsorted(-frequencies.counts[FIRST_WORD:], -own_counts)
+        numbers = np.full(len(totals), UNKNOWN)
+        numbers[ranked] = spread(frequencies.bounds[step] + before, np.diff(run_offsets(totals[ranked])))
+        yield [column[totals[word] > 0] for column in (hashes, batch, place, numbers[word])]
+
+
 def _number_words(exchange: Exchange, frequencies: Frequencies, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Tell each batch the numbers of its words that occur in training."""
-    if not (starts := inbox.columns(0)):
-        return
-    hashes, counts, batch, place = inbox.columns(1)
-    word, totals = _word_totals(hashes, counts)
-    ranked = sort_order(totals)[np.count_nonzero(totals == 0) :]
-    own_counts, before = (column[sort_order(starts[0])] for column in starts)
-    step = FIRST_WORD + np.searchsorted(-frequencies.counts[FIRST_WORD:], -own_counts)
-    numbers = np.full(len(totals), UNKNOWN)
-    numbers[ranked] = spread(frequencies.bounds[step] + before, np.diff(run_offsets(totals[ranked])))
-    batch, place, number = (column[totals[word] > 0] for column in (batch, place, numbers[word]))
-    yield exchange.send(batch % _BATCH_MODULUS % exchange.shards, batch, place, number)
+    return (_answer(exchange, *columns) for _, *columns in _numbered(frequencies, inbox))
+
+
+def _list_words(frequencies: Frequencies, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    for hashes, _, _, numbers in _numbered(frequencies, inbox):
+        firsts, _ = factorize(hashes)
+        yield shard_row(inbox.shard, [hashes[firsts], numbers[firsts]])
+
+
+def _look_up_words(exchange: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    for known, numbers in inbox.parcels(0):
+        for hashes, _, batch, place in inbox.chunks(1):
+            entry = find_sorted(known, hashes)
+            yield _answer(exchange, batch[entry >= 0], place[entry >= 0], numbers[entry[entry >= 0]])
+
+
+def _answer(exchange: Exchange, batch: np.ndarray, place: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    return exchange.send(batch % _BATCH_MODULUS % exchange.shards, batch, place, number)
 
 
 def _apply_numbers(inbox: Inbox) -> Iterator[pa.RecordBatch]:
