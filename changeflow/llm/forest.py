@@ -1,4 +1,4 @@
-"""A forest of random-projection trees over the vectors of one index segment."""
+"""A forest of random-projection trees over a bounded number of vectors."""
 
 from __future__ import annotations
 
@@ -20,8 +20,7 @@ _SPLIT_STEPS = 2
 class Forest:
     """Trees that halve the points by hyperplanes until few are left in a leaf.
 
-    Nodes of all trees are numbered together. A child or root below zero is the leaf `~number`, whose points are
-    `members[leaf_offsets[leaf]:leaf_offsets[leaf + 1]]`.
+    Nodes of all trees are numbered together. A child or root below zero is the leaf `~number`.
     """
 
     roots: np.ndarray
@@ -59,8 +58,19 @@ class Forest:
             np.concatenate(leaves).astype(np.min_scalar_type(len(points))),
         )
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of every leaf, most promising first.
+    def members_of(self, leaf: int) -> np.ndarray:
+        return self.members[self.leaf_offsets[leaf] : self.leaf_offsets[leaf + 1]]
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """The leaf of the first tree in which each point falls."""
+        node = np.full(len(points), self.roots[0])
+        while len(inner := np.flatnonzero(node >= 0)):
+            is_above = np.einsum("ij,ij->i", points[inner], self.normals[node[inner]]) > self.thresholds[node[inner]]
+            node[inner] = self.children[node[inner], is_above.astype(int)]
+        return ~node
+
+    def ranked_leaves(self, query: np.ndarray) -> Iterator[int]:
+        """Every leaf, most promising first.
 
         All trees share one priority queue. A branch's cost is the sum of the squared distances from the query to the
         hyperplanes that it lies beyond, so the search spends its effort in whichever tree suits this query best.
@@ -73,7 +83,7 @@ class Forest:
                 below, above = self.children[node].tolist()
                 node, beyond = (above, below) if margin > 0 else (below, above)
                 heapq.heappush(queue, (cost + margin * margin, beyond))
-            yield self.members[self.leaf_offsets[~node] : self.leaf_offsets[-node]]
+            yield ~node
 
     def to_bytes(self) -> bytes:
         file = io.BytesIO()

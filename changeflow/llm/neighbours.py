@@ -1,12 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, for rows of `vec_id` and `embedding`.
 
-The vectors are dealt by hash into segments of bounded size, and each segment gets a forest of its own. So building
-takes one shuffle, a vector is stored once however many trees there are, and copies of one vector make no hot spot.
-The index stays where it is stored, and queries come to it in blocks of bounded size. The candidates from a forest's
-best leaves are reranked exactly, and only each task's best few are shuffled to be merged.
+The index has two levels of random-projection trees. One tree, the *router*, is fitted on a bounded sample and divides
+the space into cells. Each cell's vectors, or a bounded *segment* of them if the cell is overfull, get a forest of their
+own. So a vector is stored once however many trees there are, and copies of one vector make no hot spot.
 
-How many leaves a search needs depends on the data. Each segment measures that for itself while it is built, against
-brute force for a bounded sample of its own vectors.
+A query goes to the cells that the router ranks best for it. In each, the candidates from the forest's best leaves are
+reranked exactly, and only the best few are shuffled to be merged. How many cells and leaves that takes depends on the
+data, so each level measures it while it is built, against brute force for `CALIBRATION_QUERIES` of its own vectors.
 
 A row takes no part if its id is null, or if its vector is null, all zero or has a null or non-finite component.
 Vectors are compared only with those of the same length.
@@ -15,70 +15,99 @@ Vectors are compared only with those of the same length.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from changeflow.llm.arrays import factorize, list_array, offsets_of, run_offsets, spread
+from changeflow.llm.arrays import factorize, list_array, offsets_of, owners_of, spread
 from changeflow.llm.documents import each_group
 from changeflow.llm.forest import Forest
-from changeflow.llm.steps import keep
-from changeflow.session import union_all
+from changeflow.llm.steps import Steps, keep
+from changeflow.sizes import shuffle_tasks
 
-SEGMENT_VALUES = 1 << 20
-QUERY_BLOCK_VALUES = 1 << 22
+# A cell holds about this many components, and the router's sample at most about that many, or a sixteenth of all.
+CELL_VALUES = 1 << 20
+SAMPLE_VALUES = 1 << 23
 CALIBRATION_QUERIES = 64
 
-_INDEX = "segment long, dimensions int, leaves long, points binary, forest binary, copies array<long>, ids array<long>"
+_QUERIES_PER_TASK = 4096
+_ROUTED_AT_ONCE = 512
+_LEAST_SAMPLES_PER_CELL = 8
+_SEGMENTS = """segment long, dimensions int, cell long, leaves long, points binary, forest binary,
+               copies array<long>, ids array<long>"""
+
+# From a router, its number of probes and some vectors to a row of cells for each vector.
+CellChoice = Callable[[Forest, int, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Index:
+    """Two frames that can be stored: a router for each length of vector, and the segments with their forests."""
+
+    routers: DataFrame
+    segments: DataFrame
 
 
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.97,
+    recall: float = 0.96,
     trees: int = 16,
     leaf_size: int = 64,
-    segment_values: int = SEGMENT_VALUES,
-) -> DataFrame:
-    """Index all usable `vectors`, tuned to find the share `recall` of the `k` nearest. The frame can be stored.
+    cell_values: int = CELL_VALUES,
+    sample_values: int = SAMPLE_VALUES,
+) -> Index:
+    """Index all usable `vectors`, tuned to find the share `recall` of the `k` nearest.
 
-    A segment holds about `segment_values` components. Equal vectors in it are one point with several ids.
+    A quarter of the allowed misses is the router's. Equal vectors in a segment are one point with several ids.
     """
-    usable = _usable(vectors)
-    segments = _parts_needed(usable, segment_values)
-    dealt = usable.withColumn("segment", _part_of(segments))
-    ordered = dealt.repartitionById(segments, "segment").sortWithinPartitions("segment", "dimensions")
-    return keep(ordered.mapInArrow(partial(_build_segments, k, recall, trees, leaf_size), _INDEX))
-
-
-def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int = 10, exact: bool = False, block_values: int = QUERY_BLOCK_VALUES
-) -> DataFrame:
+    usable, misses = _usable(vectors), 1 - recall
+    values = usable.agg(F.sum("dimensions")).first()[0] or 1
+    share, draw = min(sample_values / values, 1 / 16), F.xxhash64("vec_id", "embedding")
+    sample = usable.where(F.pmod(draw, F.lit(1 << 32)) < share * (1 << 32)).drop("vec_id").distinct()
+    fit = partial(_fit_routers, k, 1 - misses / 4, cell_values * share)
+    by_length = sample.repartition("dimensions").sortWithinPartitions("dimensions")
+    routers = keep(by_length.mapInArrow(fit, "dimensions int, tree binary, probes long"))
+
+    with Steps(vectors.sparkSession) as steps:
+        placed = steps.stage(_in_cells(usable, routers, _own_cell))
+        parts = placed.groupBy("dimensions", "cell").agg(F.ceil(F.sum("dimensions") / (2 * cell_values)).alias("parts"))
+        segment = F.xxhash64("dimensions", "cell", F.pmod(draw, "parts"))
+        dealt = placed.join(steps.stage(parts), ["dimensions", "cell"]).withColumn("segment", segment)
+        tasks = max(shuffle_tasks(vectors.sparkSession), values // (8 * cell_values))
+        ordered = dealt.repartition(tasks, "segment").sortWithinPartitions("segment")
+        build = partial(_build_segments, k, 1 - misses * 3 / 4, trees, leaf_size)
+        return Index(routers, keep(ordered.mapInArrow(build, _SEGMENTS)))
+
+
+def nearest_neighbours(index: Index, queries: DataFrame, k: int = 10, exact: bool = False) -> DataFrame:
     """For each query its `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`, the exact distance.
 
     A query never finds its own id, and ties go to the smaller id. An id that is repeated, on either side, counts once,
-    at its least distance. With `exact` every point is a candidate, which is brute force. The queries are measured,
-    and sent to the tasks about `block_values` components at a time.
+    at its least distance. With `exact` every point of every cell is a candidate, which is brute force.
     """
-    queries, found = _usable(queries).distinct(), []
-    blocks = _parts_needed(queries, block_values)
-    for block in range(blocks):
-        own = queries.where(_part_of(blocks) == block).toArrow().sort_by("dimensions")
-        by_length = {
-            rows["dimensions"][0].as_py(): (rows["vec_id"].to_pylist(), _matrix(rows))
-            for rows in each_group(own.to_batches(), ["dimensions"])
-        }
-        search = partial(_search_segments, by_length, k, exact)
-        found.append(keep(index.mapInArrow(search, "query_id long, vec_id long, score double")))
+    visits = _in_cells(_usable(queries), index.routers, _all_cells if exact else _best_cells)
+    visits = keep(visits.join(index.segments.select("dimensions", "cell", "segment"), ["dimensions", "cell"]))
+    # A segment that many queries visit is copied, once for each block of them.
+    blocks = keep(visits.groupBy("segment").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("blocks")))
+    copies = index.segments.join(blocks, "segment").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    visits = visits.join(blocks, "segment").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    dealt = copies.unionByName(visits, allowMissingColumns=True).repartition(
+        shuffle_tasks(queries.sparkSession), "segment", "block"
+    )
+    found = dealt.sortWithinPartitions("segment", "block", "vec_id").mapInArrow(
+        partial(_search_segments, k, exact), "query_id long, vec_id long, score double"
+    )
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
-        union_all(found)
-        .repartition("query_id")
+        found.repartition("query_id")
         .groupBy("query_id", "vec_id")
         .agg(F.min("score").alias("score"))
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
@@ -86,7 +115,7 @@ def nearest_neighbours(
     )
 
 
-def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10) -> float:
+def measure_recall(index: Index, queries: DataFrame, k: int = 10) -> float:
     """The share of the true `k` nearest, by brute force, that the index finds. It is 1 if there are none."""
     found = nearest_neighbours(index, queries, k).select("query_id", "vec_id", F.lit(1).alias("found"))
     compared = nearest_neighbours(index, queries, k, exact=True).join(found, ["query_id", "vec_id"], "left")
@@ -100,36 +129,70 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0))
 
 
-def _parts_needed(vectors: DataFrame, values_per_part: int) -> int:
-    return math.ceil((vectors.agg(F.sum("dimensions")).first()[0] or 1) / values_per_part)
-
-
-def _part_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id", "embedding"), F.lit(parts))
-
-
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     return rows["embedding"].flatten().cast(pa.float64(), safe=False).to_numpy().reshape(rows.num_rows, -1)
 
 
+def _distinct_points(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct vectors, in an order that doesn't depend on that of the rows, and each row's number among them."""
+    vectors = _matrix(rows)
+    firsts, point = factorize(vectors.view(f"S{vectors.strides[0]}").ravel())
+    return vectors[firsts], point
+
+
 def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
     differences = points - query
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
+def _own_cell(router: Forest, probes: int, vectors: np.ndarray) -> np.ndarray:
+    return router.leaf_of(vectors)[:, None]
+
+
+def _best_cells(router: Forest, probes: int, vectors: np.ndarray) -> np.ndarray:
+    return np.array([list(islice(router.ranked_leaves(vector), probes)) for vector in vectors])
+
+
+def _all_cells(router: Forest, probes: int, vectors: np.ndarray) -> np.ndarray:
+    return np.tile(np.arange(len(router.leaf_offsets) - 1), (len(vectors), 1))
+
+
+def _in_cells(vectors: DataFrame, routers: DataFrame, choose: CellChoice) -> DataFrame:
+    """A row for each vector and each `cell` that `choose` gives it. Vectors of a length without router share one."""
+    trees = {length: (Forest.from_bytes(tree), probes) for length, tree, probes in routers.collect()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[at : at + _ROUTED_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROUTED_AT_ONCE))
+        for rows in (rows for piece in pieces for rows in each_group([piece.sort_by("dimensions")], ["dimensions"])):
+            router = trees.get(rows["dimensions"][0].as_py())
+            cells = choose(*router, _matrix(rows)) if router else np.zeros((rows.num_rows, 1))
+            repeated = rows.take(owners_of(np.full(rows.num_rows, cells.shape[1])))
+            yield repeated.append_column("cell", pa.array(cells.ravel().astype(np.int64)))
+
+    return vectors.mapInArrow(run, StructType([*vectors.schema, StructField("cell", LongType())]))
+
+
+def _fit_routers(
+    k: int, recall: float, values_per_cell: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Neighbours within a sample are further apart than those in the data, so the `probes` err on the safe side."""
+    for rows in each_group(batches, ["dimensions"]):
+        (points, _), random = _distinct_points(rows), np.random.default_rng(0)
+        tree = Forest.grow(points, 1, max(int(values_per_cell / points.shape[1]), _LEAST_SAMPLES_PER_CELL), random)
+        probes = _leaves_needed(tree, points, k, recall, random)
+        yield pa.record_batch({"dimensions": rows["dimensions"][:1], "tree": [tree.to_bytes()], "probes": [probes]})
+
+
 def _build_segments(
     k: int, recall: float, trees: int, leaf_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in each_group(batches, ["segment", "dimensions"]):
-        vectors, segment = _matrix(rows), rows["segment"][0].as_py()
-        firsts, point = factorize(vectors.view(f"S{vectors.strides[0]}").ravel())
+    for rows in each_group(batches, ["segment"]):
+        (points, point), random = _distinct_points(rows), np.random.default_rng(abs(rows["segment"][0].as_py()))
         point, ids = np.unique(np.stack([point, rows["vec_id"].to_numpy()]), axis=1)
-        points, random = vectors[firsts], np.random.default_rng(segment)
         forest = Forest.grow(points, trees, leaf_size, random)
         yield pa.record_batch(
             {
-                "segment": [segment],
-                "dimensions": rows["dimensions"][:1],
+                **{name: rows[name][:1] for name in ("segment", "dimensions", "cell")},
                 "leaves": [max(_leaves_needed(forest, points, k, recall, random), trees)],
                 "points": [points.tobytes()],
                 "forest": [forest.to_bytes()],
@@ -147,7 +210,7 @@ def _leaves_needed(forest: Forest, points: np.ndarray, k: int, recall: float, ra
         is_missing[np.argpartition(_distances(points, points[own]), min(k, len(points) - 1))[: k + 1]] = True
         is_missing[own] = False
         all_met = len(met_after) + np.count_nonzero(is_missing)
-        for visited, leaf in enumerate(forest.leaves(points[own]), 1):
+        for visited, leaf in enumerate(map(forest.members_of, forest.ranked_leaves(points[own])), 1):
             met_after += [visited] * np.count_nonzero(is_missing[leaf])
             is_missing[leaf] = False
             if len(met_after) == all_met:
@@ -155,41 +218,29 @@ def _leaves_needed(forest: Forest, points: np.ndarray, k: int, recall: float, ra
     return math.ceil(np.quantile(met_after or [1], recall))
 
 
-def _search_segments(
-    queries: dict[int, tuple[list[int], np.ndarray]], k: int, exact: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each query's `k` nearest in all of a task's segments. The queries' ids and vectors are given by their length."""
-    best = []
-    for segment in (segment for batch in batches for segment in batch.to_struct_array()):
-        if own := queries.get(segment["dimensions"].as_py()):
-            found = [*best, *_search_segment(segment.as_py(), *own, k, exact)]
-            query_id, vec_id, score = map(np.concatenate, zip(*found, strict=True))
-            order = np.lexsort((vec_id, score, query_id))
-            order = order[run_offsets(query_id[order], vec_id[order])[:-1]]
-            order = order[query_id[order] != vec_id[order]]
-            order = order[spread(0, np.diff(run_offsets(query_id[order]))) < k]
-            best = [[query_id[order], vec_id[order], score[order]]]
-    yield from (pa.record_batch(columns, ["query_id", "vec_id", "score"]) for columns in best)
-
-
-def _search_segment(segment: dict, query_ids: list[int], queries: np.ndarray, k: int, exact: bool) -> Iterator[list]:
-    """For each query, the ids and distances of its nearest candidates: at least `k` beside its own."""
-    points = np.frombuffer(segment["points"]).reshape(-1, segment["dimensions"])
-    forest, copies, ids = Forest.from_bytes(segment["forest"]), np.array(segment["copies"]), np.array(segment["ids"])
-    first_id = offsets_of(copies)
-    for query_id, query in zip(query_ids, queries, strict=True):
-        point = np.arange(len(points)) if exact else _candidates(forest, len(points), query, segment["leaves"], k + 1)
-        score = _distances(points[point], query)
-        is_near = score <= np.partition(score, min(k, len(score) - 1))[min(k, len(score) - 1)]
-        # Of a point's ascending ids, no more than the first k and the query's own can matter.
-        taken = np.minimum(copies[point[is_near]], k + 1)
-        vec_id = ids[spread(first_id[point[is_near]], taken)]
-        yield [np.full(len(vec_id), query_id), vec_id, np.repeat(score[is_near], taken)]
+def _search_segments(k: int, exact: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each group is a segment's row, which sorts first as it has no `vec_id`, and then a block of queries."""
+    for rows in each_group(batches, ["segment", "block"]):
+        (segment,), results = rows[:1].to_pylist(), []
+        points = np.frombuffer(segment["points"]).reshape(-1, segment["dimensions"])
+        forest, leaves = Forest.from_bytes(segment["forest"]), segment["leaves"]
+        copies, first_id, ids = np.array(segment["copies"]), offsets_of(segment["copies"]), np.array(segment["ids"])
+        for query_id, query in zip(rows["vec_id"][1:].to_pylist(), _matrix(rows[1:]), strict=True):
+            point = np.arange(len(points)) if exact else _candidates(forest, len(points), query, leaves, k + 1)
+            score = _distances(points[point], query)
+            is_near = score <= np.partition(score, min(k, len(score) - 1))[min(k, len(score) - 1)]
+            # Of a point's ascending ids, no more than the first k and the query's own can matter.
+            taken = np.minimum(copies[point[is_near]], k + 1)
+            vec_id, score = ids[spread(first_id[point[is_near]], taken)], np.repeat(score[is_near], taken)
+            best = np.lexsort((vec_id, score))
+            best = best[vec_id[best] != query_id][:k]
+            results.append((np.full(len(best), query_id), vec_id[best], score[best]))
+        yield pa.record_batch([*map(np.concatenate, zip(*results, strict=True))], ["query_id", "vec_id", "score"])
 
 
 def _candidates(forest: Forest, n_points: int, query: np.ndarray, leaves: int, least: int) -> np.ndarray:
     """The points of the best `leaves`, and of further ones while those are fewer than `least`."""
-    is_candidate, ranked = np.zeros(n_points, bool), forest.leaves(query)
+    is_candidate, ranked = np.zeros(n_points, bool), map(forest.members_of, forest.ranked_leaves(query))
     while np.count_nonzero(is_candidate) < min(least, n_points):
         is_candidate[np.concatenate(list(islice(ranked, leaves)))] = True
     return np.flatnonzero(is_candidate)

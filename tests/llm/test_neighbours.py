@@ -16,21 +16,30 @@ def vectors_of(spark, rows):
 def test_recall_against_brute_force_with_exact_scores(spark):
     points = np.random.default_rng(0).standard_normal((6000, 12))
     vectors = vectors_of(spark, enumerate(points.tolist()))
-    index, queries = build_index(vectors, leaf_size=16, segment_values=30_000), vectors.where("vec_id % 50 = 0")
+    index, queries = build_index(vectors, leaf_size=16, cell_values=30_000), vectors.where("vec_id % 50 = 0")
     distances = {query: np.linalg.norm(points - points[query], axis=1) for query in range(0, 6000, 50)}
     true = {(query, other) for query, own in distances.items() for other in np.argsort(own)[1:11]}
 
-    found = nearest_neighbours(index, queries, block_values=800).collect()
+    found = nearest_neighbours(index, queries).collect()
     recall = len(true & {(row.query_id, row.vec_id) for row in found}) / len(true)
     assert len(found) == len(true) and recall >= 0.95
     assert measure_recall(index, queries) == recall
     assert [row.score for row in found] == pytest.approx([distances[row.query_id][row.vec_id] for row in found], 1e-14)
-    assert all(row.leaves * 16 < len(row.ids) / 2 for row in index.select("leaves", "ids").collect())
+    assert all(row.leaves * 16 < len(row.ids) / 2 for row in index.segments.select("leaves", "ids").collect())
+
+
+def test_a_query_visits_few_cells_where_the_data_has_structure(spark):
+    random = np.random.default_rng(0)
+    points = random.standard_normal((20_000, 2)) @ random.standard_normal((2, 8))
+    vectors = vectors_of(spark, enumerate(points.tolist()))
+    index = build_index(vectors, trees=2, cell_values=4000)
+    assert index.segments.count() >= 64 and index.routers.first().probes <= 10
+    assert measure_recall(index, vectors.where("vec_id % 200 = 0")) >= 0.95
 
 
 def test_ties_among_very_many_copies_go_to_the_smallest_ids(spark):
     vectors = vectors_of(spark, [(key, [1.0, 2.0] if key % 3 == 0 else [key, 5.0]) for key in range(900)])
-    found = nearest_neighbours(build_index(vectors, segment_values=500), vectors.where("vec_id = 6"), k=4)
+    found = nearest_neighbours(build_index(vectors, cell_values=500), vectors.where("vec_id = 6"), k=4)
     assert_same_rows(found, [(6, 1, 0, 0.0), (6, 2, 3, 0.0), (6, 3, 9, 0.0), (6, 4, 12, 0.0)])
 
 
