@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import factorize, find, mix, run_offsets, sort_order
+from changeflow.llm.arrays import factorize, find, mix, run_offsets, sort_order, totals_by
 from changeflow.llm.columns import Columns, pack, unpack
 from changeflow.llm.documents import text_bytes
 from changeflow.sizes import shuffle_tasks
@@ -88,6 +88,10 @@ class Exchange:
             parcels = self.per_shard(partial(_relay, narrow), PARCELS, parcels.withColumn("shard", relay))
         return parcels
 
+    def totals(self, parcels: DataFrame) -> DataFrame:
+        """Each `key` with its `total`, from records of a key and an integer that were sent to the key's shard."""
+        return self.per_shard(_add_up, "key long, total long", self.deliver(parcels))
+
     def per_shard(self, work: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *sides: DataFrame) -> DataFrame:
         """Run `work` on every shard that has rows in any of `sides`: delivered parcels, or stored `shard_row`s."""
         tagged = [side.select("shard", F.lit(place).alias("side"), "payload") for place, side in enumerate(sides)]
@@ -186,3 +190,9 @@ def _parcels(shard: np.ndarray, columns: Sequence[np.ndarray], width: int) -> pa
 def _relay(width: int, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     for shard, *columns in inbox.chunks():
         yield _parcels(shard, columns, width)
+
+
+def _add_up(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    keys, values = inbox.columns()
+    firsts, codes = factorize(keys)
+    yield pa.record_batch({"key": keys[firsts], "total": totals_by(codes, values, len(firsts))})

@@ -131,8 +131,8 @@ class _Matrix:
         """A numbered `row` of `shingles` for each distinct text of which enough is found in other documents."""
         exchange = exchange_for(texts)
         entries = map_texts(texts.select("id", "text"), partial(_send_entries, exchange, width), PARCELS)
-        shared = exchange.per_shard(_count_shared, "id long, shared long", exchange.deliver(entries))
-        shared = self._stage(shared.groupBy("id").agg(F.sum("shared").alias("shared")))
+        by_shard = exchange.per_shard(partial(_count_shared, exchange), PARCELS, exchange.deliver(entries))
+        shared = self._stage(exchange.totals(by_shard).toDF("id", "shared"))
 
         hopeful = self._docs.join(shared, "id").where("n_shingles > 0")
         hopeful = hopeful.where(F.col("shared") >= _share_of(F.col("n_shingles"), self._threshold))
@@ -239,12 +239,12 @@ def _send_entries(exchange: Exchange, width: int, batch: pa.RecordBatch) -> Iter
     yield exchange.send(shard, hashes & _LOW_HALF, is_crowded, batch["id"].to_numpy()[owners_of(sizes)])
 
 
-def _count_shared(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _count_shared(exchange: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Per id, its entries in this shard's columns that have others too. Short tags can only overstate that."""
     tag, is_crowded, doc_id = inbox.columns()
     _, column = factorize(tag)
     ids, counts = np.unique(doc_id[(np.bincount(column)[column] > 1) | (is_crowded > 0)], return_counts=True)
-    yield pa.record_batch({"id": ids, "shared": counts})
+    yield exchange.send(exchange.shard_of(ids), ids, counts)
 
 
 def _multiply_tiles(threshold: Fraction, spanning: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,7 +127,7 @@ class NgramModel:
             records = lanes.deliver(map_payloads(corpus.batches, send, PARCELS))
             evaluate = partial(_score_lane, placement, self.smoothing, exchange)
             scored = lanes.per_shard(evaluate, PARCELS, *tables, records)
-            sums.append(steps.stage(exchange.per_shard(_add_scores, "row long, units long", exchange.deliver(scored))))
+            sums.append(steps.stage(exchange.totals(scored).toDF("row", "units")))
         scores = union_all(sums).groupBy("row").agg((F.sum("units") * LOG_UNIT).alias("score"))
         return corpus.documents.join(scores, "row")
 
@@ -271,9 +271,3 @@ def _score_lane(
         factor = np.where(last == NO_WORD, all_backoffs, np.where(is_split, probability / all_backoffs, probability))
         starts = run_offsets(row)[:-1]
         yield exchange.send(exchange.shard_of(row[starts]), row[starts], np.add.reduceat(log_units(factor), starts))
-
-
-def _add_scores(inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    row, units = inbox.columns()
-    firsts, document = factorize(row)
-    yield pa.record_batch({"row": row[firsts], "units": totals_by(document, units, len(firsts))})
