@@ -16,7 +16,6 @@ texts have empty sets and link with nothing, not even each other. A pair exactly
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -33,6 +32,7 @@ from changeflow.llm.incidence import overlaps, spanning_stars
 from changeflow.llm.steps import Steps, keep
 from changeflow.llm.words import Texts
 from changeflow.operators.identity import connected_components
+from changeflow.session import session_settings
 from changeflow.sizes import shuffle_tasks
 
 SHINGLE_WORDS = 5
@@ -45,6 +45,13 @@ _ROW_ENTRIES = 1024
 
 _LOW_HALF = 0xFFFFFFFF
 
+# Spark's own Bloom filter, whose size is fixed, keeps most unwanted texts out of a join's shuffle. Spark builds one
+# only from a filtered scan.
+_FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+}
+
 
 def similarity_groups(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and `component_id`, the smallest id that links lead to, or its own.
@@ -134,17 +141,18 @@ class _Matrix:
         by_shard = exchange.per_shard(partial(_count_shared, exchange), PARCELS, exchange.deliver(entries))
         shared = self._stage(exchange.totals(by_shard).toDF("id", "shared"))
 
-        hopeful = self._docs.join(shared, "id").where("n_shingles > 0")
-        hopeful = hopeful.where(F.col("shared") >= _share_of(F.col("n_shingles"), self._threshold))
-        firsts = hopeful.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("id").alias("id"))
+        is_hopeful = F.col("shared") >= _share_of(F.col("n_shingles"), self._threshold)
+        hopeful = self._docs.join(shared, "id").where(is_hopeful).groupBy("digest", "n_shingles")
+        firsts = self._stage(hopeful.agg(F.min("doc_id").alias("first_id"), F.min("id").alias("id")))
 
         def shingles(batch: pa.RecordBatch) -> list:
             sizes, hashes = _shingle_sets(batch["text"], width)
             return [sizes, list_array(sizes, hashes)]
 
-        distinct = texts.drop("doc_id").join(self._stage(firsts), ["id", "digest"]).dropDuplicates(["id", "digest"])
-        rows = annotate(distinct, shingles, "size long, shingles array<long>")
-        return self._stage(rows.withColumn("row", F.monotonically_increasing_id()))
+        wanted = texts.drop("doc_id").join(firsts.where("n_shingles > 0"), ["id", "digest"])
+        rows = annotate(wanted.dropDuplicates(["id", "digest"]), shingles, "size long, shingles array<long>")
+        with session_settings(texts.sparkSession, _FILTER_BEFORE_SHUFFLE):
+            return self._stage(rows.withColumn("row", F.monotonically_increasing_id()))
 
     def _shared_entries(self) -> DataFrame:
         """The rows without the columns that only they have, rarest column first, if enough is left for a link."""
