@@ -17,6 +17,9 @@ from changeflow.llm.plans import read_table, standard_encoder, trusted_ids
 from changeflow.llm.quality import drop_low_quality
 from changeflow.llm.steps import Steps, keep
 
+# Unrelated good documents often share a sentence, so only repeats of this many words count as passages.
+PASSAGE_WORDS = 50
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose perplexity is above their language's limit, and those with null or blank texts."""
@@ -30,7 +33,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has, drop documents that lose every word, and recount `n_chars`."""
-    cut = drop_repeated_passages(docs)
+    cut = drop_repeated_passages(docs, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 

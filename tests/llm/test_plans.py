@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from changeflow.llm import plans
@@ -26,16 +27,20 @@ def run_stages(spark, docs, directory, folder):
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, small_corpus, plain_ids, tmp_path):
-    results = run_stages(spark, plans.read_table(spark, small_corpus, "documents"), small_corpus, tmp_path)
+    docs, trusted_ids = plans.read_table(spark, small_corpus, "documents"), plans.trusted_ids(spark, small_corpus)
+    passage = " ".join(docs.join(trusted_ids, "doc_id").orderBy(F.desc("n_chars")).first().text.split()[:60])
+    quoting = F.when(F.expr("doc_id % 10 = 0"), F.concat("text", F.lit(f"\n{passage}"))).otherwise(F.col("text"))
+    results = run_stages(spark, docs.withColumn("text", quoting), small_corpus, tmp_path)
     raw, good, distinct, cut, clean = (dict(result.select("doc_id", "text").collect()) for result in results[:-1])
 
-    trusted = {row.doc_id for row in plans.trusted_ids(spark, small_corpus).collect()}
+    trusted = {row.doc_id for row in trusted_ids.collect()}
     assert good.items() < raw.items() and len(trusted & good.keys()) >= 0.97 * len(trusted)
     assert distinct == dict(map(min, plain_groups(list(good.items()))))
 
     seen = set()
-    for doc_id, windows in sorted((doc_id, windows_of(words_of(text), 13)) for doc_id, text in distinct.items()):
-        assert (cut.get(doc_id) == distinct[doc_id]) == seen.isdisjoint(windows)
+    for doc_id, text in sorted(distinct.items()):
+        windows = windows_of(words_of(text), corpus_pipeline.PASSAGE_WORDS)
+        assert (cut.get(doc_id) == text) == seen.isdisjoint(windows)
         seen.update(windows)
     assert cut != distinct and results[3].where("n_chars != length(text)").isEmpty()
 
