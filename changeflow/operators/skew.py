@@ -48,7 +48,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     spark = rows.sparkSession
     hot_rows, tasks = _hot_rows(spark), min(shuffle_tasks(spark), MAX_TASKS)
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.struct(*keys).alias("key"))
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0).select(F.struct(*keys).alias("key"))
     # The rollup adds the total, which sorts first: no count is greater, and its key is null.
     counts = sample.rollup("key").agg((F.count("*") / fraction).alias("_rows")).where(F.col("_rows") > hot_rows)
     largest = counts.orderBy(F.desc("_rows"), "key").limit(tasks + 1).select("key.*", "_rows").toArrow()
@@ -72,7 +72,7 @@ def find_cuts(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """
     keys = hot.keys.drop("_pieces").columns
     fraction = min(1.0, _SAMPLES_PER_PIECE / hot.rows_per_piece)
-    sample = rows.select(*keys, *order).sample(fraction, seed=0)
+    sample = rows.select(*keys, *order).sample(fraction=fraction, seed=0)
     place = F.struct(*order).cast(sample.select(*order).schema.toNullable())
     cuts = (
         sample.join(hot.keys, [sample[key].eqNullSafe(hot.keys[key]) for key in keys], "left_semi")
