@@ -56,6 +56,8 @@ def mark_contamination(
 
     Null and empty texts have no words and match nothing. Rows are judged on their own, so repeated rows and null
     ids need no care. An item that is listed twice counts once; one without an id matches under a null `item_id`.
+    Long texts are searched whole, and an empty table stays empty. Other columns pass through, but one that is named
+    like a new column is replaced.
     """
     marked = _search(shielded(docs), benchmark, window, block_bytes)
     n_hit = F.size("hit_words").cast("long")

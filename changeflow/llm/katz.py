@@ -36,7 +36,7 @@ def katz_scores(docs: DataFrame, training: Column, order: int = ORDER, store_at:
 
     Null and empty texts are just an end. Every row is counted and scored, whatever its id, and also if it is repeated.
     A row whose `training` is null is held out. All unseen words share one probability; if there is nothing to learn
-    from, that is 1 and all scores are 0.
+    from, that is 1 and all scores are 0. Long texts are scored whole, other columns are ignored, and no rows give none.
     """
     rows = keyed(docs, training.alias("training")).select("doc_id", "text", "training")
     exchange = exchange_for(rows)

@@ -9,7 +9,7 @@ reranked exactly, and only the best few are shuffled to be merged. How many cell
 data, so each level measures it while it is built, against brute force for `CALIBRATION_QUERIES` of its own vectors.
 
 A row takes no part if its id is null, or if its vector is null, all zero or has a null or non-finite component.
-Vectors are compared only with those of the same length.
+Vectors are compared only with those of the same length. Other columns are ignored, and an empty index finds nothing.
 """
 
 from __future__ import annotations

@@ -32,7 +32,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_
 
     Returns `doc_id`, `piece` (from 0), `start` within the document, `length`, `ids` (little-endian unsigned 32-bit
     integers) and a unique `piece_id`. Every row is encoded, whatever its id and however often it is repeated. A null
-    or empty text is one piece of just the end id.
+    or empty text is one piece of just the end id. Other columns are ignored, and no rows give no pieces.
     """
     schema = "doc_id long, piece int, start long, length long, ids binary"
     pieces = map_texts(keyed(docs).select("doc_id", "text"), partial(_pieces, encoder, capacity), schema)
@@ -42,9 +42,10 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add to pieces with a `length` and a unique `piece_id` their `sequence_id` and their `offset` in that sequence.
 
-    A sequence is named after its first piece. Among pieces of equal length the smaller id is placed first.
+    A sequence is named after its first piece. Among pieces of equal length the smaller id is placed first. Existing
+    columns of those two names are replaced.
     """
-    is_full = F.col("length") == capacity
+    pieces, is_full = pieces.drop("sequence_id", "offset"), F.col("length") == capacity
     full = pieces.where(is_full).withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")})
     lengths = pieces.where(~is_full).select("piece_id", "length")
     pools = max(math.ceil(lengths.count() / pool_pieces), 1)

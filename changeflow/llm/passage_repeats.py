@@ -45,6 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     Null texts stay null, and those with fewer words than a window are unchanged. Rows with equal ids, such as
     repeated rows, take nothing from each other. A row without an id is neither earlier nor later than any other.
+    Long texts are searched whole, and an empty table stays empty. Other columns pass through, but one that is named
+    like a new column is replaced.
     """
     n_removed = covered_length(F.col("spans"), "word", "end_word")
     return unshielded(_cut(docs, window), docs, n_removed=n_removed, removed_spans=F.col("spans"))

@@ -35,7 +35,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, key: Sequence[Colu
     shards. Rows that agree in the first column of `key` form a group and share a shard, unless their range is
     overfull; so one hot group spreads over as many shards as it needs. Null keys come first. Rows with equal keys, such
     as repeated ones, get consecutive places. A size that is null or below 1 counts as 1. With few rows, shards may be
-    empty. Existing `shard` and `slot` columns are replaced.
+    empty, and no rows give none. Existing `shard` and `slot` columns are replaced.
     """
     if not 0 < shards <= MAX_RANGES // _LEAST_RANGES_PER_SHARD:
         raise ValueError(f"the number of shards must be from 1 to {MAX_RANGES // _LEAST_RANGES_PER_SHARD}")

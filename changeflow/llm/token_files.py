@@ -45,7 +45,8 @@ def write_token_files(docs: DataFrame, location: str, encoder: Encoder, part_byt
 
     `location` must be reachable from all executors, as a mounted path or a URI that `pyarrow.fs` knows. Every row is
     written, repeated ones too. Null ids come first, rows with equal ids follow a hash of their texts, and a null or
-    empty text is just the end id. No rows give a store without parts.
+    empty text is just the end id. No rows give a store without parts. Long texts are encoded whole, and other
+    columns are ignored.
     """
     spark = docs.sparkSession
     if Folder(spark, location).exists("parts"):

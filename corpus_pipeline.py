@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the directory of the other tables.
 All but the last return the columns that they were given, whatever their names. No documents in give none out.
+Texts of any length are processed whole.
 """
 
 from __future__ import annotations
@@ -22,28 +23,43 @@ PASSAGE_WORDS = 50
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose perplexity is above their language's limit, and those with null or blank texts."""
+    """Drop documents whose perplexity is above their language's limit, and those with null or blank texts.
+
+    A tie with the limit stays. Null ids and languages are judged like others, and repeated rows share their fate.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, repeated rows included, keep the row with the smallest id."""
+    """Of each group of copies and near copies, repeated rows included, keep the row with the smallest id.
+
+    A null id counts as the largest, and a hash of the text decides among equal ones. Null and blank texts all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, drop documents that lose every word, and recount `n_chars`."""
+    """Cut passages that an earlier document has, drop documents that lose every word, and recount `n_chars`.
+
+    Null and blank texts stay as they are, as do rows without an id. Rows with equal ids take nothing from each other.
+    """
     cut = drop_repeated_passages(docs, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop every document that holds ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Each row is judged on its own, whatever its id. Null and blank texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids` and its place in a sequence of 1024 tokens."""
+    """One row per piece of a document, with its token `ids` and its place in a sequence of 1024 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the end id.
+    """
     return pack_pieces(cut_into_pieces(docs, standard_encoder(spark))).drop("piece_id")
 
 

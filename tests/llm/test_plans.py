@@ -1,5 +1,7 @@
 """The plans and the pipeline on the sample corpus."""
 
+from zlib import crc32
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +19,26 @@ def test_plan_returns_the_rows_of_its_sql(spark, small_corpus, name):
     assert_matches_sql(getattr(plans, name)(spark, small_corpus), plans.plain_sql(name), small_corpus)
 
 
+def test_checksums_of_stored_and_packed_tokens_are_those_of_the_tokenizers_ids(spark, small_corpus, plain_ids):
+    docs = plans.read_table(spark, small_corpus, "documents").orderBy("doc_id").collect()
+    ids, expected, start = {row.doc_id: np.array(plain_ids(row.text), "<u4") for row in docs}, [], 0
+    for doc_id, own in ids.items():
+        expected.append((doc_id, start, len(own), crc32(own)))
+        start += len(own)
+    assert_same_rows(plans.token_store(spark, small_corpus), expected)
+
+    pieces = plans.packed_sequences(spark, small_corpus).collect()
+    assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
+    assert sum(row.length for row in pieces) == start > 0.95 * 1024 * len({row.sequence_id for row in pieces})
+
+
+def test_the_quality_filter_agrees_with_labels_that_it_never_saw(spark, sample_lake):
+    unseen = plans.read_table(spark, sample_lake, "labels").where("quality = 0 OR toxic = 1")
+    judged = plans.perplexity_quality(spark, sample_lake).join(unseen, "doc_id")
+    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[1] >= 0.9 and kept[0] <= 0.3
+
+
 def run_stages(spark, docs, directory, folder):
     results = [docs]
     for name, stage in corpus_pipeline.STAGES:

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
@@ -8,9 +9,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from changeflow.llm.packing import assemble_sequences, best_fit, cut_into_pieces, improve, pack_pieces
 from changeflow.llm.token_files import open_part, read_token_files, write_token_files
+from changeflow.llm.tokens import Encoder
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents
 
@@ -27,6 +30,13 @@ def test_encoding_in_chunks_gives_the_ids_of_whole_texts(encoder, plain_ids):
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_any_other_kind_of_tokenizer_gets_whole_texts(spark):
+    file, texts = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ["Two  words,\nor three.", "", "é"]
+    ids, offsets = Encoder(spark, file, end_id=70_000).encode(pa.array(texts))
+    expected = [[*own.ids, 70_000] for own in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_token_files_give_back_every_row_in_order(as_if_huge, spark, rows, encoder, plain_ids, tmp_path):
     write_token_files(documents(spark, rows), f"file://{tmp_path}", encoder)
 
