@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import changes, run_offsets, slices_within, spread
+from changeflow.llm.arrays import changes, factorize, run_offsets, slices_within, spread, totals_by
 from changeflow.llm.documents import KEY, batch_bytes, keyed, map_texts, shielded, unshielded, whole_groups
 from changeflow.llm.spans import cut_spans, merged_spans
 from changeflow.llm.steps import Steps, keep
@@ -64,10 +64,8 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     with Steps(spark) as steps:
         for choices in _anchor_choices(length):
             segments = _shared_segments(pieces, length, choices, steps)
-            firsts = [F.first(name).alias(name) for name in (*_PIECE, "places")]
-            distinct = steps.stage(segments.groupBy("anchor", "text").agg(F.count("*").alias("copies"), *firsts))
-            copied = segments.join(distinct.where("copies > 1"), ["anchor", "text"], "left_semi")
-            ranges.append(copied.selectExpr(*KEY, "origin AS start", "origin + octet_length(text) AS end"))
+            distinct, copied = _fold_copies(segments, steps)
+            ranges.append(copied)
 
             is_hot = (F.sum(F.octet_length("text")) > limit // 4) & F.lit(choices > 1)
             anchors = distinct.groupBy("anchor").agg(F.sum("places").alias("all_places"), is_hot.alias("is_hot"))
@@ -84,6 +82,16 @@ def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         return keep(merged_spans(union_all([*ranges, neighbours])))
 
 
+def _fold_copies(segments: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """One of each group of equal segments, and the ranges of all segments in groups of more than one."""
+    firsts = [F.first(name).alias(name) for name in (*_PIECE, "places")]
+    groups = segments.where("copies > 0").groupBy("anchor", "text")
+    distinct = steps.stage(groups.agg(F.sum("copies").alias("copies"), *firsts))
+    elsewhere = segments.where("copies = 1").join(distinct.where("copies > 1"), ["anchor", "text"], "left_semi")
+    copied = segments.where("copies <> 1").unionByName(elsewhere)
+    return distinct, steps.stage(copied.selectExpr(*KEY, "origin AS start", "origin + octet_length(text) AS end"))
+
+
 def _anchor_choices(length: int) -> Iterator[int]:
     """Among how many substrings a window picks its anchor, cut after cut. In the end it is its own anchor."""
     choices = length - max(length // 3, 8) + 1
@@ -100,7 +108,7 @@ def _shared_segments(pieces: DataFrame, length: int, choices: int, steps: Steps)
     shared = steps.stage(cuts.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1"))
     wanted = cuts.join(shared, "anchor", "left_semi").groupBy(*_PIECE)
     wanted = steps.stage(wanted.agg(F.collect_set(F.struct("skipped", "size", "anchor", "places")).alias("cuts")))
-    schema = "id long, variant long, origin long, text binary, anchor long, places long"
+    schema = "id long, variant long, origin long, text binary, anchor long, places long, copies long"
     return steps.stage(map_texts(pieces.join(wanted, _PIECE), _cut_out, schema))
 
 
@@ -130,19 +138,25 @@ def _segments(length: int, choices: int, batch: pa.RecordBatch) -> Iterator[pa.R
 
 
 def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The `cuts` of each piece as pieces of their own. They overlap, so they are handed over a part at a time."""
+    """The `cuts` of each piece as pieces of their own. They overlap, so they are handed over a part at a time.
+
+    The first of a part's equal segments has their number as `copies`, and the others have 0.
+    """
     texts, cuts, owners = Texts.of(batch["text"]), batch["cuts"].flatten(), batch["cuts"].value_parent_indices()
     for part in slices_within(cuts.field("size").to_numpy(), 4 * len(texts.data)):
         piece, (skipped, size, anchor, places) = owners[part].to_numpy(), map(np.asarray, cuts[part].flatten())
         starts = texts.offsets[piece] + skipped
         bounds = zip(starts.tolist(), (starts + size).tolist(), strict=True)
+        segments = pa.array([texts.data[start:end] for start, end in bounds])
+        firsts, group = factorize(segments.dictionary_encode().indices.to_numpy().astype(np.int64))
         yield pa.record_batch(
             {
                 **{name: batch[name].take(piece) for name in KEY},
                 "origin": batch["origin"].to_numpy()[piece] + skipped,
-                "text": [texts.data[start:end] for start, end in bounds],
+                "text": segments,
                 "anchor": anchor,
                 "places": places,
+                "copies": totals_by(firsts, np.bincount(group), len(group)),
             }
         )
 
