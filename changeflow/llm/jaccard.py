@@ -16,6 +16,7 @@ texts have empty sets and link with nothing, not even each other. A pair exactly
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -42,6 +43,7 @@ THRESHOLD = 0.75
 TILE_ROWS_SETTING = "spark.changeflow.llm.tileRows"
 TILE_ROWS = 512
 _ROW_ENTRIES = 1024
+_SMALLEST_TILE_PART = 8
 
 _LOW_HALF = 0xFFFFFFFF
 
@@ -188,11 +190,18 @@ class _Matrix:
         """The links (`high`, `low`) of each block's open rows with all its rows: a spanning set, or every one.
 
         Open rows fill a block's first tiles and the others its further ones. Each pair of tiles of which one is open
-        is multiplied on its own, so a large block is spread over many tasks.
+        is multiplied on its own. A block's pairs go to the tasks in turn, and its tiles are made smaller than they
+        may be if that gives more of the tasks a pair.
         """
+        tasks = shuffle_tasks(members.sparkSession)
+
+        def tiles_for(rows: Column) -> Column:
+            needed = F.sum(F.col("weight") * rows.cast("int")) / self._tile_rows
+            return F.ceil(F.greatest(needed, F.least(needed * _SMALLEST_TILE_PART, F.lit(math.isqrt(2 * tasks)))))
+
         tiles = members.groupBy("block").agg(
-            F.ceil(F.sum(F.col("weight") * F.col("is_open").cast("int")) / self._tile_rows).alias("open_tiles"),
-            F.ceil(F.sum(F.col("weight") * (~F.col("is_open")).cast("int")) / self._tile_rows).alias("other_tiles"),
+            tiles_for(F.col("is_open")).alias("open_tiles"),
+            tiles_for(~F.col("is_open")).alias("other_tiles"),
             F.count("*").alias("rows"),
         )
         tiled = members.join(self._stage(tiles.where("rows > 1 AND open_tiles > 0")), "block").selectExpr(
@@ -204,7 +213,8 @@ class _Matrix:
         paired = tiled.join(self._entries, "row").selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         tile_pair = ("block", "least(tile, partner) AS one", "greatest(tile, partner) AS other")
         paired = paired.selectExpr(*tile_pair, "tile", "row", "size", "shingles")
-        dealt = paired.repartition(shuffle_tasks(members.sparkSession), "block", "one", "other")
+        turn = F.expr("hash(block) + other * (other + 1) DIV 2 + one")
+        dealt = paired.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
         return dealt.sortWithinPartitions("block", "one", "other", "tile").mapInArrow(
             partial(_multiply_tiles, self._threshold, spanning),
             "high long, low long" if spanning else "high long, low long, overlap long",
