@@ -81,12 +81,26 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: i
 def similar_pairs(docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS) -> DataFrame:
     """Every link between two different texts: `doc_id`, `other_id`, `overlap` and `jaccard`.
 
-    A text is represented by the smallest id that has it; `similarity_groups` tells where its copies belong.
+    A text is represented by the smallest id that has it; `text_representatives` tells which rows that stands for.
     """
     with Steps(docs.sparkSession) as steps:
         return keep(_Matrix(docs, threshold, width, steps).pairs())
 
 
+def text_representatives(docs: DataFrame) -> DataFrame:
+    """For each row: `doc_id`, and the `representative_id` under which `similar_pairs` lists the links of its text.
+
+    Rows with one representative are copies, which link with each other and share all further links. It is null if no
+    copy has an id. A null or blank text links with nothing, so its row represents itself.
+    """
+    digest = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _digest()).alias("digest")
+    with Steps(docs.sparkSession) as steps:
+        rows = steps.stage(keyed(docs).select("doc_id", digest))
+        texts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("digest").alias("copies"))
+        represented = rows.join(steps.stage(texts.where("copies > 1")), "digest", "left")
+        return keep(represented.select("doc_id", F.coalesce("first_id", "doc_id").alias("representative_id")))
+
+
 class _Matrix:
     """The rows of the incidence matrix that may have a link, and the blocks in which they meet."""
 

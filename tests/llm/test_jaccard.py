@@ -1,6 +1,6 @@
 from itertools import combinations
 
-from changeflow.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
+from changeflow.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups, text_representatives
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents, windows_of, words_of
 
@@ -43,6 +43,14 @@ def test_no_pair_of_different_texts_is_lost(as_if_huge, docs, rows):
     assert_same_rows(similar_pairs(docs), expected)
 
 
+def test_every_row_names_the_copy_under_which_its_pairs_are_listed(as_if_huge, docs, rows):
+    expected = [
+        (doc_id, least_id([row for row in rows if row[1] == text]) if shingles(text) else doc_id)
+        for doc_id, text in rows
+    ]
+    assert_same_rows(text_representatives(docs), expected)
+
+
 def test_one_row_of_each_group_stays(docs, rows):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -60,3 +68,4 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 def test_empty_table(no_docs):
     assert similarity_groups(no_docs).collect() == []
+    assert text_representatives(no_docs).collect() == []
