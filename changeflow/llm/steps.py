@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.session import session_settings
+from changeflow.storage.files import Folder
 from changeflow.storage.scratch import Scratch
 
 STEP_SETTINGS = {
@@ -31,3 +35,18 @@ class Steps(Scratch):
 def keep(rows: DataFrame) -> DataFrame:
     """Write a job's result, so that it outlives the job's steps. It is removed when the application ends."""
     return Steps(rows.sparkSession).stage(rows)
+
+
+def written_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `location`, for which `compute` is called unless an earlier run has finished it.
+
+    Each attempt writes a folder of its own there, so what a stopped one has left is neither read nor deleted.
+    """
+    folder = Folder(spark, location)
+    finished = [name for name in folder.folders("*") if folder.exists(f"{name}/_SUCCESS")]
+    attempt = f"{location}/{min(finished, default=uuid4().hex)}"
+    if not finished:
+        rows = compute()
+        with session_settings(spark, STEP_SETTINGS):
+            rows.write.parquet(attempt)
+    return spark.read.parquet(attempt)

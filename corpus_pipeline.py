@@ -7,6 +7,8 @@ Texts of any length are processed whole.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from changeflow.llm.packing import cut_into_pieces, pack_pieces
 from changeflow.llm.passage_repeats import drop_repeated_passages
 from changeflow.llm.plans import read_table, standard_encoder, trusted_ids
 from changeflow.llm.quality import drop_low_quality
-from changeflow.llm.steps import Steps, keep
+from changeflow.llm.steps import Steps, keep, written_once
 
 # Unrelated good documents often share a sentence, so only repeats of this many words count as passages.
 PASSAGE_WORDS = 50
@@ -80,3 +82,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = steps.stage(stage(spark, docs, sf_dir))
         return keep(pack(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like `run`, but each stage's result stays in `out_dir`, and a restart goes on with the first unfinished stage.
+
+    Finished stages are taken as they are, so other input needs another `out_dir`.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = written_once(spark, f"{out_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs

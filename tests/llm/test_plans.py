@@ -84,3 +84,24 @@ def test_a_run_over_no_documents_gives_no_pieces(spark, small_corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         plans.read_table(spark, small_corpus, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, small_corpus, tmp_path, monkeypatch):
+    def failing(spark, docs, directory):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    (first, drop), (last, pack) = corpus_pipeline.STAGES[-2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, drop), (last, pack)])
+    whole = corpus_pipeline.run(spark, small_corpus).select("doc_id", "piece", "ids")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, drop), (last, failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, small_corpus, str(tmp_path))
+    # A made-up remnant of an attempt that was killed while it wrote.
+    remnant = tmp_path / last / "0" / "part-0.parquet"
+    remnant.parent.mkdir(parents=True)
+    remnant.write_bytes(b"PAR1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (last, pack)])
+    assert_same_rows(corpus_pipeline.run_into(spark, small_corpus, str(tmp_path)).select(whole.columns), whole)
+    assert remnant.exists()
