@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from changeflow.llm.decontamination import decontaminate
 from changeflow.llm.jaccard import drop_near_duplicates
 from changeflow.llm.packing import cut_into_pieces, pack_pieces
-from changeflow.llm.passage_repeats import drop_repeated_passages
+from changeflow.llm.passage_repeats import WINDOW_WORDS, drop_repeated_passages
 from changeflow.llm.plans import read_table, standard_encoder, trusted_ids
 from changeflow.llm.quality import drop_low_quality
 from changeflow.llm.steps import Steps, keep, written_once
 
-# Unrelated good documents often share a sentence, so only repeats of this many words count as passages.
-PASSAGE_WORDS = 50
+# The operator's own window, so that shared sentences and licence lines are cut as well as long passages.
+PASSAGE_WORDS = WINDOW_WORDS
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

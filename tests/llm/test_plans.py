@@ -10,7 +10,7 @@ import corpus_pipeline
 from changeflow.llm import plans
 from changeflow.llm.decontamination import mark_contamination
 from tests.helpers import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import windows_of, words_of
+from tests.llm.corpus import documents, windows_of, words_of
 from tests.llm.test_jaccard import plain_groups
 
 
@@ -74,6 +74,15 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_corpus, plain
     assert tokens == {doc_id: plain_ids(text) for doc_id, text in clean.items()}
 
 
+def test_the_pipeline_cuts_every_repeat_of_thirteen_words_or_more(spark, small_corpus):
+    # Made-up text: later documents quote the first 12, 13 and 49 words of the first one.
+    words = [f"word{place}" for place in range(60)]
+    texts = {0: " ".join(words), **{count: " ".join([f"own{count}", *words[:count]]) for count in (12, 13, 49)}}
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, list(texts.items())), small_corpus)
+    expected = {0: words, 12: ["own12", *words[:12]], 13: ["own13"], 49: ["own49"]}
+    assert {row.doc_id: row.text.split() for row in cut.collect()} == expected
+
+
 def test_awkward_rows_pass_through_all_stages(spark, docs, small_corpus, tmp_path):
     *_, clean, packed = run_stages(spark, docs, small_corpus, tmp_path)
     assert not clean.isEmpty()
