@@ -39,7 +39,7 @@ class Smoothing(Protocol):
     """Gives a seen n-gram `(count - discount) / denominator` as its own probability, and the rest to lower orders."""
 
     def unigram(self, tokens: np.ndarray) -> np.ndarray:
-        """The probabilities without any context."""
+        """The probabilities without any context. Scored tokens come with their tags; see `Vocabulary.tagged`."""
 
     def discounts(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is taken from each count."""
@@ -228,7 +228,7 @@ def _copies_needed(corpus: Corpus, placement: Placement, shares: int) -> np.ndar
     """For each shard of the model, about how many of `shares` equal parts of the corpus's records ask for it."""
 
     def in_batch(_: int, batch: Columns) -> Iterator[pa.RecordBatch]:
-        records = np.bincount(placement.records(batch[-1])[1])
+        records = np.bincount(placement.records(batch[-1] % placement.width)[1])
         yield pa.record_batch([np.flatnonzero(records), records[records > 0]], ["shard", "records"])
 
     measured = map_payloads(corpus.batches, in_batch, "shard long, records long").groupBy("shard").sum("records")
@@ -240,9 +240,10 @@ def _copies_needed(corpus: Corpus, placement: Placement, shares: int) -> np.ndar
 def _send_tokens(
     placement: Placement, lanes: Exchange, copies: np.ndarray, own: range, number: int, batch: Columns
 ) -> Iterator[pa.RecordBatch]:
-    """The batch's records for the lanes of this pass. A batch takes one lane of each shard."""
+    """The batch's records for the lanes of this pass. A batch takes one lane of each shard. Last words keep tags."""
     rows, lengths, _, tokens = batch
-    token, shard, words = placement.records(tokens)
+    token, shard, words = placement.records(tokens % placement.width)
+    words[0][: len(tokens)] = tokens
     lane = (offsets_of(copies)[:-1] + mix(mix(np.array([number])) + np.arange(len(copies))) % copies)[shard]
     chosen = np.flatnonzero((lane >= own.start) & (lane < own.stop))
     yield lanes.send(lane[chosen], np.repeat(rows, lengths)[token[chosen]], *(column[chosen] for column in words))
@@ -254,8 +255,8 @@ def _score_lane(
     """Evaluate the recursion for each token, from its unigram up, and send each document the sum of its logarithms."""
     width = placement.width
     levels, weights = read_levels(inbox.columns(0), width), inbox.columns(1)
-    for row, last, *history in inbox.chunks(2):
-        probability, all_backoffs = smoothing.unigram(last), np.ones(len(row))
+    for row, tagged, *history in inbox.chunks(2):
+        last, probability, all_backoffs = tagged % width, smoothing.unigram(tagged), np.ones(len(row))
         live, context = np.arange(len(row)), 0
         for depth, level in enumerate(levels):
             # A context that training never saw changes nothing, and neither does any longer one.

@@ -1,10 +1,10 @@
 """Judge documents by their perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
-The model learns from a sample of the trusted documents, of at most `training_bytes` and `TRAINING_TEXTS` distinct
-texts, which the languages share evenly. It scores every document. A language's limit is a high quantile of the
-perplexities of all its other trusted documents, so about that share of good text passes, however much junk the corpus
-has; with only n of them, about n / (n + 1) at most. A language that has none takes the quantile of its other documents.
-The sampled texts have far lower perplexities, which is why they set the limit only of a language that has nothing else.
+Every distinct trusted text is counted, nothing is pruned, and every document is scored. A model gives its own training
+texts far lower perplexities than other good text, so the documents are parted into folds by a hash of their text, and
+each fold is scored by a model of the trusted texts of all other folds. A language's limit is a high quantile of the
+perplexities of all its trusted documents, so about that share of good text passes, however much junk the corpus has;
+with only n of them, about n / (n + 1) at most. A language that has none takes the quantile of its other documents.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from changeflow.llm.exchange import exchange_for
 from changeflow.llm.ngram_model import NgramCounts, NgramModel
 from changeflow.llm.ngram_tables import Placement
 from changeflow.llm.steps import Steps, keep
-from changeflow.llm.vocabulary import SmallVocabulary
+from changeflow.llm.vocabulary import Vocabulary, encode_corpus
+from changeflow.session import union_all
 
 TRAINING_TEXTS = 20_000
 
+# Every task holds the unigram counts of this many of the most frequent tokens. Any other token carries its own.
+COMMON_TOKENS = 1 << 16
+
 # Perplexities are compared in this many steps per power of ten. An exact quantile then needs only a small histogram.
 _STEPS_PER_DECADE = 1000
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -33,11 +37,19 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Each language's limit is the `quantile` of its own perplexities; `training_bytes` is for all together."""
+    """Each language's limit is the `quantile` of its own perplexities. Each of the `folds` costs one training run.
+
+    All trusted text is learned, unless a quick trial asks for at most `training_bytes` and `TRAINING_TEXTS` texts of it.
+    """
 
     order: int = 3
     quantile: float = 0.99
-    training_bytes: int = 16 * 1024 * 1024
+    training_bytes: int | None = None
+    folds: int = 2
+
+    def __post_init__(self) -> None:
+        if self.folds < 2:
+            raise ValueError("holding texts out takes at least 2 folds")
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
@@ -61,13 +73,17 @@ def drop_low_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySetti
     return unshielded(shielded(docs, _language()).join(rejected, [*KEY, "language"], "left_anti"), docs)
 
 
-def train_kneser_ney(sample: DataFrame, order: int, steps: Steps) -> tuple[SmallVocabulary, NgramModel]:
-    """A model of the `text` of a `sample` of bounded size, and the vocabulary that encodes documents for it."""
-    vocabulary = SmallVocabulary.of(sample)
-    placement = Placement.of(order, exchange_for(sample), vocabulary.frequencies)
-    corpus = vocabulary.encode(sample.select("text"), True, steps)
-    counts = NgramCounts.of(corpus, placement, continuations=True, steps=steps)
-    return vocabulary, NgramModel.of(counts, KneserNey.of(counts), steps)
+def train_kneser_ney(docs: DataFrame, order: int, steps: Steps) -> tuple[Vocabulary, NgramModel]:
+    """A model of every `text` of `docs`, and the vocabulary that encodes documents for it. Both stay sharded."""
+    spark, exchange = docs.sparkSession, exchange_for(docs)
+    with Steps(spark) as own_steps:
+        words_at = own_steps.new_location()
+        corpus, frequencies = encode_corpus(docs.select("text"), F.lit(True), exchange, own_steps, words_at)
+        counts = NgramCounts.of(corpus, Placement.of(order, exchange, frequencies), continuations=True, steps=steps)
+        predecessors = own_steps.stage(counts.predecessors())
+        smoothing, rare = KneserNey.of(counts, predecessors), predecessors.where(F.col("token") >= COMMON_TOKENS)
+        vocabulary = Vocabulary(spark.read.parquet(words_at), exchange).tagged(rare, frequencies.size, steps)
+    return vocabulary, NgramModel.of(counts, smoothing, steps)
 
 
 @dataclass(frozen=True)
@@ -78,24 +94,32 @@ class KneserNey:
     known tokens and one unknown (Chen and Goodman, 1998).
     """
 
-    unigrams: np.ndarray
+    width: int
+    common: np.ndarray
+    uniform: float
+    bigrams: int
     taken: list[np.ndarray]
 
     @classmethod
-    def of(cls, counts: NgramCounts) -> KneserNey:
-        """For counts over a `SmallVocabulary`, whose unigram probabilities every task can hold."""
-        token, count = (column.to_numpy() for column in counts.predecessors().toArrow().columns)
-        predecessors = totals_by(token, count, counts.placement.width)
-        discounts = absolute_discounts(np.bincount(count[count < 5], minlength=5)).take(predecessors, mode="clip")
-        uniform = (discounts.sum() or 1) / (len(token) + 1)
-        unigrams = (predecessors - discounts + uniform) / max(count.sum(), 1)
-        return cls(unigrams, [absolute_discounts(own) for own in counts.tallies])
+    def of(cls, counts: NgramCounts, predecessors: DataFrame) -> KneserNey:
+        """Fetches only the `predecessors` of the common tokens, and how many tokens have each count of them."""
+        histogram = predecessors.groupBy("count").agg(F.count("*").alias("tokens")).toArrow()
+        count, tokens = (column.to_numpy() for column in histogram.columns)
+        tallies = totals_by(count[count < 5], tokens[count < 5], 5)
+        taken = [absolute_discounts(own) for own in (tallies, *counts.tallies)]
+        freed = taken[0] @ totals_by(np.minimum(count, 3), tokens, 4)
+        listed = predecessors.where(F.col("token") < COMMON_TOKENS).toArrow()
+        width = counts.placement.width
+        common = totals_by(listed["token"].to_numpy(), listed["count"].to_numpy(), min(width, COMMON_TOKENS) + 1)
+        return cls(width, common, (freed or 1) / (tokens.sum() + 1), max(int(count @ tokens), 1), taken)
 
     def unigram(self, tokens: np.ndarray) -> np.ndarray:
-        return self.unigrams[tokens]
+        tags, numbers = np.divmod(tokens, self.width)
+        predecessors = tags + self.common.take(numbers, mode="clip")
+        return (predecessors - self.discounts(1, predecessors) + self.uniform) / self.bigrams
 
     def discounts(self, order: int, counts: np.ndarray) -> np.ndarray:
-        return self.taken[order - 2].take(counts, mode="clip")
+        return self.taken[order - 1].take(counts, mode="clip")
 
     def weights(self, total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         denominator = np.maximum(total, 1)
@@ -125,15 +149,14 @@ def _language() -> Column:
 def _rate(docs: DataFrame, trusted: DataFrame, settings: QualitySettings, steps: Steps) -> DataFrame:
     rows = keyed(docs, "lang", _language()).withColumn("draw", F.xxhash64("text"))
     trusted = trusted.select(F.col("doc_id").cast("long")).distinct()
-    drawn = _draw_sample(rows, trusted, settings.training_bytes, steps)
-    sample = steps.stage(rows.join(drawn, "draw", "left_semi").select("text").distinct())
-
-    vocabulary, model = train_kneser_ney(sample, settings.order, steps)
-    scored = model.score(vocabulary.encode(rows, False, steps), exchange_for(rows), steps)
+    if settings.training_bytes is None:
+        training = rows.where(F.col("text").rlike(r"\S")).join(trusted, "doc_id", "left_semi")
+    else:
+        training = rows.join(_draw_sample(rows, trusted, settings.training_bytes, steps), "draw", "left_semi")
 
-    exponent = -F.col("score") / F.col("n_tokens")
-    scored = steps.stage(scored.withColumns({"perplexity": 10**exponent, "step": F.ceil(exponent * _STEPS_PER_DECADE)}))
-    limits = steps.stage(_limits(scored, trusted, drawn, settings.quantile))
+    folds = [F.pmod("draw", F.lit(settings.folds)) == number for number in range(settings.folds)]
+    scored = union_all(_score(rows.where(fold), training.where(~fold), settings.order, steps) for fold in folds)
+    limits = steps.stage(_limits(scored, trusted, settings.quantile))
 
     limit = F.col("limit")
     return scored.join(limits, "language", "left").select(
@@ -147,17 +170,30 @@ def _rate(docs: DataFrame, trusted: DataFrame, settings: QualitySettings, steps:
     )
 
 
-def _limits(scored: DataFrame, trusted: DataFrame, drawn: DataFrame, quantile: float) -> DataFrame:
-    """Each `language`'s `limit`, from the first kind of document that it has: held-out trusted, other, or sampled."""
+def _score(rows: DataFrame, training: DataFrame, order: int, steps: Steps) -> DataFrame:
+    """`rows` with their `perplexity` and its `step` under a model of the distinct texts of `training`."""
+    with Steps(rows.sparkSession) as own_steps:
+        with Steps(rows.sparkSession) as texts:
+            vocabulary, model = train_kneser_ney(texts.stage(training.select("text").distinct()), order, own_steps)
+        scored = model.score(vocabulary.encode(rows, False, own_steps), exchange_for(rows), own_steps)
+        exponent = -F.col("score") / F.col("n_tokens")
+        measures = {"perplexity": 10**exponent, "step": F.ceil(exponent * _STEPS_PER_DECADE)}
+        return steps.stage(scored.withColumns(measures))
+
+
+def _limits(scored: DataFrame, trusted: DataFrame, quantile: float) -> DataFrame:
+    """Each `language`'s `limit`, from the first kind of document that it has: trusted, other, or not judged.
+
+    A model that had nothing to learn from judges nothing: all its scores are 0.
+    """
     marked = scored.where("n_tokens > 1").join(trusted.withColumn("is_trusted", F.lit(True)), "doc_id", "left")
-    marked = marked.join(drawn.withColumn("is_sampled", F.lit(True)), "draw", "left")
-    kind = F.when(F.col("is_sampled"), 2).when(F.col("is_trusted"), 0).otherwise(1).alias("kind")
+    kind = F.when(F.col("score") == 0, 2).when(F.col("is_trusted"), 0).otherwise(1).alias("kind")
     limit = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY step)").alias("limit")
     return marked.groupBy("language", kind).agg(limit).groupBy("language").agg(F.min_by("limit", "kind").alias("limit"))
 
 
 def _draw_sample(rows: DataFrame, trusted: DataFrame, training_bytes: int, steps: Steps) -> DataFrame:
-    """The `draw`s of the texts to train on, marked for broadcast: the lowest of each language's trusted ones.
+    """The `draw`s of a quick trial's texts, marked for broadcast: the lowest of each language's trusted ones.
 
     A draw is a hash of the text, so the copies of a text are all in the sample or all outside it. Texts without words
     take no part, as they could neither teach the model nor set a limit.
@@ -174,14 +210,10 @@ def _draw_sample(rows: DataFrame, trusted: DataFrame, training_bytes: int, steps
 
 
 def _share_out(lowest: pa.Table, training_bytes: int) -> np.ndarray:
-    """The distinct draws that fit the sample if the language with the fewest bytes in it always adds the next text.
-
-    The upper half of each language's texts is held out, even if another language has them too.
-    """
+    """The distinct draws that fit the sample if the language with the fewest bytes in it always adds the next text."""
     lowest = lowest.sort_by([("group", "ascending"), ("draw", "ascending")])
-    group, draw, size, count = (lowest[name].to_numpy() for name in ("group", "draw", "size", "count"))
+    group, draw, size = (lowest[name].to_numpy() for name in ("group", "draw", "size"))
     place, starts = spread(0, np.diff(run_offsets(group))), offsets_of(size)[:-1]
     own_bytes_before = starts - starts[np.arange(len(place)) - place]
-    turns = np.lexsort((draw, own_bytes_before))
-    turns = turns[~np.isin(draw[turns], draw[place >= count // 2])][:TRAINING_TEXTS]
+    turns = np.lexsort((draw, own_bytes_before))[:TRAINING_TEXTS]
     return np.unique(draw[turns][np.cumsum(size[turns]) <= training_bytes])

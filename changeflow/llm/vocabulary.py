@@ -26,8 +26,8 @@ from changeflow.llm.arrays import (
     totals_by,
 )
 from changeflow.llm.columns import Columns, pack
-from changeflow.llm.documents import annotate, map_texts
-from changeflow.llm.exchange import PARCELS, Exchange, Inbox, map_payloads, shard_row
+from changeflow.llm.documents import annotate
+from changeflow.llm.exchange import PARCELS, Exchange, Inbox, exchange_for, map_payloads, shard_row
 from changeflow.llm.steps import Steps
 from changeflow.llm.words import Texts, Words
 
@@ -84,35 +84,21 @@ class Frequencies:
 
 
 @dataclass(frozen=True)
-class SmallVocabulary:
-    """All words of a text of bounded size, which tasks can therefore hold: ascending `hashes` and their `numbers`."""
+class Vocabulary:
+    """The `words` that `encode_corpus` has stored: for each shard of `exchange`, ascending hashes and their numbers."""
 
-    hashes: np.ndarray
-    numbers: np.ndarray
-    frequencies: Frequencies
+    words: DataFrame
+    exchange: Exchange
 
-    @classmethod
-    def of(cls, sample: DataFrame) -> SmallVocabulary:
-        def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(list(np.unique(_words(batch).hashes, return_counts=True)), ["word", "count"])
-
-        counted = map_texts(sample.select("text"), count, "word long, count long").groupBy("word").sum("count")
-        hashes, counts = (column.to_numpy() for column in counted.toArrow().sort_by("word").columns)
-        numbers = np.empty(len(hashes), np.int64)
-        numbers[sort_order(-counts)] = FIRST_WORD + np.arange(len(hashes))
-        minus_counts, words = np.unique(-counts, return_counts=True)
-        return cls(hashes, numbers, Frequencies.of(sample.count(), -minus_counts, words))
+    def tagged(self, tags: DataFrame, width: int, steps: Steps) -> Vocabulary:
+        """A vocabulary in which each `token` of `tags` carries its `count`: it becomes `count * width + token`."""
+        entries = map_payloads(self.words, _entries, "shard long, word long, token long").join(tags, "token", "left")
+        sent = self.exchange.send_rows(entries.select("shard", "word", F.zeroifnull("count") * width + F.col("token")))
+        return replace(self, words=steps.stage(self.exchange.per_shard(_sort_entries, PARCELS, sent)))
 
     def encode(self, rows: DataFrame, training: bool, steps: Steps) -> Corpus:
-        """Rows with a `text` as a corpus, without a shuffle. Words outside the vocabulary become UNKNOWN."""
-        hashes, numbers = self.hashes, np.append(self.numbers, UNKNOWN)
-
-        def tokens(batch: pa.RecordBatch, words: Words) -> Columns:
-            distinct, codes = dictionary(words.hashes)
-            ended = _with_ends(numbers[find_sorted(hashes, distinct)][codes], words.counts)
-            return [np.full(batch.num_rows, training), ended]
-
-        return _staged_batches(rows, tokens, steps)
+        """Rows with a `text` as a corpus. Words outside the vocabulary become UNKNOWN."""
+        return encode_with(rows, self.words, self.exchange.shards, exchange_for(rows), steps, training)
 
 
 def encode_corpus(
@@ -140,11 +126,13 @@ def encode_corpus(
         return _answered(spelled, answers, exchange, steps), frequencies
 
 
-def encode_with(rows: DataFrame, vocabulary: DataFrame, shards: int, exchange: Exchange, steps: Steps) -> Corpus:
+def encode_with(
+    rows: DataFrame, vocabulary: DataFrame, shards: int, exchange: Exchange, steps: Steps, training: bool = False
+) -> Corpus:
     """Rows with a `text` as a corpus, by a `vocabulary` in so many `shards` that `encode_corpus` has stored."""
     to_vocabulary = replace(exchange, shards=shards)
     with Steps(rows.sparkSession) as own_steps:
-        spelled = _staged_batches(rows.withColumn("training", F.lit(False)), _spell, own_steps)
+        spelled = _staged_batches(rows.withColumn("training", F.lit(training)), _spell, own_steps)
         asked = to_vocabulary.deliver(map_payloads(spelled.batches, partial(_ask_for_numbers, to_vocabulary), PARCELS))
         answers = to_vocabulary.per_shard(partial(_look_up_words, exchange), PARCELS, vocabulary, asked)
         return _answered(spelled, answers, exchange, steps)
@@ -227,6 +215,17 @@ def _list_words(frequencies: Frequencies, inbox: Inbox) -> Iterator[pa.RecordBat
         yield shard_row(inbox.shard, [hashes[firsts], numbers[firsts]])
 
 
+def _entries(shard: int, columns: Columns) -> Iterator[pa.RecordBatch]:
+    hashes, numbers = columns
+    yield pa.record_batch({"shard": np.full(len(hashes), shard), "word": hashes, "token": numbers})
+
+
+def _sort_entries(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    hashes, numbers = inbox.columns()
+    order = np.argsort(hashes)
+    yield shard_row(inbox.shard, [hashes[order], numbers[order]])
+
+
 def _look_up_words(exchange: Exchange, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     for known, numbers in inbox.parcels(0):
         for hashes, _, batch, place in inbox.chunks(1):

@@ -62,8 +62,12 @@ class Scratch:
         """
         return rows if has_small_input(rows) else self.stage(rows)
 
+    def new_location(self) -> str:
+        """An unused location in this folder, for a table that is written by other means within the `with` block."""
+        return f"{self._root.location}/{self._name}/{uuid4().hex}"
+
     def _write(self, rows: DataFrame, layout: Layout) -> str:
-        location = f"{self._root.location}/{self._name}/{uuid4().hex}"
+        location = self.new_location()
         layout.write(rows, location)
         if not self._in_block:
             self._root.remove_own_at_exit(self._name)

@@ -62,6 +62,21 @@ def test_kneser_ney_scores_equal_the_plain_model(as_if_huge, spark, docs, rows):
         assert_close_rows(scored.select("doc_id", "score").collect(), [(key, plain.score(text)) for key, text in rows])
 
 
+def test_every_trusted_text_is_learned_and_sets_the_limit_but_never_scores_itself(spark, monkeypatch):
+    monkeypatch.setattr("changeflow.llm.quality.COMMON_TOKENS", 20, raising=False)
+    # Made-up text, of which the first 200 are trusted. Most of its words are beyond the common tokens.
+    texts = [(doc_id, " ".join(prose(doc_id, 30)), "en") for doc_id in range(240)]
+    docs = frame(spark, "doc_id long, text string, lang string", *texts)
+    fold = dict(docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2))).collect())
+    models = [PlainKneserNey([text for key, text, _ in texts[:200] if fold[key] != own], order=3) for own in (0, 1)]
+    expected = [(key, 10 ** (-models[fold[key]].score(text) / (len(words_of(text)) + 1))) for key, text, _ in texts]
+
+    rated = rate_quality(docs, spark.range(200).toDF("doc_id"), QualitySettings(quantile=0.5)).collect()
+    assert {row.doc_id: row.perplexity for row in rated} == pytest.approx(dict(expected), rel=1e-6)
+    median = sorted(perplexity for _, perplexity in expected[:200])[99]
+    assert all(median <= row.max_perplexity <= median * 10**0.001 for row in rated)
+
+
 def test_each_language_keeps_its_good_documents_and_loses_its_junk(spark):
     # Made-up text: English has few common words, German is far less predictable, and junk has unknown words.
     def text(doc_id):
