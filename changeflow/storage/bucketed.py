@@ -50,7 +50,9 @@ class BucketedTable:
         buckets, columns = known["num_buckets"], known["bucket_columns"]
         files = math.ceil(input_bytes(rows) / TARGET_FILE_BYTES)
         if files > 1:
-            rows = rows.repartitionByRange(files, F.pmod(F.hash(*columns), F.lit(buckets)), *map(quoted, rows.columns))
+            # Each bucket needs a file of its own anyway, so no task has to write several buckets' worth.
+            bucket = F.pmod(F.hash(*columns), F.lit(buckets))
+            rows = rows.repartitionByRange(max(files, buckets), bucket, *map(quoted, rows.columns))
         else:
             rows = rows.repartition(buckets, *columns)
 
