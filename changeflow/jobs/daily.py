@@ -55,7 +55,7 @@ def daily_batches(
     with Scratch(table.spark) as scratch:
         reduced = reduce(arrivals.rows)
         nothing = small_frame(table.spark, [], reduced.drop("batch_date").schema)
-        rows = scratch.stage_days(reduced, "batch_date") if arrivals.days else {}
+        rows = scratch.stage_days(reduced, "batch_date", len(arrivals.days)) if arrivals.days else {}
         yield [DailyBatch(*day, rows.get(day.day, nothing), arrivals.progress(day.day)) for day in arrivals.days]
 
 

@@ -47,7 +47,8 @@ def _prepare(
         late = scratch.sized(flag_matches(late, table.read_around(late.select(*keys)).select(*keys), "_known"))
         accepted = batch.rows.where(~is_late).unionByName(late.where("_known").drop("_known"))
         newest = scratch.sized(newest_versions(accepted, keys))
-        old = table.part_to_rewrite(newest.select(*keys).union(table.read().where(has_expired).select(*keys)))
+        touched = newest.select(*keys).union(table.read().where(has_expired).select(*keys))
+        old = table.narrowed(table.part_to_rewrite(touched), touched)
         return in_parallel(
             table.spark,
             lambda: table.prepare(old, guarded_merge(old.rows, newest, keys).where(~has_expired.eqNullSafe(True))),

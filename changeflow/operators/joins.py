@@ -6,12 +6,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from changeflow.functions.text import quoted
 from changeflow.operators.skew import HotKeys, find_hot_keys, fits_one_task
 from changeflow.session import union_all
 from changeflow.sizes import gets_broadcast, has_small_input, is_small_beside
 
+# The bitmap of `split_by_keys` has about a million words. A prime also spreads keys that advance in steps.
+_BITMAP_BITS = 67_108_859
+
 
 def join_on(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -92,3 +96,26 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     pays_off = not has_small_input(rows) and is_small_beside(keys, rows)
     return join_on(rows, keys, keys.columns, "left_semi") if pays_off else rows
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may have one of `keys`, and the others, without a shuffle of `rows`. Null is a key too.
+
+    Each key sets a bit in a bitmap of bounded size, which is broadcast. Keys can share a bit, the more often the more
+    of them there are, so the first part still needs an exact join.
+    """
+    types, own_types = ([field.dataType for field in side.schema] for side in (keys, rows.select(*keys.columns)))
+    are_plain = all(isinstance(kind, (IntegralType, DateType)) or kind == StringType() for kind in types)
+    if len(types) == 1 and all(isinstance(kind, IntegralType) for kind in (*types, *own_types)):
+        number = F.zeroifnull(F.col(keys.columns[0]).cast("long"))
+    elif types == own_types and are_plain:
+        number = F.xxhash64(*keys.columns)
+    else:
+        # Equal keys of other types need not hash alike.
+        return rows, rows.limit(0)
+    bit = F.pmod(number, F.lit(_BITMAP_BITS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull("_bits").bitwiseAND(mask) != 0
+    return marked.where(is_set).drop("_word", "_bits"), marked.where(~is_set).drop("_word", "_bits")

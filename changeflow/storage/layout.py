@@ -41,6 +41,11 @@ def small_table_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_FILE_BYTES)))
 
 
+def private_codec(spark: SparkSession) -> str:
+    """The compression of files that only this library reads, and writes again and again: zstd, unless one is set."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def keeps_types(schema: StructType, stored: StructType, columns: Iterable[str]) -> bool:
     """Whether `schema` has these `stored` columns with the same types, so that files of both read as one table."""
     types = {field.name: field.dataType.simpleString() for field in schema}
@@ -89,18 +94,22 @@ class Layout:
         """Whether rows of both layouts lie in the same kinds of folders."""
         return len({(own.partition_by, own.bucket_by, own.buckets, not own.cluster_by) for own in (self, other)}) == 1
 
-    def write(self, rows: DataFrame, location: str, sliced: bool = False) -> StructType:
+    def write(
+        self, rows: DataFrame, location: str, sliced: bool = False, shuffle: bool = True, codec: str | None = None
+    ) -> StructType:
         """Write `rows` to a new `location`; returns their schema with the folder columns added.
 
         The number of writing tasks follows from the size of the input and of a file, and from no session setting. As
         that is an estimate, files are measured afterwards, and any that exceeds a target size is split. With `sliced`,
-        consecutive ranges share a further level of folders.
+        consecutive ranges share a further level of folders. Without `shuffle`, each task writes the rows that it has.
         """
         folders = self.folder_columns(rows.schema)
         rows, names, slice_no = rows.withColumns(folders), list(folders), F.lit(0)
         spark, is_ordered = rows.sparkSession, bool(self.cluster_by or self.target_file_bytes)
         files = self._files_needed(rows) if folders or is_ordered else 1
-        if files > 1 and is_ordered:
+        if not shuffle:
+            slice_no = F.spark_partition_id() % _SLICES
+        elif files > 1 and is_ordered:
             # Very many equal rows are parted by the input partition that they come from.
             with_origin = rows.withColumn("_origin", F.spark_partition_id())
             rows = with_origin.repartitionByRange(files, *names, *self.cluster_by, "_origin").drop("_origin")
@@ -111,11 +120,11 @@ class Layout:
             rows = rows.repartition(spark.sparkContext.defaultParallelism, *names)
         if sliced:
             rows, names = rows.withColumn(SLICE_COLUMN, slice_no), [*names, SLICE_COLUMN]
-        if files > 1 and self.cluster_by:
+        if (files > 1 or not shuffle) and self.cluster_by:
             rows = rows.sortWithinPartitions(*names, *self.cluster_by)
-        rows.write.partitionBy(*names).parquet(location)
+        rows.write.partitionBy(*names).parquet(location, compression=codec)
         if self.target_file_bytes:
-            _split_large_files(spark, location, self.target_file_bytes)
+            _split_large_files(spark, location, self.target_file_bytes, codec)
         return rows.schema
 
     def _files_needed(self, rows: DataFrame) -> int:
@@ -140,17 +149,18 @@ class Layout:
         return folders
 
 
-def _split_large_files(spark: SparkSession, location: str, target: int) -> None:
+def _split_large_files(spark: SparkSession, location: str, target: int, codec: str | None) -> None:
     """Split those files of a write that has just ended which are too large, until only single rows are."""
     limit = target * _TOLERANCE
     while Folder(spark, location).size() > limit:
         files = spark.read.load(location, "binaryFile", recursiveFileLookup=True).where(F.col("length") > limit)
-        splits = [partial(_split_file, spark, *file, target) for file in files.select("path", "length").collect()]
+        found = files.select("path", "length").collect()
+        splits = [partial(_split_file, spark, *file, target, codec) for file in found]
         if not any(in_parallel(spark, *splits)):
             return
 
 
-def _split_file(spark: SparkSession, path: str, size: int, target: int) -> bool:
+def _split_file(spark: SparkSession, path: str, size: int, target: int, codec: str | None) -> bool:
     rows = spark.read.parquet(path)
     count = rows.count()
     if count < 2:
@@ -158,7 +168,8 @@ def _split_file(spark: SparkSession, path: str, size: int, target: int) -> bool:
     parent, name = path.rsplit("/", 1)
     folder, draft = Folder(spark, parent), f"_split-{uuid4().hex}"
     pieces = rows.coalesce(math.ceil(size / target))
-    pieces.write.option("maxRecordsPerFile", max(count * target // size, 1)).parquet(f"{parent}/{draft}")
+    writer = pieces.write.option("maxRecordsPerFile", max(count * target // size, 1))
+    writer.parquet(f"{parent}/{draft}", compression=codec)
     for piece in folder.entries(draft):
         folder.rename(f"{draft}/{piece}", piece)
     folder.remove_own(draft)

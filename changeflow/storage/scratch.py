@@ -12,9 +12,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.sizes import has_small_input
+from changeflow.sizes import has_small_input, input_bytes
 from changeflow.storage.files import Folder
-from changeflow.storage.layout import Layout
+from changeflow.storage.layout import Layout, private_codec, small_table_bytes
+
+# Up to this many days, a file per task and day costs less than a shuffle that brings each day's rows together.
+_FEW_DAYS = 32
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,9 +49,11 @@ class Scratch:
         """Compute `rows` once and return a frame that reads the result."""
         return rows.sparkSession.read.schema(rows.schema).parquet(self._write(rows, Layout()))
 
-    def stage_days(self, rows: DataFrame, day: str) -> dict[date, DataFrame]:
-        """Compute `rows` once and return a frame, without the column `day`, for each date in that column."""
-        spark, location = rows.sparkSession, self._write(rows, Layout(partition_by=(day,)))
+    def stage_days(self, rows: DataFrame, day: str, days: int) -> dict[date, DataFrame]:
+        """Compute `rows` once and return a frame, without the column `day`, for each of its at most `days` dates."""
+        spark = rows.sparkSession
+        shuffle = days > _FEW_DAYS or input_bytes(rows) <= small_table_bytes(spark)
+        location = self._write(rows, Layout(partition_by=(day,)), shuffle)
         schema = rows.drop(day).schema
         return {
             date.fromisoformat(name.removeprefix(f"{day}=")): spark.read.schema(schema).parquet(f"{location}/{name}")
@@ -66,9 +71,9 @@ class Scratch:
         """An unused location in this folder, for a table that is written by other means within the `with` block."""
         return f"{self._root.location}/{self._name}/{uuid4().hex}"
 
-    def _write(self, rows: DataFrame, layout: Layout) -> str:
+    def _write(self, rows: DataFrame, layout: Layout, shuffle: bool = True) -> str:
         location = self.new_location()
-        layout.write(rows, location)
+        layout.write(rows, location, shuffle=shuffle, codec=private_codec(rows.sparkSession))
         if not self._in_block:
             self._root.remove_own_at_exit(self._name)
         return location

@@ -12,6 +12,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from changeflow.functions.text import quoted
-from changeflow.operators.joins import lookup
-from changeflow.session import small_frame, union_all, with_columns_of
+from changeflow.operators.joins import lookup, split_by_keys
+from changeflow.session import in_parallel, small_frame, union_all, with_columns_of
+from changeflow.sizes import gets_broadcast
 from changeflow.storage.files import Folder
 from changeflow.storage.journal import Journal
-from changeflow.storage.layout import SLICE_COLUMN, Layout, keeps_types, small_table_bytes
+from changeflow.storage.layout import SLICE_COLUMN, Layout, keeps_types, private_codec, small_table_bytes
 from changeflow.storage.pruning import key_condition
 
 log = logging.getLogger(__name__)
@@ -58,11 +60,15 @@ class Version:
 
 @dataclass(frozen=True)
 class Selection:
-    """Some folders of one version, with their rows: the part of a table that a change is going to replace."""
+    """Some folders of one version, with their rows: the part of a table that a change is going to replace.
+
+    `carried` are further rows of these folders, which the change doesn't concern. They are written again as they are.
+    """
 
     version: Version | None
     folders: Collection[str]
     rows: DataFrame | None
+    carried: DataFrame | None = None
 
 
 class Table:
@@ -159,20 +165,34 @@ class Table:
             return self.select()
         stored = self.located(key_condition(keys, self.latest.layout))
         stored = (stored if among is None else stored.where(among)).select(*keys.columns, "_folder")
-        hit = lookup(stored, keys.distinct(), keys.columns, "left_semi", match_nulls)
+        near = stored if gets_broadcast(keys) else split_by_keys(stored, keys)[0]
+        hit = lookup(near, keys.distinct(), keys.columns, "left_semi", match_nulls, like=stored)
         return self.select([folder for (folder,) in hit.select("_folder").distinct().collect()])
 
+    def narrowed(self, old: Selection, keys: DataFrame) -> Selection:
+        """`old` with only those `rows` that may have one of `keys`, unless it is too small for that to pay.
+
+        A few scattered keys touch every folder. The other rows are then carried from the old files to new ones without
+        a shuffle, so what a change shuffles follows from its own size rather than from the table's.
+        """
+        if sum(old.version.folders[name] for name in old.folders) <= small_table_bytes(self.spark) // 8:
+            return old
+        return Selection(old.version, old.folders, *split_by_keys(old.rows, keys))
+
     def prepare(self, old: Selection, rows: DataFrame) -> Version:
         """Write `rows` to take the place of `old`. Nothing changes for readers until `commit`."""
         base = old.version
         layout = self.layout or (base.layout if base else Layout())
         kept = {name: size for name, size in base.folders.items() if name not in old.folders} if base else {}
-        if kept and not (layout.has_folders_of(base.layout) and keeps_types(rows.schema, base.schema, base.columns)):
-            rows, kept = union_all([rows, self._rows(base, kept)]), {}
-        data, write = Folder(self.spark, f"{self.location}/{DATA}"), f"{_WRITE_FOLDER}={uuid4().hex}"
-        is_sliced = bool(layout.cluster_by)
-        schema = layout.write(rows, f"{data.location}/{write}", is_sliced)
-        written = {name: data.size(name) for name in data.folders(write + "/*" * (layout.depth + is_sliced))}
+        carried = [] if old.carried is None else [old.carried]
+        if (kept or carried) and not (
+            layout.has_folders_of(base.layout) and keeps_types(rows.schema, base.schema, base.columns)
+        ):
+            rows, kept, carried = union_all([rows, *carried, self._rows(base, kept)]), {}, []
+        copies = (partial(self._write, layout, own, shuffle=False) for own in carried)
+        (schema, written), *copied = in_parallel(self.spark, partial(self._write, layout, rows), *copies)
+        for _, folders in copied:
+            written |= folders
         number, progress = (base.number + 1, base.progress) if base else (1, {})
         return Version(number, rows.columns, schema, layout, {**kept, **written}, progress)
 
@@ -226,6 +246,13 @@ class Table:
         used = [self.version(number).folders for number in range(1, self._commits.last_number + 1)]
         return sorted(f"{self.location}/{DATA}/{name}" for name in set().union(*used).difference(*used[-2:]))
 
+    def _write(self, layout: Layout, rows: DataFrame, shuffle: bool = True) -> tuple[StructType, dict[str, int]]:
+        """Write `rows` to new folders. Returns their stored schema and the folders' sizes."""
+        data, write = Folder(self.spark, f"{self.location}/{DATA}"), f"{_WRITE_FOLDER}={uuid4().hex}"
+        is_sliced = bool(layout.cluster_by)
+        schema = layout.write(rows, f"{data.location}/{write}", is_sliced, shuffle, private_codec(self.spark))
+        return schema, {name: data.size(name) for name in data.folders(write + "/*" * (layout.depth + is_sliced))}
+
     def _scan(self, state: Version, folders: Collection[str]) -> DataFrame:
         data = f"{self.location}/{DATA}"
         schema = StructType([*state.schema, StructField(_WRITE_FOLDER, StringType())])
