@@ -122,5 +122,6 @@ def guarded_merge_daily(changes: DataFrame, table: Table, keys: Sequence[str] =
     table.declare(as_versions(changes, keys).schema)
     with daily_batches(changes, table, versions_per_day) as batches:
         for batch in batches:
-            old = table.part_to_rewrite(batch.rows.select(*keys))
+            touched = batch.rows.select(*keys)
+            old = table.narrowed(table.part_to_rewrite(touched), touched)
             table.replace(old, guarded_merge(old.rows, batch.rows, keys), batch.progress)

@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from changeflow.operators.joins import split_by_keys
-from changeflow.plans import merges
+from changeflow.plans import merges, plain_sql
 from changeflow.storage.layout import Layout
-from tests.helpers import assert_same_rows, final_plan, frame
+from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, frame
 from tests.test_tombstones import replay
 
 
@@ -77,3 +77,8 @@ def test_carried_rows_follow_a_change_of_type(spark, warehouse, as_if_large):
 def test_tombstones_expire_without_a_shuffle_of_the_stored_table(spark, lake, large_shuffled_writes):
     assert_same_rows(merges.tombstone_expiry(spark, lake), replay(lake))
     assert len(large_shuffled_writes) == 1
+
+
+def test_a_guarded_merge_does_not_shuffle_the_stored_table(spark, lake, large_shuffled_writes):
+    assert_matches_sql(merges.merge_guard_late(spark, lake), plain_sql("merge_guard_late"), lake)
+    assert len(large_shuffled_writes) == 1
