@@ -131,7 +131,11 @@ class Layout:
         size = input_bytes(rows)
         if size >= _UNKNOWN_BYTES:
             return shuffle_tasks(rows.sparkSession)
-        return math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
+        files = math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
+        if files <= 1 and size <= DEFAULT_FILE_BYTES:
+            return 1
+        # Each bucket needs a file of its own anyway, so no task has to write several buckets' worth.
+        return max(files, self.buckets) if self.bucket_by else files
 
     def folder_columns(self, schema: StructType) -> dict[str, Column]:
         """The columns after which the levels of folders are named, and their values."""

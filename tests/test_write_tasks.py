@@ -2,7 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
 from changeflow.storage.bucketed import BucketedTable
+from changeflow.storage.layout import Layout
 from tests.helpers import assert_same_rows
 
 
@@ -18,3 +21,11 @@ def test_a_catalog_table_of_a_few_target_sizes_is_written_by_a_task_per_bucket(s
     assert writing_tasks(tmp_path) == 16
     assert_same_rows(spark.table(table.name), rows)
     assert_same_rows(spark.table(table.name).where("id = 34"), [(34,)])
+
+
+@pytest.mark.parametrize("megabytes", [400, 900])
+def test_a_large_bucketed_table_is_written_by_a_task_per_bucket(spark, warehouse, monkeypatch, megabytes):
+    monkeypatch.setattr("changeflow.storage.layout.input_bytes", lambda _: megabytes << 20)
+    table = warehouse.table("t", Layout.bucketed("id", ("id",))).overwrite(spark.range(10_000))
+    assert writing_tasks(table.location) == 16
+    assert_same_rows(table.read(), spark.range(10_000))
