@@ -42,14 +42,15 @@ def maintain_totals(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _prepare(changes: DataFrame, totals: Table, state: Table) -> list[Version]:
     """Write the totals and the state as they are after `changes`, of which there is one per id."""
     ids = changes.select(*KEYS)
-    known = state.part_to_rewrite(ids)
+    known = state.narrowed(state.part_to_rewrite(ids), ids)
     with Scratch(totals.spark) as scratch:
         before = scratch.sized(join_on(known.rows, ids, KEYS, "left_semi"))
         after = scratch.sized(last_changes(before.unionByName(changes)))
 
         def write_totals() -> Version:
             corrections = scratch.sized(_summed(union_all([_signed(after, 1), _signed(before, -1)])))
-            old = totals.part_to_rewrite(corrections.select("txn_month", "account_number"), match_nulls=True)
+            groups = corrections.select("txn_month", "account_number")
+            old = totals.narrowed(totals.part_to_rewrite(groups, match_nulls=True), groups)
             return totals.prepare(old, _summed(old.rows.unionByName(corrections)).where("txn_count > 0"))
 
         def write_state() -> Version:

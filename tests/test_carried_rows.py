@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from changeflow.operators.joins import split_by_keys
-from changeflow.plans import merges, plain_sql
+from changeflow.plans import merges, plain_sql, reports
 from changeflow.storage.layout import Layout
 from tests.helpers import assert_matches_sql, assert_same_rows, final_plan, frame
 from tests.test_tombstones import replay
@@ -82,3 +82,8 @@ def test_tombstones_expire_without_a_shuffle_of_the_stored_table(spark, lake, la
 def test_a_guarded_merge_does_not_shuffle_the_stored_table(spark, lake, large_shuffled_writes):
     assert_matches_sql(merges.merge_guard_late(spark, lake), plain_sql("merge_guard_late"), lake)
     assert len(large_shuffled_writes) == 1
+
+
+def test_neither_the_totals_nor_their_state_are_shuffled_again(spark, lake, large_shuffled_writes):
+    assert_matches_sql(reports.incremental_account_totals(spark, lake), plain_sql("incremental_account_totals"), lake)
+    assert len(large_shuffled_writes) == 2
