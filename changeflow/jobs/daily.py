@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.changes import KEYS
 from changeflow.jobs.arrivals import Arrivals
 from changeflow.jobs.merge import MergePolicy
+from changeflow.operators.joins import split_by_keys
 from changeflow.operators.latest import last_changes
 from changeflow.operators.merge import as_versions, guarded_merge, merge, merge_effects
 from changeflow.operators.skew import find_hot_keys
@@ -96,6 +97,7 @@ def _merge_batches(batches: Sequence[DailyBatch], table: Table, keys: Sequence[s
     hot_keys = cache(lambda: find_hot_keys(table.read(), keys))
 
     def write(old: Selection, winners: DataFrame) -> Version:
+        old = table.narrowed(old, winners.select(*keys))
         return table.prepare(old, merge(old.rows, winners, keys, policy.unknown_deletes, hot_keys))
 
     stored_rows = table.read().count()
@@ -105,7 +107,8 @@ def _merge_batches(batches: Sequence[DailyBatch], table: Table, keys: Sequence[s
             old = table.select()
             effects, merged = in_parallel(table.spark, effects_on(old.rows).first, partial(write, old, batch.rows))
         else:
-            effects = effects_on(table.located(conditions()[batch.day]), place="_folder").first()
+            near, _ = split_by_keys(table.located(conditions()[batch.day]), batch.rows.select(*keys))
+            effects = effects_on(near, place="_folder").first()
             merged = write(table.select(effects.places), batch.rows)
         stored_rows += effects.growth
         counts = (batch.rows_read, *effects[:3], batch.rows_read - sum(effects[:3]), stored_rows)

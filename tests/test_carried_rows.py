@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from changeflow.banking import TRANSACTIONS
 from changeflow.operators.joins import split_by_keys
 from changeflow.plans import merges, plain_sql, reports
 from changeflow.storage.layout import Layout
@@ -87,3 +88,12 @@ def test_a_guarded_merge_does_not_shuffle_the_stored_table(spark, lake, large_sh
 def test_neither_the_totals_nor_their_state_are_shuffled_again(spark, lake, large_shuffled_writes):
     assert_matches_sql(reports.incremental_account_totals(spark, lake), plain_sql("incremental_account_totals"), lake)
     assert len(large_shuffled_writes) == 2
+
+
+def test_a_daily_merge_does_not_shuffle_the_stored_table(spark, lake, warehouse, large_shuffled_writes):
+    report = merges.daily_merge_run(spark, lake, warehouse.location, [TRANSACTIONS])
+    assert_same_rows(report.drop("table_name", "batch_date"), [(2000, 1997, 3, 0, 0, 2000), (10, 1, 8, 1, 0, 2000)])
+    amounts = {key: key for key in range(2000)} | {at * 230: 2000 + at for at in range(10)}
+    stored = warehouse.table(TRANSACTIONS.silver_folder).read().select("id", "amount")
+    assert_same_rows(stored, [(key, amount) for key, amount in amounts.items() if key != 690])
+    assert len(large_shuffled_writes) == 1
