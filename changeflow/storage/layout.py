@@ -25,6 +25,8 @@ BUCKET_COLUMN = "bucket_no"
 SLICE_COLUMN = "slice_no"
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
+# The input of one range in a layout without a target size. As rows to shuffle and sort it is several times as much.
+RANGE_BYTES = 32 * 1024 * 1024
 
 # Rewriting a table of up to this size costs less than finding out which part of it to rewrite.
 SMALL_TABLE_SETTING = "spark.changeflow.smallTableBytes"
@@ -131,9 +133,9 @@ class Layout:
         size = input_bytes(rows)
         if size >= _UNKNOWN_BYTES:
             return shuffle_tasks(rows.sparkSession)
-        files = math.ceil(size / (self.target_file_bytes or DEFAULT_FILE_BYTES))
-        if files <= 1 and size <= DEFAULT_FILE_BYTES:
+        if size <= min(self.target_file_bytes or DEFAULT_FILE_BYTES, DEFAULT_FILE_BYTES):
             return 1
+        files = math.ceil(size / (self.target_file_bytes or RANGE_BYTES))
         # Each bucket needs a file of its own anyway, so no task has to write several buckets' worth.
         return max(files, self.buckets) if self.bucket_by else files
 

@@ -29,3 +29,11 @@ def test_a_large_bucketed_table_is_written_by_a_task_per_bucket(spark, warehouse
     table = warehouse.table("t", Layout.bucketed("id", ("id",))).overwrite(spark.range(10_000))
     assert writing_tasks(table.location) == 16
     assert_same_rows(table.read(), spark.range(10_000))
+
+
+@pytest.mark.parametrize("megabytes", [256, 768])
+def test_the_ranges_of_a_clustered_table_stay_small_as_it_grows(spark, warehouse, monkeypatch, megabytes):
+    monkeypatch.setattr("changeflow.storage.layout.input_bytes", lambda _: megabytes << 20)
+    table = warehouse.table("t", Layout(cluster_by=("id",))).overwrite(spark.range(10_000))
+    assert writing_tasks(table.location) == megabytes // 32
+    assert_same_rows(table.read(), spark.range(10_000))
