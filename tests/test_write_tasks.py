@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from changeflow.plans import plain_sql
+from changeflow.plans.streams import stream_transfer_matching
 from changeflow.storage.bucketed import BucketedTable
 from changeflow.storage.layout import Layout
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows
 
 
 def writing_tasks(folder: Path | str) -> int:
@@ -37,3 +39,10 @@ def test_the_ranges_of_a_clustered_table_stay_small_as_it_grows(spark, warehouse
     table = warehouse.table("t", Layout(cluster_by=("id",))).overwrite(spark.range(10_000))
     assert writing_tasks(table.location) == megabytes // 32
     assert_same_rows(table.read(), spark.range(10_000))
+
+
+def test_a_large_batch_of_withdrawals_is_stored_by_many_tasks(spark, sample_lake, warehouse, monkeypatch):
+    monkeypatch.setattr("changeflow.storage.layout.input_bytes", lambda _: 256 << 20)
+    matches = stream_transfer_matching(spark, sample_lake, warehouse.location)
+    assert writing_tasks(warehouse.table("transfer_matches_state").location) == 8
+    assert_matches_sql(matches, plain_sql("stream_transfer_matching"), sample_lake)
