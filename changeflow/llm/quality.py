@@ -175,7 +175,8 @@ def _score(rows: DataFrame, training: DataFrame, order: int, steps: Steps) -> Da
     with Steps(rows.sparkSession) as own_steps:
         with Steps(rows.sparkSession) as texts:
             vocabulary, model = train_kneser_ney(texts.stage(training.select("text").distinct()), order, own_steps)
-        scored = model.score(vocabulary.encode(rows, False, own_steps), exchange_for(rows), own_steps)
+        exchange = exchange_for(rows)
+        scored = model.score(vocabulary.encode(rows, False, own_steps, exchange), exchange, own_steps)
         exponent = -F.col("score") / F.col("n_tokens")
         measures = {"perplexity": 10**exponent, "step": F.ceil(exponent * _STEPS_PER_DECADE)}
         return steps.stage(scored.withColumns(measures))

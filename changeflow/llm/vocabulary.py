@@ -6,7 +6,7 @@ They are numbered from the most to the least frequent, so that most numbers are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -50,6 +50,18 @@ class Corpus:
     batches: DataFrame
 
 
+@dataclass(frozen=True)
+class _Spelled:
+    """A `Corpus` whose words are still places in their batch's row of `dictionaries`.
+
+    The hashes in those don't compress. They are stored apart, so that the `batches` can be shuffled without them.
+    """
+
+    documents: DataFrame
+    batches: DataFrame
+    dictionaries: DataFrame
+
+
 @dataclass(frozen=True)
 class Frequencies:
     """How often each token occurs in training: `counts[i]` times for the numbers from `bounds[i]` to `bounds[i + 1]`.
@@ -96,9 +108,12 @@ class Vocabulary:
         sent = self.exchange.send_rows(entries.select("shard", "word", F.zeroifnull("count") * width + F.col("token")))
         return replace(self, words=steps.stage(self.exchange.per_shard(_sort_entries, PARCELS, sent)))
 
-    def encode(self, rows: DataFrame, training: bool, steps: Steps) -> Corpus:
-        """Rows with a `text` as a corpus. Words outside the vocabulary become UNKNOWN."""
-        return encode_with(rows, self.words, self.exchange.shards, exchange_for(rows), steps, training)
+    def encode(self, rows: DataFrame, training: bool, steps: Steps, exchange: Exchange | None = None) -> Corpus:
+        """Rows with a `text` as a corpus. Words outside the vocabulary become UNKNOWN.
+
+        An `exchange` that suits the rows spares the scan that measures them.
+        """
+        return encode_with(rows, self.words, self.exchange.shards, exchange or exchange_for(rows), steps, training)
 
 
 def encode_corpus(
@@ -110,8 +125,8 @@ def encode_corpus(
     With `store_at`, the vocabulary is also written to that new location, one row per shard.
     """
     with Steps(rows.sparkSession) as own_steps:
-        spelled = _staged_batches(rows.withColumn("training", F.coalesce(training, F.lit(False))), _spell, own_steps)
-        asked = exchange.deliver(map_payloads(spelled.batches, partial(_ask_for_numbers, exchange), PARCELS))
+        spelled = _spelled(rows.withColumn("training", F.coalesce(training, F.lit(False))), own_steps)
+        asked = _asked(spelled, exchange)
         tallies = own_steps.stage(exchange.per_shard(_tally_counts, "shard long, count long, words long", asked))
         histogram = tallies.groupBy("count").sum("words").toArrow().sort_by([("count", "descending")])
         documents = spelled.documents.where("training").count()
@@ -129,16 +144,23 @@ def encode_corpus(
 def encode_with(
     rows: DataFrame, vocabulary: DataFrame, shards: int, exchange: Exchange, steps: Steps, training: bool = False
 ) -> Corpus:
-    """Rows with a `text` as a corpus, by a `vocabulary` in so many `shards` that `encode_corpus` has stored."""
+    """Rows with a `text` as a corpus, by a `vocabulary` in so many `shards` that `encode_corpus` has stored.
+
+    The look-up is a step of its own, so that the shuffled words have left the disk before the batches are shuffled.
+    """
     to_vocabulary = replace(exchange, shards=shards)
     with Steps(rows.sparkSession) as own_steps:
-        spelled = _staged_batches(rows.withColumn("training", F.lit(training)), _spell, own_steps)
-        asked = to_vocabulary.deliver(map_payloads(spelled.batches, partial(_ask_for_numbers, to_vocabulary), PARCELS))
+        spelled = _spelled(rows.withColumn("training", F.lit(training)), own_steps)
+        asked = _asked(spelled, to_vocabulary)
         answers = to_vocabulary.per_shard(partial(_look_up_words, exchange), PARCELS, vocabulary, asked)
-        return _answered(spelled, answers, exchange, steps)
+        return _answered(spelled, own_steps.stage(answers), exchange, steps)
 
 
-def _answered(spelled: Corpus, answers: DataFrame, exchange: Exchange, steps: Steps) -> Corpus:
+def _asked(spelled: _Spelled, exchange: Exchange) -> DataFrame:
+    return exchange.deliver(map_payloads(spelled.dictionaries, partial(_ask_for_numbers, exchange), PARCELS))
+
+
+def _answered(spelled: _Spelled, answers: DataFrame, exchange: Exchange, steps: Steps) -> Corpus:
     waiting = spelled.batches.withColumn("shard", F.col("shard") % _BATCH_MODULUS % exchange.shards)
     batches = exchange.per_shard(_apply_numbers, PARCELS, exchange.deliver(answers), waiting)
     return Corpus(steps.stage(spelled.documents), steps.stage(batches))
@@ -152,32 +174,35 @@ def _with_ends(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.insert(words, np.cumsum(counts), BOUNDARY)
 
 
-def _staged_batches(rows: DataFrame, describe: Callable[[pa.RecordBatch, Words], Columns], steps: Steps) -> Corpus:
-    """Number the rows, and store with the first of each batch its numbers, its lengths and what `describe` adds."""
+def _spelled(rows: DataFrame, steps: Steps) -> _Spelled:
+    """Number the rows, and store with the first of each batch the batch's words and its dictionary."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        words = _words(batch)
-        payload = pack([batch["row"].to_numpy(), words.counts + 1, *describe(batch, words)])
-        return [words.counts + 1, pa.array([payload, *[None] * (batch.num_rows - 1)], pa.binary())]
+        words, training = _words(batch), batch["training"].to_numpy(False)
+        places, *entries = _spell(words, training)
+        payloads = pack([batch["row"].to_numpy(), words.counts + 1, training, places]), pack(entries)
+        return [words.counts + 1, *(pa.array([own, *[None] * (batch.num_rows - 1)], pa.binary()) for own in payloads)]
+
+    def stored(column: str) -> DataFrame:
+        return staged.where(f"{column} IS NOT NULL").selectExpr("row AS shard", f"{column} AS payload")
 
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    staged = steps.stage(annotate(numbered, compute, "n_tokens long, payload binary"))
-    return Corpus(staged.drop("payload"), staged.where("payload IS NOT NULL").selectExpr("row AS shard", "payload"))
+    staged = steps.stage(annotate(numbered, compute, "n_tokens long, payload binary, _dictionary binary"))
+    return _Spelled(staged.drop("payload", "_dictionary"), stored("payload"), stored("_dictionary"))
 
 
-def _spell(batch: pa.RecordBatch, words: Words) -> Columns:
+def _spell(words: Words, training: np.ndarray) -> Columns:
     """The words as places in the batch's own dictionary, most frequent first, with its hashes and training counts."""
     distinct, codes = dictionary(words.hashes)
-    training = batch["training"].to_numpy(False)
     order = sort_order(len(codes) - np.bincount(codes))
     places = np.empty_like(order)
     places[order] = np.arange(len(order))
     counts = np.bincount(codes[np.repeat(training, words.counts)], minlength=len(distinct))
-    return [training, places[codes], distinct[order], counts[order]]
+    return [places[codes], distinct[order], counts[order]]
 
 
 def _ask_for_numbers(exchange: Exchange, batch: int, columns: Columns) -> Iterator[pa.RecordBatch]:
-    *_, hashes, counts = columns
+    hashes, counts = columns
     yield exchange.send(exchange.shard_of(hashes), hashes, counts, np.full(len(hashes), batch), np.arange(len(hashes)))
 
 
@@ -239,7 +264,7 @@ def _answer(exchange: Exchange, batch: np.ndarray, place: np.ndarray, number: np
 
 def _apply_numbers(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     batch, place, number = inbox.columns(0) or np.zeros((3, 0), np.int64)
-    for rows, lengths, training, places, hashes, _ in inbox.parcels(1):
-        numbers = np.full(len(hashes), UNKNOWN)
+    for rows, lengths, training, places in inbox.parcels(1):
+        numbers = np.full(places.max(initial=-1) + 1, UNKNOWN)
         numbers[place[batch == rows[0]]] = number[batch == rows[0]]
         yield shard_row(int(rows[0]), [rows, lengths, training, _with_ends(numbers[places], lengths - 1)])
