@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.llm.documents import BATCH_BYTES
 from changeflow.session import session_settings
 from changeflow.storage.files import Folder
 from changeflow.storage.scratch import Scratch
@@ -17,6 +18,9 @@ STEP_SETTINGS = {
     # Split a join's hot keys even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Rows on their way to Python are held several times over outside the heap. Spark ends a batch only once it has
+    # passed this size, so the margin lets it fit a task's own batch without being cut again.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES * 15 // 16),
 }
 
 

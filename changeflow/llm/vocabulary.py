@@ -104,9 +104,13 @@ class Vocabulary:
 
     def tagged(self, tags: DataFrame, width: int, steps: Steps) -> Vocabulary:
         """A vocabulary in which each `token` of `tags` carries its `count`: it becomes `count * width + token`."""
-        entries = map_payloads(self.words, _entries, "shard long, word long, token long").join(tags, "token", "left")
-        sent = self.exchange.send_rows(entries.select("shard", "word", F.zeroifnull("count") * width + F.col("token")))
-        return replace(self, words=steps.stage(self.exchange.per_shard(_sort_entries, PARCELS, sent)))
+        with Steps(tags.sparkSession) as own_steps:
+            # Written first: behind a broadcast join, each task would start a second Python worker, and executors keep
+            # all their workers, with the memory of each, for the rest of the application.
+            entries = own_steps.stage(map_payloads(self.words, _entries, "shard long, word long, token long"))
+            number = F.zeroifnull("count") * width + F.col("token")
+            sent = self.exchange.send_rows(entries.join(tags, "token", "left").select("shard", "word", number))
+            return replace(self, words=steps.stage(self.exchange.per_shard(_sort_entries, PARCELS, sent)))
 
     def encode(self, rows: DataFrame, training: bool, steps: Steps, exchange: Exchange | None = None) -> Corpus:
         """Rows with a `text` as a corpus. Words outside the vocabulary become UNKNOWN.
