@@ -108,6 +108,11 @@ class Exchange:
         dealt = reduce(DataFrame.union, tagged).repartitionById(self.tasks, F.col("shard").cast("int"))
         return dealt.sortWithinPartitions("shard", "side").mapInArrow(run, schema)
 
+    @property
+    def legs(self) -> int:
+        """How many shuffles take a record to its shard."""
+        return len(self._ranges)
+
     @property
     def _ranges(self) -> list[int]:
         """How many shards a parcel is addressed to on each leg of its way. The last leg's is 1."""

@@ -112,11 +112,15 @@ class NgramModel:
         `exchange` is one that suits the corpus. A shard of the model that more records ask for than fit a shard of
         that exchange is copied to several *lanes*, among which its records are divided. That balances both a small
         model against a large corpus and a hot pair of words.
+
+        Each leg of the exchange puts another copy of a pass's records on the disk. A pass therefore takes the batches
+        in as many parts as there are legs.
         """
         placement, spark = self.counts.placement, corpus.batches.sparkSession
         copies = _copies_needed(corpus, placement, exchange.shards)
         lanes, shard_of_lane = replace(exchange, shards=int(copies.sum())), owners_of(copies)
         passes, sums = min(PASSES, math.ceil(exchange.shards / exchange.tasks)), []
+        part = F.pmod(F.xxhash64("shard"), F.lit(exchange.legs))
         for own in np.array_split(np.arange(lanes.shards), min(passes, lanes.shards)):
             served = F.broadcast(spark.createDataFrame(pa.table({"shard": shard_of_lane[own], "lane": own})))
             tables = [
@@ -124,10 +128,11 @@ class NgramModel:
                 for table in (self.counts.tables, self.weights)
             ]
             send = partial(_send_tokens, placement, lanes, copies, range(own[0], own[-1] + 1))
-            records = lanes.deliver(map_payloads(corpus.batches, send, PARCELS))
             evaluate = partial(_score_lane, placement, self.smoothing, exchange)
-            scored = lanes.per_shard(evaluate, PARCELS, *tables, records)
-            sums.append(steps.stage(exchange.totals(scored).toDF("row", "units")))
+            for number in range(exchange.legs):
+                records = lanes.deliver(map_payloads(corpus.batches.where(part == number), send, PARCELS))
+                scored = lanes.per_shard(evaluate, PARCELS, *tables, records)
+                sums.append(steps.stage(exchange.totals(scored).toDF("row", "units")))
         scores = union_all(sums).groupBy("row").agg((F.sum("units") * LOG_UNIT).alias("score"))
         return corpus.documents.join(scores, "row")
 

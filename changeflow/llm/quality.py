@@ -23,6 +23,7 @@ from changeflow.llm.ngram_model import NgramCounts, NgramModel
 from changeflow.llm.ngram_tables import Placement
 from changeflow.llm.steps import Steps, keep
 from changeflow.llm.vocabulary import Vocabulary, encode_corpus
+from changeflow.operators.joins import split_by_keys
 from changeflow.session import union_all
 
 TRAINING_TEXTS = 20_000
@@ -150,7 +151,9 @@ def _rate(docs: DataFrame, trusted: DataFrame, settings: QualitySettings, steps:
     rows = keyed(docs, "lang", _language()).withColumn("draw", F.xxhash64("text"))
     trusted = trusted.select(F.col("doc_id").cast("long")).distinct()
     if settings.training_bytes is None:
-        training = rows.where(F.col("text").rlike(r"\S")).join(trusted, "doc_id", "left_semi")
+        # Once the ids are too many to broadcast, the exact join alone would shuffle every text, trusted or not.
+        candidates, _ = split_by_keys(rows, trusted)
+        training = candidates.where(F.col("text").rlike(r"\S")).join(trusted, "doc_id", "left_semi")
     else:
         training = rows.join(_draw_sample(rows, trusted, settings.training_bytes, steps), "draw", "left_semi")
 

@@ -41,6 +41,12 @@ def keep(rows: DataFrame) -> DataFrame:
     return Steps(rows.sparkSession).stage(rows)
 
 
+def write_step(rows: DataFrame, location: str) -> None:
+    """Write `rows` to a new `location` as a step, which leaves no shuffle files behind."""
+    with session_settings(rows.sparkSession, STEP_SETTINGS):
+        rows.write.parquet(location)
+
+
 def written_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table at `location`, for which `compute` is called unless an earlier run has finished it.
 
@@ -50,7 +56,5 @@ def written_once(spark: SparkSession, location: str, compute: Callable[[], DataF
     finished = [name for name in folder.folders("*") if folder.exists(f"{name}/_SUCCESS")]
     attempt = f"{location}/{min(finished, default=uuid4().hex)}"
     if not finished:
-        rows = compute()
-        with session_settings(spark, STEP_SETTINGS):
-            rows.write.parquet(attempt)
+        write_step(compute(), attempt)
     return spark.read.parquet(attempt)

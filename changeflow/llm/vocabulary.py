@@ -28,7 +28,7 @@ from changeflow.llm.arrays import (
 from changeflow.llm.columns import Columns, pack
 from changeflow.llm.documents import annotate
 from changeflow.llm.exchange import PARCELS, Exchange, Inbox, exchange_for, map_payloads, shard_row
-from changeflow.llm.steps import Steps
+from changeflow.llm.steps import Steps, write_step
 from changeflow.llm.words import Texts, Words
 
 # BOUNDARY is the token that ends each document, and also the history before a document's first word.
@@ -141,8 +141,9 @@ def encode_corpus(
         starts = exchange.send_rows(tallies.select("shard", "count", before.alias("before")))
         answers = exchange.per_shard(partial(_number_words, exchange, frequencies), PARCELS, starts, asked)
         if store_at:
-            exchange.per_shard(partial(_list_words, frequencies), PARCELS, starts, asked).write.parquet(store_at)
-        return _answered(spelled, answers, exchange, steps), frequencies
+            write_step(exchange.per_shard(partial(_list_words, frequencies), PARCELS, starts, asked), store_at)
+        batches = _answered(spelled.batches, answers, exchange)
+        return Corpus(steps.stage(spelled.documents), steps.stage(batches)), frequencies
 
 
 def encode_with(
@@ -150,24 +151,26 @@ def encode_with(
 ) -> Corpus:
     """Rows with a `text` as a corpus, by a `vocabulary` in so many `shards` that `encode_corpus` has stored.
 
-    The look-up is a step of its own, so that the shuffled words have left the disk before the batches are shuffled.
+    The look-up has steps of its own, so that all word hashes have left the disk before the batches are shuffled.
     """
     to_vocabulary = replace(exchange, shards=shards)
     with Steps(rows.sparkSession) as own_steps:
-        spelled = _spelled(rows.withColumn("training", F.lit(training)), own_steps)
-        asked = _asked(spelled, to_vocabulary)
-        answers = to_vocabulary.per_shard(partial(_look_up_words, exchange), PARCELS, vocabulary, asked)
-        return _answered(spelled, own_steps.stage(answers), exchange, steps)
+        with Steps(rows.sparkSession) as look_up:
+            spelled = _spelled(rows.withColumn("training", F.lit(training)), look_up)
+            asked = _asked(spelled, to_vocabulary)
+            found = to_vocabulary.per_shard(partial(_look_up_words, exchange), PARCELS, vocabulary, asked)
+            answers = own_steps.stage(found)
+            documents, batches = steps.stage(spelled.documents), own_steps.stage(spelled.batches)
+        return Corpus(documents, steps.stage(_answered(batches, answers, exchange)))
 
 
 def _asked(spelled: _Spelled, exchange: Exchange) -> DataFrame:
     return exchange.deliver(map_payloads(spelled.dictionaries, partial(_ask_for_numbers, exchange), PARCELS))
 
 
-def _answered(spelled: _Spelled, answers: DataFrame, exchange: Exchange, steps: Steps) -> Corpus:
-    waiting = spelled.batches.withColumn("shard", F.col("shard") % _BATCH_MODULUS % exchange.shards)
-    batches = exchange.per_shard(_apply_numbers, PARCELS, exchange.deliver(answers), waiting)
-    return Corpus(steps.stage(spelled.documents), steps.stage(batches))
+def _answered(batches: DataFrame, answers: DataFrame, exchange: Exchange) -> DataFrame:
+    waiting = batches.withColumn("shard", F.col("shard") % _BATCH_MODULUS % exchange.shards)
+    return exchange.per_shard(_apply_numbers, PARCELS, exchange.deliver(answers), waiting)
 
 
 def _words(batch: pa.RecordBatch) -> Words:
